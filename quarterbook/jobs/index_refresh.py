@@ -16,6 +16,7 @@ from quarterbook.operators.facts import periodic_facts
 from quarterbook.operators.membership import ever_listed
 from quarterbook.sources.snapshots import Snapshot, parts_of
 from quarterbook.sources.storage import cached
+from quarterbook.sources.tables import empty_table
 
 TALLIES, SERIES, TOTALS = "tallies", "series", "totals"
 
@@ -42,7 +43,7 @@ def apply_facts(
                 rows = rows.unionByName(stored(table, "left_anti"))
             return state.with_parts(table, rows, _company_part())
 
-        earlier = stored(TALLIES, "left_semi") if state.has(TALLIES) else arriving.where("false")
+        earlier = stored(TALLIES, "left_semi") if state.has(TALLIES) else empty_table(state.spark, arriving.schema)
         state = replaced(TALLIES, series.merge_tallies(earlier, arriving))
         state = replaced(SERIES, index.listed_series(stored(TALLIES, "left_semi"), spells))
     contributions = index.plain_contributions(state.read(SERIES), spells, span)

@@ -10,11 +10,20 @@ from pyspark.sql.types import MapType, StringType, StructType
 
 from quarterbook.conventions import STUDY_RELEASES, ReleaseRange
 from quarterbook.functions.numbers import TOTAL, sum_or_zero
+from quarterbook.operators.membership import corrected_spells
 from quarterbook.sources import archives, storage, text_tables
 from quarterbook.sources.file_tasks import COPIED, UNREADABLE
-from quarterbook.sources.schemas import RELEASE_TABLES
+from quarterbook.sources.members import read_member_csv, read_override_csv
+from quarterbook.sources.schemas import RELEASE_TABLES, SCHEMAS
 from quarterbook.sources.snapshots import Snapshot
-from quarterbook.sources.tables import read_if_written, refuse_existing, table_path, write_table
+from quarterbook.sources.tables import (
+    empty_table,
+    read_if_written,
+    refuse_existing,
+    store_table,
+    table_path,
+    write_table,
+)
 
 REJECTED_LINES = "rejected_lines"
 UNREADABLE_ARCHIVES = "unreadable_archives"
@@ -167,10 +176,24 @@ def convert_text_tables(
         return text_tables.read_splits(assigned, text_dir)
 
     write_release_tables({name: blocks(name) for name in RELEASE_TABLES}, data_dir, write)
-    files = splits.where(F.col("start") == 0).select("table_name", "release")
-    records = _records(spark, text_dir)
-    if records.has(_MANIFEST):
-        # Spark lists no file of zero bytes, so only the manifest knows of those.
-        empty = records.read(_MANIFEST).where((F.col("status") == COPIED) & (F.col("byte_count") == 0))
-        files = files.union(empty.select("table_name", "release"))
-    return load_report(spark, data_dir, files)
+    return load_report(spark, data_dir, splits.where(F.col("start") == 0))
+
+
+def store_member_list(
+    spark: SparkSession,
+    member_file: str,
+    data_dir: str,
+    *,
+    override_file: str | None = None,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Store the member list and its corrections as tables, and return the corrected spells."""
+    paths = table_path(data_dir, "index_members"), table_path(data_dir, "member_overrides")
+    if not overwrite:
+        refuse_existing(spark, *paths)
+    members, overrides = read_member_csv(spark, member_file), empty_table(spark, SCHEMAS["member_overrides"])
+    if override_file:
+        overrides = storage.materialize(read_override_csv(spark, override_file), "overrides")
+    return corrected_spells(
+        *(store_table(rows, path, overwrite=overwrite) for rows, path in zip((members, overrides), paths))
+    )

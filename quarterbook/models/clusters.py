@@ -38,8 +38,9 @@ def cluster_companies(features: DataFrame, clusters: int = 8, seed: int = 1) ->
     """Add a ``cluster`` by k-means on the features, each scaled to mean 0 and variance 1."""
     features = materialize(features, "features")
     moments = (F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)
-    summary = features.agg(F.count("*").alias("companies"), *moments).first()
-    if summary.companies == 0:
+    counts = F.count("*").alias("companies"), F.count_distinct(*FEATURES).alias("points")
+    summary = features.agg(*counts, *moments).first()
+    if min(clusters, summary.points) < 2:
         return features.withColumn("cluster", F.lit(0))
 
     def scaled(name: str) -> Column:
@@ -50,8 +51,15 @@ def cluster_companies(features: DataFrame, clusters: int = 8, seed: int = 1) ->
     # The starting points are drawn by position, so the layout must depend on the data alone.
     tasks = max(_MIN_TASKS, math.ceil(summary.companies / _COMPANIES_PER_TASK))
     points = features.withColumn("point", array_to_vector(F.array(*map(scaled, FEATURES))))
+    # Spark 4.1 fails if it draws fewer than k distinct starting points; each step adds at least one.
     k_means = KMeans(
-        featuresCol="point", predictionCol="cluster", k=clusters, seed=seed, maxIter=100, tol=0.02
+        featuresCol="point",
+        predictionCol="cluster",
+        k=min(clusters, summary.points),
+        initSteps=clusters - 1,
+        maxIter=100,
+        tol=0.02,
+        seed=seed,
     )
     model = k_means.fit(points.repartition(tasks, "cik").sortWithinPartitions("cik"))
     return model.transform(points).drop("point")

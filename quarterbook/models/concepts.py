@@ -1,7 +1,7 @@
 """Learn, for every accounting concept, the ordered list of tags that express it.
 
 Two tags are synonyms if a company replaced one by the other, or if one is commonly printed under
-the other's labels and the two are seldom reported side by side. Either way they must be defined
+the other's labels and filings seldom give the two different amounts. Either way they must be defined
 as the same kind of item, which keeps "Fuel" as revenue apart from "Fuel" as expense. A concept is a
 chain of such links.
 """
@@ -19,8 +19,10 @@ from quarterbook.sources.storage import materialize
 
 # The share of a tag's labels that another tag must lead for the two to be candidates.
 _MIN_LABEL_SHARE = 0.25
-# Candidates that share more than this part of the rarer one's filings are different items.
-_MAX_SIDE_BY_SIDE = 0.5
+# A filing tells two tags apart if their largest amounts differ by more than this part.
+_AMOUNT_TOLERANCE = 0.2
+# Candidates are different items if more than this share of the tag's filings tell them apart.
+_MAX_TOLD_APART = 0.5
 
 
 def _describe_tags(uses: DataFrame, tag_defs: DataFrame) -> DataFrame:
@@ -69,15 +71,17 @@ def _label_candidates(lines: DataFrame, filings: DataFrame, tags: DataFrame) ->
     )
 
 
-def _used_instead(candidates: DataFrame, uses: DataFrame) -> DataFrame:
-    """The candidates that stand in for each other, rather than beside each other."""
-    others = uses.select("adsh", F.col("tag").alias("other"), F.lit(True).alias("beside"))
+def _interchangeable(candidates: DataFrame, uses: DataFrame) -> DataFrame:
+    """The candidates that filings use in place of each other, or with about the same amounts."""
+    others = uses.select("adsh", "tag", "amount").toDF("adsh", "other", "other_amount")
+    gap = F.abs(F.col("amount") - F.col("other_amount"))
+    told_apart = gap > F.greatest("amount", "other_amount") * _AMOUNT_TOLERANCE
     return (
         attach(uses, candidates, ["tag"])
         .join(others, ["adsh", "other"], "left")
         .groupBy("tag", "other")
-        .agg((F.count("beside") / F.count("*")).alias("side_by_side"))
-        .where(F.col("side_by_side") <= _MAX_SIDE_BY_SIDE)
+        .agg((F.count_if(told_apart) / F.count("*")).alias("told_apart"))
+        .where(F.col("told_apart") <= _MAX_TOLD_APART)
         .select("tag", "other")
     )
 
@@ -89,11 +93,12 @@ def learn_concepts(
 
     Standard tags come before custom ones, and tags of many companies before those of few.
     """
-    uses = materialize(with_filing(facts.select("adsh", "tag").distinct(), filings, "cik"), "uses")
+    amounts = facts.groupBy("adsh", "tag").agg(F.max(F.abs("value").cast("double")).alias("amount"))
+    uses = materialize(with_filing(amounts, filings, "cik"), "uses")
     tags = materialize(_describe_tags(uses, tag_defs), "tags")
     renamed = replacement_links(facts, filings).select("old_tag", "new_tag").distinct()
     links = _of_one_kind(renamed.toDF("tag", "other"), tags).union(
-        _used_instead(_label_candidates(lines, filings, tags), uses)
+        _interchangeable(_label_candidates(lines, filings, tags), uses)
     )
     standing = F.struct("is_custom", -F.col("company_count"), F.left("tag", F.lit(2)))
     grouped = label_components(tags, "tag", links, "group").withColumn("standing", standing)

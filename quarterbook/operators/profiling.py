@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import AMOUNT
+from quarterbook.sources.storage import materialize
 
 # The columns whose distinct combinations are estimated.
 _COUNTED = {
@@ -64,33 +65,48 @@ def estimate_cardinalities(summaries: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.theta_sketch_estimate(name) for name in _COUNTED})
 
 
-def value_quantiles(facts: DataFrame) -> DataFrame:
-    """Approximate quantiles per tag, unit and duration, each of them one of the group's values.
+def _sketch(number: Column) -> Column:
+    return F.percentile_approx(number.cast("double"), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
 
-    Spark's sketch works on doubles. The few amounts with too many digits for a double are looked
-    up again among the facts.
-    """
+
+def _quantile_brackets(known: DataFrame) -> DataFrame:
+    """Per group and ``place`` in the list of quantiles, the amounts that its estimate stands for."""
     value = F.col("value")
-    sketch = F.percentile_approx(value.cast("double"), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     estimates = (
-        facts.where(value.isNotNull())
-        .groupBy(*_QUANTILE_GROUP)
-        .agg(F.count("*").alias("value_count"), sketch.alias("estimates"))
+        known.groupBy(*_QUANTILE_GROUP)
+        .agg(F.count("*").alias("value_count"), _sketch(value).alias("estimates"))
         .select(*_QUANTILE_GROUP, "value_count", F.posexplode("estimates").alias("place", "estimate"))
     )
     long_amounts = (
-        facts.where((value >= _EXACT_AS_DOUBLE) | (value <= -_EXACT_AS_DOUBLE))
+        known.where((value >= _EXACT_AS_DOUBLE) | (value <= -_EXACT_AS_DOUBLE))
         .groupBy(*_QUANTILE_GROUP, value.cast("double").alias("estimate"))
-        .agg(F.min(value).alias("amount"))
+        .agg(F.min(value).alias("low"), F.max(value).alias("high"))
+    )
+    return estimates.join(long_amounts, [*_QUANTILE_GROUP, "estimate"], "left").withColumns(
+        {end: F.coalesce(end, F.col("estimate").try_cast(AMOUNT)) for end in ("low", "high")}
+    )
+
+
+def value_quantiles(facts: DataFrame) -> DataFrame:
+    """Approximate quantiles per tag, unit and duration, each of them one of the group's values.
+
+    Spark's sketch works on doubles, so estimates with many digits are looked up again among the
+    facts. If several amounts share such a double, a second sketch of the distances from the lowest
+    decides between them. Spark skips that pass when, as nearly always, there is no such case.
+    """
+    known, quantile = facts.dropna(subset="value"), [*_QUANTILE_GROUP, "value_count", "place"]
+    brackets = materialize(_quantile_brackets(known), "quantiles")
+    low, width = F.col("low"), F.col("high") - F.col("low")
+    distance = F.get(_sketch(F.least(F.greatest(F.col("value") - low, F.lit(0)), width)), "place")
+    decided = (
+        known.join(brackets.where(width > 0), list(_QUANTILE_GROUP))
+        .groupBy(*quantile, low)
+        .agg((low + distance.cast(AMOUNT)).cast(AMOUNT).alias("amount"))
+        .drop("low")
     )
-    amount = F.coalesce("amount", F.col("estimate").try_cast(AMOUNT))
+    amounts = F.sort_array(F.collect_list("amount"))
     return (
-        estimates.join(long_amounts, [*_QUANTILE_GROUP, "estimate"], "left")
+        decided.union(brackets.where(width == 0).select(*quantile, low))
         .groupBy(*_QUANTILE_GROUP, "value_count")
-        .agg(
-            *(
-                F.max(F.when(F.col("place") == place, amount)).alias(name)
-                for place, name in enumerate(_QUANTILES)
-            )
-        )
+        .agg(*(amounts[place].alias(name) for place, name in enumerate(_QUANTILES)))
     )

@@ -9,7 +9,7 @@ from quarterbook.conventions import NET_INCOME_TAG, NET_INCOME_TAGS, STUDY_PERIO
 from quarterbook.operators import companies
 from quarterbook.operators.facts import quarterly_facts, with_tags
 from quarterbook.operators.membership import ever_listed
-from quarterbook.plans.facts import facts_and_filings
+from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources.tables import read_table, read_tables
 
 EXAMPLE_NAME = "QUILLMERE"

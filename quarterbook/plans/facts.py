@@ -1,37 +1,17 @@
 """Facts with their restatements resolved, and the steps that lead there."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.conventions import QUARTER, YEAR
 from quarterbook.functions.dates import quarter_end, unpack_date
-from quarterbook.jobs.fact_tables import build_fact_tables, read_fact_table, read_fact_tables
+from quarterbook.jobs.fact_tables import build_fact_tables, read_fact_table
 from quarterbook.operators import facts
 from quarterbook.operators.membership import once_per_listing
+from quarterbook.plans.inputs import facts_and_filings, stored_facts
 from quarterbook.sources.schemas import LATEST_FACTS
 from quarterbook.sources.storage import scratch_folder
-from quarterbook.sources.tables import read_table, read_tables
-
-
-def facts_and_filings(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The two tables that most queries start from."""
-    return read_tables(spark, data_dir, "facts", "filings")
-
-
-def stored_facts(
-    spark: SparkSession, data_dir: str, facts_dir: str | None, tags: Sequence[str] | None = None
-) -> DataFrame:
-    """The quarterly and annual tables in ``facts_dir``.
-
-    Without that folder they are first stored in a scratch folder, for just the ``tags`` needed.
-    """
-    if facts_dir is None:
-        facts_dir = scratch_folder(spark, "latest-facts")
-        raw, filings = facts_and_filings(spark, data_dir)
-        build_fact_tables(raw if tags is None else facts.with_tags(raw, tags), filings, facts_dir)
-    return read_fact_tables(spark, facts_dir)
+from quarterbook.sources.tables import read_table
 
 
 def _store_basis(

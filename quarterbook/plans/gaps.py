@@ -7,7 +7,7 @@ from quarterbook.conventions import REVENUE_TAGS
 from quarterbook.functions.dates import last_day_of_quarter
 from quarterbook.operators import facts, gaps, series
 from quarterbook.operators.calendar import with_quarter_end
-from quarterbook.plans.facts import facts_and_filings
+from quarterbook.plans.inputs import facts_and_filings
 
 
 def _revenue_and_filings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

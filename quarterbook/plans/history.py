@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.conventions import STUDY_PERIOD, DateRange
 from quarterbook.operators import history
-from quarterbook.plans.facts import facts_and_filings
+from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources.storage import scratch_folder
 from quarterbook.sources.tables import store_table, table_path
 

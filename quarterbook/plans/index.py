@@ -9,7 +9,7 @@ from quarterbook.operators import index, series
 from quarterbook.operators.calendar import with_quarter_end, within
 from quarterbook.operators.facts import periodic_facts
 from quarterbook.operators.membership import ever_listed
-from quarterbook.plans.facts import facts_and_filings, stored_facts
+from quarterbook.plans.inputs import facts_and_filings, stored_facts
 from quarterbook.plans.members import patch_membership
 from quarterbook.sources.storage import materialize
 from quarterbook.sources.tables import read_tables

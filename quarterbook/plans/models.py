@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.models import clusters, concepts, forecast, labels, peers, restatement_risk
 from quarterbook.operators.facts import with_filing
 from quarterbook.plans.durations import fundamentals_panel
-from quarterbook.plans.facts import facts_and_filings
-from quarterbook.plans.revenue import strict_revenue
+from quarterbook.plans.inputs import facts_and_filings, strict_revenue
 from quarterbook.plans.updates import FIRST_NEW_RELEASE
 from quarterbook.sources.tables import read_tables
 

@@ -12,7 +12,7 @@ from quarterbook.functions.dates import (
 )
 from quarterbook.operators.companies import fiscal_quarter_ends
 from quarterbook.operators.facts import of_forms, with_filing
-from quarterbook.plans.facts import facts_and_filings
+from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources.tables import read_table
 
 # The most days after its period that any filer may take for an annual and a quarterly report.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.operators import profiling
 from quarterbook.operators.taxonomy import in_taxonomy
-from quarterbook.plans.facts import facts_and_filings
+from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources.storage import scratch_folder
 from quarterbook.sources.tables import read_table, read_tables, store_table, table_path
 

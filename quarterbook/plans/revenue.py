@@ -9,17 +9,10 @@ from quarterbook.operators import series, trends
 from quarterbook.operators.calendar import with_quarter_end
 from quarterbook.operators.companies import sectors
 from quarterbook.operators.facts import periodic_facts
-from quarterbook.plans.facts import facts_and_filings, stored_facts
+from quarterbook.plans.inputs import facts_and_filings, stored_facts, strict_revenue
 from quarterbook.sources.tables import read_table
 
 
-def strict_revenue(
-    spark: SparkSession, data_dir: str, tags: Sequence[str] = REVENUE_TAGS
-) -> DataFrame:
-    """The strict series of all companies, by quarter number."""
-    return series.strict_series_from_facts(*facts_and_filings(spark, data_dir), tags)
-
-
 def company_revenue(
     spark: SparkSession,
     data_dir: str,

@@ -3,6 +3,9 @@
 Called again with the same ``out_dir``, a job takes in only the files that were added since.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.jobs import fact_tables, index_refresh
@@ -14,8 +17,10 @@ from quarterbook.streaming import facts, monitors, statements
 from quarterbook.streaming.runner import stream_table
 
 
-def _facts_against_filings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return stream_table(spark, data_dir, "facts"), read_table(spark, data_dir, "filings")
+def _facts_against_filings(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    return stream_table(spark, data_dir, "facts"), partial(read_table, spark, data_dir, "filings")
 
 
 def stream_latest_facts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -38,7 +43,8 @@ def stream_restatement_alerts(
 ) -> DataFrame:
     """Raise one alert as soon as two reports of a company disagree about a figure."""
     root = out_dir or scratch_folder(spark, "alerts")
-    facts.start_restatement_alerts(*_facts_against_filings(spark, data_dir), root).awaitTermination()
+    stream, read_filings = _facts_against_filings(spark, data_dir)
+    facts.start_restatement_alerts(stream, read_filings(), root).awaitTermination()
     return facts.read_alerts(spark, root)
 
 

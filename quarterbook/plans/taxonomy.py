@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import renames, taxonomy
-from quarterbook.plans.facts import facts_and_filings
+from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources.tables import read_table, read_tables
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.conventions import QUARTER
 from quarterbook.jobs import fact_tables, index_refresh
-from quarterbook.plans.facts import facts_and_filings
+from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.plans.members import patch_membership
 from quarterbook.sources.snapshots import Snapshot
 from quarterbook.sources.storage import scratch_folder

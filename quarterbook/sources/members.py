@@ -1,9 +1,12 @@
-"""The hand-kept CSV file that lists the members of the index."""
+"""The hand-kept CSV files that list the members of the index and correct that list."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from quarterbook.functions.dates import parse_month_day_year
 from quarterbook.functions.fields import parse_field
 
 # The headings of the file, and the columns of ``index_members`` that they fill.
@@ -15,12 +18,28 @@ MEMBER_HEADINGS = {
 }
 
 
+def _read_columns(spark: SparkSession, path: str, headings: Sequence[str]) -> DataFrame:
+    raw = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+    named = raw.select(*(F.col(heading).alias(MEMBER_HEADINGS[heading]) for heading in headings))
+    return named.withColumn("cik", parse_field(F.col("cik"), LongType()))
+
+
 def read_member_csv(spark: SparkSession, path: str) -> DataFrame:
     """The file, or a folder of such files, as the ``index_members`` table.
 
     Columns are found by their headings, and quoting is as spreadsheets write it. Company ids may
     be zero-padded; one that is no number becomes null. Dates stay text.
     """
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
-    members = raw.select(*MEMBER_HEADINGS).toDF(*MEMBER_HEADINGS.values())
-    return members.withColumn("cik", parse_field(F.col("cik"), LongType()))
+    return _read_columns(spark, path, list(MEMBER_HEADINGS))
+
+
+def read_override_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Corrections, headed CIK and End Date, as the ``member_overrides`` table.
+
+    A correction is deliberate, so one that cannot be read or contradicts another is an error.
+    """
+    rows = _read_columns(spark, path, ["CIK", "End Date"])
+    day = parse_month_day_year(F.col("end_date"))
+    sound = F.isnotnull("cik") & (F.count(day) == F.count("*")) & (F.min(day) == F.max(day))
+    fault = F.raise_error(F.format_string("company %s has no single readable correction", "cik"))
+    return rows.groupBy("cik").agg(F.when(sound, F.min(day)).otherwise(fault).alias("end_date"))

@@ -25,9 +25,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows. Read from no files, it costs no task and Spark knows its size."""
+    return spark.read.schema(schema).parquet()
+
+
 def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that a stream appends to, which has no rows until the first batch is written."""
-    empty = spark.read.schema(schema).parquet()
+    empty = empty_table(spark, schema)
     if not storage.exists(spark, path):
         return empty
     return spark.read.schema(schema).parquet(path).select(*empty.columns)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField
 
 from quarterbook.functions.fields import field_class, parse_field
 from quarterbook.sources import file_tasks, storage
-from quarterbook.sources.archives import relative_path
+from quarterbook.sources.archives import read_files, relative_path
 from quarterbook.sources.schemas import RELEASE_TABLES, SCHEMAS
 
 SPLIT_BYTES = 128 << 20
@@ -30,10 +30,10 @@ def read_uniform_folder(spark: SparkSession, folder: str, *, infer_types: bool =
 
 def list_splits(spark: SparkSession, text_dir: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The unpacked files below ``text_dir``, cut into byte ranges so a large one is shared out."""
-    files = spark.read.load(text_dir, "binaryFile", recursiveFileLookup=True)
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
     return (
-        files.select(relative_path(spark, text_dir), "length")
+        read_files(spark, text_dir)
+        .select(relative_path(spark, text_dir), "length")
         .where(F.col("path").rlike(_TEXT_FILE))
         .withColumn("start", F.explode(starts))
         .select(
@@ -127,7 +127,8 @@ def infer_column_types(blocks: DataFrame) -> DataFrame:
     """Per table and column of any header, the narrowest type that fits all of its fields."""
     line = F.col("raw_line")
     # Every block gets an empty line, so that columns without any data are still seen.
-    lines = blocks.withColumn("raw_line", F.explode(F.split(F.concat("text", F.lit("\n")), "\n")))
+    padded = F.split(F.concat("text", F.lit("\n")), "\n")
+    lines = blocks.where(F.size("header") > 0).withColumn("raw_line", F.explode(padded))
     cells = (
         lines.select("path", "table_name", "header", line, F.split(line, "\t").alias("fields"))
         .where((line == "") | (F.size("fields") == F.size("header")))

@@ -1,4 +1,10 @@
-"""Jobs on a stream of facts. A fact's filing must be stored by the time the fact arrives."""
+"""Jobs on a stream of facts. A fact's filing must be stored by the time the fact arrives.
+
+A DataFrame keeps the list of files that it was made from. So the jobs that can run without end
+take a function that reads the filings, and call it for every batch.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +23,7 @@ _ALERT_SCHEMA = "cik bigint, tag string, ddate int, qtrs int, uom string"
 
 
 def start_latest_facts(
-    facts: DataFrame, filings: DataFrame, root: str, every: str | None = None
+    facts: DataFrame, read_filings: Callable[[], DataFrame], root: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the quarterly and annual fact tables current. ``fact_tables.read_merged`` reads them.
 
@@ -25,6 +31,7 @@ def start_latest_facts(
     """
 
     def merge(state: Snapshot, batch: DataFrame) -> Snapshot:
+        filings = read_filings()
         for basis in fact_tables.TABLES:
             state = fact_tables.merge_facts(state, batch, filings, basis)
         return state
@@ -34,7 +41,7 @@ def start_latest_facts(
 
 def start_index_revenue(
     facts: DataFrame,
-    filings: DataFrame,
+    read_filings: Callable[[], DataFrame],
     spells: DataFrame,
     root: str,
     span: DateRange = STUDY_PERIOD,
@@ -43,7 +50,7 @@ def start_index_revenue(
     """Keep the tables of ``index_refresh`` current, revising past quarters as they are restated."""
 
     def refresh(state: Snapshot, batch: DataFrame) -> Snapshot:
-        return index_refresh.apply_facts(state, batch, filings, spells, span)
+        return index_refresh.apply_facts(state, batch, read_filings(), spells, span)
 
     return keep_current(facts, root, refresh, every)
 
@@ -70,10 +77,12 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_if_written(spark, table_path(out_dir, ALERTS), _ALERT_SCHEMA)
 
 
-def start_restatement_alerts(
-    facts: DataFrame, filings: DataFrame, out_dir: str, every: str | None = None
-) -> StreamingQuery:
-    """Append one alert per disputed figure, in the batch that first shows the dispute."""
+def start_restatement_alerts(facts: DataFrame, filings: DataFrame, out_dir: str) -> StreamingQuery:
+    """Append one alert per disputed figure, in the batch that first shows the dispute.
+
+    The filings are part of the stateful plan and cannot be read again while it runs. So the query
+    ends when it has caught up; start it again after each delivery.
+    """
 
     def raise_new(disputed: DataFrame, batch_id: int) -> None:
         raised = read_alerts(disputed.sparkSession, out_dir)
@@ -82,4 +91,4 @@ def start_restatement_alerts(
             save_state(disputed)
 
     writer = disputed_figures(facts, filings).writeStream.outputMode("update")
-    return start(writer.foreachBatch(raise_new), out_dir, every)
+    return start(writer.foreachBatch(raise_new), out_dir, every=None)

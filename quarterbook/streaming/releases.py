@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarterbook.conventions import ALL_RELEASES
 from quarterbook.jobs import ingest
-from quarterbook.sources.archives import member_blocks, select_releases
+from quarterbook.sources.archives import as_archives, empty_files, member_blocks, select_releases
 from quarterbook.sources.file_tasks import MISSING, UNREADABLE
 from quarterbook.sources.schemas import RELEASE_TABLES
 from quarterbook.sources.storage import cached
 from quarterbook.sources.tables import read_if_written, table_path
-from quarterbook.streaming.runner import append_batch, start
+from quarterbook.streaming.runner import append_batch, start, stream_archives
 
 ARCHIVE_LOG = "archive_log"
 
@@ -37,19 +37,31 @@ def load_batch(selected: DataFrame, batch_id: int, data_dir: str) -> None:
         append(blocks.groupBy("path").agg(status.alias("status")), ARCHIVE_LOG)
 
 
+def _read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_if_written(spark, table_path(data_dir, ARCHIVE_LOG), "path string, status string")
+
+
 def start_release_ingest(
-    archives: DataFrame, data_dir: str, every: str | None = None
+    spark: SparkSession,
+    archive_dir: str,
+    data_dir: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Load a stream of archives, of any year, into the tables that all queries read."""
-    writer = select_releases(archives, ALL_RELEASES).writeStream.foreachBatch(
-        lambda batch, batch_id: load_batch(batch, batch_id, data_dir)
-    )
-    return start(writer, data_dir, every)
+    """Watch a folder and load its archives, of any year, into the tables that all queries read."""
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        # A file of zero bytes, as a failed download leaves, starts a batch but is not in it.
+        empty = as_archives(empty_files(spark, archive_dir), archive_dir)
+        arrived = batch.union(empty.join(_read_log(spark, data_dir), "path", "left_anti"))
+        load_batch(select_releases(arrived, ALL_RELEASES), batch_id, data_dir)
+
+    arrivals = stream_archives(spark, archive_dir, files_per_batch)
+    return start(arrivals.writeStream.foreachBatch(load), data_dir, every)
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive seen so far, its status and its rows in the stored tables."""
-    log = read_if_written(spark, table_path(data_dir, ARCHIVE_LOG), "path string, status string")
     loaded = F.col("loaded")
     counts = (
         F.count_if(loaded & (F.col("table_name") == name)).alias(f"{name}_rows")
@@ -60,4 +72,4 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("path")
         .agg(*counts, F.count_if(~loaded).alias("rejected_rows"))
     )
-    return log.join(rows, "path", "left").fillna(0)
+    return _read_log(spark, data_dir).join(rows, "path", "left").fillna(0)

@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from quarterbook.sources import storage
-from quarterbook.sources.archives import as_archives
+from quarterbook.sources.archives import BINARY_FILES, as_archives
 from quarterbook.sources.schemas import SCHEMAS
 from quarterbook.sources.snapshots import Snapshot
 from quarterbook.sources.tables import table_path
 
-_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
-
 # By default a file source ignores files that are a week older than the newest it has seen.
 _ANY_AGE = "36500d"
 
@@ -42,7 +40,7 @@ def stream_archives(
 ) -> DataFrame:
     """The ZIP files that arrive below ``folder``. Each must be moved there whole."""
     files = _file_source(spark, files_per_batch).load(
-        folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True, pathGlobFilter="*.zip"
+        folder, "binaryFile", BINARY_FILES, recursiveFileLookup=True, pathGlobFilter="*.zip"
     )
     return as_archives(files, folder)
 

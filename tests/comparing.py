@@ -54,9 +54,10 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert_same_rows(as_tuples(result.toArrow()), expected)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """Compare column names, column types and rows."""
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
+    """Compare column names, column types and rows, and return the number of rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types, (actual.schema.types, expected.schema.types)
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(as_tuples(actual), as_tuples(expected))
+    return actual.num_rows
