@@ -14,7 +14,7 @@ from quarterbook.conventions import STUDY_PERIOD, STUDY_RELEASES, DateRange, Rel
 from quarterbook.jobs import end_to_end, fact_tables, index_refresh, ingest
 from quarterbook.plans.catalog import all_queries
 from quarterbook.plans.inputs import facts_and_filings
-from quarterbook.plans.members import patch_membership
+from quarterbook.plans.members import member_spells
 from quarterbook.session import build_session
 from quarterbook.sources.members import read_override_csv
 from quarterbook.sources.tables import write_table
@@ -57,7 +57,7 @@ def update(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     facts, filings = facts_and_filings(spark, data_dir)
     releases = fact_tables.list_releases(facts)
     fact_tables.merge_releases(facts, filings, f"{out_dir}/facts", releases)
-    spells = patch_membership(spark, data_dir)
+    spells = member_spells(spark, data_dir)
     state = index_refresh.refresh_index(facts, filings, spells, f"{out_dir}/index", releases)
     return state.read(index_refresh.TOTALS).orderBy("quarter_end")
 
@@ -79,6 +79,7 @@ _OPTIONS = {
     DateRange: {"type": _date_range, "metavar": "YYYY-MM-DD:YYYY-MM-DD"},
     ReleaseRange: {"type": _release_range, "metavar": "YYYYqN:YYYYqN"},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"nargs": "+", "type": int},
 }
 
 _JOBS = {
@@ -96,7 +97,8 @@ def _add_commands(parser: argparse.ArgumentParser, functions: dict[str, Callable
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in functions.items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(function=function)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             kind = parameter.annotation
@@ -106,7 +108,7 @@ def _add_commands(parser: argparse.ArgumentParser, functions: dict[str, Callable
             else:
                 flag = "--" + parameter.name.replace("_", "-")
                 command.add_argument(flag, default=parameter.default, **option)
-        command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="write the result as a Parquet table")
         command.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
 
 

@@ -26,6 +26,7 @@ NET_INCOME_TAG = NET_INCOME_TAGS[0]
 # Values of the ``basis`` column: what length of time a fact covers.
 QUARTER = "quarter"
 YEAR = "year"
+BASES = (QUARTER, YEAR)
 
 INCOME_STATEMENT = "IS"
 REPORTING_CURRENCY = "USD"

@@ -50,4 +50,5 @@ def releases_to_index_revenue(
     facts, filings = read_tables(spark, tables, "facts", "filings")
     latest = stage(LATEST, lambda to: build_fact_tables(facts, filings, to))
     totals = index_revenue(read_fact_tables(spark, latest), spells, span)
-    return spark.read.schema(totals.schema).parquet(stage(TOTALS, lambda to: write_table(totals, to)))
+    stored = stage(TOTALS, lambda to: write_table(totals, to))
+    return spark.read.schema(totals.schema).parquet(stored)

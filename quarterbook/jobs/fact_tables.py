@@ -1,79 +1,78 @@
-"""The stored quarterly and annual fact tables: built whole, or kept current by merging."""
+"""The stored quarterly and annual fact tables: built whole, or kept current by merging.
+
+The two are stored side by side and told apart by ``basis``, so one pass over the raw facts serves
+both. Built whole, they are ``latest_facts.parquet/basis=quarter`` and ``.../basis=year``.
+"""
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.conventions import QUARTER, YEAR
+from quarterbook.conventions import BASES
 from quarterbook.functions.numbers import clamp, int_div
 from quarterbook.operators.facts import FACT_KEY, keep_latest, latest_facts, periodic_facts
 from quarterbook.sources import storage
 from quarterbook.sources.schemas import LATEST_FACTS
 from quarterbook.sources.snapshots import Snapshot, parts_of
-from quarterbook.sources.tables import refuse_existing, table_path, write_table
+from quarterbook.sources.tables import empty_table, store_table, table_path, write_table
 
-TABLES = {QUARTER: "quarterly_facts", YEAR: "annual_facts"}
+LATEST = "latest_facts"
 
 # Facts dated outside these years, most of them mistyped, share the first or the last part.
-_FIRST_PART, _LAST_PART = 2000, 2050
-
+_FIRST_YEAR, _LAST_YEAR = 2000, 2050
 
-def _with_basis(tables: dict[str, DataFrame]) -> DataFrame:
-    labelled = (rows.select(F.lit(basis).alias("basis"), "*") for basis, rows in tables.items())
-    return reduce(DataFrame.union, labelled)
 
+def fact_table_path(folder: str, basis: str) -> str:
+    """Where the quarterly or the annual table lies in a folder."""
+    return f"{table_path(folder, LATEST)}/basis={basis}"
 
-def build_fact_tables(
-    facts: DataFrame,
-    filings: DataFrame,
-    out_dir: str,
-    bases: Sequence[str] = (QUARTER, YEAR),
-    *,
-    overwrite: bool = False,
-) -> None:
-    """Store the latest restatements. Existing tables are refused unless ``overwrite`` is set."""
-    spark = facts.sparkSession
-    paths = {basis: table_path(out_dir, TABLES[basis]) for basis in bases}
-    if not overwrite:
-        refuse_existing(spark, *paths.values())
-
-    def write(basis: str) -> None:
-        rows = latest_facts(facts, filings, [basis]).drop("basis")
-        write_table(rows, paths[basis], overwrite=overwrite)
 
-    storage.write_together(spark, *(partial(write, basis) for basis in bases))
+def build_fact_table(
+    facts: DataFrame, filings: DataFrame, out_dir: str, basis: str, *, overwrite: bool = False
+) -> DataFrame:
+    """Store one of the tables and return its rows. It must not exist, unless ``overwrite``."""
+    rows = latest_facts(facts, filings, [basis]).drop("basis")
+    return store_table(rows, fact_table_path(out_dir, basis), overwrite=overwrite)
 
 
-def read_fact_table(spark: SparkSession, folder: str, basis: str) -> DataFrame:
-    """One table that ``build_fact_tables`` has stored."""
-    return spark.read.schema(LATEST_FACTS).parquet(table_path(folder, TABLES[basis]))
+def build_fact_tables(
+    facts: DataFrame, filings: DataFrame, out_dir: str, *, overwrite: bool = False
+) -> None:
+    """Store both tables at once. Neither must exist, unless ``overwrite``."""
+    spark, both = facts.sparkSession, table_path(out_dir, LATEST)
+    write_table(latest_facts(facts, filings), both, overwrite=overwrite, partition_by=["basis"])
+    # A table without rows gets its folder too, which tells it from one that was never built.
+    for path in (fact_table_path(out_dir, basis) for basis in BASES):
+        if not storage.exists(spark, path):
+            write_table(empty_table(spark, LATEST_FACTS), path)
 
 
 def read_fact_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Both tables that ``build_fact_tables`` has stored, told apart by ``basis``."""
-    return _with_basis({basis: read_fact_table(spark, folder, basis) for basis in TABLES})
+    """Both stored tables, with their ``basis``. Fails if one of them has not been built."""
+    reader = spark.read.schema(LATEST_FACTS).option("basePath", table_path(folder, LATEST))
+    stored = reader.parquet(*(fact_table_path(folder, basis) for basis in BASES))
+    return stored.select("basis", *LATEST_FACTS.names)
 
 
-def _year_part() -> Column:
-    return clamp(int_div(F.col("ddate"), 10000), _FIRST_PART, _LAST_PART)
+def _part() -> Column:
+    year = clamp(int_div(F.col("ddate"), 10000), _FIRST_YEAR, _LAST_YEAR)
+    return F.concat_ws("-", year.cast("string"), "basis")
 
 
-def merge_facts(state: Snapshot, facts: DataFrame, filings: DataFrame, basis: str) -> Snapshot:
-    """Merge raw facts into one table of ``state``, rewriting only the years that they describe.
+def merge_facts(
+    state: Snapshot, facts: DataFrame, filings: DataFrame, bases: Sequence[str] = BASES
+) -> Snapshot:
+    """Merge raw facts into the tables of ``state``, rewriting only the years that they describe.
 
     Rows under a greater period replace a fact's stored rows, rows under the same period join
     them, and older rows change nothing. So the order of merges does not matter.
     """
-    table = TABLES[basis]
-    arriving = periodic_facts(facts, filings, [basis]).select(*LATEST_FACTS.names)
-    if not state.has(table):
-        return state.with_parts(table, keep_latest(arriving).to(LATEST_FACTS), _year_part())
-    with storage.cached(arriving):
-        stored = state.read(table, parts_of(arriving, _year_part()))
-        merged = keep_latest(stored.union(arriving)).to(LATEST_FACTS)
-        return state.with_parts(table, merged, _year_part())
+    rows = periodic_facts(facts, filings, bases).select("basis", *LATEST_FACTS.names)
+    if state.has(LATEST):
+        arriving = storage.materialize(rows, "arriving-facts")
+        rows = state.read(LATEST, parts_of(arriving, _part())).union(arriving)
+    return state.with_parts(LATEST, keep_latest(rows, [*FACT_KEY, "basis"]), _part())
 
 
 def merge_releases(
@@ -81,26 +80,21 @@ def merge_releases(
     filings: DataFrame,
     root: str,
     releases: Sequence[str],
-    bases: Sequence[str] = (QUARTER, YEAR),
+    bases: Sequence[str] = BASES,
 ) -> Snapshot:
-    """Merge the facts of some releases into the tables at ``root``, as one commit.
+    """Merge the facts of some releases into the table ``LATEST`` at ``root``, as one commit.
 
     Releases that are already recorded there are skipped, and no other raw facts are read.
     """
-    state = Snapshot.load(facts.sparkSession, root)
-    if state.number and set(state.schemas) != {TABLES[basis] for basis in bases}:
-        raise ValueError(f"{root} holds {sorted(state.schemas)}, which must be merged together")
-    pending = sorted(set(releases) - set(state.applied))
-    if state.number and not pending:
+    state, bases = Snapshot.load(facts.sparkSession, root), sorted(bases)
+    if state.progress.get("bases", bases) != bases:
+        raise ValueError(f"{root} holds {state.progress['bases']}, which must be merged together")
+    merged = state.progress.get("releases", [])
+    pending = sorted(set(releases) - set(merged))
+    if state.has(LATEST) and not pending:
         return state
-    for basis in bases:
-        state = merge_facts(state, facts.where(F.col("release").isin(pending)), filings, basis)
-    return state.commit(*pending)
-
-
-def read_merged(state: Snapshot) -> DataFrame:
-    """The merged tables of ``state``, told apart by ``basis``."""
-    return _with_basis({basis: state.read(name) for basis, name in TABLES.items() if state.has(name)})
+    state = merge_facts(state, facts.where(F.col("release").isin(pending)), filings, bases)
+    return state.with_progress(bases=bases, releases=merged + pending).commit()
 
 
 def list_releases(facts: DataFrame) -> list[str]:
@@ -108,9 +102,15 @@ def list_releases(facts: DataFrame) -> list[str]:
     return sorted(row.release for row in facts.select("release").distinct().collect())
 
 
-def with_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows of ``after``, with the ``outcome`` of the merges since ``before`` for their fact."""
-    is_old = F.col("is_old")
+def with_outcomes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The rows of ``after``, with the ``outcome`` of the merges since ``before`` for their fact.
+
+    Only the parts that were rewritten in between are compared.
+    """
+    folders = after.folders[LATEST].items()
+    rewritten = {part for part, _ in folders - before.folders[LATEST].items()}
+    old, new = before.read(LATEST, rewritten), after.read(LATEST, rewritten)
+    key, is_old = [*FACT_KEY, "basis"], F.col("is_old")
     old_period = F.max(F.when(is_old, F.col("period")))
     outcome = (
         F.when(old_period.isNull(), "inserted")
@@ -118,11 +118,16 @@ def with_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.count_if(~is_old) > F.count_if(is_old), "extended")
     )
     changed = (
-        before.withColumn("is_old", F.lit(True))
-        .union(after.withColumn("is_old", F.lit(False)))
-        .groupBy(*FACT_KEY)
+        old.withColumn("is_old", F.lit(True))
+        .union(new.withColumn("is_old", F.lit(False)))
+        .groupBy(*key)
         .agg(F.max("period").alias("period"), outcome.alias("outcome"))
         .dropna(subset="outcome")
     )
-    labelled = after.join(changed, [*FACT_KEY, "period"], "left").fillna({"outcome": "kept"})
-    return labelled.select(*after.columns, "outcome")
+    untouched = after.read(LATEST, after.folders[LATEST].keys() - rewritten)
+    return (
+        new.join(changed, [*key, "period"], "left")
+        .unionByName(untouched, allowMissingColumns=True)
+        .fillna({"outcome": "kept"})
+        .select(*new.columns, "outcome")
+    )

@@ -1,8 +1,9 @@
 """Stored company series and index totals that are brought up to date as new facts come in.
 
-Three tables change together: the revenue ``tallies`` of listed companies, which stand in for all
-earlier raw facts, their gap-filled ``series``, and the quarterly ``totals``. The member list must
-stay the same for the life of the tables, because it bears on the series.
+Three tables change together: the revenue ``tallies`` of all companies, which stand in for all
+earlier raw facts, the gap-filled ``series`` of the listed ones, and the quarterly ``totals``. When
+the member list changes, the series are rebuilt from the tallies, so a company that joins the index
+brings its history along without any raw fact being read again.
 """
 
 from collections.abc import Sequence
@@ -13,10 +14,9 @@ from pyspark.sql import functions as F
 from quarterbook.conventions import STUDY_PERIOD, DateRange
 from quarterbook.operators import index, series
 from quarterbook.operators.facts import periodic_facts
-from quarterbook.operators.membership import ever_listed
+from quarterbook.operators.membership import list_digest
 from quarterbook.sources.snapshots import Snapshot, parts_of
-from quarterbook.sources.storage import cached
-from quarterbook.sources.tables import empty_table
+from quarterbook.sources.storage import materialize
 
 TALLIES, SERIES, TOTALS = "tallies", "series", "totals"
 
@@ -27,27 +27,40 @@ def _company_part() -> Column:
     return F.pmod(F.xxhash64("cik"), F.lit(_COMPANY_PARTS))
 
 
+def _terms(spells: DataFrame, span: DateRange) -> dict[str, str]:
+    """What the stored tables depend on besides the facts."""
+    return {"members": list_digest(spells), "span": f"{span.start}:{span.end}"}
+
+
+def _replace_companies(state: Snapshot, arriving: DataFrame, spells: DataFrame) -> Snapshot:
+    """Replace the tallies and the series of the companies that have ``arriving`` tallies."""
+    parts, companies = parts_of(arriving, _company_part()), arriving.select("cik").distinct()
+
+    def stored(table: str, how: str) -> DataFrame:
+        return state.read(table, parts).join(companies, "cik", how)
+
+    def replaced(table: str, rows: DataFrame) -> Snapshot:
+        others = stored(table, "left_anti")
+        return state.with_parts(table, rows.unionByName(others), _company_part())
+
+    state = replaced(TALLIES, series.merge_tallies(stored(TALLIES, "left_semi"), arriving))
+    return replaced(SERIES, index.listed_series(stored(TALLIES, "left_semi"), spells))
+
+
 def apply_facts(
     state: Snapshot, facts: DataFrame, filings: DataFrame, spells: DataFrame, span: DateRange
 ) -> Snapshot:
     """Rebuild the series of just the companies that have new revenue facts, then the totals."""
-    with cached(series.tally_facts(periodic_facts(facts, ever_listed(filings, spells)))) as arriving:
-        parts = parts_of(arriving, _company_part())
-        companies = arriving.select("cik").distinct()
-
-        def stored(table: str, how: str) -> DataFrame:
-            return state.read(table, parts).join(companies, "cik", how)
-
-        def replaced(table: str, rows: DataFrame) -> Snapshot:
-            if state.has(table):
-                rows = rows.unionByName(stored(table, "left_anti"))
-            return state.with_parts(table, rows, _company_part())
-
-        earlier = stored(TALLIES, "left_semi") if state.has(TALLIES) else empty_table(state.spark, arriving.schema)
-        state = replaced(TALLIES, series.merge_tallies(earlier, arriving))
-        state = replaced(SERIES, index.listed_series(stored(TALLIES, "left_semi"), spells))
-    contributions = index.plain_contributions(state.read(SERIES), spells, span)
-    return state.with_table(TOTALS, index.plain_totals(contributions, span))
+    arriving, terms = series.tally_facts(periodic_facts(facts, filings)), _terms(spells, span)
+    if state.has(TALLIES):
+        state = _replace_companies(state, materialize(arriving, "arriving-tallies"), spells)
+    else:
+        state = state.with_table(TALLIES, arriving, _company_part())
+    if state.progress.get("members") != terms["members"]:
+        rebuilt = index.listed_series(state.read(TALLIES), spells)
+        state = state.with_table(SERIES, rebuilt, _company_part())
+    totals = index.plain_totals(index.plain_contributions(state.read(SERIES), spells, span), span)
+    return state.with_table(TOTALS, totals).with_progress(**terms)
 
 
 def refresh_index(
@@ -63,11 +76,12 @@ def refresh_index(
     Releases that are already recorded there are skipped, so a repeated run changes nothing.
     """
     state = Snapshot.load(facts.sparkSession, root)
-    pending = sorted(set(releases) - set(state.applied))
-    if state.number and not pending:
+    applied = state.progress.get("releases", [])
+    pending = sorted(set(releases) - set(applied))
+    if not pending and _terms(spells, span).items() <= state.progress.items():
         return state
-    arriving = facts.where(F.col("release").isin(pending))
-    return apply_facts(state, arriving, filings, spells, span).commit(*pending)
+    state = apply_facts(state, facts.where(F.col("release").isin(pending)), filings, spells, span)
+    return state.with_progress(releases=applied + pending).commit()
 
 
 def revisions(before: Snapshot, after: Snapshot) -> DataFrame:

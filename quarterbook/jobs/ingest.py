@@ -74,14 +74,11 @@ def write_release_tables(blocks: Mapping[str, DataFrame], out_dir: str, write: T
     rejected = reduce(
         DataFrame.union, (text_tables.rejected_lines(blocks[name], name) for name in RELEASE_TABLES)
     )
-    writes = [
-        partial(
-            write, text_tables.loaded_lines(blocks[name], name), table_path(out_dir, table), ["release"]
-        )
-        for name, table in RELEASE_TABLES.items()
-    ]
-    quarantine = partial(write, rejected.hint("rebalance"), table_path(out_dir, REJECTED_LINES), [])
-    storage.write_together(rejected.sparkSession, *writes, quarantine)
+    writes = [partial(write, rejected.hint("rebalance"), table_path(out_dir, REJECTED_LINES), [])]
+    for name, table in RELEASE_TABLES.items():
+        loaded = text_tables.loaded_lines(blocks[name], name)
+        writes.append(partial(write, loaded, table_path(out_dir, table), ["release"]))
+    storage.write_together(rejected.sparkSession, *writes)
 
 
 def read_loaded(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:
@@ -101,7 +98,7 @@ def read_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One narrow row per stored line: its origin, whether it was ``loaded``, and its ``control``."""
+    """One row per stored line: its origin, whether it was ``loaded``, and its ``control``."""
     parts = [
         read_loaded(spark, data_dir, name).select(
             "path", F.lit(name), "release", F.lit(True), F.col(control).cast(TOTAL)
@@ -163,13 +160,13 @@ def convert_text_tables(
     ``overwrite`` is set. Returns the ``load_report``.
     """
     write = _batch_writer(spark, data_dir, overwrite)
-    splits = storage.materialize(text_tables.list_splits(spark, text_dir, split_bytes), "splits")
+    splits = text_tables.list_splits(spark, text_dir, split_bytes)
     sizes = dict(splits.groupBy("table_name").agg(F.sum(F.col("end") - F.col("start"))).collect())
 
     def blocks(name: str) -> DataFrame:
         size = sizes.get(name, 0)
         spread = min(spark.sparkContext.defaultParallelism, size >> 20)
-        # A task gets neighbouring releases, so it writes few and large files with no shuffle of rows.
+        # A task gets neighbouring releases, so it writes few, large files without a shuffle.
         assigned = splits.where(F.col("table_name") == name).repartitionByRange(
             max(1, spread, math.ceil(size / split_bytes)), "release", "path", "start"
         )
@@ -188,12 +185,15 @@ def store_member_list(
     overwrite: bool = False,
 ) -> DataFrame:
     """Store the member list and its corrections as tables, and return the corrected spells."""
-    paths = table_path(data_dir, "index_members"), table_path(data_dir, "member_overrides")
+    member_path = table_path(data_dir, "index_members")
+    override_path = table_path(data_dir, "member_overrides")
     if not overwrite:
-        refuse_existing(spark, *paths)
-    members, overrides = read_member_csv(spark, member_file), empty_table(spark, SCHEMAS["member_overrides"])
+        refuse_existing(spark, member_path, override_path)
+    overrides = empty_table(spark, SCHEMAS["member_overrides"])
     if override_file:
+        # A faulty correction must fail here, before either table is replaced.
         overrides = storage.materialize(read_override_csv(spark, override_file), "overrides")
     return corrected_spells(
-        *(store_table(rows, path, overwrite=overwrite) for rows, path in zip((members, overrides), paths))
+        store_table(read_member_csv(spark, member_file), member_path, overwrite=overwrite),
+        store_table(overrides, override_path, overwrite=overwrite),
     )

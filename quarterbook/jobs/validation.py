@@ -18,7 +18,7 @@ def validate_facts(
     *,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Write every fact to one of the two tables, and count the stored rows by release and verdict."""
+    """Write every fact to one of the two tables, and count them there by release and verdict."""
     clean_path, quarantine_path = table_path(out_dir, CLEAN), table_path(out_dir, QUARANTINE)
     if not overwrite:
         refuse_existing(facts.sparkSession, clean_path, quarantine_path)

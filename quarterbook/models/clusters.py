@@ -19,10 +19,12 @@ _MIN_TASKS = 4
 def company_features(panel: DataFrame) -> DataFrame:
     """The ``FEATURES`` of each company's latest year that has all figures they need."""
     revenue, assets = F.col("revenue"), F.col("assets")
+    last = F.max(F.struct("year_end", revenue, assets, "liabilities", "net_margin"))
     return (
-        panel.where("revenue > 0 AND assets > 0 AND net_income IS NOT NULL AND liabilities IS NOT NULL")
+        panel.where("revenue > 0 AND assets > 0")
+        .dropna(subset=["net_income", "liabilities"])
         .groupBy("cik")
-        .agg(F.max(F.struct("year_end", revenue, assets, "liabilities", "net_margin")).alias("last"))
+        .agg(last.alias("last"))
         .select("cik", "last.*")
         .select(
             "cik",
@@ -51,7 +53,7 @@ def cluster_companies(features: DataFrame, clusters: int = 8, seed: int = 1) ->
     # The starting points are drawn by position, so the layout must depend on the data alone.
     tasks = max(_MIN_TASKS, math.ceil(summary.companies / _COMPANIES_PER_TASK))
     points = features.withColumn("point", array_to_vector(F.array(*map(scaled, FEATURES))))
-    # Spark 4.1 fails if it draws fewer than k distinct starting points; each step adds at least one.
+    # Spark 4.1 fails if it draws fewer than k distinct starting points; each step adds one or more.
     k_means = KMeans(
         featuresCol="point",
         predictionCol="cluster",

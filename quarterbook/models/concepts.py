@@ -1,9 +1,9 @@
 """Learn, for every accounting concept, the ordered list of tags that express it.
 
 Two tags are synonyms if a company replaced one by the other, or if one is commonly printed under
-the other's labels and filings seldom give the two different amounts. Either way they must be defined
-as the same kind of item, which keeps "Fuel" as revenue apart from "Fuel" as expense. A concept is a
-chain of such links.
+the other's labels and filings seldom give the two different amounts. Either way they must be
+defined as the same kind of item, which keeps "Fuel" as revenue apart from "Fuel" as expense. A
+concept is a chain of such links.
 """
 
 from pyspark.sql import DataFrame
@@ -40,7 +40,8 @@ def _describe_tags(uses: DataFrame, tag_defs: DataFrame) -> DataFrame:
 def _of_one_kind(links: DataFrame, tags: DataFrame) -> DataFrame:
     kinds = tags.select("tag", "kind")
     both = links.join(kinds, "tag").join(kinds.toDF("other", "other_kind"), "other")
-    return both.where("kind IS NULL OR other_kind IS NULL OR kind = other_kind").select("tag", "other")
+    alike = both.where("kind IS NULL OR other_kind IS NULL OR kind = other_kind")
+    return alike.select("tag", "other")
 
 
 def _label_candidates(lines: DataFrame, filings: DataFrame, tags: DataFrame) -> DataFrame:
@@ -100,10 +101,10 @@ def learn_concepts(
     links = _of_one_kind(renamed.toDF("tag", "other"), tags).union(
         _interchangeable(_label_candidates(lines, filings, tags), uses)
     )
-    standing = F.struct("is_custom", -F.col("company_count"), F.left("tag", F.lit(2)))
-    grouped = label_components(tags, "tag", links, "group").withColumn("standing", standing)
-    names = grouped.groupBy("group").agg(F.min(F.struct("standing", "tag"))["tag"].alias("concept"))
-    ranked = with_rows_before(grouped, ["group"], ["standing"], "tag", F.lit(1))
+    standing = F.struct("is_custom", -F.col("company_count"), "tag")
+    grouped = label_components(tags, "tag", links, "group")
+    names = grouped.groupBy("group").agg(F.min(standing)["tag"].alias("concept"))
+    ranked = with_rows_before(grouped, "group", [standing], F.lit(1))
     return attach(ranked, names, ["group"]).select(
         "concept",
         (F.col("rows_before") + 1).cast("int").alias("priority"),

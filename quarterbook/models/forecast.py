@@ -29,6 +29,7 @@ def forecast_year(strict: DataFrame, origin: date) -> DataFrame:
     """
     ahead, value, log = F.col("ahead"), F.col("value"), F.col("log")
     company, season = Window.partitionBy("cik"), Window.partitionBy("cik", F.pmod(ahead, F.lit(4)))
+    in_history = ahead.between(1 - _MEMORY_QUARTERS, 0) & (value > 0)
     last_year = ahead.between(-3, 0) & (value > 0)
     changes = F.count("change").over(company)
     growth = clamp(F.median("change").over(company), -1, 1) * changes / (changes + _GROWTH_PRIOR)
@@ -37,7 +38,7 @@ def forecast_year(strict: DataFrame, origin: date) -> DataFrame:
     projected = F.col("seasonal") + F.col("level") + F.col("growth") * (ahead + 4) / 4
     return with_quarter_end(
         strict.withColumn("ahead", F.col("quarter") - quarter_of(origin))
-        .withColumn("log", F.when(ahead.between(1 - _MEMORY_QUARTERS, 0) & (value > 0), F.ln(value)))
+        .withColumn("log", F.when(in_history, F.ln(value)))
         .withColumns(
             {
                 "change": log - F.max(log).over(quarters_away(-4, -4)),

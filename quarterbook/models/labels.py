@@ -32,7 +32,8 @@ def _with_features(labels: DataFrame) -> DataFrame:
     )
     anywhere = F.struct(F.lit(None).cast("string").alias("scope"), nothing.alias("phrase"))
     features = F.inline(F.concat(scoped, F.array(anywhere)))
-    return labels.withColumn("words", label_words(F.col("plabel"))).select(*labels.columns, features)
+    worded = labels.withColumn("words", label_words(F.col("plabel")))
+    return worded.select(*labels.columns, features)
 
 
 def learn_rules(examples: DataFrame) -> DataFrame:
@@ -64,9 +65,8 @@ def classify_new_lines(lines: DataFrame, tag_defs: DataFrame, first_new: str) ->
     standard = tag_defs.where("custom = 0").select("tag", "version").distinct()
     age = int(first_new[:4]) - F.col("release").substr(1, 4).try_cast("int")
     weight = F.coalesce(F.pow(2, _WEIGHTED_YEARS - clamp(age, 0, _WEIGHTED_YEARS)), F.lit(1))
-    marked = attach(
-        lines.dropna(subset=_LABEL), standard.withColumn("standard", F.lit(True)), ["tag", "version"], "left"
-    )
+    marks = standard.withColumn("standard", F.lit(True))
+    marked = attach(lines.dropna(subset=_LABEL), marks, ["tag", "version"], "left")
     counted = materialize(
         marked.groupBy(*_LABEL, "tag", (F.col("release") >= first_new).alias("is_new")).agg(
             F.count("*").alias("line_count"),

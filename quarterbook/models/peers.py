@@ -55,6 +55,7 @@ def _choose_peers(sketches: DataFrame, orderings: int, reach: int) -> DataFrame:
     stretch = Window.partitionBy("stretch", "ordering")
     in_stretch = stretch.orderBy(*order)
     place = F.row_number().over(in_stretch)
+    only_at_edges = {name: F.when(F.col("at_edge"), F.col(name)) for name in ("sketch", "sort_key")}
     compared = (
         sketches.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
         .withColumn("sort_key", F.slice(F.sort_array(rehashed), 1, _SORT_HASHES))
@@ -66,7 +67,7 @@ def _choose_peers(sketches: DataFrame, orderings: int, reach: int) -> DataFrame:
                 "at_edge": (place <= reach) | (place > F.count("*").over(stretch) - reach),
             }
         )
-        .withColumns({name: F.when(F.col("at_edge"), F.col(name)) for name in ("sketch", "sort_key")})
+        .withColumns(only_at_edges)
     )
     compared = materialize(compared, "neighbours")
     # Rows at the edges also meet those across the cut, so it does not matter where Spark cuts.

@@ -7,17 +7,17 @@ accepted before a cutoff, so a score never draws on the future.
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.dates import unpack_date
 from quarterbook.functions.numbers import clamp
-from quarterbook.operators.facts import of_forms, with_filing
+from quarterbook.operators.facts import filing_values, of_forms
 from quarterbook.operators.history import quarterly_earnings
 from quarterbook.operators.skew import attach
-from quarterbook.sources.storage import materialize
+from quarterbook.sources.storage import cached, materialize
 
 # A company's record is blended with the overall rate as if it had this many more reports.
 _PRIOR_REPORTS = 8
@@ -32,8 +32,9 @@ def _with_outcomes(figures: DataFrame) -> DataFrame:
         .groupBy("cik", "ddate")
         .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
     )
-    own = attach(figures.where("form = '10-Q' AND ddate = period"), repeats, ["cik", "ddate"], "left")
-    return own.withColumn("restated", F.expr("lowest <> value OR highest <> value"))
+    own = figures.where("form = '10-Q' AND ddate = period")
+    restated = F.expr("lowest <> value OR highest <> value")
+    return attach(own, repeats, ["cik", "ddate"], "left").withColumn("restated", restated)
 
 
 def _signals(reports: Column, restatements: Column, base_rate: float) -> list[Column]:
@@ -56,17 +57,19 @@ def _fit(training: DataFrame, base_rate: float) -> tuple[float, list[float]]:
         .sortWithinPartitions("signals", "label")
         .withColumn("features", array_to_vector(F.col("signals")))
     )
-    model = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4).fit(grid)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=0.001, tol=1e-3
+    )
+    with cached(grid):
+        model = regression.fit(grid)
     return model.intercept, model.coefficients.toArray().tolist()
 
 
 def score_reports(facts: DataFrame, filings: DataFrame, cutoff: date) -> DataFrame:
     """The ``risk`` of each quarterly report accepted from ``cutoff`` on, beside what happened."""
+    reports = of_forms(filings).withColumn("accepted_on", F.col("accepted").cast("date"))
     figures = materialize(
-        with_filing(quarterly_earnings(facts), of_forms(filings), "cik", "form", "period", "accepted")
-        .withColumn("accepted_on", F.col("accepted").cast("date"))
-        .groupBy("adsh", "cik", "form", "period", "accepted_on", "ddate")
-        .agg(F.max("value").alias("value")),
+        filing_values(quarterly_earnings(facts), reports, "cik", "form", "period", "accepted_on"),
         "earnings",
     )
     past = F.col("accepted_on") < cutoff

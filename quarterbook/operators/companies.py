@@ -13,12 +13,12 @@ from quarterbook.operators.facts import of_forms
 from quarterbook.operators.graph import label_components
 from quarterbook.operators.membership import listing_counts
 from quarterbook.operators.ordering import (
-    BUSY_FILER_REPORTS,
-    number_series,
+    ROWS_PER_SLICE,
     value_runs,
+    with_rows_before,
     with_time_slices,
 )
-from quarterbook.operators.skew import attach
+from quarterbook.operators.skew import attach, repeat_rows
 
 
 def named_like(filings: DataFrame, text: str) -> DataFrame:
@@ -32,10 +32,10 @@ def filings_of_company(filings: DataFrame, text: str) -> DataFrame:
     return filings.join(F.broadcast(company), "cik", "left_semi")
 
 
-def name_history(filings: DataFrame, busy_above: int = BUSY_FILER_REPORTS) -> DataFrame:
+def name_history(filings: DataFrame, slice_rows: int = ROWS_PER_SLICE) -> DataFrame:
     """One row per unbroken run of a company's filings under one name."""
-    runs = value_runs(with_time_slices(filings, busy_above), ["cik"], ["accepted", "adsh"], "name")
-    return runs.select(
+    sliced = with_time_slices(filings.select("adsh", "cik", "accepted", "name"), slice_rows)
+    return value_runs(sliced, ["cik"], ["accepted", "adsh"], "name").select(
         "cik",
         F.col("run").alias("seq"),
         F.col("value").alias("name"),
@@ -77,11 +77,18 @@ def filing_calendar(filings: DataFrame) -> DataFrame:
     return due.join(filed, ["cik", "month"], "left").drop("month").fillna({"filing_count": 0})
 
 
-def time_series(quarterly: DataFrame, start: date, members: DataFrame | None = None) -> DataFrame:
-    """Each company's facts at quarter ends from ``start`` on, numbered in time order.
+def time_series(
+    quarterly: DataFrame,
+    start: date,
+    members: DataFrame | None = None,
+    slice_rows: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """Each company's facts at quarter ends from ``start`` on, numbered by date, then value.
 
-    With ``members``, each fact comes once per row that its company has in that list.
+    With ``members``, each fact comes once per row that its company has in that list. Equal rows
+    travel as one row with a count until they have their numbers.
     """
+    copies = F.col("copies")
     counted = (
         quarterly.groupBy("cik", packed_quarter(F.col("ddate")).alias("quarter"), "value")
         .agg(F.count("*").alias("copies"))
@@ -89,8 +96,11 @@ def time_series(quarterly: DataFrame, start: date, members: DataFrame | None = N
     )
     if members is not None:
         listed = attach(counted, listing_counts(members), ["cik"])
-        counted = listed.withColumn("copies", F.col("copies") * F.col("list_rows"))
-    return with_quarter_end(number_series(counted))
+        counted = listed.withColumn("copies", copies * F.col("list_rows")).drop("list_rows")
+    order = ["quarter", F.asc_nulls_last("value")]
+    placed = with_rows_before(counted, "cik", order, copies, slice_rows)
+    seq = (F.col("rows_before") + F.col("copy")).alias("seq")
+    return with_quarter_end(repeat_rows(placed, "copies").select("cik", seq, "quarter", "value"))
 
 
 def co_filers(filings: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def by_quarter(current: DataFrame) -> DataFrame:
     """Per series and quarter, ``over_1`` to ``over_4``: the last figure of each length in it."""
 
     def last_figure(qtrs: int) -> Column:
-        return F.max_by("value", F.when(F.col("qtrs") == qtrs, F.col("ddate"))).alias(f"over_{qtrs}")
+        ddate = F.when(F.col("qtrs") == qtrs, F.col("ddate"))
+        return F.max_by("value", ddate).alias(f"over_{qtrs}")
 
     return (
         company_figures(current)

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.conventions import AMENDABLE_FORMS, PERIODIC_FORMS, QUARTER, YEAR
+from quarterbook.conventions import AMENDABLE_FORMS, BASES, PERIODIC_FORMS, QUARTER, YEAR
 from quarterbook.functions.numbers import TOTAL, ratio
+from quarterbook.operators.skew import sort_prefix
 from quarterbook.sources.schemas import LATEST_FACTS
 
 # What restatements compete on in the quarterly and annual tables. It ignores units and
@@ -31,6 +32,11 @@ def with_tags(rows: DataFrame, tags: Sequence[str]) -> DataFrame:
     return rows.where(F.col("tag").isin(*tags))
 
 
+def of_companies(rows: DataFrame, ciks: Sequence[int] | None) -> DataFrame:
+    """The rows of the given companies; ``None`` stands for all."""
+    return rows if ciks is None else rows.where(F.col("cik").isin(*ciks))
+
+
 def at_date(facts: DataFrame, ddate: int | None = None, qtrs: int | None = None) -> DataFrame:
     """The facts at one packed date and of one duration; ``None`` leaves either open."""
     if ddate is not None:
@@ -56,7 +62,7 @@ def current_period_facts(facts: DataFrame, filings: DataFrame) -> DataFrame:
 def periodic_facts(
     facts: DataFrame,
     filings: DataFrame,
-    bases: Sequence[str] = (QUARTER, YEAR),
+    bases: Sequence[str] = BASES,
     forms: Sequence[str] = PERIODIC_FORMS,
 ) -> DataFrame:
     """Single-quarter and full-year facts of periodic reports, told apart by ``basis``.
@@ -82,7 +88,9 @@ def latest_per_key(
     return rows.groupBy(*keys).agg(F.max(order).alias(order))
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str] = FACT_KEY, order: str = "period") -> DataFrame:
+def keep_latest(
+    rows: DataFrame, keys: Sequence[str] = FACT_KEY, order: str = "period"
+) -> DataFrame:
     """Every row that has its key's greatest ``order``. Rows with a null in either drop out.
 
     Ties all stay, so a key can keep any number of rows. A ranking window would sort them in one
@@ -95,7 +103,7 @@ def keep_latest(rows: DataFrame, keys: Sequence[str] = FACT_KEY, order: str = "p
 def latest_facts(
     facts: DataFrame,
     filings: DataFrame,
-    bases: Sequence[str] = (QUARTER, YEAR),
+    bases: Sequence[str] = BASES,
     *,
     forms: Sequence[str] = PERIODIC_FORMS,
     extra_keys: Sequence[str] = (),
@@ -106,7 +114,7 @@ def latest_facts(
     summed. ``extra_keys`` such as ``uom`` and ``coreg`` resolve those apart; ``current_values``
     keeps exactly one row per figure.
     """
-    rows, keys = periodic_facts(facts, filings, bases, forms), ["qtrs", *FACT_KEY]
+    rows, keys = periodic_facts(facts, filings, bases, forms), [*FACT_KEY, "qtrs"]
     if extra_keys:
         rows, keys = rows.withColumn("_apart", F.struct(*extra_keys)), [*keys, "_apart"]
     return keep_latest(rows, keys).select("basis", *LATEST_FACTS.names, *extra_keys)
@@ -122,6 +130,22 @@ def annual_facts(facts: DataFrame, filings: DataFrame) -> DataFrame:
     return latest_facts(facts, filings, [YEAR]).drop("basis")
 
 
+def filing_values(facts: DataFrame, filings: DataFrame, *columns: str) -> DataFrame:
+    """One row per filing and dated figure, with its greatest value and the filing's ``columns``."""
+    stated = with_filing(facts.where("ddate IS NOT NULL"), filings, *columns)
+    return stated.groupBy("adsh", *columns, *FIGURE_KEY).agg(F.max("value").alias("value"))
+
+
+def _last_accepted(stated: DataFrame, **measures: Column) -> DataFrame:
+    key = ["cik", *FIGURE_KEY]
+    last = F.max(F.struct("accepted", "adsh", "value")).alias("last")
+    return (
+        stated.groupBy(sort_prefix(*key), *key)
+        .agg(last, *(measure.alias(name) for name, measure in measures.items()))
+        .select(*key, "last.value", "last.adsh", "last.accepted", *measures)
+    )
+
+
 def current_values(
     facts: DataFrame, filings: DataFrame, forms: Sequence[str] = AMENDABLE_FORMS
 ) -> DataFrame:
@@ -129,16 +153,16 @@ def current_values(
 
     If that filing gives several values, the greatest counts. A later null replaces a number.
     """
-    dated = facts.where(F.col("ddate").isNotNull())
-    return (
-        with_filing(dated, of_forms(filings, forms), "cik", "accepted")
-        .groupBy("cik", *FIGURE_KEY)
-        .agg(
-            F.max(F.struct("accepted", "adsh", "value")).alias("last"),
-            F.count_distinct("adsh").alias("filing_count"),
-        )
-        .select("cik", *FIGURE_KEY, "last.value", "last.adsh", "last.accepted", "filing_count")
-    )
+    dated = facts.where("ddate IS NOT NULL")
+    return _last_accepted(with_filing(dated, of_forms(filings, forms), "cik", "accepted"))
+
+
+def counted_current_values(
+    facts: DataFrame, filings: DataFrame, forms: Sequence[str] = AMENDABLE_FORMS
+) -> DataFrame:
+    """``current_values`` with each figure's ``filing_count``, which takes one more aggregation."""
+    stated = filing_values(facts, of_forms(filings, forms), "cik", "accepted")
+    return _last_accepted(stated, filing_count=F.count("*"))
 
 
 def restated_facts(facts: DataFrame, filings: DataFrame) -> DataFrame:

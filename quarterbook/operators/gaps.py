@@ -61,8 +61,8 @@ def trailing_three(slots: DataFrame) -> DataFrame:
         F.coalesce(F.sum(f"reported.{name}").over(quarters_away(-3, -1)), F.lit(0))
         for name in ("rows", "null_rows", "total")
     )
-    prior_total = F.when(null_rows == 0, or_zero(total))
-    return pad_gaps(slots).select(*_SLOT, rows.alias("prior_rows"), prior_total.alias("prior_total"))
+    prior_total = F.when(null_rows == 0, or_zero(total)).alias("prior_total")
+    return pad_gaps(slots).select(*_SLOT, rows.alias("prior_rows"), prior_total)
 
 
 def annual_candidates(slots: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    return _with_smallest_neighbour(links).select(moved, "smallest").toDF("node", "parent").distinct()
+    relinked = _with_smallest_neighbour(links).select(moved, "smallest")
+    return relinked.toDF("node", "parent").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -53,7 +54,8 @@ def smallest_connected(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY)
     and is written to a scratch table.
     """
     ends = links.toDF("one", "other").where("one <> other")
-    links = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent")).distinct()
+    downward = ends.select(F.greatest("one", "other"), F.least("one", "other"))
+    links = downward.toDF("node", "parent").distinct()
     while True:
         shortened = links.mapInArrow(partial(shorten_links, at_once=links_in_memory), links.schema)
         links = materialize(shortened, "links")

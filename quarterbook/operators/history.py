@@ -16,23 +16,26 @@ from quarterbook.functions.dates import (
     quarter_number,
     unpack_date,
 )
-from quarterbook.operators.facts import FIGURE_KEY, company_figures, of_forms, with_filing
-from quarterbook.operators.ordering import BUSY_FILER_REPORTS, value_runs, with_time_slices
+from quarterbook.operators.facts import (
+    FIGURE_KEY,
+    company_figures,
+    filing_values,
+    of_forms,
+    with_filing,
+)
+from quarterbook.operators.ordering import ROWS_PER_SLICE, value_runs, with_time_slices
+from quarterbook.sources.storage import materialize
 
 _AMENDED = "/A"
 
 
 def version_history(
-    facts: DataFrame, filings: DataFrame, busy_above: int = BUSY_FILER_REPORTS
+    facts: DataFrame, filings: DataFrame, slice_rows: int = ROWS_PER_SLICE
 ) -> DataFrame:
     """One row per value that a figure has had, with the time in which it was the current one."""
     key = ["cik", *FIGURE_KEY]
-    reports = with_time_slices(of_forms(filings, AMENDABLE_FORMS), busy_above)
-    stated = (
-        with_filing(facts.where("ddate IS NOT NULL"), reports, "cik", "accepted", "slice")
-        .groupBy(*key, "adsh", "accepted", "slice")
-        .agg(F.max("value").alias("value"))
-    )
+    reports = of_forms(filings, AMENDABLE_FORMS).select("adsh", "cik", "accepted")
+    stated = filing_values(facts, with_time_slices(reports, slice_rows), "cik", "accepted", "slice")
     return value_runs(stated, key, ["accepted", "adsh"], "value").select(
         *key,
         F.col("run").alias("revision"),
@@ -43,18 +46,20 @@ def version_history(
     )
 
 
-def amended_reports(filings: DataFrame, busy_above: int = BUSY_FILER_REPORTS) -> DataFrame:
-    """Each ``amendment`` with ``previous_adsh``, the last filing of its kind and period before it."""
+def amended_reports(filings: DataFrame, slice_rows: int = ROWS_PER_SLICE) -> DataFrame:
+    """Each ``amendment`` with ``previous_adsh``, the filing of its kind and period before it."""
     form = F.col("form")
     amended_form = F.when(form.endswith(_AMENDED), F.left(form, F.length(form) - len(_AMENDED)))
+    dated = filings.where("period IS NOT NULL").select("adsh", "cik", "accepted", "period", form)
     in_family = (
-        with_time_slices(filings.where("period IS NOT NULL"), busy_above)
+        with_time_slices(dated, slice_rows)
         .withColumn("family", F.explode(F.array(form, amended_form)))
         .where(F.col("family").isNotNull())
         .withColumn("amends", F.col("family") != form)
     )
     # Every filing is a run of its own, so the next run starts with its successor.
-    chain = value_runs(in_family, ["cik", "period", "family"], ["accepted", "adsh", "amends"], "adsh")
+    order = ["accepted", "adsh", "amends"]
+    chain = value_runs(in_family, ["cik", "period", "family"], order, "adsh")
     return chain.where("next_start.amends").select(
         F.col("next_start.adsh").alias("amendment"), F.col("start.adsh").alias("previous_adsh")
     )
@@ -62,9 +67,9 @@ def amended_reports(filings: DataFrame, busy_above: int = BUSY_FILER_REPORTS) ->
 
 def amendment_changes(facts: DataFrame, filings: DataFrame) -> DataFrame:
     """The figures that each amendment added, removed or changed, from one pass over the facts."""
-    sides = amended_reports(filings).withColumn(
-        "adsh", F.explode(F.array("amendment", "previous_adsh"))
-    )
+    both = F.explode(F.array("amendment", "previous_adsh"))
+    # Once stored, the pairs have a known size, and Spark shuffles the facts only if it must.
+    sides = materialize(amended_reports(filings).withColumn("adsh", both), "amendments")
     is_new = F.col("adsh") == F.col("amendment")
     change = (
         F.when(~F.col("in_old"), "added")
@@ -101,7 +106,9 @@ def quarterly_earnings(facts: DataFrame) -> DataFrame:
     )
 
 
-def newest_known(figures: DataFrame, filings: DataFrame, span: DateRange = STUDY_PERIOD) -> DataFrame:
+def newest_known(
+    figures: DataFrame, filings: DataFrame, span: DateRange = STUDY_PERIOD
+) -> DataFrame:
     """Each company's newest figure as it was known at every quarter end of ``span``.
 
     Figures are reduced to the best per quarter in which they became known, and a running maximum

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.conventions import REVENUE_TAGS, STUDY_PERIOD, DateRange
+from quarterbook.functions.arrays import priority
+from quarterbook.functions.dates import packed_quarter
 from quarterbook.functions.numbers import or_zero, ratio, sum_or_zero
 from quarterbook.operators import series
 from quarterbook.operators.calendar import total_per_quarter, with_quarter_end
+from quarterbook.operators.facts import company_figures, with_tags
 from quarterbook.operators.membership import listing_counts, member_quarters
 
 
@@ -94,6 +97,25 @@ def profit_and_loss_totals(values: DataFrame, span: DateRange) -> DataFrame:
     return with_quarter_end(totals)
 
 
+def totals_by_unit(
+    quarterly: DataFrame, spells: DataFrame, span: DateRange, tags: Sequence[str] = REVENUE_TAGS
+) -> DataFrame:
+    """Per quarter and unit, the members that report in it and the sum of their values.
+
+    A member adds one value to each of its units: that of the best tag, last stated.
+    """
+    best = F.max(F.struct(-priority(F.col("tag"), tags), "period", "ddate", "value"))["value"]
+    return with_quarter_end(
+        with_tags(company_figures(quarterly), tags)
+        .where(F.col("period").isNotNull())
+        .groupBy("cik", packed_quarter(F.col("ddate")).alias("quarter"), "uom")
+        .agg(best.alias("value"))
+        .join(member_quarters(spells, span, open_ended=True), ["cik", "quarter"])
+        .groupBy("quarter", "uom")
+        .agg(F.count("*").alias("reporting_count"), F.sum("value").alias("revenue"))
+    )
+
+
 def top_contributors(values: DataFrame, places: int) -> DataFrame:
     """The members with the greatest values in each quarter, and their share of its total.
 

@@ -1,11 +1,15 @@
 """Who is in the index when. A *spell* is one row of the member list, with real dates."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.conventions import DateRange
 from quarterbook.functions.arrays import int_range
 from quarterbook.functions.dates import parse_month_day_year, quarter_number
+from quarterbook.functions.numbers import TOTAL
+from quarterbook.operators.skew import attach
 
 
 def parse_spells(members: DataFrame) -> DataFrame:
@@ -51,6 +55,18 @@ def listing_counts(members: DataFrame) -> DataFrame:
     return members.groupBy("cik").agg(F.count("*").alias("list_rows"))
 
 
+def list_digest(spells: DataFrame) -> str:
+    """A short text that changes when a spell is added, removed or redated, but not with order."""
+    spell = F.xxhash64(F.to_json(F.struct("cik", "start_date", "end_date")))
+    return str(spells.agg(F.sum(spell.cast(TOTAL))).first()[0])
+
+
+def spells_on(spells: DataFrame, day: date, *, open_ended: bool = False) -> DataFrame:
+    """The spells that cover one day, by the rules of ``spell_quarters``."""
+    end = F.coalesce("end_date", F.lit(day)) if open_ended else F.col("end_date")
+    return spells.where(F.lit(day).between(F.col("start_date"), end))
+
+
 def spell_quarters(spells: DataFrame, span: DateRange, *, open_ended: bool = False) -> DataFrame:
     """Each spell once per ``quarter`` of ``span`` whose last day it covers, both ends included.
 
@@ -96,3 +112,21 @@ def merge_spells(spells: DataFrame) -> DataFrame:
         )
         .drop("run")
     )
+
+
+def spell_faults(spells: DataFrame, filings: DataFrame) -> DataFrame:
+    """Each spell once per ``fault`` that makes the plain index total miss or repeat its company."""
+    cik, start, end = F.col("cik"), F.col("start_date"), F.col("end_date")
+    filers = filings.select("cik").distinct().withColumn("files", F.lit(True))
+    companies = listing_counts(spells.where(cik.isNotNull())).join(filers, "cik", "left")
+    faults = {
+        "no_company": cik.isNull(),
+        "no_start": start.isNull(),
+        "no_end": end.isNull(),
+        "reversed": end < start,
+        "listed_again": F.col("list_rows") > 1,
+        "never_files": cik.isNotNull() & F.isnull("files"),
+    }
+    found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in faults.items())))
+    checked = attach(spells, companies, ["cik"], "left")
+    return checked.select(*spells.columns, F.explode(found).alias("fault"))

@@ -1,7 +1,8 @@
 """Work along the order of a group's rows without giving a large group to one task.
 
-A group is cut into slices that follow each other in that order. Windows run within a slice; one
-summary row per slice then carries over what crosses the cuts.
+A sort by range spreads the rows evenly, whatever their groups, and cuts them into *slices* of
+bounded size. Windows run within a slice; one summary row per slice then carries over what crosses
+the cuts. Sliced rows are stored, so that every later step and retry sees the same cuts.
 """
 
 from collections.abc import Sequence
@@ -9,9 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quarterbook.operators.skew import attach, repeat_rows
+from quarterbook.operators.skew import sort_prefix
+from quarterbook.sources.storage import materialize
 
-BUSY_FILER_REPORTS = 1_000
+ROWS_PER_SLICE = 100_000
+
+_PIECE = ["prefix", "key", "slice"]
 
 
 def _sum_before(amount: Column | str, in_order: WindowSpec) -> Column:
@@ -19,18 +23,52 @@ def _sum_before(amount: Column | str, in_order: WindowSpec) -> Column:
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
-def with_time_slices(filings: DataFrame, busy_above: int = BUSY_FILER_REPORTS) -> DataFrame:
-    """Add ``slice``: the hour of acceptance for companies with many filings, null for the rest."""
-    counts = filings.groupBy("cik").agg((F.count("*") > busy_above).alias("busy"))
-    hour = F.unix_date(F.col("accepted").cast("date")).cast("bigint") * 24 + F.hour("accepted")
-    flagged = attach(filings, counts.where("busy"), ["cik"], "left")
-    return flagged.withColumn("slice", F.when(F.col("busy"), hour)).drop("busy")
+def _cut(rows: DataFrame, order: Sequence[Column | str], slice_rows: int) -> DataFrame:
+    number = F.call_function("div", F.monotonically_increasing_id(), F.lit(slice_rows))
+    return rows.orderBy(*order).withColumn("slice", number)
+
+
+def with_rows_before(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    weight: Column,
+    slice_rows: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """Add ``rows_before``: the summed weight of the earlier rows with the same ``key``.
+
+    The key must not be null, and ``order`` must be unique within it.
+    """
+    sliced = materialize(_cut(rows, [key, *order], slice_rows), "slices")
+    offsets = (
+        sliced.groupBy(key, "slice")
+        .agg(F.sum(weight).alias("offset"))
+        .withColumn("offset", _sum_before("offset", Window.partitionBy(key).orderBy("slice")))
+    )
+    within_slice = _sum_before(weight, Window.partitionBy(key, "slice").orderBy(*order))
+    return (
+        sliced.join(offsets, [key, "slice"])
+        .withColumn("rows_before", F.col("offset") + within_slice)
+        .drop("slice", "offset")
+    )
+
+
+def with_time_slices(filings: DataFrame, slice_rows: int = ROWS_PER_SLICE) -> DataFrame:
+    """Add a ``slice`` along each company's order of acceptance, for ``value_runs``.
+
+    A cut can pass only through the first or last company of a slice. All others get null.
+    """
+    cik, neighbours = F.col("cik"), Window.partitionBy("slice")
+    at_edge = cik.isin(F.min(cik).over(neighbours), F.max(cik).over(neighbours))
+    sliced = _cut(filings, ["cik", "accepted", "adsh"], slice_rows)
+    return materialize(sliced.withColumn("slice", F.when(at_edge, F.col("slice"))), "slices")
 
 
 def _runs_within_slices(keyed: DataFrame) -> DataFrame:
-    whole = Window.partitionBy("key", "slice")
+    whole = Window.partitionBy(*_PIECE)
     in_order = whole.orderBy("start")
     position = F.col("position")
+    next_position = F.coalesce(F.lead(position).over(in_order), F.col("size") + 1)
     return (
         keyed.withColumns(
             {
@@ -44,20 +82,20 @@ def _runs_within_slices(keyed: DataFrame) -> DataFrame:
             *keyed.columns,
             F.row_number().over(in_order).alias("run"),
             F.lead("start").over(in_order).alias("next_start"),
-            (F.coalesce(F.lead(position).over(in_order), F.col("size") + 1) - position).alias("rows"),
+            (next_position - position).alias("rows"),
         )
     )
 
 
 def _seams(runs: DataFrame) -> DataFrame:
     """Per slice: whether its first run continues an earlier one, and where its last run ends."""
-    slices = runs.groupBy("key", "slice").agg(
+    slices = runs.groupBy(*_PIECE).agg(
         F.min(F.struct("start", "value", "next_start", "rows")).alias("head"),
         F.max_by("value", "run").alias("last_value"),
         F.count("*").alias("runs"),
         F.sum("rows").alias("size"),
     )
-    group = Window.partitionBy("key")
+    group = Window.partitionBy("prefix", "key")
     in_order = group.orderBy("slice")
     later = group.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
     same_value = F.col("head.value").eqNullSafe(F.lag("last_value").over(in_order))
@@ -80,8 +118,7 @@ def _seams(runs: DataFrame) -> DataFrame:
         .withColumn("runs_before", _sum_before(F.col("runs") - continued, in_order) - continued)
         .withColumn("next_opening", F.min(first_opening).over(later))
         .select(
-            "key",
-            "slice",
+            *_PIECE,
             "continues",
             "runs_before",
             F.col("next_opening.start").alias("start_beyond"),
@@ -100,6 +137,7 @@ def value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value
     """
     runs = _runs_within_slices(
         rows.select(
+            sort_prefix(*keys).alias("prefix"),
             F.struct(*keys).alias("key"),
             "slice",
             F.struct(*order).alias("start"),
@@ -108,7 +146,7 @@ def value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value
     )
     rows_beyond = F.when(F.col("next_start").isNull(), F.col("rows_beyond")).otherwise(0)
     return (
-        runs.join(_seams(runs.where(F.col("slice").isNotNull())), ["key", "slice"], "left")
+        runs.join(_seams(runs.where(F.col("slice").isNotNull())), _PIECE, "left")
         .fillna({"continues": False, "runs_before": 0, "rows_beyond": 0})
         .where("run > 1 OR NOT continues")
         .select(
@@ -120,35 +158,3 @@ def value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value
             F.coalesce("next_start", "start_beyond").alias("next_start"),
         )
     )
-
-
-def with_rows_before(
-    rows: DataFrame, keys: Sequence[str], slices: Sequence[str], order: str, weight: Column
-) -> DataFrame:
-    """Add ``rows_before``: the weight of the group's earlier rows, by ``slices``, then ``order``.
-
-    Keys and slices must not be null, and ``order`` must be unique within a slice.
-    """
-    piece = [*keys, *slices]
-    offsets = (
-        rows.groupBy(*piece)
-        .agg(F.sum(weight).alias("offset"))
-        .withColumn("offset", _sum_before("offset", Window.partitionBy(*keys).orderBy(*slices)))
-    )
-    before = F.col("offset") + _sum_before(weight, Window.partitionBy(*piece).orderBy(order))
-    return rows.join(offsets, piece).withColumn("rows_before", before).drop("offset")
-
-
-def number_series(counted: DataFrame) -> DataFrame:
-    """Expand distinct ``(cik, quarter, value)`` rows to their ``copies`` and number them as ``seq``.
-
-    A company's rows are ordered by quarter, then value with nulls last. They are sliced by quarter
-    and into narrow bands of value.
-    """
-    value = F.col("value").cast("double")
-    band = F.coalesce(F.signum(value) * F.floor(F.log1p(F.abs(value)) * 16), F.lit(float("inf")))
-    placed = with_rows_before(
-        counted.withColumn("band", band), ["cik"], ["quarter", "band"], "value", F.col("copies")
-    )
-    expanded = repeat_rows(placed.select("cik", "quarter", "value", "copies", "rows_before"), "copies")
-    return expanded.select("cik", F.expr("rows_before + copy AS seq"), "quarter", "value")

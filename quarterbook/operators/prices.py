@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.conventions import INDEX_SYMBOL, DateRange
 from quarterbook.functions.arrays import array_sum
-from quarterbook.functions.dates import packed_quarter, quarter_end, quarter_number
+from quarterbook.functions.dates import quarter_end, quarter_number
 from quarterbook.functions.numbers import is_finite, ratio
 from quarterbook.operators.calendar import slice_dates, with_quarter_end, within
 from quarterbook.operators.facts import of_forms
@@ -63,21 +63,15 @@ def revenue_beside_price(totals: DataFrame, prices: DataFrame, symbol: str) -> D
 
 
 def price_correlation(
-    quarterly: DataFrame,
+    figures: DataFrame,
     tickers: DataFrame,
     prices: DataFrame,
     span: DateRange,
     min_quarters: int = 8,
 ) -> DataFrame:
-    """Per listed symbol, the correlation of its quarter closes with its company's facts of one tag."""
-    figures = (
-        within(quarterly.withColumn("quarter", packed_quarter(F.col("ddate"))), span)
-        .where(F.col("value").isNotNull())
-        .groupBy("cik", "quarter")
-        .agg(F.max(F.struct("period", "ddate", "value"))["value"].alias("figure"))
-    )
+    """Per symbol, the correlation of its quarter closes with its company's quarterly ``value``."""
     listed = tickers.where(F.col("cik").isNotNull())
-    figure, price = F.col("figure"), F.col("close_price")
+    figure, price = F.col("value"), F.col("close_price")
     varies = (F.min(figure) < F.max(figure)) & (F.min(price) < F.max(price))
     # Under ANSI rules ``corr`` fails on a constant series.
     correlation = ratio(F.covar_pop(figure, price), F.stddev_pop(figure) * F.stddev_pop(price))

@@ -70,12 +70,13 @@ def _sketch(number: Column) -> Column:
 
 
 def _quantile_brackets(known: DataFrame) -> DataFrame:
-    """Per group and ``place`` in the list of quantiles, the amounts that its estimate stands for."""
+    """Per group and ``place`` among the quantiles, the amounts that its estimate stands for."""
     value = F.col("value")
     estimates = (
         known.groupBy(*_QUANTILE_GROUP)
         .agg(F.count("*").alias("value_count"), _sketch(value).alias("estimates"))
-        .select(*_QUANTILE_GROUP, "value_count", F.posexplode("estimates").alias("place", "estimate"))
+        .select("*", F.posexplode("estimates").alias("place", "estimate"))
+        .drop("estimates")
     )
     long_amounts = (
         known.where((value >= _EXACT_AS_DOUBLE) | (value <= -_EXACT_AS_DOUBLE))

@@ -71,12 +71,13 @@ def orphan_audit(filings: DataFrame, facts: DataFrame, lines: DataFrame) -> Data
             F.sum(F.when(fact_rows == 0, line_rows)).alias("empty_lines"),
         )
     )
+    incomplete = ~F.col("has_header") | (fact_rows == 0) | (line_rows == 0)
     return (
         filings.select("adsh", F.lit(True).alias("has_header"))
         .join(counts, "adsh", "full")
         .fillna(0)
         .fillna(False)
-        .where("NOT has_header OR least(fact_rows, line_rows) = 0 OR unprinted_facts + empty_lines > 0")
+        .where(incomplete | (F.col("unprinted_facts") > 0) | (F.col("empty_lines") > 0))
     )
 
 
@@ -85,10 +86,11 @@ def unbalanced_sheets(facts: DataFrame) -> DataFrame:
     assets, both, liabilities, equity = (
         F.max(F.when(F.col("tag") == tag, F.col("value"))) for tag in _BALANCE_TAGS
     )
+    claims = F.coalesce(both, liabilities + equity).cast(TOTAL)
     return (
         with_tags(company_figures(at_date(facts, qtrs=0)), _BALANCE_TAGS)
         .groupBy("adsh", "ddate", "uom")
-        .agg(assets.alias("assets"), F.coalesce(both, liabilities + equity).cast(TOTAL).alias("claims"))
+        .agg(assets.alias("assets"), claims.alias("claims"))
         .withColumn("difference", F.col("assets") - F.col("claims"))
         .where(F.col("difference") != 0)
     )

@@ -46,7 +46,8 @@ def _carried_figures(facts: DataFrame, filings: DataFrame) -> DataFrame:
     )
     uses = (
         attach(stated, _with_a_counterpart(spans, ["cik"]), ["cik", "tag"])
-        .select("cik", "tag", "first", "last", F.struct("ddate", "qtrs", "uom", "value").alias("figure"))
+        .withColumn("figure", F.struct("ddate", "qtrs", "uom", "value"))
+        .select("cik", "tag", "first", "last", "figure")
         .distinct()
     )
     return _with_a_counterpart(materialize(uses, "tag-uses"), ["cik", "figure"])

@@ -65,7 +65,7 @@ def _summed_counts() -> list[Column]:
 
 
 def _under_latest_period(tallies: DataFrame) -> DataFrame:
-    latest = F.max("period").over(Window.partitionBy("basis", *FACT_KEY))
+    latest = F.max("period").over(Window.partitionBy(*FACT_KEY, "basis"))
     return tallies.withColumn("latest", latest).where("period = latest").drop("latest")
 
 
@@ -85,16 +85,33 @@ def scale_counts(counted: DataFrame, factor: str) -> DataFrame:
     return counted.withColumns(scaled).drop(factor)
 
 
+def _in_quarters(tallies: DataFrame) -> DataFrame:
+    """The tallies that no later period replaces, by calendar ``quarter``; bad dates drop out."""
+    return (
+        _under_latest_period(tallies.repartition("cik"))
+        .withColumn("quarter", packed_quarter(F.col("ddate")))
+        .where(F.col("quarter").isNotNull())
+    )
+
+
+def _first_row() -> Column:
+    return F.max(F.struct("period", "ddate", "top_value"))
+
+
+def known_values(tallies: DataFrame) -> DataFrame:
+    """Per company and quarter, the first ``value`` that is not null. Gaps are not filled."""
+    known = _in_quarters(tallies).where(F.col("top_value").isNotNull())
+    return known.groupBy("cik", "quarter").agg(_first_row()["top_value"].alias("value"))
+
+
 def quarter_slots(
     tallies: DataFrame, tags: Sequence[str] = REVENUE_TAGS, rules: SeriesRules = PLAIN
 ) -> DataFrame:
     """Per company and quarter, the ``reported`` entry, if any, and the ``annual`` candidates."""
     by_tag = (
-        _under_latest_period(tallies.repartition("cik"))
-        .withColumn("quarter", packed_quarter(F.col("ddate")))
-        .where(F.col("quarter").isNotNull())
+        _in_quarters(tallies)
         .groupBy("cik", "quarter", "basis", "tag")
-        .agg(*_summed_counts(), F.max(F.struct("period", "ddate", "top_value")).alias("first"))
+        .agg(*_summed_counts(), _first_row().alias("first"))
     )
     quarterly = F.col("basis") == QUARTER
     all_rows, first_value = quarterly & F.lit(rules.keep_ties), F.col("first.top_value")

@@ -2,22 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPIES_PER_TASK = 100_000
 
 
-def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def sort_prefix(*keys: str) -> Column:
+    """A hash to put in front of a long key that Spark will sort on.
+
+    A sort is fast while the first bytes of its first column tell rows apart, which the ids of a
+    busy company and the accession numbers of one filer do not.
+    """
+    return F.hash(*keys)
+
+
+def attach(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows to a table that was aggregated by ``keys``. Null keys match each other.
 
     Adaptive execution splits a hot join key only if both sides come straight from a shuffle. A
-    plain join would reuse the aggregate's partitioning and leave the hot key to one task; joining
-    on the keys as one struct gives the small side a shuffle of its own.
+    plain join would reuse the aggregate's partitioning and leave the hot key to one task; the
+    added prefix gives the small side a shuffle of its own.
     """
-    key = F.struct(*keys)
-    keyed_summary = summary.withColumn("_key", key).drop(*keys)
-    return rows.withColumn("_key", key).join(keyed_summary, "_key", how).drop("_key")
+    renamed = {key: f"_summary_{key}" for key in ("_prefix", *keys)}
+    left, right = (side.withColumn("_prefix", sort_prefix(*keys)) for side in (rows, summary))
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    joined = left.join(right.withColumnsRenamed(renamed), matches, how)
+    return joined.drop("_prefix", *renamed.values())
 
 
 def repeat_rows(rows: DataFrame, copies: str, per_task: int = COPIES_PER_TASK) -> DataFrame:

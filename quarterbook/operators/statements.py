@@ -7,6 +7,7 @@ from quarterbook.conventions import INCOME_STATEMENT
 from quarterbook.functions.numbers import int_div
 from quarterbook.operators.facts import at_date, with_filing
 from quarterbook.operators.membership import once_per_listing
+from quarterbook.operators.skew import attach
 
 LINE_KEY = ("adsh", "report", "line", "stmt", "tag", "version", "plabel")
 
@@ -60,13 +61,9 @@ def all_statements(filings: DataFrame, lines: DataFrame, facts: DataFrame) -> Da
         )
         .where("at_period")
     )
-    return (
-        lines.join(filings, "adsh", "left_semi")
-        .select(*LINE_KEY)
-        .distinct()
-        .join(figures, ["adsh", "tag", "version"], "left")
-        .select(*LINE_KEY, "qtrs", "uom", "value", "prior_value")
-    )
+    printed = lines.join(filings, "adsh", "left_semi").select(*LINE_KEY).distinct()
+    valued = attach(printed, figures, ["adsh", "tag", "version"], "left")
+    return valued.select(*LINE_KEY, "qtrs", "uom", "value", "prior_value")
 
 
 def member_lines(members: DataFrame, filings: DataFrame, lines: DataFrame, text: str) -> DataFrame:

@@ -34,7 +34,8 @@ def taxonomy_changes(tag_defs: DataFrame) -> DataFrame:
     neighbours = (
         pairs.select(version)
         .distinct()
-        .withColumns({"older": F.lag(version).over(by_year), "newer": F.lead(version).over(by_year)})
+        .withColumn("older", F.lag(version).over(by_year))
+        .withColumn("newer", F.lead(version).over(by_year))
     )
     # A tag counts as added to its version and removed from the next, unless the two cancel out.
     comparisons = F.stack(

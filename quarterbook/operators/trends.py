@@ -39,8 +39,9 @@ def outliers(strict: DataFrame, factor: int = 100, min_neighbours: int = 3) -> D
     positive = F.collect_list(F.when(value > 0, value))
     neighbours = F.concat(positive.over(quarters_away(-4, -1)), positive.over(quarters_away(1, 4)))
     size = F.size("neighbours")
+    lower, upper = (F.get("neighbours", int_div(place, 2)) for place in (size - 1, size))
     # Twice the median stays a decimal, so values right on a limit are judged exactly.
-    twice_typical = F.get("neighbours", int_div(size - 1, 2)) + F.get("neighbours", int_div(size, 2))
+    twice_typical = lower + upper
     reason = (
         F.when(value < 0, "negative")
         .when(value * 2 >= twice_typical * factor, "high")
@@ -76,7 +77,9 @@ def trend(strict: DataFrame, span: DateRange = STUDY_PERIOD, min_quarters: int =
     )
 
 
-def sector_rollup(strict: DataFrame, sectors: DataFrame, span: DateRange = STUDY_PERIOD) -> DataFrame:
+def sector_rollup(
+    strict: DataFrame, sectors: DataFrame, span: DateRange = STUDY_PERIOD
+) -> DataFrame:
     """Totals by sector and year with all subtotals; ``level`` tells them from a null sector."""
     levels = F.lit(["sector_year", "sector", "year", "total"])
     return (

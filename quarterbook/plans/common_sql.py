@@ -12,7 +12,8 @@ def text_list(values: Sequence[str]) -> str:
 
 def as_date(packed: str) -> str:
     """The date of a packed integer, or NULL."""
-    parsed = f"TRY_CAST(printf('%d-%02d-%02d', {packed} // 10000, {packed} // 100 % 100, {packed} % 100) AS DATE)"
+    parts = f"{packed} // 10000, {packed} // 100 % 100, {packed} % 100"
+    parsed = f"TRY_CAST(printf('%d-%02d-%02d', {parts}) AS DATE)"
     return f"(CASE WHEN {packed} BETWEEN 10000000 AND 99999999 THEN {parsed} END)"
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.conventions import NET_INCOME_TAG, NET_INCOME_TAGS, STUDY_PERIOD
 from quarterbook.operators import companies
-from quarterbook.operators.facts import quarterly_facts, with_tags
+from quarterbook.operators.facts import of_companies, quarterly_facts, with_tags
 from quarterbook.operators.membership import ever_listed
 from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources.tables import read_table, read_tables
@@ -15,52 +15,68 @@ from quarterbook.sources.tables import read_table, read_tables
 EXAMPLE_NAME = "QUILLMERE"
 
 
-def filter_company_name(spark: SparkSession, data_dir: str, *, name: str = EXAMPLE_NAME) -> DataFrame:
+def search_companies(spark: SparkSession, data_dir: str, *, name: str = EXAMPLE_NAME) -> DataFrame:
     """The filings of all companies whose name contains a text."""
     return companies.named_like(read_table(spark, data_dir, "filings"), name)
 
 
-def distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of every company that has filed."""
     return read_table(spark, data_dir, "filings").select("cik").distinct()
 
 
-def lookup_company(spark: SparkSession, data_dir: str, *, name: str = EXAMPLE_NAME) -> DataFrame:
+def company_facts(spark: SparkSession, data_dir: str, *, name: str = EXAMPLE_NAME) -> DataFrame:
     """All latest quarterly facts of the company with the smallest id among those named so."""
     facts, filings = facts_and_filings(spark, data_dir)
     return quarterly_facts(facts, companies.filings_of_company(filings, name))
 
 
-def company_net_income(spark: SparkSession, data_dir: str, *, name: str = EXAMPLE_NAME) -> DataFrame:
-    """Find a company by name and list its latest restated quarterly net income, under either tag."""
+def company_net_income(
+    spark: SparkSession, data_dir: str, *, name: str = EXAMPLE_NAME
+) -> DataFrame:
+    """Find a company by name and list its latest restated quarterly net income, under both tags."""
     facts, filings = facts_and_filings(spark, data_dir)
     own = companies.filings_of_company(filings, name)
-    return quarterly_facts(with_tags(facts, NET_INCOME_TAGS), own).select("ddate", "period", "value")
+    income = quarterly_facts(with_tags(facts, NET_INCOME_TAGS), own)
+    return income.select("ddate", "period", "value")
 
 
-def filter_company_tags(
-    spark: SparkSession, data_dir: str, *, tags: Sequence[str] = NET_INCOME_TAGS
+def tagged_facts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tags: Sequence[str] = NET_INCOME_TAGS,
+    ciks: Sequence[int] | None = None,
 ) -> DataFrame:
-    """The latest quarterly facts of some tags, for every company whose shares are traded."""
-    facts, filings, tickers = read_tables(spark, data_dir, "facts", "filings", "tickers")
-    return quarterly_facts(with_tags(facts, tags), ever_listed(filings, tickers))
+    """The latest quarterly facts of some tags, for the given companies or for all."""
+    facts, filings = facts_and_filings(spark, data_dir)
+    return quarterly_facts(with_tags(facts, tags), of_companies(filings, ciks))
 
 
 def net_income_series(
-    spark: SparkSession, data_dir: str, *, start: date = STUDY_PERIOD.start
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = STUDY_PERIOD.start,
+    ciks: Sequence[int] | None = None,
 ) -> DataFrame:
     """Each index member's quarterly net income as a numbered time series, once per listing."""
     facts, filings, members = read_tables(spark, data_dir, "facts", "filings", "index_members")
-    income = quarterly_facts(with_tags(facts, [NET_INCOME_TAG]), filings)
+    listed = ever_listed(of_companies(filings, ciks), members)
+    income = quarterly_facts(with_tags(facts, [NET_INCOME_TAG]), listed)
     return companies.time_series(income, start, members)
 
 
-def order_time_series(
-    spark: SparkSession, data_dir: str, *, tag: str = NET_INCOME_TAG, start: date = date.min
+def fact_series(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tag: str = NET_INCOME_TAG,
+    start: date = date.min,
+    ciks: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Every company's quarterly facts of one tag as a numbered time series."""
-    facts, filings = facts_and_filings(spark, data_dir)
-    return companies.time_series(quarterly_facts(with_tags(facts, [tag]), filings), start)
+    """Each company's quarterly facts of one tag as a numbered time series."""
+    return companies.time_series(tagged_facts(spark, data_dir, tags=[tag], ciks=ciks), start)
 
 
 def company_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +89,7 @@ def filing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.filing_calendar(read_table(spark, data_dir, "filings"))
 
 
-def coerce_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_filers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The co-filers that each filing names in text, as company ids."""
     return companies.co_filers(read_table(spark, data_dir, "filings"))
 

@@ -2,20 +2,18 @@
 
 from quarterbook.plans.common_sql import FACT_QUARTER, NET_INCOME, PERIODIC, as_date
 from quarterbook.plans.facts_sql import QUARTERLY_FACTS
-from quarterbook.plans.periods_sql import QUARTER_SEQUENCE
+from quarterbook.plans.periods_sql import FISCAL_QUARTERS
 
-FILTER_COMPANY_NAME = "SELECT * FROM filings WHERE contains(name, 'QUILLMERE')"
-DISTINCT_COMPANIES = "SELECT DISTINCT cik FROM filings"
+SEARCH_COMPANIES = "SELECT * FROM filings WHERE contains(name, 'QUILLMERE')"
+COMPANY_IDS = "SELECT DISTINCT cik FROM filings"
 
-LOOKUP_COMPANY = f"""
-SELECT * FROM ({QUARTERLY_FACTS}) WHERE cik = (SELECT min(cik) FROM ({FILTER_COMPANY_NAME}))
+COMPANY_FACTS = f"""
+SELECT * FROM ({QUARTERLY_FACTS}) WHERE cik = (SELECT min(cik) FROM ({SEARCH_COMPANIES}))
 """
 
-COMPANY_NET_INCOME = f"SELECT ddate, period, value FROM ({LOOKUP_COMPANY}) WHERE tag IN {NET_INCOME}"
+COMPANY_NET_INCOME = f"SELECT ddate, period, value FROM ({COMPANY_FACTS}) WHERE tag IN {NET_INCOME}"
 
-FILTER_COMPANY_TAGS = f"""
-SELECT * FROM ({QUARTERLY_FACTS}) WHERE tag IN {NET_INCOME} AND cik IN (SELECT cik FROM tickers)
-"""
+TAGGED_FACTS = f"SELECT * FROM ({QUARTERLY_FACTS}) WHERE tag IN {NET_INCOME}"
 
 
 def _numbered(rows: str, start: str) -> str:
@@ -28,36 +26,36 @@ def _numbered(rows: str, start: str) -> str:
 
 
 NET_INCOME_SERIES = _numbered(f"({QUARTERLY_FACTS}) JOIN index_members USING (cik)", "2011-09-30")
-ORDER_TIME_SERIES = _numbered(f"({QUARTERLY_FACTS})", "0001-01-01")
+FACT_SERIES = _numbered(f"({QUARTERLY_FACTS})", "0001-01-01")
 
 COMPANY_NAME_HISTORY = """
 WITH marked AS (
-    SELECT *, name IS DISTINCT FROM lag(name) OVER (PARTITION BY cik ORDER BY accepted, adsh) AS opens
-    FROM filings
+    SELECT *, lag(name) OVER (PARTITION BY cik ORDER BY accepted, adsh) AS previous FROM filings
 ), numbered AS (
-    SELECT *, CAST(count_if(opens) OVER (PARTITION BY cik ORDER BY accepted, adsh) AS INTEGER) AS seq
-    FROM marked
+    SELECT *, CAST(count_if(name IS DISTINCT FROM previous) OVER in_order AS INTEGER) AS seq
+    FROM marked WINDOW in_order AS (PARTITION BY cik ORDER BY accepted, adsh)
 )
 SELECT cik, seq, name, min(accepted) AS valid_from,
-       lead(min(accepted)) OVER (PARTITION BY cik ORDER BY seq) AS valid_to, count(*) AS filing_count
+       lead(min(accepted)) OVER (PARTITION BY cik ORDER BY seq) AS valid_to,
+       count(*) AS filing_count
 FROM numbered GROUP BY cik, seq, name
 """
 
 FILING_CALENDAR = f"""
 SELECT d.cik, due_period, count(adsh) AS filing_count, min(filed) AS first_filed
-FROM ({QUARTER_SEQUENCE}) d LEFT JOIN (SELECT * FROM filings WHERE {PERIODIC}) f
+FROM ({FISCAL_QUARTERS}) d LEFT JOIN (SELECT * FROM filings WHERE {PERIODIC}) f
     ON f.cik = d.cik AND last_day({as_date("period")}) = last_day(due_period)
 GROUP BY ALL
 """
 
-COERCE_IDENTIFIER = """
+CO_FILERS = """
 SELECT adsh, cik, CAST(piece AS BIGINT) AS co_filer
 FROM (SELECT adsh, cik, unnest(string_split(aciks, ' ')) AS piece FROM filings)
 WHERE regexp_full_match(piece, '[0-9]{1,18}')
 """
 
 FILER_GROUPS = f"""
-WITH RECURSIVE named AS ({COERCE_IDENTIFIER}), links AS MATERIALIZED (
+WITH RECURSIVE named AS ({CO_FILERS}), links AS MATERIALIZED (
     SELECT cik, co_filer AS other FROM named UNION SELECT co_filer, cik FROM named
 ), reached AS (
     SELECT cik, cik AS origin FROM (SELECT cik FROM filings UNION SELECT cik FROM links)

@@ -3,24 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import durations
-from quarterbook.plans.facts import latest_facts_amended
+from quarterbook.operators.facts import current_values
+from quarterbook.plans.inputs import facts_and_filings
+
+
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_values(*facts_and_filings(spark, data_dir))
 
 
 def annual_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test what gap filling assumes: that four reported quarters add up to the reported year."""
-    return durations.reconcile_years(latest_facts_amended(spark, data_dir))
+    return durations.reconcile_years(_current(spark, data_dir))
 
 
 def quarters_from_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single quarters of items that are reported only year-to-date, such as cash flows."""
-    return durations.quarters_from_ytd(latest_facts_amended(spark, data_dir))
+    return durations.quarters_from_ytd(_current(spark, data_dir))
 
 
 def solve_missing_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unreported quarter that half-year, nine-month and annual totals determine."""
-    return durations.solve_quarters(latest_facts_amended(spark, data_dir))
+    return durations.solve_quarters(_current(spark, data_dir))
 
 
 def fundamentals_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row of key figures per company and fiscal year end."""
-    return durations.fundamentals_panel(latest_facts_amended(spark, data_dir))
+    return durations.fundamentals_panel(_current(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.conventions import QUARTER, YEAR
 from quarterbook.functions.dates import quarter_end, unpack_date
-from quarterbook.jobs.fact_tables import build_fact_tables, read_fact_table
+from quarterbook.jobs.fact_tables import build_fact_table
 from quarterbook.operators import facts
 from quarterbook.operators.membership import once_per_listing
 from quarterbook.plans.inputs import facts_and_filings, stored_facts
@@ -18,8 +18,8 @@ def _store_basis(
     spark: SparkSession, data_dir: str, basis: str, out_dir: str | None, overwrite: bool
 ) -> DataFrame:
     out_dir = out_dir or scratch_folder(spark, "latest-facts")
-    build_fact_tables(*facts_and_filings(spark, data_dir), out_dir, [basis], overwrite=overwrite)
-    return read_fact_table(spark, out_dir, basis)
+    raw, filings = facts_and_filings(spark, data_dir)
+    return build_fact_table(raw, filings, out_dir, basis, overwrite=overwrite)
 
 
 def quarterly_facts(
@@ -37,10 +37,11 @@ def annual_facts(
 
 
 def member_facts(spark: SparkSession, data_dir: str, *, facts_dir: str | None = None) -> DataFrame:
-    """The stored facts of companies ever in the index, once per listing, at calendar quarter ends."""
+    """The stored facts of companies ever in the index, once per listing, at quarter ends."""
     members = read_table(spark, data_dir, "index_members")
     rounded = quarter_end(unpack_date(F.col("ddate"))).alias("quarter_end")
-    return once_per_listing(stored_facts(spark, data_dir, facts_dir), members).select(
+    latest = stored_facts(spark, data_dir, facts_dir, members=members)
+    return once_per_listing(latest, members).select(
         "basis", "cik", "member_name", "tag", rounded, "value", "period"
     )
 
@@ -54,7 +55,7 @@ def current_period_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_facts_amended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one current value per figure, counting amendments and keeping units apart."""
-    return facts.current_values(*facts_and_filings(spark, data_dir))
+    return facts.counted_current_values(*facts_and_filings(spark, data_dir))
 
 
 def restated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +68,12 @@ def conflicting_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.conflicting_facts(*facts_and_filings(spark, data_dir))
 
 
-def join_facts_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+def facts_with_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact that has a filing, with the company, form and period that it was filed under."""
     return facts.with_filing(*facts_and_filings(spark, data_dir), "cik", "form", "period", "fp")
 
 
-def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def filed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact that has a filing, in the layout of the stored fact tables."""
     joined = facts.with_filing(*facts_and_filings(spark, data_dir), "cik", "name", "period")
     return joined.select(*LATEST_FACTS.names)
@@ -83,33 +84,33 @@ def _candidates(spark: SparkSession, data_dir: str, basis: str) -> DataFrame:
     return rows.select("adsh", *LATEST_FACTS.names)
 
 
-def filter_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stated_quarterly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every single-quarter fact of a periodic report, restated or not."""
     return _candidates(spark, data_dir, QUARTER)
 
 
-def filter_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+def stated_annual_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every full-year fact of a fiscal year's periodic report, restated or not."""
     return _candidates(spark, data_dir, YEAR)
 
 
-def filter_fact_date(
+def facts_at_date(
     spark: SparkSession, data_dir: str, *, ddate: int = 20190331, qtrs: int | None = 1
 ) -> DataFrame:
     """All companies' facts at one date, of one duration or of any."""
     return facts.at_date(read_table(spark, data_dir, "facts"), ddate, qtrs)
 
 
-def max_period_per_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period of the last report that states each quarterly fact."""
-    return facts.latest_per_key(filter_quarterly(spark, data_dir))
+    return facts.latest_per_key(stated_quarterly_facts(spark, data_dir))
 
 
-def join_back_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_fact_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the quarterly fact table, each traced to the filing that it comes from."""
-    return facts.keep_latest(filter_quarterly(spark, data_dir))
+    return facts.keep_latest(stated_quarterly_facts(spark, data_dir))
 
 
-def latest_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_facts_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest quarterly and annual facts, resolved apart for each unit and co-registrant."""
     return facts.latest_facts(*facts_and_filings(spark, data_dir), extra_keys=("uom", "coreg"))

@@ -26,8 +26,8 @@ def latest_facts(condition: str = "true", extra_keys: str = "") -> str:
 
 QUARTERLY_FACTS = _latest(_STORED, _QUARTERLY)
 ANNUAL_FACTS = _latest(_STORED, _ANNUAL)
-JOIN_BACK_LATEST = _latest(f"adsh, {_STORED}", _QUARTERLY)
-LATEST_RESTATEMENT = latest_facts(extra_keys=", uom, coreg")
+QUARTERLY_FACT_SOURCES = _latest(f"adsh, {_STORED}", _QUARTERLY)
+LATEST_FACTS_BY_UNIT = latest_facts(extra_keys=", uom, coreg")
 
 MEMBER_FACTS = f"""
 SELECT basis, cik, member_name, tag, {FACT_QUARTER} AS quarter_end, value, period
@@ -71,12 +71,13 @@ FROM ({_latest(f"{_STORED}, adsh, uom, coreg", _QUARTERLY)})
 GROUP BY ALL HAVING count(*) > 1
 """
 
-JOIN_FACTS_FILINGS = "SELECT facts.*, cik, form, period, fp FROM facts JOIN filings USING (adsh)"
-PROJECT_COLUMNS = f"SELECT {_STORED} FROM facts JOIN filings USING (adsh)"
-FILTER_QUARTERLY = f"SELECT adsh, {_STORED} FROM facts JOIN filings USING (adsh) WHERE {_QUARTERLY}"
-FILTER_ANNUAL = f"SELECT adsh, {_STORED} FROM facts JOIN filings USING (adsh) WHERE {_ANNUAL}"
-FILTER_FACT_DATE = "SELECT * FROM facts WHERE ddate = 20190331 AND qtrs = 1"
+FACTS_WITH_FILINGS = "SELECT facts.*, cik, form, period, fp FROM facts JOIN filings USING (adsh)"
+FILED_FACTS = f"SELECT {_STORED} FROM facts JOIN filings USING (adsh)"
+_STATED = f"SELECT adsh, {_STORED} FROM facts JOIN filings USING (adsh)"
+STATED_QUARTERLY_FACTS = f"{_STATED} WHERE {_QUARTERLY}"
+STATED_ANNUAL_FACTS = f"{_STATED} WHERE {_ANNUAL}"
+FACTS_AT_DATE = "SELECT * FROM facts WHERE ddate = 20190331 AND qtrs = 1"
 
-MAX_PERIOD_PER_FACT = f"""
-SELECT cik, tag, ddate, max(period) AS period FROM ({FILTER_QUARTERLY}) GROUP BY ALL
+LATEST_PERIODS = f"""
+SELECT cik, tag, ddate, max(period) AS period FROM ({STATED_QUARTERLY_FACTS}) GROUP BY ALL
 """

@@ -24,14 +24,14 @@ def _reported(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.best_tag_rows(facts.quarterly_facts(*_revenue_and_filings(spark, data_dir)))
 
 
-def coalesce_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported revenue rows: per company and quarter, those of the best tag present."""
     return with_quarter_end(_reported(spark, data_dir))
 
 
-def anti_join_seen_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def fallback_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that lesser revenue tags add, in quarters that no better tag covers."""
-    return coalesce_tags(spark, data_dir).where(F.col("tag") != REVENUE_TAGS[0])
+    return reported_revenue(spark, data_dir).where(F.col("tag") != REVENUE_TAGS[0])
 
 
 def series_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,34 +42,34 @@ def series_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def semi_join_prior_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_before_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported revenue rows that lie within three quarters before a gap."""
     missing = gaps.find_gaps(_slots(spark, data_dir))
     return with_quarter_end(gaps.rows_before_gaps(_reported(spark, data_dir), missing))
 
 
 def trailing_three_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every quarter of a series, the number and sum of the rows reported in the three before."""
+    """For each quarter of a series, the number and sum of the rows reported in the three before."""
     return with_quarter_end(gaps.trailing_three(_slots(spark, data_dir)))
 
 
-def join_gap_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_revenue_in_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual revenue facts that end in a gap, and so might fill it."""
     annual = facts.annual_facts(*_revenue_and_filings(spark, data_dir))
     return with_quarter_end(gaps.facts_in_gaps(annual, gaps.find_gaps(_slots(spark, data_dir))))
 
 
-def first_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company, quarter and revenue tag, the one annual figure that gap filling would use."""
     return with_quarter_end(gaps.annual_candidates(_slots(spark, data_dir)))
 
 
-def derive_missing_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+def derived_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The derived revenue rows: annual figures less the three quarters before the gap."""
     rows = facts.periodic_facts(*facts_and_filings(spark, data_dir))
     return with_quarter_end(series.derived_rows(rows))
 
 
-def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reported and derived revenue rows together, straight from the raw facts with nothing stored."""
-    return coalesce_tags(spark, data_dir).unionByName(derive_missing_quarters(spark, data_dir))
+def revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported and derived revenue rows together, from the raw facts with nothing stored."""
+    return reported_revenue(spark, data_dir).unionByName(derived_revenue(spark, data_dir))

@@ -2,13 +2,13 @@
 
 from quarterbook.plans.revenue_sql import PLAIN_STEPS, PRIOR_ROWS
 
-COALESCE_TAGS = f"{PLAIN_STEPS} SELECT * FROM reported"
+REPORTED_REVENUE = f"{PLAIN_STEPS} SELECT * FROM reported"
 SERIES_BOUNDS = f"{PLAIN_STEPS} SELECT * FROM bounds"
-FIRST_MATCH = f"{PLAIN_STEPS} SELECT * FROM annual"
-UNION_ALL = f"{PLAIN_STEPS} SELECT * EXCLUDE (is_derived) FROM series"
-DERIVE_MISSING_QUARTERS = f"{UNION_ALL} WHERE is_derived"
+ANNUAL_CANDIDATES = f"{PLAIN_STEPS} SELECT * FROM annual"
+REVENUE_ROWS = f"{PLAIN_STEPS} SELECT * EXCLUDE (is_derived) FROM series"
+DERIVED_REVENUE = f"{REVENUE_ROWS} WHERE is_derived"
 
-ANTI_JOIN_SEEN_DATES = f"""
+FALLBACK_REVENUE = f"""
 {PLAIN_STEPS}
 SELECT cik, quarter_end, tag, value, period FROM placed p
 WHERE basis = 'quarter' AND priority > 1 AND NOT EXISTS (
@@ -18,7 +18,7 @@ WHERE basis = 'quarter' AND priority > 1 AND NOT EXISTS (
 )
 """
 
-SEMI_JOIN_PRIOR_QUARTERS = f"""
+REVENUE_BEFORE_GAPS = f"""
 {PLAIN_STEPS}
 SELECT * FROM reported r WHERE EXISTS (
     FROM walk g WHERE is_gap AND g.cik = r.cik
@@ -30,7 +30,7 @@ TRAILING_THREE_QUARTERS = f"""
 {PLAIN_STEPS} SELECT cik, quarter_end, prior_rows, prior_total FROM ({PRIOR_ROWS})
 """
 
-JOIN_GAP_ANNUAL = f"""
+ANNUAL_REVENUE_IN_GAPS = f"""
 {PLAIN_STEPS}
 SELECT cik, quarter_end, tag, ddate, value, period
 FROM placed JOIN walk USING (cik, quarter_end) WHERE is_gap AND basis = 'year'

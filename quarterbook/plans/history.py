@@ -26,6 +26,6 @@ def amendment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_earnings(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
-    """Each company's newest quarterly net income as known at each quarter end, without hindsight."""
+    """Each company's newest quarterly net income as known at each quarter end, not in hindsight."""
     facts, filings = facts_and_filings(spark, data_dir)
     return history.newest_known(history.quarterly_earnings(facts), filings, span)

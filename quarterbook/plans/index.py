@@ -4,15 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.conventions import NET_INCOME_TAGS, REVENUE_TAGS, STUDY_PERIOD, DateRange
+from quarterbook.conventions import NET_INCOME_TAGS, QUARTER, REVENUE_TAGS, STUDY_PERIOD, DateRange
 from quarterbook.operators import index, series
 from quarterbook.operators.calendar import with_quarter_end, within
 from quarterbook.operators.facts import periodic_facts
 from quarterbook.operators.membership import ever_listed
 from quarterbook.plans.inputs import facts_and_filings, stored_facts
-from quarterbook.plans.members import patch_membership
+from quarterbook.plans.members import member_spells
 from quarterbook.sources.storage import materialize
-from quarterbook.sources.tables import read_tables
+from quarterbook.sources.tables import read_table, read_tables
 
 
 def _listed_tallies(spark: SparkSession, data_dir: str, tags: Sequence[str]) -> DataFrame:
@@ -24,7 +24,7 @@ def _member_values(
     spark: SparkSession, data_dir: str, span: DateRange, tags: Sequence[str] = REVENUE_TAGS
 ) -> DataFrame:
     strict = series.strict_series(_listed_tallies(spark, data_dir, tags), tags)
-    return index.member_values(strict, patch_membership(spark, data_dir), span)
+    return index.member_values(strict, member_spells(spark, data_dir), span)
 
 
 def index_revenue(
@@ -40,8 +40,9 @@ def index_revenue(
     Tied facts and repeated rows of the member list each count. ``index_revenue_strict`` counts
     every member once, and ``index_revenue_overcount`` explains the difference.
     """
-    latest = stored_facts(spark, data_dir, facts_dir, tags)
-    return index.index_revenue(latest, patch_membership(spark, data_dir), span, tags)
+    members = read_table(spark, data_dir, "index_members")
+    latest = stored_facts(spark, data_dir, facts_dir, tags=tags, members=members)
+    return index.index_revenue(latest, member_spells(spark, data_dir), span, tags)
 
 
 def index_revenue_strict(
@@ -56,14 +57,24 @@ def index_revenue_overcount(
 ) -> DataFrame:
     """The difference between the plain and the strict totals, by company and quarter."""
     tallies = materialize(_listed_tallies(spark, data_dir, REVENUE_TAGS), "tallies")
-    return index.overcount(tallies, patch_membership(spark, data_dir), span)
+    return index.overcount(tallies, member_spells(spark, data_dir), span)
+
+
+def index_revenue_by_currency(
+    spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
+) -> DataFrame:
+    """The members' reported revenue by currency, since the totals add currencies unconverted."""
+    facts, filings, members = read_tables(spark, data_dir, "facts", "filings", "index_members")
+    quarterly = periodic_facts(facts, ever_listed(filings, members), [QUARTER])
+    return index.totals_by_unit(quarterly, member_spells(spark, data_dir), span)
 
 
 def index_net_income(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
     """The index's net income per quarter, by the rules of the strict revenue total."""
-    return index.profit_and_loss_totals(_member_values(spark, data_dir, span, NET_INCOME_TAGS), span)
+    values = _member_values(spark, data_dir, span, NET_INCOME_TAGS)
+    return index.profit_and_loss_totals(values, span)
 
 
 def index_top_contributors(
@@ -80,14 +91,14 @@ def index_revenue_bridge(
     return index.bridge(_member_values(spark, data_dir, span), span)
 
 
-def join_point_in_time(
+def member_revenues(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
     """Every member of every quarter end with its strict revenue there, null if it has none."""
     return with_quarter_end(_member_values(spark, data_dir, span))
 
 
-def sum_by_quarter(
+def market_revenue(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
     """The plain revenue total of all filers per quarter, as a yardstick for the index."""

@@ -1,8 +1,8 @@
 """The results of ``index`` in SQL. Rows are really repeated here, not counted."""
 
-from quarterbook.plans.common_sql import CALENDAR, NET_INCOME, REVENUE, month_end
+from quarterbook.plans.common_sql import CALENDAR, FACT_QUARTER, NET_INCOME, REVENUE, month_end
 from quarterbook.plans.facts_sql import latest_facts
-from quarterbook.plans.members_sql import MEMBERS_AS_OF, PATCH_MEMBERSHIP
+from quarterbook.plans.members_sql import MEMBERS_AS_OF, MEMBER_SPELLS
 from quarterbook.plans.revenue_sql import COMPANY_REVENUE, series_steps, strict_series
 
 
@@ -29,7 +29,7 @@ def plain_totals(rows: str) -> str:
 def _member_values(tags: str) -> str:
     return f"""
     SELECT * FROM (
-        SELECT DISTINCT cik, quarter_end FROM ({CALENDAR}) JOIN ({PATCH_MEMBERSHIP})
+        SELECT DISTINCT cik, quarter_end FROM ({CALENDAR}) JOIN ({MEMBER_SPELLS})
             ON quarter_end BETWEEN start_date AND coalesce(end_date, quarter_end)
         WHERE cik IS NOT NULL
     ) LEFT JOIN ({strict_series(tags)}) USING (cik, quarter_end)
@@ -37,13 +37,27 @@ def _member_values(tags: str) -> str:
 
 
 INDEX_REVENUE = plain_totals(plain_pairs())
-SUM_BY_QUARTER = plain_totals(COMPANY_REVENUE)
-JOIN_POINT_IN_TIME = _member_values(REVENUE)
+MARKET_REVENUE = plain_totals(COMPANY_REVENUE)
+MEMBER_REVENUES = _member_values(REVENUE)
 
 INDEX_REVENUE_STRICT = f"""
 SELECT quarter_end, coalesce(sum(value), 0) AS revenue, count(cik) AS member_count,
        count(value) AS reporting_count, count(value) FILTER (is_derived) AS derived_count
-FROM ({CALENDAR}) LEFT JOIN ({JOIN_POINT_IN_TIME}) USING (quarter_end) GROUP BY quarter_end
+FROM ({CALENDAR}) LEFT JOIN ({MEMBER_REVENUES}) USING (quarter_end) GROUP BY quarter_end
+"""
+
+INDEX_REVENUE_BY_CURRENCY = f"""
+SELECT quarter_end, uom, count(*) AS reporting_count, sum(value) AS revenue
+FROM (
+    SELECT cik, {FACT_QUARTER} AS quarter_end, uom, value FROM facts JOIN filings USING (adsh)
+    WHERE form IN ('10-K', '10-Q') AND tag IN {REVENUE} AND qtrs = 1 AND coreg IS NULL
+      AND value IS NOT NULL AND period IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY cik, quarter_end, uom
+        ORDER BY list_position({REVENUE}, tag), period DESC, ddate DESC, value DESC
+    ) = 1
+) SEMI JOIN ({MEMBER_REVENUES}) USING (cik, quarter_end)
+GROUP BY ALL
 """
 
 INDEX_NET_INCOME = f"""
@@ -55,12 +69,13 @@ FROM ({CALENDAR}) LEFT JOIN ({_member_values(NET_INCOME)}) USING (quarter_end) G
 
 INDEX_REVENUE_OVERCOUNT = f"""
 WITH plain AS (
-    SELECT cik, quarter_end, count(*) AS pairs, sum(value) AS total FROM ({plain_pairs()}) GROUP BY ALL
+    SELECT cik, quarter_end, count(*) AS pairs, sum(value) AS total
+    FROM ({plain_pairs()}) GROUP BY ALL
 ), listed AS (SELECT cik, count(*) AS list_rows FROM index_members GROUP BY cik)
 SELECT cik, quarter_end, coalesce(pairs, 0) AS plain_rows, coalesce(total, 0) AS plain_revenue,
        CAST(coalesce(value, 0) AS DECIMAL(38, 4)) AS strict_revenue,
        plain_revenue - strict_revenue AS excess, list_rows
-FROM plain FULL JOIN ({JOIN_POINT_IN_TIME}) USING (cik, quarter_end) JOIN listed USING (cik)
+FROM plain FULL JOIN ({MEMBER_REVENUES}) USING (cik, quarter_end) JOIN listed USING (cik)
 WHERE excess <> 0
 """
 
@@ -68,14 +83,14 @@ INDEX_TOP_CONTRIBUTORS = f"""
 SELECT quarter_end, CAST(row_number() OVER ranked AS INTEGER) AS place, cik, value AS revenue,
        value / nullif(sum(value) OVER everyone, 0) AS share,
        sum(value) OVER ranked / nullif(sum(value) OVER everyone, 0) AS running_share
-FROM ({JOIN_POINT_IN_TIME}) WHERE value IS NOT NULL
+FROM ({MEMBER_REVENUES}) WHERE value IS NOT NULL
 WINDOW everyone AS (PARTITION BY quarter_end),
        ranked AS (PARTITION BY quarter_end ORDER BY value DESC, cik)
 QUALIFY place <= 10
 """
 
 INDEX_REVENUE_BRIDGE = f"""
-WITH members AS ({JOIN_POINT_IN_TIME}), pairs AS (
+WITH members AS ({MEMBER_REVENUES}), pairs AS (
     SELECT quarter_end, n.value AS now, b.value AS earlier,
            CASE WHEN b.cik IS NULL THEN 'joined' WHEN n.cik IS NULL THEN 'departed'
                 WHEN n.value + b.value IS NULL THEN 'coverage' ELSE 'growth' END AS cause

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.conventions import REVENUE_TAGS
 from quarterbook.jobs.fact_tables import build_fact_tables, read_fact_tables
 from quarterbook.operators.facts import with_tags
+from quarterbook.operators.membership import ever_listed
 from quarterbook.operators.series import strict_series_from_facts
 from quarterbook.sources.storage import scratch_folder
 from quarterbook.sources.tables import read_tables
@@ -18,17 +19,30 @@ def facts_and_filings(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def stored_facts(
-    spark: SparkSession, data_dir: str, facts_dir: str | None, tags: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    facts_dir: str | None,
+    *,
+    tags: Sequence[str] | None = None,
+    members: DataFrame | None = None,
 ) -> DataFrame:
-    """The quarterly and annual tables in ``facts_dir``.
+    """The quarterly and annual tables in ``facts_dir``, narrowed to ``tags`` and ``members``.
 
-    Without that folder they are first stored in a scratch folder, for just the ``tags`` needed.
+    Without that folder, just this part of them is first stored in a scratch folder.
     """
-    if facts_dir is None:
-        facts_dir = scratch_folder(spark, "latest-facts")
-        facts, filings = facts_and_filings(spark, data_dir)
-        build_fact_tables(facts if tags is None else with_tags(facts, tags), filings, facts_dir)
-    return read_fact_tables(spark, facts_dir)
+
+    def tagged(rows: DataFrame) -> DataFrame:
+        return rows if tags is None else with_tags(rows, tags)
+
+    def listed(rows: DataFrame) -> DataFrame:
+        return rows if members is None else ever_listed(rows, members)
+
+    if facts_dir is not None:
+        return listed(tagged(read_fact_tables(spark, facts_dir)))
+    facts, filings = facts_and_filings(spark, data_dir)
+    scratch = scratch_folder(spark, "latest-facts")
+    build_fact_tables(tagged(facts), listed(filings), scratch)
+    return read_fact_tables(spark, scratch)
 
 
 def strict_revenue(

@@ -1,5 +1,7 @@
 """The member list of the index."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.conventions import STUDY_PERIOD, DateRange
@@ -9,12 +11,12 @@ from quarterbook.operators.facts import quarterly_facts
 from quarterbook.sources.tables import read_table, read_tables
 
 
-def parse_text_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def listed_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member list as it is written, with its text dates read as dates."""
     return membership.parse_spells(read_table(spark, data_dir, "index_members"))
 
 
-def patch_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of the member list after its hand-made corrections."""
     members, overrides = read_tables(spark, data_dir, "index_members", "member_overrides")
     return membership.corrected_spells(members, overrides)
@@ -24,16 +26,31 @@ def members_as_of(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
     """The spells that cover each quarter end."""
-    covering = membership.spell_quarters(patch_membership(spark, data_dir), span)
-    return with_quarter_end(covering.select("quarter", "cik", "member_name", "start_date", "end_date"))
+    covering = membership.spell_quarters(member_spells(spark, data_dir), span)
+    return with_quarter_end(
+        covering.select("quarter", "cik", "member_name", "start_date", "end_date")
+    )
+
+
+def members_on(
+    spark: SparkSession, data_dir: str, *, day: date = STUDY_PERIOD.end, open_ended: bool = False
+) -> DataFrame:
+    """The spells that cover one day, which need not be a quarter end."""
+    return membership.spells_on(member_spells(spark, data_dir), day, open_ended=open_ended)
+
+
+def member_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the hand-kept member list that need a second look, each with its faults."""
+    filings = read_table(spark, data_dir, "filings")
+    return membership.spell_faults(member_spells(spark, data_dir), filings)
 
 
 def merge_membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member list as spells that never overlap, so that no company counts twice on any day."""
-    return membership.merge_spells(patch_membership(spark, data_dir))
+    return membership.merge_spells(member_spells(spark, data_dir))
 
 
-def join_index_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_quarterly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest quarterly facts of companies ever in the index, once per listing."""
     facts, filings, members = read_tables(spark, data_dir, "facts", "filings", "index_members")
     latest = quarterly_facts(facts, membership.ever_listed(filings, members))

@@ -9,26 +9,41 @@ def _date(text: str) -> str:
         AND NOT ends_with({text}, '0000') THEN CAST(try_strptime({text}, '%m/%d/%Y') AS DATE) END"""
 
 
-PARSE_TEXT_DATE = f"""
+LISTED_SPELLS = f"""
 SELECT nullif(member_name, '') AS member_name, cik, {_date("start_date")} AS start_date,
        {_date("end_date")} AS end_date
 FROM index_members
 """
 
-PATCH_MEMBERSHIP = f"""
+MEMBER_SPELLS = f"""
 SELECT member_name, cik, start_date, coalesce(o.end_date, m.end_date) AS end_date,
        o.end_date IS NOT NULL AS overridden
-FROM ({PARSE_TEXT_DATE}) m LEFT JOIN member_overrides o USING (cik)
+FROM ({LISTED_SPELLS}) m LEFT JOIN member_overrides o USING (cik)
 """
 
 MEMBERS_AS_OF = f"""
 SELECT quarter_end, cik, member_name, start_date, end_date
-FROM ({CALENDAR}) JOIN ({PATCH_MEMBERSHIP}) ON quarter_end BETWEEN start_date AND end_date
+FROM ({CALENDAR}) JOIN ({MEMBER_SPELLS}) ON quarter_end BETWEEN start_date AND end_date
+"""
+
+MEMBERS_ON = f"""
+SELECT * FROM ({MEMBER_SPELLS}) WHERE DATE '2019-06-30' BETWEEN start_date AND end_date
+"""
+
+MEMBER_LIST_AUDIT = f"""
+WITH spells AS ({MEMBER_SPELLS})
+SELECT *, 'no_company' AS fault FROM spells WHERE cik IS NULL
+UNION ALL SELECT *, 'no_start' FROM spells WHERE start_date IS NULL
+UNION ALL SELECT *, 'no_end' FROM spells WHERE end_date IS NULL
+UNION ALL SELECT *, 'reversed' FROM spells WHERE end_date < start_date
+UNION ALL SELECT *, 'listed_again' FROM spells
+    WHERE cik IN (SELECT cik FROM spells GROUP BY cik HAVING count(*) > 1)
+UNION ALL SELECT *, 'never_files' FROM spells ANTI JOIN filings USING (cik) WHERE cik IS NOT NULL
 """
 
 MERGE_MEMBERSHIP_SPELLS = f"""
 WITH spells AS (
-    SELECT * FROM ({PATCH_MEMBERSHIP})
+    SELECT * FROM ({MEMBER_SPELLS})
     WHERE cik IS NOT NULL AND start_date IS NOT NULL AND coalesce(end_date >= start_date, true)
 ), openings AS (
     SELECT DISTINCT cik, start_date FROM spells s WHERE NOT EXISTS (
@@ -42,6 +57,6 @@ FROM spells s ASOF JOIN openings o ON s.cik = o.cik AND s.start_date >= o.start_
 GROUP BY s.cik, o.start_date
 """
 
-JOIN_INDEX_UNIVERSE = f"""
+MEMBER_QUARTERLY_FACTS = f"""
 SELECT q.*, member_name FROM ({QUARTERLY_FACTS}) q JOIN index_members USING (cik)
 """

@@ -23,22 +23,23 @@ def _period() -> Column:
     return unpack_date(F.col("period"))
 
 
-def replace_column(spark: SparkSession, data_dir: str) -> DataFrame:
+def dated_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings with ``period`` and ``filed`` as real dates, null where they are not valid."""
     dates = {name: unpack_date(F.col(name)) for name in ("period", "filed")}
     return read_table(spark, data_dir, "filings").withColumns(dates)
 
 
-def parse_packed_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every packed date among the facts with its number of rows and its real date, if it has one."""
-    counts = read_table(spark, data_dir, "facts").groupBy("ddate").agg(F.count("*").alias("fact_count"))
+def fact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every packed date among the facts, with its number of rows and its real date if any."""
+    facts = read_table(spark, data_dir, "facts")
+    counts = facts.groupBy("ddate").agg(F.count("*").alias("fact_count"))
     return counts.withColumn("fact_date", unpack_date(F.col("ddate")))
 
 
 def fact_quarter_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar quarter end that each fact date is moved to, and by how many days."""
     rounded = quarter_end(F.col("fact_date"))
-    return parse_packed_date(spark, data_dir).withColumns(
+    return fact_dates(spark, data_dir).withColumns(
         {"quarter_end": rounded, "days_moved": F.datediff(rounded, "fact_date")}
     )
 
@@ -51,10 +52,11 @@ def fiscal_year_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filing_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each periodic report's first day covered, its deadline, and the days by which it missed it."""
+    """Each periodic report's first day covered, its deadline, and how many days late it came."""
     annual = F.col("form") == "10-K"
     first_day = F.add_months(F.date_add(_period(), 1), F.when(annual, -12).otherwise(-3))
-    deadline = F.date_add(_period(), F.when(annual, _ANNUAL_DEADLINE).otherwise(_QUARTERLY_DEADLINE))
+    allowed = F.when(annual, _ANNUAL_DEADLINE).otherwise(_QUARTERLY_DEADLINE)
+    deadline = F.date_add(_period(), allowed)
     return of_forms(read_table(spark, data_dir, "filings")).select(
         "adsh",
         first_day.alias("period_start"),
@@ -71,7 +73,7 @@ def comparative_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comparative_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each filing, how many months its facts are dated in, and whether the expected ones are."""
+    """Per filing, how many months its facts are dated in, and whether the expected ones are."""
     months_back = month_number(_period()) - month_number(unpack_date(F.col("ddate")))
     stated = F.collect_set(months_back)
     return (
@@ -95,7 +97,7 @@ def calendar_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarter_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+def fiscal_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's fiscal quarter ends, from its first periodic report to its last."""
     return fiscal_quarter_ends(read_table(spark, data_dir, "filings"))
 

@@ -4,16 +4,16 @@ from quarterbook.plans.common_sql import PERIODIC, as_date, month_end, quarter_e
 
 _PERIOD, _FILED = as_date("period"), as_date("filed")
 
-REPLACE_COLUMN = f"SELECT * REPLACE ({_PERIOD} AS period, {_FILED} AS filed) FROM filings"
+DATED_FILINGS = f"SELECT * REPLACE ({_PERIOD} AS period, {_FILED} AS filed) FROM filings"
 
-PARSE_PACKED_DATE = f"""
+FACT_DATES = f"""
 SELECT ddate, count(*) AS fact_count, {as_date("ddate")} AS fact_date FROM facts GROUP BY ddate
 """
 
 FACT_QUARTER_ENDS = f"""
 SELECT *, {quarter_end("fact_date")} AS quarter_end,
        CAST(quarter_end - fact_date AS INTEGER) AS days_moved
-FROM ({PARSE_PACKED_DATE})
+FROM ({FACT_DATES})
 """
 
 FISCAL_YEAR_ENDS = f"""
@@ -37,7 +37,8 @@ FROM filings
 
 COMPARATIVE_COVERAGE = f"""
 SELECT adsh, CAST(count(DISTINCT back) AS INTEGER) AS month_count,
-       count(*) FILTER (back = 0) > 0 AS has_period, count(*) FILTER (back = 12) > 0 AS has_prior_year,
+       count(*) FILTER (back = 0) > 0 AS has_period,
+       count(*) FILTER (back = 12) > 0 AS has_prior_year,
        count(*) FILTER (back % 3 <> 0) = 0 AS whole_quarters
 FROM (
     SELECT adsh, date_diff('month', {as_date("ddate")}, {_PERIOD}) AS back
@@ -52,7 +53,7 @@ SELECT adsh, [0, 2, 1][month({_PERIOD}) % 3 + 1] AS months_to_next,
 FROM filings
 """
 
-QUARTER_SEQUENCE = f"""
+FISCAL_QUARTERS = f"""
 WITH RECURSIVE due AS (
     SELECT cik, min({_PERIOD}) AS due_period, max({_PERIOD}) AS last_period
     FROM filings WHERE {PERIODIC} AND {_PERIOD} IS NOT NULL GROUP BY cik

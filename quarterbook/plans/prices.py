@@ -5,11 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.conventions import INDEX_SYMBOL, NET_INCOME_TAG, STUDY_PERIOD, DateRange
-from quarterbook.operators import prices
+from quarterbook.conventions import INDEX_SYMBOL, NET_INCOME_TAG, QUARTER, STUDY_PERIOD, DateRange
+from quarterbook.operators import prices, series
 from quarterbook.operators.calendar import slice_dates
-from quarterbook.plans.companies import filter_company_tags
+from quarterbook.operators.facts import periodic_facts
+from quarterbook.operators.membership import ever_listed
 from quarterbook.plans.index import index_revenue_strict
+from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources.tables import read_table, read_tables
 
 
@@ -24,19 +26,20 @@ def closing_prices(
     return prices.closing_prices(read_table(spark, data_dir, "daily_prices"), span, symbols)
 
 
-def select_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole closing series of every symbol."""
     return prices.daily_closes(read_table(spark, data_dir, "daily_prices"))
 
 
-def slice_date_range(
+def prices_between(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
     """The price rows, as fetched, within a date range."""
-    return slice_dates(read_table(spark, data_dir, "daily_prices"), "trade_date", span.start, span.end)
+    daily = read_table(spark, data_dir, "daily_prices")
+    return slice_dates(daily, "trade_date", span.start, span.end)
 
 
-def slice_date_from(
+def prices_since(
     spark: SparkSession, data_dir: str, *, start: date = STUDY_PERIOD.start
 ) -> DataFrame:
     """The price rows, as fetched, from a date on."""
@@ -44,7 +47,11 @@ def slice_date_from(
 
 
 def index_revenue_vs_price(
-    spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD, symbol: str = INDEX_SYMBOL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    span: DateRange = STUDY_PERIOD,
+    symbol: str = INDEX_SYMBOL,
 ) -> DataFrame:
     """The index's revenue beside its closing level at each quarter end, both rebased to 100."""
     totals = index_revenue_strict(spark, data_dir, span=span)
@@ -55,8 +62,10 @@ def net_income_vs_price(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
     """How closely each share's price follows its company's quarterly net income."""
-    income = filter_company_tags(spark, data_dir, tags=[NET_INCOME_TAG])
+    facts, filings = facts_and_filings(spark, data_dir)
     tickers, daily = read_tables(spark, data_dir, "tickers", "daily_prices")
+    quarterly = periodic_facts(facts, ever_listed(filings, tickers), [QUARTER])
+    income = series.known_values(series.tally_facts(quarterly, [NET_INCOME_TAG]))
     return prices.price_correlation(income, tickers, daily, span)
 
 

@@ -4,12 +4,12 @@ from quarterbook.plans.common_sql import FACT_QUARTER, IN_STUDY, PERIODIC, quart
 from quarterbook.plans.facts_sql import QUARTERLY_FACTS
 from quarterbook.plans.index_sql import INDEX_REVENUE_STRICT
 
-SELECT_CLOSE = "SELECT DISTINCT symbol, trade_date, close_price FROM daily_prices"
-CLOSING_PRICES = f"{SELECT_CLOSE} WHERE trade_date {IN_STUDY}"
-SLICE_DATE_RANGE = f"SELECT * FROM daily_prices WHERE trade_date {IN_STUDY}"
-SLICE_DATE_FROM = "SELECT * FROM daily_prices WHERE trade_date >= DATE '2011-09-30'"
+CLOSING_HISTORY = "SELECT DISTINCT symbol, trade_date, close_price FROM daily_prices"
+CLOSING_PRICES = f"{CLOSING_HISTORY} WHERE trade_date {IN_STUDY}"
+PRICES_BETWEEN = f"SELECT * FROM daily_prices WHERE trade_date {IN_STUDY}"
+PRICES_SINCE = "SELECT * FROM daily_prices WHERE trade_date >= DATE '2011-09-30'"
 
-_CLOSES = f"{SELECT_CLOSE} WHERE isfinite(close_price) AND close_price > 0"
+_CLOSES = f"{CLOSING_HISTORY} WHERE isfinite(close_price) AND close_price > 0"
 
 _QUARTER_CLOSES = f"""
 SELECT * FROM (SELECT *, {quarter_end("trade_date")} AS quarter_end FROM ({_CLOSES}))
@@ -55,7 +55,8 @@ WITH closes AS ({_CLOSES}), dated AS (
         FROM filings JOIN tickers USING (cik) WHERE {PERIODIC}
     ) r
 )
-SELECT d.*, a.close_price / b.close_price AS price_ratio, ia.close_price / ib.close_price AS index_ratio
+SELECT d.*, a.close_price / b.close_price AS price_ratio,
+       ia.close_price / ib.close_price AS index_ratio
 FROM dated d
 LEFT JOIN closes b ON b.symbol = d.symbol AND b.trade_date = before_date
 LEFT JOIN closes a ON a.symbol = d.symbol AND a.trade_date = after_date

@@ -29,7 +29,8 @@ def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_distinct_tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tag definitions that differ in any column."""
-    return profiling.count_rows(distinct_tag_rows=read_table(spark, data_dir, "tag_defs").distinct())
+    tag_defs = read_table(spark, data_dir, "tag_defs")
+    return profiling.count_rows(distinct_tag_rows=tag_defs.distinct())
 
 
 def count_gaap_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """The exact results of ``profiling`` in SQL."""
 
-COUNT_DISTINCT_TAG_ROWS = "SELECT count(*) AS distinct_tag_rows FROM (SELECT DISTINCT * FROM tag_defs)"
+COUNT_DISTINCT_TAG_ROWS = """
+SELECT count(*) AS distinct_tag_rows FROM (SELECT DISTINCT * FROM tag_defs)
+"""
+
 COUNT_GAAP_TAGS = "SELECT count(*) AS gaap_tag_rows FROM tag_defs WHERE version LIKE '%gaap%'"
 
 COUNT_ROWS = """

@@ -19,7 +19,8 @@ def validate_facts(
 
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings whose header, facts and printed lines do not fit together."""
-    return quality.orphan_audit(*read_tables(spark, data_dir, "filings", "facts", "statement_lines"))
+    tables = read_tables(spark, data_dir, "filings", "facts", "statement_lines")
+    return quality.orphan_audit(*tables)
 
 
 def balance_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,10 @@ WITH marks AS (
     SELECT adsh, 'header' AS mark FROM filings
     UNION ALL SELECT adsh, 'fact' FROM facts
     UNION ALL SELECT adsh, 'line' FROM statement_lines
-    UNION ALL SELECT adsh, 'unprinted' FROM facts ANTI JOIN statement_lines USING (adsh, tag, version)
-    UNION ALL SELECT adsh, 'empty' FROM statement_lines ANTI JOIN facts USING (adsh, tag, version)
+    UNION ALL SELECT adsh, 'unprinted'
+        FROM facts ANTI JOIN statement_lines USING (adsh, tag, version)
+    UNION ALL SELECT adsh, 'empty'
+        FROM statement_lines ANTI JOIN facts USING (adsh, tag, version)
 )
 SELECT adsh, bool_or(mark = 'header') AS has_header, count(*) FILTER (mark = 'fact') AS fact_rows,
        count(*) FILTER (mark = 'line') AS line_rows,

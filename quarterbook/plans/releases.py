@@ -1,7 +1,6 @@
 """Queries on the delivered archives, as the table ``release_zips`` holds them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarterbook.conventions import STUDY_RELEASES, ReleaseRange
 from quarterbook.jobs.ingest import convert_archives
@@ -28,7 +27,7 @@ def release_coverage(
     return archives.release_coverage(read_table(spark, data_dir, "release_zips"), releases)
 
 
-def ingest_archives(
+def archive_lines(
     spark: SparkSession, data_dir: str, *, releases: ReleaseRange = STUDY_RELEASES
 ) -> DataFrame:
     """Every data line of every archive member as it is written, for searching the raw text."""
@@ -40,7 +39,8 @@ def infer_raw_schema(
     spark: SparkSession, data_dir: str, *, releases: ReleaseRange = STUDY_RELEASES
 ) -> DataFrame:
     """The column types that the raw text supports, and where columns drift or hold stray text."""
-    return text_tables.infer_column_types(archives.member_blocks(_selected(spark, data_dir, releases)))
+    blocks = archives.member_blocks(_selected(spark, data_dir, releases))
+    return text_tables.infer_column_types(blocks)
 
 
 def scan_release_facts(
@@ -51,7 +51,7 @@ def scan_release_facts(
     return text_tables.loaded_lines(blocks, "num").drop("extra_fields")
 
 
-def route_release_tables(
+def load_archives(
     spark: SparkSession,
     data_dir: str,
     *,

@@ -24,7 +24,8 @@ def company_revenue(
 
     Tied rows all stay, so a quarter can come twice; ``company_revenue_strict`` avoids that.
     """
-    return with_quarter_end(series.plain_series(stored_facts(spark, data_dir, facts_dir, tags), tags))
+    latest = stored_facts(spark, data_dir, facts_dir, tags=tags)
+    return with_quarter_end(series.plain_series(latest, tags))
 
 
 def company_revenue_strict(
@@ -58,7 +59,9 @@ def revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.outliers(strict_revenue(spark, data_dir))
 
 
-def revenue_trend(spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD) -> DataFrame:
+def revenue_trend(
+    spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
+) -> DataFrame:
     """A long-run growth rate fitted to each company's revenue."""
     return trends.trend(strict_revenue(spark, data_dir), span)
 

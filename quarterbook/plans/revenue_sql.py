@@ -121,7 +121,8 @@ FROM pairs GROUP BY ALL
 
 REVENUE_OUTLIERS = f"""
 WITH revenue AS ({COMPANY_REVENUE_STRICT}), judged AS (
-    SELECT cik, a.quarter_end, a.value, a.is_derived, median(CAST(b.value AS DECIMAL(33, 5))) AS middle
+    SELECT cik, a.quarter_end, a.value, a.is_derived,
+           median(CAST(b.value AS DECIMAL(33, 5))) AS middle
     FROM revenue a JOIN revenue b USING (cik)
     WHERE abs(date_diff('quarter', b.quarter_end, a.quarter_end)) BETWEEN 1 AND 4 AND b.value > 0
     GROUP BY ALL HAVING count(*) >= 3

@@ -1,9 +1,13 @@
 """Financial statements as they were printed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbook.conventions import INCOME_STATEMENT
 from quarterbook.operators import statements
+from quarterbook.operators.facts import of_companies
 from quarterbook.sources.tables import read_table, read_tables
 
 EXAMPLE_FILING = "0090000000-19-999990"
@@ -24,11 +28,19 @@ def income_statement(
 
 
 def statement_by_company_period(
-    spark: SparkSession, data_dir: str, *, stmt: str = INCOME_STATEMENT, qtrs: int | None = 1
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stmt: str = INCOME_STATEMENT,
+    qtrs: int | None = 1,
+    ciks: Sequence[int] | None = None,
+    period: int | None = None,
 ) -> DataFrame:
     """The income statement rows of each company and period, without knowing filing numbers."""
-    tables = read_tables(spark, data_dir, "filings", "statement_lines", "facts")
-    return statements.statements_by_period(*tables, stmt, qtrs)
+    filings, lines, facts = read_tables(spark, data_dir, "filings", "statement_lines", "facts")
+    if period is not None:
+        filings = filings.where(F.col("period") == period)
+    return statements.statements_by_period(of_companies(filings, ciks), lines, facts, stmt, qtrs)
 
 
 def all_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +55,12 @@ def member_revenue_lines(spark: SparkSession, data_dir: str, *, text: str = "rev
     return statements.member_lines(*tables, text)
 
 
-def filter_statement(spark: SparkSession, data_dir: str, *, stmt: str = INCOME_STATEMENT) -> DataFrame:
+def printed_lines(spark: SparkSession, data_dir: str, *, stmt: str = INCOME_STATEMENT) -> DataFrame:
     """The printed lines of one kind of statement, in all filings."""
     return statements.of_statement(read_table(spark, data_dir, "statement_lines"), stmt)
 
 
-def join_presentation_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every printed line with every value that its filing gives for its tag."""
     valued = statements.lines_with_facts(*read_tables(spark, data_dir, "statement_lines", "facts"))
     return valued.select("adsh", "stmt", "line", "plabel", "tag", "ddate", "qtrs", "value")

@@ -39,9 +39,9 @@ FROM index_members JOIN filings USING (cik) JOIN statement_lines USING (adsh)
 WHERE tag ILIKE '%revenue%'
 """
 
-FILTER_STATEMENT = "SELECT * FROM statement_lines WHERE stmt = 'IS'"
+PRINTED_LINES = "SELECT * FROM statement_lines WHERE stmt = 'IS'"
 
-JOIN_PRESENTATION_FACTS = """
+LINE_VALUES = """
 SELECT adsh, stmt, line, plabel, tag, ddate, qtrs, value
 FROM statement_lines JOIN facts USING (adsh, tag)
 """

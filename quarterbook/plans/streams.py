@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.jobs import fact_tables, index_refresh
-from quarterbook.plans.members import patch_membership
+from quarterbook.plans.members import member_spells
 from quarterbook.sources.snapshots import Snapshot
 from quarterbook.sources.storage import scratch_folder
 from quarterbook.sources.tables import read_table
@@ -23,18 +23,23 @@ def _facts_against_filings(
     return stream_table(spark, data_dir, "facts"), partial(read_table, spark, data_dir, "filings")
 
 
-def stream_latest_facts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def stream_latest_facts(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Keep the quarterly and annual fact tables current, withdrawing values that get restated."""
     root = out_dir or scratch_folder(spark, "streamed-facts")
     facts.start_latest_facts(*_facts_against_filings(spark, data_dir), root).awaitTermination()
-    return fact_tables.read_merged(Snapshot.load(spark, root))
+    return Snapshot.load(spark, root).read(fact_tables.LATEST)
 
 
-def stream_index_revenue(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def stream_index_revenue(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Keep the index's revenue current, revising past quarters when they are restated."""
     root = out_dir or scratch_folder(spark, "streamed-index")
-    spells = patch_membership(spark, data_dir)
-    facts.start_index_revenue(*_facts_against_filings(spark, data_dir), spells, root).awaitTermination()
+    stream, read_filings = _facts_against_filings(spark, data_dir)
+    read_spells = partial(member_spells, spark, data_dir)
+    facts.start_index_revenue(stream, read_filings, read_spells, root).awaitTermination()
     return Snapshot.load(spark, root).read(index_refresh.TOTALS)
 
 
@@ -48,7 +53,9 @@ def stream_restatement_alerts(
     return facts.read_alerts(spark, root)
 
 
-def stream_filing_counts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def stream_filing_counts(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Monitor incoming filings by week and form."""
     root = out_dir or scratch_folder(spark, "filing-counts")
     monitors.start_filing_counts(stream_table(spark, data_dir, "filings"), root).awaitTermination()
@@ -60,7 +67,8 @@ def stream_quarterly_price_bars(
 ) -> DataFrame:
     """Fold the daily price feed into quarterly bars that line up with quarterly figures."""
     root = out_dir or scratch_folder(spark, "price-bars")
-    monitors.start_price_bars(stream_table(spark, data_dir, "daily_prices"), root).awaitTermination()
+    prices = stream_table(spark, data_dir, "daily_prices")
+    monitors.start_price_bars(prices, root).awaitTermination()
     return Snapshot.load(spark, root).read(monitors.PRICE_BARS)
 
 
@@ -69,6 +77,6 @@ def stream_income_statements(
 ) -> DataFrame:
     """Assemble income statements while filings, printed lines and facts arrive separately."""
     root = out_dir or scratch_folder(spark, "statements")
-    streams = (stream_table(spark, data_dir, name) for name in ("filings", "statement_lines", "facts"))
+    streams = map(partial(stream_table, spark, data_dir), ("filings", "statement_lines", "facts"))
     statements.start_income_statements(*streams, root).awaitTermination()
     return statements.read_income_statements(spark, root)

@@ -25,7 +25,8 @@ FROM filings GROUP BY ALL
 
 STREAM_QUARTERLY_PRICE_BARS = f"""
 SELECT symbol, {quarter_end("trade_date")} AS quarter_end,
-       arg_min(close_price, trade_date) AS first_close, arg_max(close_price, trade_date) AS last_close,
+       arg_min(close_price, trade_date) AS first_close,
+       arg_max(close_price, trade_date) AS last_close,
        min(close_price) AS min_close, max(close_price) AS max_close, count(*) AS trading_days,
        CAST(coalesce(sum(volume), 0) AS BIGINT) AS total_volume
 FROM (SELECT DISTINCT * FROM daily_prices WHERE isfinite(close_price)) GROUP BY ALL

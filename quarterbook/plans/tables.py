@@ -6,12 +6,12 @@ from quarterbook.sources.storage import scratch_folder
 from quarterbook.sources.tables import read_table, store_table, table_path
 
 
-def scan_parquet(spark: SparkSession, data_dir: str, *, table: str = "filings") -> DataFrame:
+def input_table(spark: SparkSession, data_dir: str, *, table: str = "filings") -> DataFrame:
     """An input table with its declared columns and types."""
     return read_table(spark, data_dir, table)
 
 
-def scan_default_source(spark: SparkSession, data_dir: str, *, table: str = "tag_defs") -> DataFrame:
+def stored_table(spark: SparkSession, data_dir: str, *, table: str = "tag_defs") -> DataFrame:
     """Any stored table, raw or derived, with the columns that its files have."""
     return spark.read.load(table_path(data_dir, table))
 

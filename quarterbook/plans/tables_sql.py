@@ -1,5 +1,5 @@
 """The results of ``tables`` in SQL."""
 
-SCAN_PARQUET = "SELECT * FROM filings"
-SCAN_DEFAULT_SOURCE = "SELECT * FROM tag_defs"
+INPUT_TABLE = "SELECT * FROM filings"
+STORED_TABLE = "SELECT * FROM tag_defs"
 PARTITION_BY_RELEASE = "SELECT * FROM facts"

@@ -7,7 +7,7 @@ from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources.tables import read_table, read_tables
 
 
-def filter_taxonomy(spark: SparkSession, data_dir: str, *, family: str = taxonomy.GAAP) -> DataFrame:
+def taxonomy_tags(spark: SparkSession, data_dir: str, *, family: str = taxonomy.GAAP) -> DataFrame:
     """The tag definitions of one family of taxonomies."""
     return taxonomy.in_taxonomy(read_table(spark, data_dir, "tag_defs"), family)
 
@@ -30,7 +30,7 @@ def taxonomy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_tag_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tags that the revenue list may lack: the top lines of statements that use none of its tags."""
+    """Tags that the revenue list may lack: top lines of statements that use none of its tags."""
     tables = read_tables(spark, data_dir, "filings", "statement_lines", "facts")
     return taxonomy.top_line_candidates(*tables)
 

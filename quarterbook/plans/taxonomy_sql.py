@@ -2,10 +2,10 @@
 
 from quarterbook.plans.common_sql import PERIODIC, REVENUE
 
-FILTER_TAXONOMY = "SELECT * FROM tag_defs WHERE version LIKE '%gaap%'"
+TAXONOMY_TAGS = "SELECT * FROM tag_defs WHERE version LIKE '%gaap%'"
 
 SEARCH_TAXONOMY = f"""
-{FILTER_TAXONOMY} AND version LIKE '%2018%' AND tag LIKE '%Revenue%' AND abstract = 0
+{TAXONOMY_TAGS} AND version LIKE '%2018%' AND tag LIKE '%Revenue%' AND abstract = 0
 """
 
 TAXONOMY_CHANGES = """
@@ -19,7 +19,8 @@ WITH pairs AS (
 ), later AS (
     SELECT version, tag, previous_version FROM steps JOIN pairs USING (version)
 ), earlier AS (
-    SELECT s.version, tag, previous_version FROM steps s JOIN pairs p ON p.version = previous_version
+    SELECT s.version, tag, previous_version
+    FROM steps s JOIN pairs p ON p.version = previous_version
 )
 SELECT *, 'added' AS change FROM (FROM later EXCEPT FROM earlier)
 UNION ALL
@@ -59,7 +60,9 @@ WITH RECURSIVE uses AS (
 ), links AS MATERIALIZED (
     SELECT tag, other FROM replaced UNION SELECT other, tag FROM replaced
 ), reached AS (
-    SELECT tag, tag AS origin FROM links UNION SELECT other, origin FROM reached JOIN links USING (tag)
+    SELECT tag, tag AS origin FROM links
+    UNION
+    SELECT other, origin FROM reached JOIN links USING (tag)
 )
 SELECT tag, min(origin) AS group_tag, count(*) AS group_size FROM reached GROUP BY tag
 """

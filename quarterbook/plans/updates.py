@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.conventions import QUARTER
 from quarterbook.jobs import fact_tables, index_refresh
 from quarterbook.plans.inputs import facts_and_filings
-from quarterbook.plans.members import patch_membership
+from quarterbook.plans.members import member_spells
 from quarterbook.sources.snapshots import Snapshot
 from quarterbook.sources.storage import scratch_folder
 
@@ -19,7 +19,11 @@ def _split_releases(facts: DataFrame, first_new: str) -> tuple[list[str], list[s
 
 
 def upsert_quarterly_facts(
-    spark: SparkSession, data_dir: str, *, first_new: str = FIRST_NEW_RELEASE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_new: str = FIRST_NEW_RELEASE,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Store the quarterly facts of earlier releases, then merge in the new releases one by one.
 
@@ -32,12 +36,15 @@ def upsert_quarterly_facts(
     state = fact_tables.merge_releases(facts, filings, root, earlier, [QUARTER])
     for release in new:
         state = fact_tables.merge_releases(facts, filings, root, [release], [QUARTER])
-    table = fact_tables.TABLES[QUARTER]
-    return fact_tables.with_outcomes(Snapshot.load(spark, root, 1).read(table), state.read(table))
+    return fact_tables.with_outcomes(Snapshot.load(spark, root, 1), state).drop("basis")
 
 
 def refresh_index_revenue(
-    spark: SparkSession, data_dir: str, *, first_new: str = FIRST_NEW_RELEASE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_new: str = FIRST_NEW_RELEASE,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Store the index totals of earlier releases, refresh them, and show which quarters moved.
 
@@ -45,7 +52,7 @@ def refresh_index_revenue(
     """
     root = out_dir or scratch_folder(spark, "index")
     facts, filings = facts_and_filings(spark, data_dir)
-    spells = patch_membership(spark, data_dir)
+    spells = member_spells(spark, data_dir)
     for releases in _split_releases(facts, first_new):
         index_refresh.refresh_index(facts, filings, spells, root, releases)
     return index_refresh.revisions(Snapshot.load(spark, root, 1), Snapshot.load(spark, root))

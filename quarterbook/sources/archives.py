@@ -3,11 +3,9 @@
 Archives are rows of ``path``, ``arrived_at`` and ``content``, read from folders or from a table.
 """
 
-import re
 from collections.abc import Sequence
 from functools import partial
 
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -16,47 +14,33 @@ from quarterbook.conventions import STUDY_RELEASES, ReleaseRange
 from quarterbook.functions.dates import release_end
 from quarterbook.sources import file_tasks, storage
 from quarterbook.sources.schemas import RELEASE_TABLES
-from quarterbook.sources.tables import empty_table
 
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 _ARCHIVE_NAME = r"(?:^|/)([0-9]{4}q[1-4])\.zip\z"
 
 
-def relative_path(spark: SparkSession, folder: str) -> Column:
-    """The ``path`` of a listed file without the folder that was listed."""
-    prefix = storage.qualify(spark, folder).rstrip("/") + "/"
-    return F.substr("path", F.lit(len(prefix) + 1)).alias("path")
-
-
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of zero bytes below ``folder``, which Spark's own readers pass over."""
-    location = storage.qualify(spark, folder)
-    files, root = file_tasks.open_folder(location)
-    entries = files.get_file_info(fs.FileSelector(root, recursive=True))
-    found = {entry.path[len(root) :]: entry.mtime for entry in entries if entry.size == 0}
-    rows = [(location + name, at, 0, b"") for name, at in found.items() if not re.search("/[._]", name)]
-    return spark.createDataFrame(rows, BINARY_FILES) if rows else empty_table(spark, BINARY_FILES)
-
-
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder``, at any depth, except under names that start with . or _."""
-    filled = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return filled.union(empty_files(spark, folder))
-
-
 def as_archives(files: DataFrame, folder: str) -> DataFrame:
-    """The binary files below ``folder`` as archive rows."""
+    """The binary files below ``folder`` as archive rows, with paths relative to it."""
+    prefix = storage.qualify(files.sparkSession, folder).rstrip("/") + "/"
     return files.select(
-        relative_path(files.sparkSession, folder),
+        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
         "content",
     )
 
 
+def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes, as a failed download leaves them. Spark's readers pass them over."""
+    empty = storage.list_files(spark, folder).where(F.col("size") == 0)
+    arrived_at = F.col("modified").cast("timestamp_ntz").alias("arrived_at")
+    return empty.select("path", arrived_at, F.lit(b"").alias("content"))
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The files below ``folder`` as archive rows. A task holds each in memory, up to 2 GiB."""
-    return as_archives(read_files(spark, folder), folder)
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return as_archives(files, folder).union(empty_archives(spark, folder))
 
 
 def _release() -> Column:

@@ -115,7 +115,9 @@ def _members(batches: Batches, tables: Sequence[str]) -> Iterator[tuple[Record,
                     yield {**described, "status": COPIED}, member
 
 
-def copy_whole(source: BinaryIO, files: fs.FileSystem, staging: str, target: str) -> tuple[int, str]:
+def copy_whole(
+    source: BinaryIO, files: fs.FileSystem, staging: str, target: str
+) -> tuple[int, str]:
     """Copy under a unique name, then rename, so a repeated task leaves one complete file.
 
     Returns the size and the SHA-256 digest.
@@ -154,7 +156,7 @@ def _decode(raw: bytes) -> str:
 
 
 def _blocks(source: BinaryIO, described: Record, start: int, end: int) -> Iterator[Record]:
-    """The data lines that begin at byte ``start`` or later and before ``end``; one block at least."""
+    """The data lines that begin from byte ``start`` to just before ``end``; one block at least."""
     heading = ""
     while not heading and (line := source.readline()):
         heading = _decode(line).removeprefix("\N{BYTE ORDER MARK}").removesuffix("\n")

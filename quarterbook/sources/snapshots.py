@@ -1,15 +1,16 @@
 """Parquet tables that are updated part by part, and all together or not at all.
 
-Plain Parquet cannot replace several folders in one step. So changed parts go to new folders, and
-a small JSON file, published last, names the folder of every part and the inputs applied so far.
-A run that stops earlier leaves the previous state in force. One job writes to a root at a time.
+Plain Parquet cannot replace several folders in one step. So Spark writes changed parts to new
+folders, and a small JSON file, published last, names the folder of every part. A run that stops
+earlier leaves the previous state in force. One job writes to a root at a time.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass, field, replace
-from typing import Self
+from functools import partial
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,15 @@ def parts_of(rows: DataFrame, part: Column) -> list[str]:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of the tables below ``root``. Changes give a new one and count once committed."""
+    """One state of the tables below ``root``. Changes give a new one and count once committed.
+
+    ``progress`` is the job's own record of what has gone into the tables.
+    """
 
     spark: SparkSession
     root: str
     number: int = 0
-    applied: Sequence[str] = ()
+    progress: dict[str, Any] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
     folders: dict[str, dict[str, str]] = field(default_factory=dict)
 
@@ -78,20 +82,23 @@ class Snapshot:
             folders={**self.folders, table: {**self.folders.get(table, {}), **written}},
         )
 
-    def with_table(self, table: str, rows: DataFrame) -> Self:
+    def with_table(self, table: str, rows: DataFrame, part: Column | None = None) -> Self:
         """Replace a whole table."""
-        return replace(self, folders={**self.folders, table: {}}).with_parts(table, rows, F.lit(0))
-
-    def commit(self, *inputs: str) -> Self:
-        """Make this state the current one, and record the names of the inputs that led to it."""
-        committed = replace(self, number=self.number + 1, applied=[*self.applied, *inputs])
-        text = json.dumps(
-            {"applied": committed.applied, "schemas": self.schemas, "folders": self.folders}
-        )
-        path = _commit_path(self.root, committed.number)
-        if not storage.publish(self.spark, path, lambda to: storage.write_text(self.spark, to, text)):
+        emptied = replace(self, folders={**self.folders, table: {}})
+        return emptied.with_parts(table, rows, F.lit(0) if part is None else part)
+
+    def with_progress(self, **entries: Any) -> Self:
+        """Record values that JSON can hold, to be committed together with the tables."""
+        return replace(self, progress={**self.progress, **entries})
+
+    def commit(self) -> Self:
+        """Make this state the current one."""
+        content = {"progress": self.progress, "schemas": self.schemas, "folders": self.folders}
+        path = _commit_path(self.root, self.number + 1)
+        write = partial(storage.write_text, self.spark, text=json.dumps(content))
+        if not storage.publish(self.spark, path, write):
             raise FileExistsError(f"another run has committed {path} in the meantime")
-        return committed
+        return replace(self, number=self.number + 1)
 
 
 def _commit_path(root: str, number: int) -> str:

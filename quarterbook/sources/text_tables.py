@@ -13,7 +13,6 @@ from pyspark.sql.types import StringType, StructField
 
 from quarterbook.functions.fields import field_class, parse_field
 from quarterbook.sources import file_tasks, storage
-from quarterbook.sources.archives import read_files, relative_path
 from quarterbook.sources.schemas import RELEASE_TABLES, SCHEMAS
 
 SPLIT_BYTES = 128 << 20
@@ -30,10 +29,9 @@ def read_uniform_folder(spark: SparkSession, folder: str, *, infer_types: bool =
 
 def list_splits(spark: SparkSession, text_dir: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The unpacked files below ``text_dir``, cut into byte ranges so a large one is shared out."""
-    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(split_bytes))
     return (
-        read_files(spark, text_dir)
-        .select(relative_path(spark, text_dir), "length")
+        storage.list_files(spark, text_dir)
         .where(F.col("path").rlike(_TEXT_FILE))
         .withColumn("start", F.explode(starts))
         .select(
@@ -41,7 +39,7 @@ def list_splits(spark: SparkSession, text_dir: str, split_bytes: int = SPLIT_BYT
             F.regexp_extract("path", _TEXT_FILE, 2).alias("release"),
             F.regexp_extract("path", _TEXT_FILE, 1).alias("table_name"),
             "start",
-            F.least(F.col("start") + split_bytes, "length").alias("end"),
+            F.least(F.col("start") + split_bytes, "size").alias("end"),
         )
     )
 

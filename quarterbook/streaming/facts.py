@@ -1,7 +1,7 @@
 """Jobs on a stream of facts. A fact's filing must be stored by the time the fact arrives.
 
 A DataFrame keeps the list of files that it was made from. So the jobs that can run without end
-take a function that reads the filings, and call it for every batch.
+take functions that read the filings and the member list, and call them for every batch.
 """
 
 from collections.abc import Callable
@@ -25,16 +25,13 @@ _ALERT_SCHEMA = "cik bigint, tag string, ddate int, qtrs int, uom string"
 def start_latest_facts(
     facts: DataFrame, read_filings: Callable[[], DataFrame], root: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the quarterly and annual fact tables current. ``fact_tables.read_merged`` reads them.
+    """Keep the quarterly and annual facts current, as the table ``fact_tables.LATEST`` at ``root``.
 
     A fact can keep any number of tied rows, so they live in the tables, not in streaming state.
     """
 
     def merge(state: Snapshot, batch: DataFrame) -> Snapshot:
-        filings = read_filings()
-        for basis in fact_tables.TABLES:
-            state = fact_tables.merge_facts(state, batch, filings, basis)
-        return state
+        return fact_tables.merge_facts(state, batch, read_filings())
 
     return keep_current(facts, root, merge, every)
 
@@ -42,7 +39,7 @@ def start_latest_facts(
 def start_index_revenue(
     facts: DataFrame,
     read_filings: Callable[[], DataFrame],
-    spells: DataFrame,
+    read_spells: Callable[[], DataFrame],
     root: str,
     span: DateRange = STUDY_PERIOD,
     every: str | None = None,
@@ -50,7 +47,7 @@ def start_index_revenue(
     """Keep the tables of ``index_refresh`` current, revising past quarters as they are restated."""
 
     def refresh(state: Snapshot, batch: DataFrame) -> Snapshot:
-        return index_refresh.apply_facts(state, batch, read_filings(), spells, span)
+        return index_refresh.apply_facts(state, batch, read_filings(), read_spells(), span)
 
     return keep_current(facts, root, refresh, every)
 

@@ -17,7 +17,7 @@ FILING_COUNTS, PRICE_BARS = "filing_counts", "price_bars"
 def _store_updates(
     aggregate: DataFrame, root: str, table: str, keys: Sequence[str], day: str, every: str | None
 ) -> StreamingQuery:
-    """Put each batch's changed rows in the place of the stored ones, in parts by year of ``day``."""
+    """Replace stored rows by each batch's changed ones, in parts by the year of ``day``."""
 
     def upsert(state: Snapshot, changed: DataFrame) -> Snapshot:
         rows = changed

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarterbook.conventions import ALL_RELEASES
 from quarterbook.jobs import ingest
-from quarterbook.sources.archives import as_archives, empty_files, member_blocks, select_releases
+from quarterbook.sources.archives import empty_archives, member_blocks, select_releases
 from quarterbook.sources.file_tasks import MISSING, UNREADABLE
 from quarterbook.sources.schemas import RELEASE_TABLES
 from quarterbook.sources.storage import cached
@@ -51,8 +51,8 @@ def start_release_ingest(
     """Watch a folder and load its archives, of any year, into the tables that all queries read."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        # A file of zero bytes, as a failed download leaves, starts a batch but is not in it.
-        empty = as_archives(empty_files(spark, archive_dir), archive_dir)
+        # A file of zero bytes starts a batch but is not in it.
+        empty = empty_archives(spark, archive_dir)
         arrived = batch.union(empty.join(_read_log(spark, data_dir), "path", "left_anti"))
         load_batch(select_releases(arrived, ALL_RELEASES), batch_id, data_dir)
 

@@ -66,9 +66,12 @@ def keep_current(
     """Commit one change per batch to the tables at ``root``, skipping a batch that comes again."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        state, name = Snapshot.load(batch.sparkSession, root), f"batch-{batch_id}"
-        if name not in state.applied:
-            apply(state, batch).commit(name)
+        state = Snapshot.load(batch.sparkSession, root)
+        done = state.progress.get("batch", -1)
+        if batch_id not in (done, done + 1) or (state.number and done < 0):
+            raise ValueError(f"the tables at {root} do not belong to this stream's checkpoint")
+        if batch_id > done:
+            apply(state, batch).with_progress(batch=batch_id).commit()
 
     def compute_and_commit(batch: DataFrame, batch_id: int) -> None:
         with storage.cached(batch):

@@ -13,25 +13,23 @@ STATEMENTS = "income_statements"
 
 _SCHEMA = "adsh string, cik bigint, period int, line int, plabel string, value decimal(28,4)"
 
-# Stateful joins get no help from adaptive execution, so a filing's facts are spread by hand.
-_SALTS = 4
+# Stateful joins get no help from adaptive execution, so a filing's lines are spread by hand.
+_SALTS = 8
 
 
 def current_income_lines(filings: DataFrame, lines: DataFrame, facts: DataFrame) -> DataFrame:
-    """The income statement lines of periodic reports, with their values for the period's quarter."""
+    """The income statement lines of periodic reports, with their values for the period's quarter.
+
+    The facts, by far the most, join last: they are held only once, and spread by tag and date.
+    """
     salts = F.explode(F.lit(list(range(_SALTS)))).alias("salt")
+    salt = F.pmod(F.hash("report", "line", "tag"), F.lit(_SALTS)).alias("salt")
     reports = of_forms(filings).select("adsh", "cik", "period", salts)
-    values = at_date(facts, qtrs=1).select(
-        "adsh",
-        "tag",
-        F.col("ddate").alias("period"),
-        "value",
-        F.pmod(F.hash("tag", "coreg", "value"), F.lit(_SALTS)).alias("salt"),
-    )
-    printed = of_statement(lines).select("adsh", "tag", "line", "plabel")
+    printed = of_statement(lines).select("adsh", "tag", "line", "plabel", salt)
+    values = at_date(facts, qtrs=1).select("adsh", "tag", F.col("ddate").alias("period"), "value")
     return (
-        reports.join(values, ["adsh", "period", "salt"])
-        .join(printed, ["adsh", "tag"])
+        reports.join(printed, ["adsh", "salt"])
+        .join(values, ["adsh", "tag", "period"])
         .select("adsh", "cik", "period", "line", "plabel", "value")
     )
 

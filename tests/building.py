@@ -30,7 +30,9 @@ def filing(adsh: str, period: int | None = 20190331, **columns: object) -> dict:
 
 
 def fact(adsh: str, ddate: int | None, value: int | str | None, **columns: object) -> dict:
-    defaults = {"tag": "Revenues", "version": "us-gaap/2018", "qtrs": 1, "uom": "USD", "release": "2019q4"}
+    defaults = {
+        "tag": "Revenues", "version": "us-gaap/2018", "qtrs": 1, "uom": "USD", "release": "2019q4"
+    }
     amount = None if value is None else Decimal(value)
     return {"adsh": adsh, "ddate": ddate, "value": amount, **defaults, **columns}
 

@@ -45,7 +45,8 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     actual_counts, expected_counts = Counter(actual), Counter(expected)
     extra = sorted((actual_counts - expected_counts).elements(), key=_sort_key)
     lacking = sorted((expected_counts - actual_counts).elements(), key=_sort_key)
-    assert len(extra) == len(lacking), f"{len(extra)} extra: {extra[:3]}, {len(lacking)} lacking: {lacking[:3]}"
+    summary = f"{len(extra)} extra: {extra[:3]}, {len(lacking)} lacking: {lacking[:3]}"
+    assert len(extra) == len(lacking), summary
     for found, wanted in zip(extra, lacking):
         assert len(found) == len(wanted) and all(map(_close, found, wanted)), f"{found} != {wanted}"
 

@@ -63,7 +63,9 @@ def odd_archives() -> dict[str, bytes]:
     whole = zipped({**_WHOLE, "readme.htm": b"<p>"})
     return {
         "north/2012q1.zip": whole,
-        "south side/a=1/50%+/2012q1.zip": zipped({"num.txt": b"adsh\tvalue\nB1\t2\n", "tag.txt": b""}),
+        "south side/a=1/50%+/2012q1.zip": zipped(
+            {"num.txt": b"adsh\tvalue\nB1\t2\n", "tag.txt": b""}
+        ),
         "2012q2.zip": zipped({"NUM.txt": _NUM, "inner/sub.txt": _SUB, "pre.txt": b""}),
         "north/2012q3.zip": whole[: len(whole) // 2],
         "north/2012q4.zip": zipped(_WHOLE, zipfile.ZIP_STORED).replace(b"FRACTION", b"FRICTION"),
@@ -152,12 +154,13 @@ def load_report(archives: Mapping[str, bytes]) -> list[tuple]:
 
 def manifest(archives: Mapping[str, bytes]) -> list[tuple]:
     """Per archive and table: the status, and the name, size and digest of the unpacked file."""
-    return [
-        (path, table, release, status, None, None, None)
-        if data is None
-        else (path, table, release, status, f"{release}{table}.txt", len(data), sha256(data).hexdigest())
-        for path, table, release, status, data in members(archives)
-    ]
+    rows = []
+    for path, table, release, status, data in members(archives):
+        unpacked = None, None, None
+        if data is not None:
+            unpacked = f"{release}{table}.txt", len(data), sha256(data).hexdigest()
+        rows.append((path, table, release, status, *unpacked))
+    return rows
 
 
 def ingest_report(archives: Mapping[str, bytes]) -> list[tuple]:

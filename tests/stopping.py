@@ -32,10 +32,10 @@ def stop_before_commit(number: int) -> Iterator[None]:
     """Stop when the files of commit ``number`` are written but not yet in force."""
     commit = Snapshot.commit
 
-    def commit_others(state: Snapshot, *inputs: str) -> Snapshot:
+    def commit_others(state: Snapshot) -> Snapshot:
         if state.number + 1 == number:
             raise Stopped
-        return commit(state, *inputs)
+        return commit(state)
 
     with mock.patch.object(Snapshot, "commit", commit_others):
         yield

@@ -27,6 +27,7 @@ _ENDS = ["12/31/2019", "12/31/2019", "3/31/2018", "3/30/2018", "6/30/2017", "1/1
 
 
 def _filings(rng: random.Random) -> list[dict]:
+    first = datetime(2016, 12, 31, 23)
     return [
         filing(
             f"A{number:04d}" if number else "0090000000-19-999990",
@@ -37,7 +38,7 @@ def _filings(rng: random.Random) -> list[dict]:
             form=rng.choice(_FORMS),
             fp=rng.choice(["FY", "FY", "FY", "Q1", None]),
             filed=rng.choice([20190101, 20200101, 20200101, 20190231]),
-            accepted=datetime(2016, 12, 31, 23) + timedelta(days=91 * rng.randrange(12), hours=rng.randrange(2)),
+            accepted=first + timedelta(days=91 * rng.randrange(12), hours=rng.randrange(2)),
             aciks=rng.choice([None] * 40 + ["0002 x", " 90  91", "-3 4\t5", "1" * 19, ""]),
             release=rng.choice(_RELEASES),
         )

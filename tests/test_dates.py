@@ -6,7 +6,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from quarterbook.conventions import STUDY_PERIOD, STUDY_RELEASES, DateRange, ReleaseRange, quarter_of
+from quarterbook.conventions import (
+    STUDY_PERIOD,
+    STUDY_RELEASES,
+    DateRange,
+    ReleaseRange,
+    quarter_of,
+)
 from quarterbook.functions import dates
 
 
@@ -45,7 +51,10 @@ def test_packed_dates_agree_with_the_calendar(spark):
         ("03/19/2015", date(2015, 3, 19)),
         ("2/29/2016", date(2016, 2, 29)),
         *((text, None) for text in ("2/29/2015", "13/1/2015", "0/1/2015", "1/1/0000", "3/9/15")),
-        *((text, None) for text in (" 3/9/2015", "3/9/2015\n", "003/9/2015", "2015-03-09", "", None)),
+        *(
+            (text, None)
+            for text in (" 3/9/2015", "3/9/2015\n", "003/9/2015", "2015-03-09", "", None)
+        ),
     ],
 )
 def test_month_day_year(spark, text, expected):

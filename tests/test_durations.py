@@ -35,13 +35,19 @@ def test_all_determined_quarters_are_solved(spark, request, data):
         series[cik, tag, uom].append((qtrs, quarter_of(end), value))
     expected = [(*key, *solved) for key, figures in series.items() for solved in solve(figures)]
     solved = solve_missing_quarters(spark, data_dir).collect()
-    assert_same_rows(((*row[:3], quarter_of(row.quarter_end), *row[4:]) for row in solved), expected)
+    assert_same_rows(
+        ((*row[:3], quarter_of(row.quarter_end), *row[4:]) for row in solved), expected
+    )
     assert max(row.solved_round for row in solved) > 2
 
 
 def test_solving_runs_backward_past_the_first_reported_quarter(spark, tmp_path):
-    rows = [fact("A", 20181231, total, qtrs=qtrs) for qtrs, total in ((1, 4), (2, 7), (3, 5), (4, 6))]
-    solved = solve_missing_quarters(spark, write_tables(tmp_path, filings=[filing("A")], facts=rows))
+    rows = [
+        fact("A", 20181231, total, qtrs=qtrs) for qtrs, total in ((1, 4), (2, 7), (3, 5), (4, 6))
+    ]
+    solved = solve_missing_quarters(
+        spark, write_tables(tmp_path, filings=[filing("A")], facts=rows)
+    )
     assert_rows(
         solved.select("quarter_end", "value", "solved_round"),
         [(date(2018, 9, 30), 3, 1), (date(2018, 6, 30), -2, 2), (date(2018, 3, 31), 1, 3)],

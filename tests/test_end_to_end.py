@@ -31,7 +31,9 @@ def test_a_chain_stopped_in_every_stage_ends_like_an_unbroken_one(spark, small_d
         for name in ("index_members", "member_overrides")
     }
     with open(tmp_path / "members.csv", "w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows([MEMBER_HEADINGS, *(row.values() for row in lists["index_members"])])
+        csv.writer(file).writerows(
+            [MEMBER_HEADINGS, *(row.values() for row in lists["index_members"])]
+        )
     out = tmp_path / "out"
     overrides = read_table(spark, small_dir, "member_overrides")
     arguments = spark, write_files(tmp_path / "in", archives), file.name, str(out), overrides
@@ -45,19 +47,30 @@ def test_a_chain_stopped_in_every_stage_ends_like_an_unbroken_one(spark, small_d
     totals = end_to_end.releases_to_index_revenue(*arguments)
     assert finished.items() < modification_times(out).items()
 
-    loaded = {"facts": deliveries.loaded_rows(archives, "num"), "filings": deliveries.loaded_rows(archives, "sub")}
+    loaded = {
+        "facts": deliveries.loaded_rows(archives, "num"),
+        "filings": deliveries.loaded_rows(archives, "sub"),
+    }
     expected_dir = write_tables(tmp_path / "expected", **loaded, **lists)
     assert_matches_sql(totals, expected_dir, INDEX_REVENUE)
     assert totals.where("known_revenue > 0").count() > 16
     for name in loaded:
-        assert_rows(read_table(spark, f"{out}/tables", name), read_table(spark, expected_dir, name).collect())
+        assert_rows(
+            read_table(spark, f"{out}/tables", name),
+            read_table(spark, expected_dir, name).collect(),
+        )
 
 
 def release(adsh: str, period: int, value: int) -> bytes:
     """An archive in which two companies each state their revenue for the first quarter of 2018."""
     sub = "".join(f"{adsh}{cik}\t000{cik}\t10-Q\t{period}\n" for cik in (1, 2))
     num = "".join(f"{adsh}{cik}\tRevenues\t20180331\t1\t{value}\n" for cik in (1, 2))
-    return zipped({"sub.txt": f"adsh\tcik\tform\tperiod\n{sub}", "num.txt": f"adsh\ttag\tddate\tqtrs\tvalue\n{num}"})
+    return zipped(
+        {
+            "sub.txt": f"adsh\tcik\tform\tperiod\n{sub}",
+            "num.txt": f"adsh\ttag\tddate\tqtrs\tvalue\n{num}",
+        }
+    )
 
 
 @pytest.fixture
@@ -71,7 +84,8 @@ def delivery(tmp_path) -> Path:
 def saved_revenue(spark, *command: str | Path) -> list[tuple]:
     result = scratch_folder(spark, "result")
     cli.main([*map(str, command), "--save", result])
-    return spark.read.parquet(result).where("revenue > 0").select("quarter_end", "revenue").collect()
+    saved = spark.read.parquet(result)
+    return saved.where("revenue > 0").select("quarter_end", "revenue").collect()
 
 
 def test_one_command_runs_the_chain(spark, delivery):
@@ -93,5 +107,7 @@ def test_commands_keep_the_index_current_as_archives_arrive(spark, delivery):
 
 
 def test_a_query_prints_its_rows(spark, small_dir, capsys):
-    cli.main(["closing_prices", small_dir, "--symbols", "BROADX", "--span", "2011-09-30:2011-09-30"])
+    cli.main(
+        ["closing_prices", small_dir, "--symbols", "BROADX", "--span", "2011-09-30:2011-09-30"]
+    )
     assert capsys.readouterr().out.count("2011-09-30") == 1

@@ -48,7 +48,9 @@ def test_a_later_restatement_does_not_change_what_was_known(spark):
     ]
     rows = [fact("first", 20180331, 10), fact("again", 20180331, 8)]
     span = DateRange(date(2018, 3, 31), date(2018, 12, 31))
-    known = history.newest_known(frame(spark, "facts", rows), frame(spark, "filings", filings), span)
+    known = history.newest_known(
+        frame(spark, "facts", rows), frame(spark, "filings", filings), span
+    )
     assert_rows(
         known.select("as_of", "value", "age_days"),
         [(date(2018, 6, 30), 10, 91), (date(2018, 9, 30), 10, 183), (date(2018, 12, 31), 8, 275)],
@@ -57,7 +59,9 @@ def test_a_later_restatement_does_not_change_what_was_known(spark):
 
 def test_a_stored_table_is_replaced_only_on_request(spark, tmp_path):
     old, new = (
-        write_tables(tmp_path / str(value), filings=[filing("A")], facts=[fact("A", 20190331, value)])
+        write_tables(
+            tmp_path / str(value), filings=[filing("A")], facts=[fact("A", 20190331, value)]
+        )
         for value in (1, 2)
     )
     out_dir = str(tmp_path / "out")
@@ -77,4 +81,6 @@ def test_validation_stores_every_row_in_exactly_one_table(spark, tangled_dir, tm
     )
     assert clean.count() == clean.distinct().count() > 0
     assert held.select("verdict").distinct().count() == 6
-    assert_rows(clean.union(held.drop("verdict")), read_table(spark, tangled_dir, "facts").collect())
+    assert_rows(
+        clean.union(held.drop("verdict")), read_table(spark, tangled_dir, "facts").collect()
+    )

@@ -17,7 +17,9 @@ from tests.comparing import assert_matches_sql, assert_rows
 def test_chains_and_hubs_are_found_in_few_passes(spark, links_in_memory):
     nodes = random.Random(0).sample(range(-500, 500), 400)
     chain, star, ring = nodes[:200], nodes[200:390], nodes[390:]
-    links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(ring, ring[1:] + ring)]
+    links = [
+        *zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(ring, ring[1:] + ring)
+    ]
     table = spark.createDataFrame([*links, *links[:9], (999, 999)], "a long, b long")
     with mock.patch.object(graph, "materialize", wraps=graph.materialize) as passes:
         roots = graph.smallest_connected(table, links_in_memory)

@@ -51,7 +51,9 @@ def test_membership_decides_the_total(spark, members, plain, strict):
 
 
 def test_one_unknown_value_makes_the_total_unknown(spark):
-    rows, spells = periodic_facts(*revenues(spark, 10, None)), spells_of(spark, [member(1), member(2)])
+    rows, spells = periodic_facts(*revenues(spark, 10, None)), spells_of(
+        spark, [member(1), member(2)]
+    )
     assert_rows(index.index_revenue(rows, spells, THAT_DAY), [(DAY, None, 10, 2, 1)])
 
 

@@ -26,7 +26,9 @@ def data_dir(request):
 @pytest.fixture(scope="module")
 def text_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd deliveries")
-    ingest.unpack_releases(spark, write_files(folder / "in", deliveries.odd_archives()), f"{folder}/text")
+    ingest.unpack_releases(
+        spark, write_files(folder / "in", deliveries.odd_archives()), f"{folder}/text"
+    )
     return f"{folder}/text"
 
 
@@ -46,9 +48,15 @@ def test_unpacking_copies_every_member_byte_for_byte_and_can_be_repeated(spark,
     ingest.unpack_releases(spark, archive_dir, str(out), ReleaseRange("2012q2", "2012q2"))
     assert unpacked_files(out) == {"pre/2012q2pre.txt": b""}
     for _ in range(2):
-        assert_rows(ingest.unpack_releases(spark, archive_dir, str(out)), deliveries.manifest(archives))
+        assert_rows(
+            ingest.unpack_releases(spark, archive_dir, str(out)), deliveries.manifest(archives)
+        )
         assert unpacked_files(out) == expected
-    damaged = {(path, release) for path, _, release, status, _ in deliveries.members(archives) if status == "unreadable"}
+    damaged = {
+        (path, release)
+        for path, _, release, status, _ in deliveries.members(archives)
+        if status == "unreadable"
+    }
     assert_rows(ingest.read_unreadable_archives(spark, str(out)), damaged)
 
 
@@ -82,14 +90,16 @@ def test_conversion_accounts_for_every_line(spark, text_dir, tmp_path, split_byt
     assert_rows(ingest.read_rejected(spark, out).select("path", "raw_line"), rejected)
 
 
-def test_conversion_keeps_unknown_columns_gives_reasons_and_guards_its_output(spark, text_dir, tmp_path):
+def test_conversion_keeps_unknown_columns_gives_reasons_and_guards_its_output(
+    spark, text_dir, tmp_path
+):
     out = str(tmp_path)
     ingest.convert_text_tables(spark, text_dir, out)
     with pytest.raises(FileExistsError):
         ingest.convert_text_tables(spark, text_dir, out)
     ingest.convert_text_tables(spark, text_dir, out, overwrite=True)
-    remarks = ingest.read_loaded(spark, out, "num").where("value = 1.5").select("extra_fields.remark")
-    assert_rows(remarks, [("first",), ("first",)])
+    remarked = ingest.read_loaded(spark, out, "num").where("value = 1.5")
+    assert_rows(remarked.select("extra_fields.remark"), [("first",), ("first",)])
     assert {row.reason for row in ingest.read_rejected(spark, out).collect()} == {
         "field count differs from the header",
         "value is not of type decimal(28,4)",
@@ -107,7 +117,9 @@ def test_a_member_of_many_blocks_loses_no_line(spark, tmp_path):
     ingest.unpack_releases(spark, archive_dir, f"{tmp_path}/text")
     split_bytes = file_tasks.BLOCK_BYTES * 3 // 2
     assert_rows(
-        ingest.convert_text_tables(spark, f"{tmp_path}/text", f"{tmp_path}/a", split_bytes=split_bytes),
+        ingest.convert_text_tables(
+            spark, f"{tmp_path}/text", f"{tmp_path}/a", split_bytes=split_bytes
+        ),
         expected,
     )
     selected = select_releases(read_archives(spark, archive_dir))
@@ -120,17 +132,18 @@ def test_facts_are_read_straight_from_archives(spark, data_dir):
 
 
 def test_raw_lines_are_read_straight_from_archives(spark, data_dir):
+    archives = deliveries.stored_archives(data_dir)
     expected = [
         (path, release, table, line)
-        for path, table, release, _, data in deliveries.members(deliveries.stored_archives(data_dir))
+        for path, table, release, _, data in deliveries.members(archives)
         for line in deliveries.split_text(data)[1]
     ]
-    assert_rows(releases.ingest_archives(spark, data_dir), expected)
+    assert_rows(releases.archive_lines(spark, data_dir), expected)
 
 
 def test_archives_are_routed_to_their_tables(spark, data_dir):
     expected = deliveries.load_report(deliveries.stored_archives(data_dir))
-    assert_rows(releases.route_release_tables(spark, data_dir), expected)
+    assert_rows(releases.load_archives(spark, data_dir), expected)
 
 
 def narrowest_type(text: str) -> str:

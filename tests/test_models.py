@@ -43,7 +43,8 @@ def test_peers_are_nearly_the_nearest(spark, request, data):
     close = 0
     for cik, peer, similarity in found:
         assert cik != peer and similarity == pytest.approx(jaccard(sets[cik], sets[peer]))
-        close += similarity >= 0.85 * max(jaccard(sets[cik], sets[other]) for other in sets if other != cik)
+        best = max(jaccard(sets[cik], sets[other]) for other in sets if other != cik)
+        close += similarity >= 0.85 * best
     assert close >= 0.95 * len(sets)
 
 
@@ -62,7 +63,9 @@ def test_similarity_is_exact_beyond_the_sketch_and_null_without_a_peer(spark):
 
 def test_forecasts_beat_repeating_last_year(spark, large_dir):
     rows = models.forecast_revenue(spark, large_dir).where("actual > 0")
-    errors = (F.median(F.abs(F.col(name) / F.col("actual") - 1)) for name in ("forecast", "baseline"))
+    errors = (
+        F.median(F.abs(F.col(name) / F.col("actual") - 1)) for name in ("forecast", "baseline")
+    )
     count, model_error, baseline_error = rows.agg(F.count("*"), *errors).first()
     assert count > 1_000 and model_error < 0.75 * baseline_error
 
@@ -85,19 +88,30 @@ def test_labels_of_new_releases_are_mostly_recognised(spark, large_dir):
 
 
 def test_an_unseen_label_falls_back_on_ever_shorter_phrases(spark):
-    taught = [("IS", "Fuel costs", "FuelExpense"), *[("IS", "Sales", "Revenues")] * 2, *[("BS", "Cash", "Cash")] * 3]
+    taught = [
+        ("IS", "Fuel costs", "FuelExpense"),
+        *[("IS", "Sales", "Revenues")] * 2,
+        *[("BS", "Cash", "Cash")] * 3,
+    ]
     asked = [
         ("IS", " FUEL costs (Note 3)", "FuelExpense"),
         ("IS", "Offshore fuel", "FuelExpense"),
         ("IS", "???", "Revenues"),
         ("EQ", "Sales", "Cash"),
     ]
-    lines = [printed_line("A", 1, stmt=s, plabel=p, tag=tag, release="2018q4") for s, p, tag in taught]
+    lines = [
+        printed_line("A", 1, stmt=s, plabel=p, tag=tag, release="2018q4") for s, p, tag in taught
+    ]
     lines += [printed_line("B", 1, stmt=s, plabel=p, tag="Own") for s, p, _ in asked]
     standard = [{"tag": tag, "version": "us-gaap/2018", "custom": 0} for _, _, tag in taught]
     tables = frame(spark, "statement_lines", lines), frame(spark, "tag_defs", standard)
-    assert_rows(labels.classify_new_lines(*tables, "2019q1").select("stmt", "plabel", "predicted_tag"), asked)
-    assert_rows(labels.classify_new_lines(*tables, "2000q1").select("predicted_tag").distinct(), [(None,)])
+    assert_rows(
+        labels.classify_new_lines(*tables, "2019q1").select("stmt", "plabel", "predicted_tag"),
+        asked,
+    )
+    assert_rows(
+        labels.classify_new_lines(*tables, "2000q1").select("predicted_tag").distinct(), [(None,)]
+    )
 
 
 @pytest.mark.parametrize("data", ["small_dir", "large_dir"])
@@ -127,8 +141,9 @@ def test_clustering_copes_with_few_companies_and_constant_features(spark):
 def test_risk_ranks_restated_reports_higher(spark, request, data):
     data_dir = request.getfixturevalue(data)
     of_2017 = facts_and_filings(spark, data_dir)[1].where(F.year("accepted") == 2017)
-    scores = models.predict_restatement(spark, data_dir).join(of_2017, "adsh", "left_semi").toPandas()
-    lead = scores.risk[scores.restated].to_numpy()[:, None] - scores.risk[~scores.restated].to_numpy()
+    scores = models.predict_restatement(spark, data_dir).join(of_2017, "adsh", "left_semi")
+    risk, restated = (column.to_numpy() for column in scores.select("risk", "restated").toArrow())
+    lead = risk[restated][:, None] - risk[~restated]
     assert (lead > 0).mean() + (lead == 0).mean() / 2 > 0.75
 
 
@@ -147,17 +162,25 @@ def test_risk_draws_on_no_other_filing_after_the_cutoff(spark, small_dir):
 @pytest.mark.parametrize(
     ("query", "output", "valid", "statement"),
     [
-        (models.forecast_revenue, "forecast", "forecast BETWEEN 1e-300 AND 1e300", FORECAST_TARGETS),
+        (
+            models.forecast_revenue,
+            "forecast",
+            "forecast BETWEEN 1e-300 AND 1e300",
+            FORECAST_TARGETS,
+        ),
         (models.classify_line_labels, "predicted_tag", "predicted_tag <> ''", NEW_LABELS),
         (models.cluster_companies, "cluster", "cluster BETWEEN 0 AND 7", COMPANY_FEATURES),
         (models.predict_restatement, "risk", "risk BETWEEN 0 AND 1", RESTATEMENT_OUTCOMES),
     ],
     ids=["forecast", "labels", "clusters", "risk"],
 )
-def test_a_model_answers_for_exactly_the_right_rows(spark, request, data, query, output, valid, statement):
+def test_a_model_answers_for_exactly_the_right_rows(
+    spark, request, data, query, output, valid, statement
+):
     data_dir = request.getfixturevalue(data)
     result = query(spark, data_dir)
-    assert assert_matches_sql(result.drop(output), data_dir, statement) == result.where(valid).count()
+    rows = assert_matches_sql(result.drop(output), data_dir, statement)
+    assert result.where(valid).count() == rows
 
 
 def test_learned_concepts_recover_the_hand_made_lists(spark, large_dir):

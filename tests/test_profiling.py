@@ -16,7 +16,9 @@ SELECT release, count(*), count(DISTINCT adsh), count(DISTINCT tag),
        count(DISTINCT (adsh, tag, version, coreg, ddate, qtrs, uom))
 FROM facts GROUP BY ROLLUP (release)
 """
-SORTED_VALUES = "SELECT tag, uom, qtrs, list(value ORDER BY value) FROM facts WHERE value IS NOT NULL GROUP BY ALL"
+SORTED_VALUES = """
+SELECT tag, uom, qtrs, list(value ORDER BY value) FROM facts WHERE value IS NOT NULL GROUP BY ALL
+"""
 
 
 @pytest.mark.parametrize("data", ["large_dir", "tangled_dir"])
@@ -43,7 +45,11 @@ def test_repeated_rows_change_no_estimate(spark, large_dir):
 def long_amounts_dir(tmp_path):
     """Amounts with more digits than a double holds, some of them alike in all that it does hold."""
     rng = random.Random(0)
-    spreads = {"Wide": (-(10**28) + 1, 10**28), "Narrow": (10**27, 10**27 + 10**6), "Top": (10**28 - 9, 10**28)}
+    spreads = {
+        "Wide": (-(10**28) + 1, 10**28),
+        "Narrow": (10**27, 10**27 + 10**6),
+        "Top": (10**28 - 9, 10**28),
+    }
     rows = [
         fact("A", 20190331, f"{rng.randrange(*spread)}e-4", tag=tag)
         for tag, spread in spreads.items()

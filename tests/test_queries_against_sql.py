@@ -30,7 +30,9 @@ def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     def compare(query: Query, data_dir: str) -> int:
         return assert_matches_sql(query(spark, data_dir), data_dir, statement_of(query))
 
-    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [
+        item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames
+    ]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["data"]): pool.submit(

@@ -1,17 +1,19 @@
 """What matters on a cluster: hot keys are split, scans are narrow, and scratch data is shared."""
 
 import re
+from datetime import date
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from quarterbook.operators import companies, facts, history, skew
+from quarterbook.conventions import NET_INCOME_TAG
+from quarterbook.operators import companies, facts, history, ordering, skew
 from quarterbook.plans import companies_sql, history_sql
 from quarterbook.plans.catalog import all_queries
 from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources import storage
-from tests.building import settings
+from tests.building import filing, frame, settings
 from tests.comparing import assert_matches_sql, assert_rows
 
 # As on a large cluster: nothing is small enough to broadcast, and a hot partition stands out.
@@ -53,29 +55,55 @@ def test_attaching_a_summary_splits_a_hot_key(spark, hot_rows, capsys):
 
 
 def test_many_copies_of_one_row_are_made_by_several_tasks(spark):
-    counted = spark.createDataFrame([("many", 1_001), ("one", 1), ("none", 0)], "name string, n long")
+    counted = spark.createDataFrame(
+        [("many", 1_001), ("one", 1), ("none", 0)], "name string, n long"
+    )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         copies = skew.repeat_rows(counted, "n", per_task=100)
         assert_rows(copies, [("one", 1), *(("many", copy + 1) for copy in range(1_001))])
         assert copies.select(F.spark_partition_id()).distinct().count() > 3
 
 
-@pytest.mark.parametrize("busy_above", [0, 15])
-def test_slicing_busy_filers_changes_no_history(spark, tangled_dir, busy_above):
+@pytest.mark.parametrize("slice_rows", [1, 4, 30])
+def test_slices_of_any_size_change_no_history(spark, tangled_dir, slice_rows):
     raw, filings = facts_and_filings(spark, tangled_dir)
-    versions = history.version_history(raw, filings, busy_above)
+    versions = history.version_history(raw, filings, slice_rows)
     assert_matches_sql(versions, tangled_dir, history_sql.FACT_VERSION_HISTORY)
-    names = companies.name_history(filings, busy_above)
+    names = companies.name_history(filings, slice_rows)
     assert_matches_sql(names, tangled_dir, companies_sql.COMPANY_NAME_HISTORY)
-    assert_rows(history.amended_reports(filings, busy_above), history.amended_reports(filings).collect())
+    uncut = history.amended_reports(filings).collect()
+    assert_rows(history.amended_reports(filings, slice_rows), uncut)
+
+
+@pytest.mark.parametrize("slice_rows", [1, 7])
+def test_slices_of_any_size_change_no_numbering(spark, tangled_dir, slice_rows):
+    raw, filings = facts_and_filings(spark, tangled_dir)
+    income = facts.quarterly_facts(facts.with_tags(raw, [NET_INCOME_TAG]), filings)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        numbered = companies.time_series(income, date.min, slice_rows=slice_rows)
+    assert_matches_sql(numbered, tangled_dir, companies_sql.FACT_SERIES)
+
+
+def test_filings_of_one_company_and_moment_are_still_sliced(spark):
+    filings = frame(spark, "filings", [filing(f"A{number}") for number in range(500)])
+    sizes = ordering.with_time_slices(filings, slice_rows=20).groupBy("slice").count().collect()
+    assert max(size for _, size in sizes) == 20 and sum(size for _, size in sizes) == 500
 
 
 @pytest.mark.parametrize(
-    "name", ["index_revenue_strict", "company_revenue_strict", "point_in_time_earnings", "fundamentals_panel"]
+    "name",
+    [
+        "index_revenue_strict",
+        "company_revenue_strict",
+        "point_in_time_earnings",
+        "fundamentals_panel",
+    ],
 )
 def test_the_facts_are_scanned_once_for_the_tags_and_columns_needed(spark, small_dir, capsys, name):
     plan = plan_of(all_queries()[name](spark, small_dir), capsys)
-    [(filters, columns)] = re.findall(r"/facts\.parquet\]\nPushedFilters: (.*)\nReadSchema: (.*)", plan)
+    [(filters, columns)] = re.findall(
+        r"/facts\.parquet\]\nPushedFilters: (.*)\nReadSchema: (.*)", plan
+    )
     assert re.search(r"(In|EqualTo)\(tag,", filters) and re.search(r"(In|EqualTo)\(qtrs,", filters)
     assert "footnote" not in columns and "version" not in columns
     assert not re.search("CartesianProduct|NestedLoop|Python|MapInArrow", plan)

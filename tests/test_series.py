@@ -40,7 +40,9 @@ DERIVED = {
         [*GAP_AT_FOUR, year(4, 100), year(4, 90, SECOND)],
         [(4, 40), (4, 30)],
     ),
-    "the greatest of tied annual rows counts": ([*GAP_AT_FOUR, year(4, 100), year(4, 120)], [(4, 60)]),
+    "the greatest of tied annual rows counts": (
+        [*GAP_AT_FOUR, year(4, 100), year(4, 120)], [(4, 60)]
+    ),
     "four rows before a gap are too many": ([*GAP_AT_FOUR, figure(2, 20), year(4, 100)], []),
     "three rows in two quarters are enough": (
         [figure(1, 10), figure(3, 30), figure(3, 30), figure(5, 50), year(4, 100)],
@@ -51,7 +53,9 @@ DERIVED = {
         [(4, 40), (5, 50)],
     ),
     "a negative result stays": ([*GAP_AT_FOUR, year(4, 50)], [(4, -10)]),
-    "an unknown quarter gives null": ([figure(1, None), *GAP_AT_FOUR[1:], year(4, 100)], [(4, None)]),
+    "an unknown quarter gives null": (
+        [figure(1, None), *GAP_AT_FOUR[1:], year(4, 100)], [(4, None)]
+    ),
     "an unknown year gives null": ([*GAP_AT_FOUR, year(4, None)], [(4, None)]),
     "a reported null is no gap": ([*GAP_AT_FOUR, figure(4, None), year(4, 100)], []),
     "annual figures alone give nothing": ([year(4, 100), figure(1, 5, "Assets")], []),
@@ -70,7 +74,9 @@ def test_the_best_tag_wins_even_without_a_value(spark):
         (REVENUE_TAGS, [(BEST, None), (SECOND, 19)]),
         ([THIRD, SECOND], [(SECOND, 9), (THIRD, 18)]),
     ):
-        assert_rows(series.plain_series(with_basis(spark, rows), tags).select("tag", "value"), expected)
+        assert_rows(
+            series.plain_series(with_basis(spark, rows), tags).select("tag", "value"), expected
+        )
 
 
 @pytest.mark.parametrize(
@@ -104,11 +110,20 @@ def walk_through(figures):
 
 
 FIGURES = st.tuples(
-    st.integers(1, 10), st.integers(-5, 99), st.sampled_from([BEST, SECOND]), st.sampled_from([1, 4])
+    st.integers(1, 10),
+    st.integers(-5, 99),
+    st.sampled_from([BEST, SECOND]),
+    st.sampled_from([1, 4]),
 )
 
 
-@settings(max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=4,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
+)
 @given(st.lists(st.lists(FIGURES, min_size=12, max_size=24), min_size=20, max_size=20))
 def test_the_series_equals_a_walk_through_the_calendar(spark, companies):
     rows = [figure(*one, adsh=str(cik)) for cik, figures in enumerate(companies) for one in figures]

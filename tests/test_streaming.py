@@ -7,8 +7,9 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quarterbook.jobs import ingest
+from quarterbook.jobs import fact_tables, ingest
 from quarterbook.plans import streams, streams_sql
+from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources.snapshots import Snapshot
 from quarterbook.sources.tables import read_table, table_path
 from quarterbook.streaming import facts, releases
@@ -19,8 +20,14 @@ from tests.comparing import assert_matches_sql, assert_rows
 from tests.stopping import stop_after, stop_before_commit
 from tests.tangled import tangled_tables
 
-AROUND_COMMIT = [nullcontext, partial(stop_before_commit, 2), partial(stop_after, Snapshot, "commit")]
-AROUND_APPEND = [nullcontext, partial(stop_after, facts, "read_alerts"), partial(stop_after, facts, "append_batch")]
+AROUND_COMMIT = [
+    nullcontext, partial(stop_before_commit, 2), partial(stop_after, Snapshot, "commit")
+]
+AROUND_APPEND = [
+    nullcontext,
+    partial(stop_after, facts, "read_alerts"),
+    partial(stop_after, facts, "append_batch"),
+]
 
 # The tables that each job reads as streams, and how each of three deliveries is interrupted.
 JOBS = {
@@ -47,7 +54,8 @@ def test_a_stream_equals_the_batch_result_after_every_delivery(spark, tmp_path,
         if stop is not nullcontext:
             with stop(), pytest.raises(StreamingQueryException, match="Stopped"):
                 catch_up()
-        assert assert_matches_sql(catch_up(), str(data), getattr(streams_sql, name.upper())) or delivery < 2
+        rows = assert_matches_sql(catch_up(), str(data), getattr(streams_sql, name.upper()))
+        assert rows or delivery < 2
 
 
 def test_an_alert_is_appended_once_in_the_batch_that_first_shows_it(spark, tmp_path):
@@ -75,7 +83,14 @@ def test_a_running_stream_sees_filings_that_were_stored_after_its_start(spark, t
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(Snapshot.load(spark, root).read("quarterly_facts").select("value"), [(20190331,)])
+    assert_rows(Snapshot.load(spark, root).read(fact_tables.LATEST).select("value"), [(20190331,)])
+
+
+def test_a_stream_refuses_tables_that_a_batch_job_has_filled(spark, tangled_dir, tmp_path):
+    root = str(tmp_path)
+    fact_tables.merge_releases(*facts_and_filings(spark, tangled_dir), root, ["2018q3"])
+    with pytest.raises(StreamingQueryException, match="do not belong"):
+        streams.stream_latest_facts(spark, tangled_dir, out_dir=root)
 
 
 def test_archives_are_loaded_exactly_once_even_if_old_or_interrupted(spark, tmp_path):
@@ -95,5 +110,10 @@ def test_archives_are_loaded_exactly_once_even_if_old_or_interrupted(spark, tmp_
     catch_up()
     assert_rows(releases.ingest_report(spark, data_dir), deliveries.ingest_report(archives))
     damaged = spark.read.parquet(table_path(data_dir, ingest.UNREADABLE_ARCHIVES))
-    assert_rows(damaged.select("path"), [(f"north/{name}.zip",) for name in ("2012q3", "2012q4", "2014q1")])
-    assert_rows(read_table(spark, data_dir, "facts").select("release").distinct(), [("2011q2",), ("2012q1",)])
+    assert_rows(
+        damaged.select("path"), [(f"north/{name}.zip",) for name in ("2012q3", "2012q4", "2014q1")]
+    )
+    assert_rows(
+        read_table(spark, data_dir, "facts").select("release").distinct(),
+        [("2011q2",), ("2012q1",)],
+    )

@@ -18,8 +18,8 @@ def test_releases_merge_in_any_order_and_only_once(spark, tangled_dir, tmp_path)
     for releases in (["2019q2"], ["2018q3", "2019q2"], ["2019q1", "2019q4", "2018q4"], ["2018q3"]):
         state = fact_tables.merge_releases(*tables, str(tmp_path), releases)
     assert state.number == 3
-    assert sorted(state.applied) == fact_tables.list_releases(tables[0])
-    assert_matches_sql(fact_tables.read_merged(state), tangled_dir, facts_sql.latest_facts())
+    assert sorted(state.progress["releases"]) == fact_tables.list_releases(tables[0])
+    assert_matches_sql(state.read(fact_tables.LATEST), tangled_dir, facts_sql.latest_facts())
     with pytest.raises(ValueError, match="merged together"):
         fact_tables.merge_releases(*tables, str(tmp_path), ["2019q3"], [QUARTER])
 
@@ -27,7 +27,9 @@ def test_releases_merge_in_any_order_and_only_once(spark, tangled_dir, tmp_path)
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
-        pytest.param(updates.upsert_quarterly_facts, updates_sql.UPSERT_QUARTERLY_FACTS, id="facts"),
+        pytest.param(
+            updates.upsert_quarterly_facts, updates_sql.UPSERT_QUARTERLY_FACTS, id="facts"
+        ),
         pytest.param(updates.refresh_index_revenue, updates_sql.REFRESH_INDEX_REVENUE, id="index"),
     ],
 )
@@ -45,7 +47,11 @@ def test_a_stopped_update_leaves_the_old_state_and_finishes_later(
 
 
 def rewritten_parts(before: Snapshot, after: Snapshot, table: str) -> list[str]:
-    return [part for part, folder in after.folders[table].items() if folder != before.folders[table].get(part)]
+    return [
+        part
+        for part, folder in after.folders[table].items()
+        if folder != before.folders[table].get(part)
+    ]
 
 
 def test_a_merge_rewrites_only_the_years_it_touches(spark, tmp_path):
@@ -56,15 +62,20 @@ def test_a_merge_rewrites_only_the_years_it_touches(spark, tmp_path):
         fact_tables.merge_releases(facts, filings, str(tmp_path), [release], [QUARTER])
         for release in ("2018q2", "2019q2")
     )
-    assert rewritten_parts(before, after, "quarterly_facts") == ["2018"]
-    assert_rows(after.read("quarterly_facts").select("ddate", "value"), [(20170331, 1), (20180331, 2)])
+    assert rewritten_parts(before, after, fact_tables.LATEST) == ["2018-quarter"]
+    assert_rows(
+        fact_tables.with_outcomes(before, after).select("ddate", "value", "outcome"),
+        [(20170331, 1, "kept"), (20180331, 2, "replaced")],
+    )
 
 
 def test_a_refresh_withdraws_a_derived_quarter_and_leaves_other_companies(spark, tmp_path):
     companies = range(8)
     filings = frame(spark, "filings", [filing(str(cik), cik=cik) for cik in companies])
     spells = parse_spells(frame(spark, "index_members", [member(cik) for cik in companies]))
-    figures = [(20170331, 1, 1), (20170630, 1, 1), (20170930, 1, 1), (20171231, 4, 10), (20180331, 1, 1)]
+    figures = [
+        (20170331, 1, 1), (20170630, 1, 1), (20170930, 1, 1), (20171231, 4, 10), (20180331, 1, 1)
+    ]
     rows = [
         fact(str(cik), ddate, value, qtrs=qtrs, release="2018q2")
         for cik in companies
@@ -75,14 +86,30 @@ def test_a_refresh_withdraws_a_derived_quarter_and_leaves_other_companies(spark,
         index_refresh.refresh_index(facts, filings, spells, str(tmp_path), [release])
         for release in ("2018q2", "2019q1")
     )
-    assert len(rewritten_parts(before, after, index_refresh.SERIES)) == 1 < len(after.folders[index_refresh.SERIES])
+    assert len(rewritten_parts(before, after, index_refresh.SERIES)) == 1
+    assert len(after.folders[index_refresh.SERIES]) > 1
     revised = index_refresh.revisions(before, after).where("revised")
     assert_rows(revised.select("old_revenue", "new_revenue"), [(8 * 7, 7 * 7 + 100)])
 
 
+def test_a_changed_member_list_is_applied_without_old_raw_facts(spark, tmp_path):
+    filings = frame(spark, "filings", [filing(str(cik), cik=cik) for cik in (1, 2)])
+
+    def total(members: list[dict], facts: list[dict]) -> tuple:
+        spells = parse_spells(frame(spark, "index_members", members))
+        arguments = frame(spark, "facts", facts), filings, spells, str(tmp_path), ["2019q4"]
+        state = index_refresh.refresh_index(*arguments)
+        return state.number, sum(row.revenue for row in state.read(index_refresh.TOTALS).collect())
+
+    assert total([member(1)], [fact("1", 20180331, 1), fact("2", 20180331, 20)]) == (1, 1)
+    assert total([member(1), member(2)], []) == (2, 21)
+    assert total([member(2), member(1)], []) == (2, 21)
+    assert total([member(2), member(2, "1/1/2000", "1/1/2001")], []) == (3, 40)
+
+
 def test_two_runs_cannot_commit_on_top_of_the_same_state(spark, tmp_path):
     start = Snapshot.load(spark, str(tmp_path))
-    start.with_table("numbers", spark.range(2)).commit("first")
+    start.with_table("numbers", spark.range(2)).commit()
     with pytest.raises(FileExistsError):
-        start.with_table("numbers", spark.range(3)).commit("second")
+        start.with_table("numbers", spark.range(3)).commit()
     assert Snapshot.load(spark, str(tmp_path)).read("numbers").count() == 2
