@@ -11,10 +11,10 @@ from types import UnionType
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.conventions import STUDY_PERIOD, STUDY_RELEASES, DateRange, ReleaseRange
-from quarterbook.jobs import end_to_end, fact_tables, index_refresh, ingest
+from quarterbook.jobs import end_to_end, fact_tables, ingest, market_data
+from quarterbook.plans import streams
 from quarterbook.plans.catalog import all_queries
 from quarterbook.plans.inputs import facts_and_filings
-from quarterbook.plans.members import member_spells
 from quarterbook.session import build_session
 from quarterbook.sources.members import read_override_csv
 from quarterbook.sources.tables import write_table
@@ -52,14 +52,23 @@ def watch(
     return ingest_report(spark, data_dir)
 
 
-def update(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Take all releases not yet seen into the stored fact tables and index totals."""
+def resolve(
+    spark: SparkSession, data_dir: str, facts_dir: str, *, overwrite: bool = False
+) -> DataFrame:
+    """Store the latest quarterly and annual facts, for the queries that take --facts-dir."""
     facts, filings = facts_and_filings(spark, data_dir)
-    releases = fact_tables.list_releases(facts)
-    fact_tables.merge_releases(facts, filings, f"{out_dir}/facts", releases)
-    spells = member_spells(spark, data_dir)
-    state = index_refresh.refresh_index(facts, filings, spells, f"{out_dir}/index", releases)
-    return state.read(index_refresh.TOTALS).orderBy("quarter_end")
+    fact_tables.build_fact_tables(facts, filings, facts_dir, overwrite=overwrite)
+    return fact_tables.read_fact_tables(spark, facts_dir).groupBy("basis").count()
+
+
+def update(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Take the facts loaded since the last call into the stored fact tables and index totals.
+
+    It goes by files, not by releases, so an archive counts however late it is delivered.
+    """
+    streams.stream_latest_facts(spark, data_dir, out_dir=f"{out_dir}/facts")
+    totals = streams.stream_index_revenue(spark, data_dir, out_dir=f"{out_dir}/index")
+    return totals.orderBy("quarter_end")
 
 
 def _date_range(text: str) -> DateRange:
@@ -86,37 +95,50 @@ _JOBS = {
     "run": run,
     "unpack": ingest.unpack_releases,
     "convert": ingest.convert_text_tables,
-    "members": ingest.store_member_list,
+    "members": market_data.store_member_list,
+    "prices": market_data.store_prices,
+    "resolve": resolve,
     "watch": watch,
     "update": update,
 }
 
 
-def _add_commands(parser: argparse.ArgumentParser, functions: dict[str, Callable]) -> None:
-    """One command per function, whose arguments are the function's parameters after the session."""
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in functions.items():
-        description = inspect.getdoc(function)
-        summary = description.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=description)
-        command.set_defaults(function=function)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            kind = parameter.annotation
-            option = _OPTIONS[typing.get_args(kind)[0] if isinstance(kind, UnionType) else kind]
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, **option)
-            else:
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, **option)
-        command.add_argument("--save", metavar="PATH", help="write the result as a Parquet table")
-        command.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
+def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None:
+    """Make the function's parameters after the session the arguments of its command."""
+    command.description = inspect.getdoc(function)
+    command.set_defaults(function=function)
+    for parameter in list(inspect.signature(function).parameters.values())[1:]:
+        kind = parameter.annotation
+        option = _OPTIONS[typing.get_args(kind)[0] if isinstance(kind, UnionType) else kind]
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name, **option)
+        else:
+            flag = "--" + parameter.name.replace("_", "-")
+            command.add_argument(flag, default=parameter.default, **option)
+    command.add_argument("--save", metavar="PATH", help="write the result as a Parquet table")
+    command.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """One command per job, and the command ``query`` with one below it per query."""
+    parser = argparse.ArgumentParser(prog="quarterbook", description=__doc__)
+    jobs = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, job in _JOBS.items():
+        _add_arguments(jobs.add_parser(name, help=_summary(job)), job)
+    query_parser = jobs.add_parser("query", help="Run one of the ready-made queries.")
+    queries = query_parser.add_subparsers(required=True, metavar="QUERY")
+    for name, query in all_queries().items():
+        _add_arguments(queries.add_parser(name, help=_summary(query)), query)
+    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job or query, and print or save its result."""
-    parser = argparse.ArgumentParser(prog="quarterbook", description=__doc__)
-    _add_commands(parser, _JOBS | all_queries())
-    arguments = vars(parser.parse_args(argv))
+    arguments = vars(build_parser().parse_args(argv))
     function, save, show = (arguments.pop(name) for name in ("function", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

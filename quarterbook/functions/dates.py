@@ -4,25 +4,19 @@ A *packed date* is an integer written yyyyMMdd. A *quarter number* is ``year * 4
 which turns steps along the calendar into integer arithmetic.
 """
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import int_div
 
-_ORIGIN = date(2000, 1, 1)
-_MONTH_DAY_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
-
-
-def _month_start(months: Column) -> Column:
-    return F.add_months(F.lit(_ORIGIN), months - _ORIGIN.year * 12)
+_MONTH_DAY_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_ISO_DATE = r"^(?!0000)([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 
 def _real_date(year: Column, month: Column, day: Column) -> Column:
     """Like ``make_date``, which under ANSI rules fails on an impossible date."""
-    candidate = F.date_add(_month_start(year * 12 + month - 1), day - 1)
-    return F.when((year > 0) & month.between(1, 12) & (F.dayofmonth(candidate) == day), candidate)
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
 
 
 def unpack_date(packed: Column) -> Column:
@@ -31,14 +25,21 @@ def unpack_date(packed: Column) -> Column:
     return F.when(packed.between(10000101, 99991231), day)
 
 
+def _three_numbers(text: Column, pattern: str) -> list[Column]:
+    return [F.regexp_extract(text, pattern, group).try_cast("int") for group in (1, 2, 3)]
+
+
 def parse_month_day_year(text: Column) -> Column:
     """The date of text such as ``3/9/2015`` or ``03/09/2015``, with nothing around it."""
-    month, day, year = (
-        F.regexp_extract(text, _MONTH_DAY_YEAR, group).try_cast("int") for group in (1, 2, 3)
-    )
+    month, day, year = _three_numbers(text, _MONTH_DAY_YEAR)
     return _real_date(year, month, day)
 
 
+def parse_iso_date(text: Column) -> Column:
+    """The date of text such as ``2015-03-09``. A plain cast would also accept ``2015`` alone."""
+    return _real_date(*_three_numbers(text, _ISO_DATE))
+
+
 def month_number(day: Column) -> Column:
     """Number of the month holding ``day``; consecutive months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1
@@ -51,13 +52,12 @@ def quarter_number(day: Column) -> Column:
 
 def packed_quarter(packed: Column) -> Column:
     """Number of the calendar quarter holding a packed date; null if the date is not valid."""
-    number = int_div(packed, 10000) * 4 + int_div(int_div(packed, 100) % 100 - 1, 3)
-    return F.when(unpack_date(packed).isNotNull(), number)
+    return quarter_number(unpack_date(packed))
 
 
 def last_day_of_quarter(number: Column) -> Column:
     """The last day of the quarter with this number."""
-    return F.date_sub(_month_start((number + 1) * 3), 1)
+    return end_of_month(F.expr("DATE '0000-03-01'"), number * 3)
 
 
 def end_of_month(day: Column, offset: Column | int = 0) -> Column:

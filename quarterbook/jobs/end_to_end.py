@@ -11,7 +11,7 @@ from quarterbook.jobs.ingest import convert_text_tables, unpack_releases
 from quarterbook.operators.index import index_revenue
 from quarterbook.operators.membership import apply_overrides, parse_spells
 from quarterbook.sources.members import read_member_csv
-from quarterbook.sources.storage import publish
+from quarterbook.sources.storage import publish, read_text, write_text
 from quarterbook.sources.tables import read_tables, write_table
 
 logger = logging.getLogger(__name__)
@@ -20,6 +20,15 @@ logger = logging.getLogger(__name__)
 TEXT, TABLES, LATEST, TOTALS = "text", "tables", "latest", "index_revenue.parquet"
 
 
+def _claim(spark: SparkSession, out_dir: str, releases: ReleaseRange, span: DateRange) -> None:
+    """Record what a run is for, and refuse to finish one that was started for something else."""
+    path = f"{out_dir}/_run.txt"
+    wanted = f"releases {releases.first} to {releases.last}, totals {span.start} to {span.end}"
+    publish(spark, path, lambda to: write_text(spark, to, wanted))
+    if (started := read_text(spark, path)) != wanted:
+        raise ValueError(f"{out_dir} holds a run for {started}; choose another folder")
+
+
 def releases_to_index_revenue(
     spark: SparkSession,
     archive_dir: str,
@@ -45,6 +54,7 @@ def releases_to_index_revenue(
     spells = parse_spells(read_member_csv(spark, member_file))
     if overrides is not None:
         spells = apply_overrides(spells, overrides)
+    _claim(spark, out_dir, releases, span)
     text = stage(TEXT, lambda to: unpack_releases(spark, archive_dir, to, releases))
     tables = stage(TABLES, lambda to: convert_text_tables(spark, text, to))
     facts, filings = read_tables(spark, tables, "facts", "filings")

@@ -19,6 +19,8 @@ from quarterbook.sources.tables import empty_table, store_table, table_path, wri
 
 LATEST = "latest_facts"
 
+_KEY = (*FACT_KEY, "basis")
+
 # Facts dated outside these years, most of them mistyped, share the first or the last part.
 _FIRST_YEAR, _LAST_YEAR = 2000, 2050
 
@@ -68,11 +70,21 @@ def merge_facts(
     Rows under a greater period replace a fact's stored rows, rows under the same period join
     them, and older rows change nothing. So the order of merges does not matter.
     """
-    rows = periodic_facts(facts, filings, bases).select("basis", *LATEST_FACTS.names)
-    if state.has(LATEST):
-        arriving = storage.materialize(rows, "arriving-facts")
-        rows = state.read(LATEST, parts_of(arriving, _part())).union(arriving)
-    return state.with_parts(LATEST, keep_latest(rows, [*FACT_KEY, "basis"]), _part())
+    arriving = periodic_facts(facts, filings, bases).select("basis", *LATEST_FACTS.names)
+    if not state.has(LATEST):
+        return state.with_parts(LATEST, keep_latest(arriving, _KEY), _part())
+    with storage.cached(arriving):
+        stored = state.read(LATEST, parts_of(arriving, _part()))
+        return state.with_parts(LATEST, keep_latest(stored.union(arriving), _KEY), _part())
+
+
+def pending_releases(state: Snapshot, releases: Sequence[str]) -> tuple[list[str], Snapshot]:
+    """The releases that ``state`` has not taken in, and the state with those recorded too."""
+    if state.number and "releases" not in state.progress:
+        raise ValueError(f"the tables at {state.root} are kept by a stream, not by release")
+    done = state.progress.get("releases", [])
+    pending = sorted(set(releases) - set(done))
+    return pending, state.with_progress(releases=done + pending)
 
 
 def merge_releases(
@@ -89,12 +101,11 @@ def merge_releases(
     state, bases = Snapshot.load(facts.sparkSession, root), sorted(bases)
     if state.progress.get("bases", bases) != bases:
         raise ValueError(f"{root} holds {state.progress['bases']}, which must be merged together")
-    merged = state.progress.get("releases", [])
-    pending = sorted(set(releases) - set(merged))
+    pending, recorded = pending_releases(state, releases)
     if state.has(LATEST) and not pending:
         return state
-    state = merge_facts(state, facts.where(F.col("release").isin(pending)), filings, bases)
-    return state.with_progress(bases=bases, releases=merged + pending).commit()
+    arriving = facts.where(F.col("release").isin(pending))
+    return merge_facts(recorded, arriving, filings, bases).with_progress(bases=bases).commit()
 
 
 def list_releases(facts: DataFrame) -> list[str]:
@@ -110,7 +121,7 @@ def with_outcomes(before: Snapshot, after: Snapshot) -> DataFrame:
     folders = after.folders[LATEST].items()
     rewritten = {part for part, _ in folders - before.folders[LATEST].items()}
     old, new = before.read(LATEST, rewritten), after.read(LATEST, rewritten)
-    key, is_old = [*FACT_KEY, "basis"], F.col("is_old")
+    is_old = F.col("is_old")
     old_period = F.max(F.when(is_old, F.col("period")))
     outcome = (
         F.when(old_period.isNull(), "inserted")
@@ -120,13 +131,13 @@ def with_outcomes(before: Snapshot, after: Snapshot) -> DataFrame:
     changed = (
         old.withColumn("is_old", F.lit(True))
         .union(new.withColumn("is_old", F.lit(False)))
-        .groupBy(*key)
+        .groupBy(*_KEY)
         .agg(F.max("period").alias("period"), outcome.alias("outcome"))
         .dropna(subset="outcome")
     )
     untouched = after.read(LATEST, after.folders[LATEST].keys() - rewritten)
     return (
-        new.join(changed, [*key, "period"], "left")
+        new.join(changed, [*_KEY, "period"], "left")
         .unionByName(untouched, allowMissingColumns=True)
         .fillna({"outcome": "kept"})
         .select(*new.columns, "outcome")

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.conventions import STUDY_PERIOD, DateRange
+from quarterbook.jobs.fact_tables import pending_releases
 from quarterbook.operators import index, series
 from quarterbook.operators.facts import periodic_facts
 from quarterbook.operators.membership import list_digest
 from quarterbook.sources.snapshots import Snapshot, parts_of
-from quarterbook.sources.storage import materialize
+from quarterbook.sources.storage import cached
 
 TALLIES, SERIES, TOTALS = "tallies", "series", "totals"
 
@@ -47,20 +48,34 @@ def _replace_companies(state: Snapshot, arriving: DataFrame, spells: DataFrame)
     return replaced(SERIES, index.listed_series(stored(TALLIES, "left_semi"), spells))
 
 
+def _with_totals(state: Snapshot, spells: DataFrame, span: DateRange) -> Snapshot:
+    """Total the series, after rebuilding them if they were made for another member list."""
+    terms = _terms(spells, span)
+    if state.progress.get("members") != terms["members"]:
+        rebuilt = index.listed_series(state.read(TALLIES), spells)
+        state = state.with_table(SERIES, rebuilt, _company_part())
+    totals = index.plain_totals(index.plain_contributions(state.read(SERIES), spells, span), span)
+    return state.with_table(TOTALS, totals).with_progress(**terms)
+
+
 def apply_facts(
     state: Snapshot, facts: DataFrame, filings: DataFrame, spells: DataFrame, span: DateRange
 ) -> Snapshot:
     """Rebuild the series of just the companies that have new revenue facts, then the totals."""
-    arriving, terms = series.tally_facts(periodic_facts(facts, filings)), _terms(spells, span)
+    arriving = series.tally_facts(periodic_facts(facts, filings))
     if state.has(TALLIES):
-        state = _replace_companies(state, materialize(arriving, "arriving-tallies"), spells)
+        with cached(arriving):
+            state = _replace_companies(state, arriving, spells)
     else:
         state = state.with_table(TALLIES, arriving, _company_part())
-    if state.progress.get("members") != terms["members"]:
-        rebuilt = index.listed_series(state.read(TALLIES), spells)
-        state = state.with_table(SERIES, rebuilt, _company_part())
-    totals = index.plain_totals(index.plain_contributions(state.read(SERIES), spells, span), span)
-    return state.with_table(TOTALS, totals).with_progress(**terms)
+    return _with_totals(state, spells, span)
+
+
+def follow_members(state: Snapshot, spells: DataFrame, span: DateRange = STUDY_PERIOD) -> Snapshot:
+    """Commit new totals if the member list or the span is not what the stored ones were for."""
+    if _terms(spells, span).items() <= state.progress.items():
+        return state
+    return _with_totals(state, spells, span).commit()
 
 
 def refresh_index(
@@ -76,12 +91,11 @@ def refresh_index(
     Releases that are already recorded there are skipped, so a repeated run changes nothing.
     """
     state = Snapshot.load(facts.sparkSession, root)
-    applied = state.progress.get("releases", [])
-    pending = sorted(set(releases) - set(applied))
-    if not pending and _terms(spells, span).items() <= state.progress.items():
-        return state
-    state = apply_facts(state, facts.where(F.col("release").isin(pending)), filings, spells, span)
-    return state.with_progress(releases=applied + pending).commit()
+    pending, recorded = pending_releases(state, releases)
+    if state.has(TOTALS) and not pending:
+        return follow_members(state, spells, span)
+    arriving = facts.where(F.col("release").isin(pending))
+    return apply_facts(recorded, arriving, filings, spells, span).commit()
 
 
 def revisions(before: Snapshot, after: Snapshot) -> DataFrame:

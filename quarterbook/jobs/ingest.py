@@ -10,20 +10,11 @@ from pyspark.sql.types import MapType, StringType, StructType
 
 from quarterbook.conventions import STUDY_RELEASES, ReleaseRange
 from quarterbook.functions.numbers import TOTAL, sum_or_zero
-from quarterbook.operators.membership import corrected_spells
 from quarterbook.sources import archives, storage, text_tables
-from quarterbook.sources.file_tasks import COPIED, UNREADABLE
-from quarterbook.sources.members import read_member_csv, read_override_csv
-from quarterbook.sources.schemas import RELEASE_TABLES, SCHEMAS
+from quarterbook.sources.file_tasks import COPIED, SPLIT_BYTES, UNREADABLE
+from quarterbook.sources.schemas import RELEASE_TABLES
 from quarterbook.sources.snapshots import Snapshot
-from quarterbook.sources.tables import (
-    empty_table,
-    read_if_written,
-    refuse_existing,
-    store_table,
-    table_path,
-    write_table,
-)
+from quarterbook.sources.tables import read_if_written, refuse_existing, table_path, write_table
 
 REJECTED_LINES = "rejected_lines"
 UNREADABLE_ARCHIVES = "unreadable_archives"
@@ -69,16 +60,27 @@ def read_unreadable_archives(spark: SparkSession, text_dir: str) -> DataFrame:
     return _records(spark, text_dir).read(UNREADABLE_ARCHIVES)
 
 
-def write_release_tables(blocks: Mapping[str, DataFrame], out_dir: str, write: TableWriter) -> None:
-    """Write each table's blocks as typed rows partitioned by release, and the rejected lines."""
-    rejected = reduce(
-        DataFrame.union, (text_tables.rejected_lines(blocks[name], name) for name in RELEASE_TABLES)
+def write_release_tables(
+    blocks: Mapping[str, DataFrame], out_dir: str, write: TableWriter, *, facts_last: bool = False
+) -> None:
+    """Write each table's blocks as typed rows partitioned by release, and the rejected lines.
+
+    With ``facts_last``, a job that reads the tables meanwhile sees no fact before its filing.
+    """
+    parsed = {name: text_tables.parse_blocks(blocks[name], name) for name in RELEASE_TABLES}
+    rejected = reduce(DataFrame.union, map(text_tables.rejected_lines, parsed.values()))
+
+    def load(name: str) -> None:
+        path = table_path(out_dir, RELEASE_TABLES[name])
+        write(text_tables.loaded_lines(parsed[name]), path, ["release"])
+
+    storage.write_together(
+        rejected.sparkSession,
+        partial(write, rejected.hint("rebalance"), table_path(out_dir, REJECTED_LINES), []),
+        *(partial(load, name) for name in RELEASE_TABLES if name != "num" or not facts_last),
     )
-    writes = [partial(write, rejected.hint("rebalance"), table_path(out_dir, REJECTED_LINES), [])]
-    for name, table in RELEASE_TABLES.items():
-        loaded = text_tables.loaded_lines(blocks[name], name)
-        writes.append(partial(write, loaded, table_path(out_dir, table), ["release"]))
-    storage.write_together(rejected.sparkSession, *writes)
+    if facts_last:
+        load("num")
 
 
 def read_loaded(spark: SparkSession, data_dir: str, table_name: str) -> DataFrame:
@@ -142,7 +144,8 @@ def convert_archives(selected: DataFrame, data_dir: str, *, overwrite: bool = Fa
     with storage.cached(archives.member_blocks(selected)) as blocks:
         members = blocks.where(F.col("status") == COPIED).select("path", "table_name", "release")
         files = storage.materialize(members.distinct(), "members")
-        write_release_tables(dict.fromkeys(RELEASE_TABLES, blocks), data_dir, write)
+        spread = dict.fromkeys(RELEASE_TABLES, archives.spread_blocks(blocks))
+        write_release_tables(spread, data_dir, write)
     return load_report(spark, data_dir, files)
 
 
@@ -152,7 +155,7 @@ def convert_text_tables(
     data_dir: str,
     *,
     overwrite: bool = False,
-    split_bytes: int = text_tables.SPLIT_BYTES,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """Turn the four folders of unpacked files into the tables that all queries read.
 
@@ -174,26 +177,3 @@ def convert_text_tables(
 
     write_release_tables({name: blocks(name) for name in RELEASE_TABLES}, data_dir, write)
     return load_report(spark, data_dir, splits.where(F.col("start") == 0))
-
-
-def store_member_list(
-    spark: SparkSession,
-    member_file: str,
-    data_dir: str,
-    *,
-    override_file: str | None = None,
-    overwrite: bool = False,
-) -> DataFrame:
-    """Store the member list and its corrections as tables, and return the corrected spells."""
-    member_path = table_path(data_dir, "index_members")
-    override_path = table_path(data_dir, "member_overrides")
-    if not overwrite:
-        refuse_existing(spark, member_path, override_path)
-    overrides = empty_table(spark, SCHEMAS["member_overrides"])
-    if override_file:
-        # A faulty correction must fail here, before either table is replaced.
-        overrides = storage.materialize(read_override_csv(spark, override_file), "overrides")
-    return corrected_spells(
-        store_table(read_member_csv(spark, member_file), member_path, overwrite=overwrite),
-        store_table(overrides, override_path, overwrite=overwrite),
-    )

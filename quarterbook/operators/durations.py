@@ -127,21 +127,38 @@ def _solutions(equations: Column, step: Column) -> Column:
     )
 
 
-def _solver_state(equations: Column, newly_known: Column, solved: Column) -> Column:
-    return F.struct(
-        equations.alias("equations"), newly_known.alias("newly_known"), solved.alias("solved")
-    )
+def _solve_step(state: Column, step: Column) -> Column:
+    def advance(found: Column) -> Column:
+        remaining = F.when(F.size(found) > 0, _substitute(state.equations, found))
+        return F.struct(remaining.alias("equations"), F.concat(state.solved, found).alias("solved"))
 
+    advanced = using(_solutions(state.equations, step), advance)
+    return F.when(state.equations.isNotNull(), advanced).otherwise(state)
 
-def _solve_step(state: Column, step: Column) -> Column:
-    advanced = using(
-        _substitute(state.equations, state.newly_known),
-        lambda equations: using(
-            _solutions(equations, step),
-            lambda found: _solver_state(equations, found, F.concat(state.solved, found)),
-        ),
+
+def _open_equations(current: DataFrame) -> DataFrame:
+    """One row per total that covers an unreported quarter, with the reported ones taken out."""
+    in_order = Window.partitionBy(*SERIES_KEY).orderBy("quarter")
+    quarter, qtrs = F.col("quarter"), F.col("qtrs")
+    reported = F.when(_over(1).isNotNull(), F.struct(quarter, _over(1).alias("value")))
+    nearby = F.array(reported, *(F.lag(reported, back).over(in_order) for back in (1, 2, 3)))
+    return (
+        by_quarter(current)
+        .withColumn("nearby", nearby)
+        .selectExpr("*", "stack(3, 2, over_2, 3, over_3, 4, over_4) AS (qtrs, total)")
+        .where("total IS NOT NULL")
+        .withColumn("known", F.filter("nearby", lambda one: one.quarter > quarter - qtrs))
+        .where(F.size("known") < qtrs)
+        .select(
+            *SERIES_KEY,
+            qtrs,
+            quarter,
+            _equation(
+                F.array_except(F.sequence(quarter - qtrs + 1, quarter), "known.quarter"),
+                F.col("total") - array_sum(F.col("known.value"), TOTAL),
+            ).alias("equation"),
+        )
     )
-    return F.when((step == 1) | (F.size(state.newly_known) > 0), advanced).otherwise(state)
 
 
 def solve_quarters(current: DataFrame) -> DataFrame:
@@ -152,27 +169,18 @@ def solve_quarters(current: DataFrame) -> DataFrame:
     anything uses up an equation, which bounds their number. Series do not depend on each other,
     so all steps run on one row per series, with no shuffle between them.
     """
-    quarter = F.col("quarter")
-
-    def listed(qtrs: int, item: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(_over(qtrs).isNotNull(), item)))
-
-    totals = (
-        listed(qtrs, _equation(F.sequence(quarter - qtrs + 1, quarter), _over(qtrs).cast(TOTAL)))
-        for qtrs in _DURATIONS[1:]
-    )
-    reported = listed(1, _known_quarter(quarter, _over(1).cast(TOTAL), F.lit(0)))
+    in_turn = F.sort_array(F.collect_list(F.struct("qtrs", "quarter", "equation")))
+    nothing = F.array().cast("array<struct<quarter: int, value: decimal(38,4), solved_round: int>>")
     solved = F.aggregate(
-        F.sequence(F.lit(1), F.size("totals")),
-        _solver_state(F.col("totals"), F.col("reported"), F.slice("reported", 1, 0)),
+        F.sequence(F.lit(1), F.size("equations")),
+        F.struct("equations", nothing.alias("solved")),
         _solve_step,
         lambda state: state.solved,
     )
     return with_quarter_end(
-        by_quarter(current)
+        _open_equations(current)
         .groupBy(*SERIES_KEY)
-        .agg(F.concat(*totals).alias("totals"), reported.alias("reported"))
-        .where(F.size("totals") > 0)
+        .agg(in_turn["equation"].alias("equations"))
         .select(*SERIES_KEY, F.inline(solved))
     )
 

@@ -39,7 +39,8 @@ def corrected_spells(members: DataFrame, overrides: DataFrame) -> DataFrame:
 
 def ever_listed(rows: DataFrame, members: DataFrame) -> DataFrame:
     """The rows of companies on the member list, each once."""
-    return rows.join(members.select("cik"), "cik", "left_semi")
+    listed = members.where("cik IS NOT NULL").select("cik").distinct()
+    return attach(rows, listed, ["cik"], "left_semi")
 
 
 def once_per_listing(rows: DataFrame, members: DataFrame) -> DataFrame:

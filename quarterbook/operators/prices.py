@@ -11,6 +11,7 @@ from quarterbook.functions.dates import quarter_end, quarter_number
 from quarterbook.functions.numbers import is_finite, ratio
 from quarterbook.operators.calendar import slice_dates, with_quarter_end, within
 from quarterbook.operators.facts import of_forms
+from quarterbook.operators.skew import attach
 
 
 def daily_closes(prices: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
@@ -123,7 +124,7 @@ def filing_reactions(
         closes = F.broadcast(index.toDF(f"{side}_date", f"index_{side}"))
         moves = moves.join(closes, f"{side}_date", "left")
     index_ratio = (F.col("index_after") / F.col("index_before")).alias("index_ratio")
-    return reports.join(moves, ["cik", "day"]).select(
+    return attach(reports, moves, ["cik", "day"]).select(
         "adsh", "symbol", "before_date", "after_date", "price_ratio", index_ratio
     )
 

@@ -20,13 +20,58 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.conventions import QUARTER, REVENUE_TAGS
-from quarterbook.functions.arrays import array_sum, priority, using
+from quarterbook.functions.arrays import priority
 from quarterbook.functions.dates import last_day_of_quarter, packed_quarter
-from quarterbook.functions.numbers import AMOUNT, TOTAL, or_zero, sum_or_zero
+from quarterbook.functions.numbers import AMOUNT, sum_or_zero
 from quarterbook.operators.facts import FACT_KEY, periodic_facts, with_tags
 
 _TALLY_KEY = ("basis", *FACT_KEY, "period")
 
+# The entry of a tag's tallies in one quarter: of ``all_rows``, or else only of the first.
+_ENTRY = """struct(
+    quarter, priority, tag, first.period,
+    IF(all_rows, rows, 1) AS rows,
+    IF(all_rows, null_rows, BIGINT(first.top_value IS NULL)) AS null_rows,
+    IF(all_rows, total, coalesce(first.top_value, 0)) AS total,
+    NOT quarterly AS is_derived
+)"""
+
+# Evaluates ``then`` on ``prior``: the rows in the three quarters before ``quarter``, and their
+# total, which is null if one of them has no value.
+_WITH_PRIOR = """aggregate(
+    filter({entries}, entry -> {quarter} - entry.quarter IN (1, 2, 3)),
+    struct(0L AS rows, CAST(0 AS DECIMAL(38, 4)) AS total),
+    (prior, entry) -> struct(
+        prior.rows + entry.rows AS rows,
+        prior.total + IF(entry.null_rows = 0, entry.total, NULL) AS total
+    ),
+    prior -> {then}
+)"""
+
+# The entries ``so_far``, and if the gap can be filled, its annual entries less the prior total.
+_DERIVE = """IF(prior.rows <> 3, so_far, so_far || transform(gap.annual, year -> struct(
+    year.quarter, year.priority, year.tag, year.period, year.rows,
+    BIGINT(year.null_rows > 0 OR prior.total IS NULL) AS null_rows,
+    coalesce(IF(year.null_rows = 0, year.total - prior.total, NULL), 0) AS total,
+    year.is_derived
+)))"""
+
+_FILL_GAPS = f"""aggregate(
+    filter(annual_only, slot -> slot.quarter < last_quarter),
+    reported,
+    (so_far, gap) -> {_WITH_PRIOR.format(entries="so_far", quarter="gap.quarter", then=_DERIVE)}
+)"""
+
+_DESCRIBE_GAPS = f"""transform(
+    array_except(sequence(first_quarter, last_quarter), reported.quarter),
+    gap -> struct(
+        gap AS quarter,
+        {_WITH_PRIOR.format(entries="reported", quarter="gap", then="prior")} AS prior,
+        size(flatten(filter(annual_only, slot -> slot.quarter = gap).annual)) AS annual_tags,
+        exists(entries, entry -> entry.quarter = gap) AS filled
+    )
+)"""
+
 
 @dataclass(frozen=True)
 class SeriesRules:
@@ -114,63 +159,27 @@ def quarter_slots(
         .agg(*_summed_counts(), _first_row().alias("first"))
     )
     quarterly = F.col("basis") == QUARTER
-    all_rows, first_value = quarterly & F.lit(rules.keep_ties), F.col("first.top_value")
-    entry = F.struct(
-        "quarter",
-        priority(F.col("tag"), tags).alias("priority"),
-        "tag",
-        "first.period",
-        F.when(all_rows, F.col("rows")).otherwise(1).alias("rows"),
-        F.when(all_rows, F.col("null_rows"))
-        .otherwise(first_value.isNull().cast("bigint"))
-        .alias("null_rows"),
-        F.when(all_rows, F.col("total")).otherwise(or_zero(first_value)).alias("total"),
-        (~quarterly).alias("is_derived"),
-    )
-    annual = F.sort_array(F.collect_list(F.when(~quarterly, F.col("entry"))))
+    annual = F.expr("sort_array(collect_list(entry) FILTER (WHERE NOT quarterly))")
     return (
-        by_tag.withColumn("entry", entry)
+        by_tag.withColumns(
+            {
+                "priority": priority(F.col("tag"), tags),
+                "quarterly": quarterly,
+                "all_rows": quarterly & rules.keep_ties,
+            }
+        )
+        .withColumn("entry", F.expr(_ENTRY))
         .groupBy("cik", "quarter")
         .agg(
-            F.min(F.when(quarterly, F.col("entry"))).alias("reported"),
+            F.expr("min(entry) FILTER (WHERE quarterly)").alias("reported"),
             (annual if rules.every_annual_tag else F.slice(annual, 1, 1)).alias("annual"),
         )
     )
 
 
-def _three_before(entries: Column, quarter: Column) -> Column:
-    """The counts of the three quarters before ``quarter``, summed into one struct."""
-    return using(
-        F.filter(entries, lambda entry: entry.quarter.between(quarter - 3, quarter - 1)),
-        lambda prior: F.struct(
-            array_sum(prior.rows, "bigint").alias("rows"),
-            array_sum(prior.null_rows, "bigint").alias("null_rows"),
-            array_sum(prior.total, TOTAL).alias("total"),
-        ),
-    )
-
-
-def _less(year: Column, prior: Column) -> Column:
-    """An annual entry reduced by the three quarters before its last."""
-    unknown = year.null_rows + prior.null_rows > 0
-    remainder = or_zero(F.when(~unknown, year.total - prior.total))
-    return year.withField("null_rows", unknown.cast("bigint")).withField("total", remainder)
-
-
-def _fill_gap(entries: Column, gap: Column) -> Column:
-    return using(
-        _three_before(entries, gap.quarter),
-        lambda prior: F.when(
-            prior.rows == 3,
-            F.concat(entries, F.transform(gap.annual, lambda year: _less(year, prior))),
-        ).otherwise(entries),
-    )
-
-
 def _timelines(slots: DataFrame) -> DataFrame:
     """One row per company, with its entries before and after gap filling as arrays."""
-    unreported = F.when(F.col("reported").isNull(), F.struct("quarter", "annual"))
-    gaps = F.filter("annual_only", lambda slot: slot.quarter < F.col("last_quarter"))
+    unreported = F.when(F.isnull("reported"), F.struct("quarter", "annual"))
     return (
         slots.groupBy("cik")
         .agg(
@@ -179,7 +188,7 @@ def _timelines(slots: DataFrame) -> DataFrame:
             F.collect_list("reported").alias("reported"),
             F.sort_array(F.collect_list(unreported)).alias("annual_only"),
         )
-        .withColumn("entries", F.aggregate(gaps, "reported", _fill_gap))
+        .withColumn("entries", F.expr(_FILL_GAPS))
     )
 
 
@@ -231,27 +240,16 @@ def plain_series(latest: DataFrame, tags: Sequence[str] = REVENUE_TAGS) -> DataF
 
 def gap_report(slots: DataFrame) -> DataFrame:
     """Every gap, with what precedes it, the annual tags on offer and whether it gets filled."""
-
-    def describe(quarter: Column) -> Column:
-        offers = F.filter("annual_only", lambda slot: slot.quarter == quarter)
-        return F.struct(
-            quarter.alias("quarter"),
-            _three_before(F.col("reported"), quarter).alias("prior"),
-            F.size(F.flatten(offers.annual)).alias("annual_tags"),
-            F.exists("entries", lambda entry: entry.quarter == quarter).alias("filled"),
-        )
-
-    gaps = F.array_except(F.sequence("first_quarter", "last_quarter"), "reported.quarter")
     return (
         _timelines(slots)
-        .select("cik", "first_quarter", "last_quarter", F.inline(F.transform(gaps, describe)))
+        .select("cik", "first_quarter", "last_quarter", F.inline(F.expr(_DESCRIBE_GAPS)))
         .select(
             "cik",
             last_day_of_quarter(F.col("quarter")).alias("quarter_end"),
             last_day_of_quarter(F.col("first_quarter")).alias("first_quarter"),
             last_day_of_quarter(F.col("last_quarter")).alias("last_quarter"),
             F.col("prior.rows").alias("prior_rows"),
-            F.when(F.col("prior.null_rows") == 0, F.col("prior.total")).alias("prior_total"),
+            F.col("prior.total").alias("prior_total"),
             "annual_tags",
             "filled",
         )

@@ -28,7 +28,7 @@ def attach(
     """
     renamed = {key: f"_summary_{key}" for key in ("_prefix", *keys)}
     left, right = (side.withColumn("_prefix", sort_prefix(*keys)) for side in (rows, summary))
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     joined = left.join(right.withColumnsRenamed(renamed), matches, how)
     return joined.drop("_prefix", *renamed.values())
 

@@ -58,11 +58,9 @@ def top_line_candidates(
     covered = with_tags(facts, known).select("adsh").distinct()
     uncovered = of_forms(filings).select("adsh", "cik").join(covered, "adsh", "left_anti")
     flows = facts.where("qtrs > 0 AND value IS NOT NULL").select("adsh", "tag").distinct()
+    printed = attach(of_statement(lines).where("inpth = 0"), uncovered, ["adsh"])
     return (
-        of_statement(lines)
-        .where("inpth = 0")
-        .join(uncovered, "adsh")
-        .join(flows, ["adsh", "tag"])
+        attach(printed, flows, ["adsh", "tag"])
         .groupBy("adsh", "cik")
         .agg(F.min(F.struct("report", "line", "tag"))["tag"].alias("tag"))
         .groupBy("tag")

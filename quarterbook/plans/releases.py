@@ -1,10 +1,13 @@
 """Queries on the delivered archives, as the table ``release_zips`` holds them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.conventions import STUDY_RELEASES, ReleaseRange
 from quarterbook.jobs.ingest import convert_archives
 from quarterbook.sources import archives, text_tables
+from quarterbook.sources.schemas import RELEASE_TABLES
 from quarterbook.sources.storage import scratch_folder
 from quarterbook.sources.tables import read_table
 
@@ -13,6 +16,16 @@ def _selected(spark: SparkSession, data_dir: str, releases: ReleaseRange) -> Dat
     return archives.select_releases(read_table(spark, data_dir, "release_zips"), releases)
 
 
+def _blocks(
+    spark: SparkSession,
+    data_dir: str,
+    releases: ReleaseRange,
+    tables: Sequence[str] = tuple(RELEASE_TABLES),
+) -> DataFrame:
+    selected = _selected(spark, data_dir, releases)
+    return archives.spread_blocks(archives.member_blocks(selected, tables))
+
+
 def select_releases(
     spark: SparkSession, data_dir: str, *, releases: ReleaseRange = STUDY_RELEASES
 ) -> DataFrame:
@@ -31,7 +44,7 @@ def archive_lines(
     spark: SparkSession, data_dir: str, *, releases: ReleaseRange = STUDY_RELEASES
 ) -> DataFrame:
     """Every data line of every archive member as it is written, for searching the raw text."""
-    lines = text_tables.data_lines(archives.member_blocks(_selected(spark, data_dir, releases)))
+    lines = text_tables.data_lines(_blocks(spark, data_dir, releases))
     return lines.select("path", "release", "table_name", "raw_line")
 
 
@@ -39,7 +52,7 @@ def infer_raw_schema(
     spark: SparkSession, data_dir: str, *, releases: ReleaseRange = STUDY_RELEASES
 ) -> DataFrame:
     """The column types that the raw text supports, and where columns drift or hold stray text."""
-    blocks = archives.member_blocks(_selected(spark, data_dir, releases))
+    blocks = _blocks(spark, data_dir, releases)
     return text_tables.infer_column_types(blocks)
 
 
@@ -47,8 +60,8 @@ def scan_release_facts(
     spark: SparkSession, data_dir: str, *, releases: ReleaseRange = STUDY_RELEASES
 ) -> DataFrame:
     """The typed facts straight out of the archives, without unpacking them to disk."""
-    blocks = archives.member_blocks(_selected(spark, data_dir, releases), ["num"])
-    return text_tables.loaded_lines(blocks, "num").drop("extra_fields")
+    blocks = _blocks(spark, data_dir, releases, ["num"])
+    return text_tables.loaded_lines(text_tables.parse_blocks(blocks, "num")).drop("extra_fields")
 
 
 def load_archives(

@@ -13,7 +13,7 @@ from quarterbook.plans.members import member_spells
 from quarterbook.sources.snapshots import Snapshot
 from quarterbook.sources.storage import scratch_folder
 from quarterbook.sources.tables import read_table
-from quarterbook.streaming import facts, monitors, statements
+from quarterbook.streaming import alerts, facts, monitors, statements
 from quarterbook.streaming.runner import stream_table
 
 
@@ -40,7 +40,8 @@ def stream_index_revenue(
     stream, read_filings = _facts_against_filings(spark, data_dir)
     read_spells = partial(member_spells, spark, data_dir)
     facts.start_index_revenue(stream, read_filings, read_spells, root).awaitTermination()
-    return Snapshot.load(spark, root).read(index_refresh.TOTALS)
+    state = index_refresh.follow_members(Snapshot.load(spark, root), read_spells())
+    return state.read(index_refresh.TOTALS)
 
 
 def stream_restatement_alerts(
@@ -48,9 +49,9 @@ def stream_restatement_alerts(
 ) -> DataFrame:
     """Raise one alert as soon as two reports of a company disagree about a figure."""
     root = out_dir or scratch_folder(spark, "alerts")
-    stream, read_filings = _facts_against_filings(spark, data_dir)
-    facts.start_restatement_alerts(stream, read_filings(), root).awaitTermination()
-    return facts.read_alerts(spark, root)
+    alerts.start_figure_spreads(*_facts_against_filings(spark, data_dir), root).awaitTermination()
+    alerts.start_alerts(spark, root).awaitTermination()
+    return alerts.read_alerts(spark, root)
 
 
 def stream_filing_counts(

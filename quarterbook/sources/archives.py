@@ -73,15 +73,20 @@ def release_coverage(archives: DataFrame, releases: ReleaseRange = STUDY_RELEASE
 
 
 def member_blocks(selected: DataFrame, tables: Sequence[str] = tuple(RELEASE_TABLES)) -> DataFrame:
-    """The text of the selected archives' members as blocks, without unpacking to disk.
-
-    Only one task can inflate a member. The blocks are shuffled, so that the far greater work of
-    parsing a large archive is shared by the whole cluster.
-    """
-    blocks = selected.select("path", "release", "content").mapInArrow(
+    """The text of the selected archives' members as blocks, without unpacking to disk."""
+    return selected.select("path", "release", "content").mapInArrow(
         partial(file_tasks.archive_blocks, tables=tables), from_arrow_schema(file_tasks.BLOCKS)
     )
-    return blocks.hint("rebalance")
+
+
+def spread_blocks(blocks: DataFrame) -> DataFrame:
+    """Share out the parsing, which is far more work than the one task had that inflated a member.
+
+    A task gets blocks of the same table and release, and so writes few, large files.
+    """
+    stretch = F.floor(F.col("offset") / file_tasks.SPLIT_BYTES)
+    marked = blocks.withColumn("stretch", stretch)
+    return marked.hint("rebalance", "table_name", "release", "stretch").drop("stretch")
 
 
 def unpack_members(selected: DataFrame, out_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COPIED, MISSING, UNREADABLE = "copied", "missing", "unreadable"
 BLOCK_BYTES = 1 << 20
+# How much of one file's text a task is given to parse.
+SPLIT_BYTES = 128 << 20
 
 BLOCKS = pa.schema(
     {
@@ -34,6 +36,7 @@ BLOCKS = pa.schema(
         "table_name": pa.string(),
         "status": pa.string(),
         "header": pa.list_(pa.string()),
+        "offset": pa.int64(),
         "text": pa.string(),
     }
 )
@@ -165,12 +168,12 @@ def _blocks(source: BinaryIO, described: Record, start: int, end: int) -> Iterat
         source.seek(start - 1)
         source.readline()
     while True:
-        wanted = max(0, min(BLOCK_BYTES, end - source.tell()))
-        raw = source.read(wanted)
+        offset = source.tell()
+        raw = source.read(max(0, min(BLOCK_BYTES, end - offset)))
         at_end = len(raw) < BLOCK_BYTES
         if raw and not raw.endswith(b"\n"):
             raw += source.readline()
-        yield {**described, "header": header, "text": _decode(raw)}
+        yield {**described, "header": header, "offset": offset, "text": _decode(raw)}
         if at_end:
             return
 

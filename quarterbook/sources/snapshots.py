@@ -66,16 +66,29 @@ class Snapshot:
         ]
         return self.spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(*paths)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier states or stopped runs wrote, for the owner to clear."""
+        used = {folder for parts in self.folders.values() for folder in parts.values()}
+        writes = (
+            f"{table}/{name}"
+            for table in self.folders
+            for name in storage.list_names(self.spark, f"{self.root}/{table}")
+            if int(name.partition("-")[0]) <= self.number
+        )
+        written = (folder for write in writes for folder in self._parts_in(write).values())
+        return [f"{self.root}/{folder}" for folder in written if folder not in used]
+
+    def _parts_in(self, folder: str) -> dict[str, str]:
+        names = storage.list_names(self.spark, f"{self.root}/{folder}")
+        parts = (name for name in names if name.startswith(f"{_PART}="))
+        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in parts}
+
     def with_parts(self, table: str, rows: DataFrame, part: Column) -> Self:
         """Replace the parts that ``rows`` fall in by these rows. Other parts keep their files."""
         folder = f"{table}/{self.number + 1:06d}-{uuid.uuid4().hex}"
         parted = rows.withColumn(_PART, part).hint("rebalance", _PART)
         parted.write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
-        written = {
-            name.removeprefix(f"{_PART}="): f"{folder}/{name}"
-            for name in storage.list_names(self.spark, f"{self.root}/{folder}")
-            if name.startswith(f"{_PART}=")
-        }
+        written = self._parts_in(folder)
         return replace(
             self,
             schemas={**self.schemas, table: rows.schema.jsonValue()},

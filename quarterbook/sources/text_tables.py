@@ -13,10 +13,9 @@ from pyspark.sql.types import StringType, StructField
 
 from quarterbook.functions.fields import field_class, parse_field
 from quarterbook.sources import file_tasks, storage
+from quarterbook.sources.file_tasks import SPLIT_BYTES
 from quarterbook.sources.schemas import RELEASE_TABLES, SCHEMAS
 
-SPLIT_BYTES = 128 << 20
-
 _TEXT_FILE = rf"(?s)^({'|'.join(RELEASE_TABLES)})/(?:.*/)?([0-9]{{4}}q[1-4])\1\.txt\z"
 
 
@@ -100,6 +99,7 @@ def parse_blocks(blocks: DataFrame, table_name: str) -> DataFrame:
     lines = data_lines(bound).withColumn("fields", F.explode(F.array(F.split("raw_line", "\t"))))
     return lines.select(
         "path",
+        "table_name",
         "release",
         *values,
         _unknown_fields().alias("extra_fields"),
@@ -108,17 +108,15 @@ def parse_blocks(blocks: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def loaded_lines(blocks: DataFrame, table_name: str) -> DataFrame:
-    """The typed rows of one table, with the ``path`` and ``release`` that they came from."""
-    return parse_blocks(blocks, table_name).where("reason IS NULL").drop("reason", "raw_line")
+def loaded_lines(parsed: DataFrame) -> DataFrame:
+    """The typed rows, with the ``path`` and ``release`` that they came from."""
+    return parsed.where("reason IS NULL").drop("table_name", "reason", "raw_line")
 
 
-def rejected_lines(blocks: DataFrame, table_name: str) -> DataFrame:
-    """The lines of one table that cannot be loaded, as written, with their file and the reason."""
-    rejected = parse_blocks(blocks, table_name).where("reason IS NOT NULL")
-    return rejected.select(
-        "path", F.lit(table_name).alias("table_name"), "release", "reason", "raw_line"
-    )
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that cannot be loaded, as written, with their file and the reason."""
+    rejected = parsed.where("reason IS NOT NULL")
+    return rejected.select("path", "table_name", "release", "reason", "raw_line")
 
 
 def infer_column_types(blocks: DataFrame) -> DataFrame:

@@ -6,7 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarterbook.conventions import ALL_RELEASES
 from quarterbook.jobs import ingest
-from quarterbook.sources.archives import empty_archives, member_blocks, select_releases
+from quarterbook.sources.archives import (
+    empty_archives,
+    member_blocks,
+    select_releases,
+    spread_blocks,
+)
 from quarterbook.sources.file_tasks import MISSING, UNREADABLE
 from quarterbook.sources.schemas import RELEASE_TABLES
 from quarterbook.sources.storage import cached
@@ -30,9 +35,10 @@ def load_batch(selected: DataFrame, batch_id: int, data_dir: str) -> None:
     with cached(member_blocks(selected)) as blocks:
         append(ingest.unreadable_archives(blocks), ingest.UNREADABLE_ARCHIVES)
         ingest.write_release_tables(
-            dict.fromkeys(RELEASE_TABLES, blocks),
+            dict.fromkeys(RELEASE_TABLES, spread_blocks(blocks)),
             data_dir,
             lambda rows, path, by: append_batch(rows, path, batch_id, *by),
+            facts_last=True,
         )
         append(blocks.groupBy("path").agg(status.alias("status")), ARCHIVE_LOG)
 

@@ -35,6 +35,11 @@ def stream_table(
     return rows.select(*SCHEMAS[name].names)
 
 
+def stream_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that another query adds to a table with ``append_batch``."""
+    return _file_source(spark, None).schema(schema).parquet(f"{path}/batch=*")
+
+
 def stream_archives(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:

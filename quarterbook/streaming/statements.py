@@ -13,32 +13,47 @@ STATEMENTS = "income_statements"
 
 _SCHEMA = "adsh string, cik bigint, period int, line int, plabel string, value decimal(28,4)"
 
-# Stateful joins get no help from adaptive execution, so a filing's lines are spread by hand.
-_SALTS = 8
+SALTS = 4
 
 
-def current_income_lines(filings: DataFrame, lines: DataFrame, facts: DataFrame) -> DataFrame:
+def _salted_join(many: DataFrame, few: DataFrame, keys: list[str], salts: int) -> DataFrame:
+    """Join with each key's ``many`` rows spread over ``salts`` tasks, which all get its ``few``.
+
+    Stateful joins get no help from adaptive execution. Equal rows part by the task that read them.
+    """
+    salt = F.pmod(F.hash(*many.columns, F.spark_partition_id()), F.lit(salts))
+    copied = few.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    return many.withColumn("salt", salt).join(copied, [*keys, "salt"]).drop("salt")
+
+
+def current_income_lines(
+    filings: DataFrame, lines: DataFrame, facts: DataFrame, salts: int = SALTS
+) -> DataFrame:
     """The income statement lines of periodic reports, with their values for the period's quarter.
 
-    The facts, by far the most, join last: they are held only once, and spread by tag and date.
+    The facts, by far the most, join last, so that the state holds them only once.
     """
-    salts = F.explode(F.lit(list(range(_SALTS)))).alias("salt")
-    salt = F.pmod(F.hash("report", "line", "tag"), F.lit(_SALTS)).alias("salt")
-    reports = of_forms(filings).select("adsh", "cik", "period", salts)
-    printed = of_statement(lines).select("adsh", "tag", "line", "plabel", salt)
+    reports = of_forms(filings).select("adsh", "cik", "period")
+    printed = of_statement(lines).select("adsh", "tag", "line", "plabel")
     values = at_date(facts, qtrs=1).select("adsh", "tag", F.col("ddate").alias("period"), "value")
-    return (
-        reports.join(printed, ["adsh", "salt"])
-        .join(values, ["adsh", "tag", "period"])
-        .select("adsh", "cik", "period", "line", "plabel", "value")
-    )
+    wanted = _salted_join(printed, reports, ["adsh"], salts)
+    valued = _salted_join(values, wanted, ["adsh", "tag", "period"], salts)
+    return valued.select("adsh", "cik", "period", "line", "plabel", "value")
 
 
 def start_income_statements(
-    filings: DataFrame, lines: DataFrame, facts: DataFrame, out_dir: str, every: str | None = None
+    filings: DataFrame,
+    lines: DataFrame,
+    facts: DataFrame,
+    out_dir: str,
+    every: str | None = None,
+    salts: int = SALTS,
 ) -> StreamingQuery:
-    """Append each row as soon as its filing, its line and its fact have all arrived."""
-    writer = current_income_lines(filings, lines, facts).writeStream.format("parquet")
+    """Append each row as soon as its filing, its line and its fact have all arrived.
+
+    More ``salts`` split a hot key further, for more state. They must not change on a restart.
+    """
+    writer = current_income_lines(filings, lines, facts, salts).writeStream.format("parquet")
     return start(writer.option("path", table_path(out_dir, STATEMENTS)), out_dir, every)
 
 

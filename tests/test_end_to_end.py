@@ -89,9 +89,11 @@ def saved_revenue(spark, *command: str | Path) -> list[tuple]:
 
 
 def test_one_command_runs_the_chain(spark, delivery):
-    paths = (delivery / name for name in ("in", "members.csv", "out"))
+    paths = [delivery / name for name in ("in", "members.csv", "out")]
     options = "--override-file", delivery / "fixes.csv", "--releases", "2018q1:2018q4"
     assert saved_revenue(spark, "run", *paths, *options) == [(date(2018, 3, 31), 10)]
+    with pytest.raises(ValueError, match="holds a run for releases 2018q1 to 2018q4"):
+        saved_revenue(spark, "run", *paths)
 
 
 def test_commands_keep_the_index_current_as_archives_arrive(spark, delivery):
@@ -102,12 +104,28 @@ def test_commands_keep_the_index_current_as_archives_arrive(spark, delivery):
     write_files(delivery, {"in/2019q2.zip": release("B", 20190331, 11)})
     cli.main(["watch", str(delivery / "in"), data])
     assert saved_revenue(spark, "update", data, out) == [(date(2018, 3, 31), 22)]
-    span = "--span", "2018-01-01:2018-12-31"
-    assert saved_revenue(spark, "index_revenue_strict", data, *span) == [(date(2018, 3, 31), 22)]
+    strict = "query", "index_revenue_strict", data, "--span", "2018-01-01:2018-12-31"
+    assert saved_revenue(spark, *strict) == [(date(2018, 3, 31), 22)]
+
+    write_files(delivery, {"in/late/2019q2.zip": release("C", 20190630, 12)})
+    cli.main(["watch", str(delivery / "in"), data])
+    assert saved_revenue(spark, "update", data, out) == [(date(2018, 3, 31), 24)]
+    corrected = "--override-file", str(delivery / "fixes.csv"), "--overwrite"
+    cli.main(["members", str(delivery / "members.csv"), data, *corrected])
+    assert saved_revenue(spark, "update", data, out) == [(date(2018, 3, 31), 12)]
+
+
+def test_the_stages_can_be_run_one_by_one(spark, delivery):
+    text, data, latest = (str(delivery / name) for name in ("text", "data", "latest"))
+    cli.main(["unpack", str(delivery / "in"), text])
+    cli.main(["convert", text, data])
+    cli.main(["members", str(delivery / "members.csv"), data])
+    cli.main(["resolve", data, latest])
+    totals = saved_revenue(spark, "query", "index_revenue", data, "--facts-dir", latest)
+    assert totals == [(date(2018, 3, 31), 20)]
 
 
 def test_a_query_prints_its_rows(spark, small_dir, capsys):
-    cli.main(
-        ["closing_prices", small_dir, "--symbols", "BROADX", "--span", "2011-09-30:2011-09-30"]
-    )
+    options = "--symbols", "BROADX", "--span", "2011-09-30:2011-09-30"
+    cli.main(["query", "closing_prices", small_dir, *options])
     assert capsys.readouterr().out.count("2011-09-30") == 1

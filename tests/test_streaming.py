@@ -12,7 +12,7 @@ from quarterbook.plans import streams, streams_sql
 from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources.snapshots import Snapshot
 from quarterbook.sources.tables import read_table, table_path
-from quarterbook.streaming import facts, releases
+from quarterbook.streaming import alerts, facts, releases
 from quarterbook.streaming.runner import stream_table
 from tests import deliveries
 from tests.building import add_file, fact, filing, write_files
@@ -25,8 +25,8 @@ AROUND_COMMIT = [
 ]
 AROUND_APPEND = [
     nullcontext,
-    partial(stop_after, facts, "read_alerts"),
-    partial(stop_after, facts, "append_batch"),
+    partial(stop_after, alerts, "read_alerts"),
+    partial(stop_after, alerts, "append_batch"),
 ]
 
 # The tables that each job reads as streams, and how each of three deliveries is interrupted.
@@ -64,7 +64,7 @@ def test_an_alert_is_appended_once_in_the_batch_that_first_shows_it(spark, tmp_p
     for stated in ([("A", 1), ("A", 2)], [("B", 1)], [("C", 3)]):
         add_file(tmp_path, "facts", [fact(adsh, 20180331, value) for adsh, value in stated])
         streams.stream_restatement_alerts(spark, str(tmp_path), out_dir=out)
-    assert_rows(spark.read.parquet(table_path(out, facts.ALERTS)).select("batch"), [(1,)])
+    assert_rows(spark.read.parquet(table_path(out, alerts.ALERTS)).select("batch"), [(1,)])
 
 
 def test_a_running_stream_sees_filings_that_were_stored_after_its_start(spark, tmp_path):
@@ -86,11 +86,14 @@ def test_a_running_stream_sees_filings_that_were_stored_after_its_start(spark, t
     assert_rows(Snapshot.load(spark, root).read(fact_tables.LATEST).select("value"), [(20190331,)])
 
 
-def test_a_stream_refuses_tables_that_a_batch_job_has_filled(spark, tangled_dir, tmp_path):
-    root = str(tmp_path)
-    fact_tables.merge_releases(*facts_and_filings(spark, tangled_dir), root, ["2018q3"])
+def test_streams_and_merges_by_release_refuse_each_others_tables(spark, tangled_dir, tmp_path):
+    merge = partial(fact_tables.merge_releases, *facts_and_filings(spark, tangled_dir))
+    merge(f"{tmp_path}/merged", ["2018q3"])
     with pytest.raises(StreamingQueryException, match="do not belong"):
-        streams.stream_latest_facts(spark, tangled_dir, out_dir=root)
+        streams.stream_latest_facts(spark, tangled_dir, out_dir=f"{tmp_path}/merged")
+    streams.stream_latest_facts(spark, tangled_dir, out_dir=f"{tmp_path}/streamed")
+    with pytest.raises(ValueError, match="kept by a stream"):
+        merge(f"{tmp_path}/streamed", ["2018q3"])
 
 
 def test_archives_are_loaded_exactly_once_even_if_old_or_interrupted(spark, tmp_path):

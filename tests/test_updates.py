@@ -63,6 +63,8 @@ def test_a_merge_rewrites_only_the_years_it_touches(spark, tmp_path):
         for release in ("2018q2", "2019q2")
     )
     assert rewritten_parts(before, after, fact_tables.LATEST) == ["2018-quarter"]
+    replaced = before.folders[fact_tables.LATEST]["2018-quarter"]
+    assert (before.unused_folders(), after.unused_folders()) == ([], [f"{tmp_path}/{replaced}"])
     assert_rows(
         fact_tables.with_outcomes(before, after).select("ddate", "value", "outcome"),
         [(20170331, 1, "kept"), (20180331, 2, "replaced")],
