@@ -1,4 +1,4 @@
-"""Entry point for ``python -m quarterbook`` and ``spark-submit``."""
+"""Entry point for ``python -m quarterbook``."""
 
 from quarterbook.cli import main
 

@@ -34,7 +34,11 @@ def company_facts(spark: SparkSession, data_dir: str, *, name: str = EXAMPLE_NAM
 def company_net_income(
     spark: SparkSession, data_dir: str, *, name: str = EXAMPLE_NAME
 ) -> DataFrame:
-    """Find a company by name and list its latest restated quarterly net income, under both tags."""
+    """Find a company by name and list its latest restated quarterly net income, under both tags.
+
+    If several companies match, the one with the smallest id is meant; if none does, there are no
+    rows. Neither tag outranks the other, so a date can come twice. Dates stay packed integers.
+    """
     facts, filings = facts_and_filings(spark, data_dir)
     own = companies.filings_of_company(filings, name)
     income = quarterly_facts(with_tags(facts, NET_INCOME_TAGS), own)
@@ -60,7 +64,11 @@ def net_income_series(
     start: date = STUDY_PERIOD.start,
     ciks: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Each index member's quarterly net income as a numbered time series, once per listing."""
+    """Each index member's quarterly net income as a numbered time series, once per listing.
+
+    ``seq`` runs through a company's rows by quarter, then value. Tied and null values stay, and
+    gaps are not filled.
+    """
     facts, filings, members = read_tables(spark, data_dir, "facts", "filings", "index_members")
     listed = ever_listed(of_companies(filings, ciks), members)
     income = quarterly_facts(with_tags(facts, [NET_INCOME_TAG]), listed)
@@ -80,12 +88,20 @@ def fact_series(
 
 
 def company_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A directory of each company's names, with the time in which each was in use."""
+    """A directory of each company's names, with the time in which each was in use.
+
+    A name is valid from its first filing's acceptance until the next name's; ``valid_to`` is null
+    for the current one. Names compare exactly, and one that returns gets a new row.
+    """
     return companies.name_history(read_table(spark, data_dir, "filings"))
 
 
 def filing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's own fiscal quarter ends, showing for which no report was filed."""
+    """Each company's own fiscal quarter ends, showing for which no report was filed.
+
+    The calendar runs in steps of three months from the company's first periodic report to its last.
+    A report counts for the step whose month holds its period.
+    """
     return companies.filing_calendar(read_table(spark, data_dir, "filings"))
 
 
@@ -95,5 +111,10 @@ def co_filers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Companies that file together, to see where the index may hold one business twice."""
+    """Companies that file together, to see where the index may hold one business twice.
+
+    A filing links its company to every co-filer that it names, and links chain. Each company, even
+    one that never files, gets the smallest id of its group, the group's size, and how many of the
+    group are on the member list.
+    """
     return companies.filer_groups(*read_tables(spark, data_dir, "filings", "index_members"))

@@ -12,20 +12,36 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annual_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test what gap filling assumes: that four reported quarters add up to the reported year."""
+    """Test what gap filling assumes: that four reported quarters add up to the reported year.
+
+    There is one row per annual figure, of any tag, whose four quarters are all reported, also where
+    the ``difference`` is 0.
+    """
     return durations.reconcile_years(_current(spark, data_dir))
 
 
 def quarters_from_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single quarters of items that are reported only year-to-date, such as cash flows."""
+    """Single quarters of items that are reported only year-to-date, such as cash flows.
+
+    A reported quarter stands. Otherwise it is a total less the total one quarter shorter that ended
+    a quarter earlier; ``source_qtrs`` is the length of the total used.
+    """
     return durations.quarters_from_ytd(_current(spark, data_dir))
 
 
 def solve_missing_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unreported quarter that half-year, nine-month and annual totals determine."""
+    """Every unreported quarter that half-year, nine-month and annual totals determine.
+
+    Solved quarters help to solve others, earlier as well as later ones. ``solved_round`` is the
+    number of such steps that a quarter took, so a high one rests on many other figures.
+    """
     return durations.solve_quarters(_current(spark, data_dir))
 
 
 def fundamentals_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row of key figures per company and fiscal year end."""
+    """One wide row of key figures per company and fiscal year end.
+
+    Revenue and net income are the year's, under their best tag; assets, liabilities and equity are
+    those of its last day. Only dollar figures count, and an unreported one is null.
+    """
     return durations.fundamentals_panel(_current(spark, data_dir))

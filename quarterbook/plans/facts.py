@@ -25,19 +25,31 @@ def _store_basis(
 def quarterly_facts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
-    """Store the latest restatement of every single-quarter fact and return the stored rows."""
+    """Store the latest restatement of every single-quarter fact and return the stored rows.
+
+    Per company, tag and date, the rows of the periodic report with the greatest period win, ties
+    included. An existing table in ``out_dir`` is refused unless ``overwrite`` is set.
+    """
     return _store_basis(spark, data_dir, QUARTER, out_dir, overwrite)
 
 
 def annual_facts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
-    """Store the latest restatement of every full-year fact and return the stored rows."""
+    """Store the latest restatement of every full-year fact and return the stored rows.
+
+    The rules are those of ``quarterly_facts``, for facts that cover four quarters in a report on a
+    whole fiscal year.
+    """
     return _store_basis(spark, data_dir, YEAR, out_dir, overwrite)
 
 
 def member_facts(spark: SparkSession, data_dir: str, *, facts_dir: str | None = None) -> DataFrame:
-    """The stored facts of companies ever in the index, once per listing, at quarter ends."""
+    """The stored facts of companies ever in the index, once per listing, at quarter ends.
+
+    Dates move forward to the end of their calendar quarter, and an impossible one becomes null. The
+    dates of the membership play no role yet.
+    """
     members = read_table(spark, data_dir, "index_members")
     rounded = quarter_end(unpack_date(F.col("ddate"))).alias("quarter_end")
     latest = stored_facts(spark, data_dir, facts_dir, members=members)
@@ -47,24 +59,39 @@ def member_facts(spark: SparkSession, data_dir: str, *, facts_dir: str | None =
 
 
 def current_period_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts that describe their filing's own period, without comparatives."""
+    """The facts that describe their filing's own period, without comparatives.
+
+    Every form, duration and unit counts, and restatements are not resolved.
+    """
     return facts.current_period_facts(*facts_and_filings(spark, data_dir)).select(
         "adsh", "cik", "form", "period", "tag", "qtrs", "uom", "coreg", "value"
     )
 
 
 def latest_facts_amended(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly one current value per figure, counting amendments and keeping units apart."""
+    """Exactly one current value per figure, counting amendments and keeping units apart.
+
+    A figure is a company's tag, date, duration, unit and co-registrant. The report accepted last
+    decides, with its greatest value; ``filing_count`` is the number of reports that state it.
+    """
     return facts.counted_current_values(*facts_and_filings(spark, data_dir))
 
 
 def restated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarterly figures that later reports changed, and by how much."""
+    """The quarterly figures that later reports changed, and by how much.
+
+    The value under a figure's earliest period is compared with that under its latest. Amendments
+    are left to ``amendment_changes``.
+    """
     return facts.restated_facts(*facts_and_filings(spark, data_dir))
 
 
 def conflicting_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarterly facts that keep several rows, and so would count twice, with the causes."""
+    """The quarterly facts that keep several rows, and so would count twice, with the causes.
+
+    The counts show whether the rows come from several filings, units or co-registrants, and whether
+    their values differ at all.
+    """
     return facts.conflicting_facts(*facts_and_filings(spark, data_dir))
 
 

@@ -12,20 +12,32 @@ from quarterbook.sources.tables import store_table, table_path
 def fact_version_history(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
-    """Store every value that a figure has had, with the time in which it was the current one."""
+    """Store every value that a figure has had, with the time in which it was the current one.
+
+    Reports and amendments are taken in order of acceptance, and each that changes the value starts
+    a ``revision``. ``valid_to`` is null for the revision still in force.
+    """
     path = table_path(out_dir or scratch_folder(spark, "history"), "fact_version_history")
     versions = history.version_history(*facts_and_filings(spark, data_dir))
     return store_table(versions, path, overwrite=overwrite)
 
 
 def amendment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures that each amendment added, removed or changed against the report it amends."""
+    """The figures that each amendment added, removed or changed against the report it amends.
+
+    An amendment is compared with the company's previous filing of the same period and kind, which
+    may be an amendment itself.
+    """
     return history.amendment_changes(*facts_and_filings(spark, data_dir))
 
 
 def point_in_time_earnings(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
-    """Each company's newest quarterly net income as known at each quarter end, not in hindsight."""
+    """Each company's newest quarterly net income as known at each quarter end, not in hindsight.
+
+    A figure is known once its date has passed and its report is accepted, which makes the result
+    safe for backtests. ``age_days`` shows how stale it was.
+    """
     facts, filings = facts_and_filings(spark, data_dir)
     return history.newest_known(history.quarterly_earnings(facts), filings, span)

@@ -48,14 +48,22 @@ def index_revenue(
 def index_revenue_strict(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
-    """The index's revenue with each member counted once, and how many members it covers."""
+    """The index's revenue with each member counted once, and how many members it covers.
+
+    It sums ``company_revenue_strict``, skips unknown values, and reads a spell without an end as
+    still running. Currencies are not converted; see ``index_revenue_by_currency``.
+    """
     return index.strict_totals(_member_values(spark, data_dir, span), span)
 
 
 def index_revenue_overcount(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
-    """The difference between the plain and the strict totals, by company and quarter."""
+    """The difference between the plain and the strict totals, by company and quarter.
+
+    ``excess`` adds up to that difference. ``plain_rows`` and ``list_rows`` show whether tied facts
+    or repeated listings are behind it.
+    """
     tallies = materialize(_listed_tallies(spark, data_dir, REVENUE_TAGS), "tallies")
     return index.overcount(tallies, member_spells(spark, data_dir), span)
 
@@ -63,7 +71,10 @@ def index_revenue_overcount(
 def index_revenue_by_currency(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
-    """The members' reported revenue by currency, since the totals add currencies unconverted."""
+    """The members' reported revenue by currency, since the totals add currencies unconverted.
+
+    A member that reports in two currencies counts under both. Derived quarters are left out.
+    """
     facts, filings, members = read_tables(spark, data_dir, "facts", "filings", "index_members")
     quarterly = periodic_facts(facts, ever_listed(filings, members), [QUARTER])
     return index.totals_by_unit(quarterly, member_spells(spark, data_dir), span)
@@ -72,7 +83,10 @@ def index_revenue_by_currency(
 def index_net_income(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
-    """The index's net income per quarter, by the rules of the strict revenue total."""
+    """The index's net income per quarter, by the rules of the strict revenue total.
+
+    The members that made a loss are also counted and summed on their own.
+    """
     values = _member_values(spark, data_dir, span, NET_INCOME_TAGS)
     return index.profit_and_loss_totals(values, span)
 
@@ -80,14 +94,22 @@ def index_net_income(
 def index_top_contributors(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD, places: int = 10
 ) -> DataFrame:
-    """The members with the most revenue in each quarter, and how concentrated the index is."""
+    """The members with the most revenue in each quarter, and how concentrated the index is.
+
+    ``share`` is a member's part of the strict total, and ``running_share`` that of all places down
+    to it. Equal revenues are ordered by company id.
+    """
     return index.top_contributors(_member_values(spark, data_dir, span), places)
 
 
 def index_revenue_bridge(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
-    """Each quarter's change in index revenue, split into growth, membership and coverage."""
+    """Each quarter's change in index revenue, split into growth, membership and coverage.
+
+    ``opening + joined - departed + growth + coverage = closing``, in strict totals. Growth comes
+    from continuing members with a value in both quarters, coverage from those with only one.
+    """
     return index.bridge(_member_values(spark, data_dir, span), span)
 
 

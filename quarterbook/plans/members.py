@@ -25,7 +25,11 @@ def member_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def members_as_of(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
-    """The spells that cover each quarter end."""
+    """The spells that cover each quarter end.
+
+    Corrections apply first, and both ends of a spell count. A spell that lacks a date covers
+    nothing, and repeated spells each give a row.
+    """
     covering = membership.spell_quarters(member_spells(spark, data_dir), span)
     return with_quarter_end(
         covering.select("quarter", "cik", "member_name", "start_date", "end_date")
@@ -40,13 +44,21 @@ def members_on(
 
 
 def member_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the hand-kept member list that need a second look, each with its faults."""
+    """The rows of the hand-kept member list that need a second look, each with its faults.
+
+    A row is flagged if it names no company, lacks a readable start or end, ends before it starts,
+    lists a company again, or lists one that never files. Each distorts the plain index total.
+    """
     filings = read_table(spark, data_dir, "filings")
     return membership.spell_faults(member_spells(spark, data_dir), filings)
 
 
 def merge_membership_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member list as spells that never overlap, so that no company counts twice on any day."""
+    """The member list as spells that never overlap, so that no company counts twice on any day.
+
+    Spells merge where they repeat, overlap or adjoin, and a null end means still a member. Rows
+    without a company or a start, and reversed ones, are left out.
+    """
     return membership.merge_spells(member_spells(spark, data_dir))
 
 

@@ -13,27 +13,42 @@ from quarterbook.sources.tables import read_tables
 
 
 def nearest_filer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each company, another that reports nearly the same items, to compare statements with."""
+    """For each company, another that reports nearly the same items, to compare statements with.
+
+    ``similarity`` is the exact share of tags that the two have in common. The search is
+    approximate, so a slightly closer peer may exist.
+    """
     return peers.nearest_peers(with_filing(*facts_and_filings(spark, data_dir), "cik"))
 
 
 def forecast_revenue(
     spark: SparkSession, data_dir: str, *, origin: date = date(2018, 6, 30)
 ) -> DataFrame:
-    """Each company's next four quarters of revenue after ``origin``, beside what was reported."""
+    """Each company's next four quarters of revenue after ``origin``, beside what was reported.
+
+    Only quarters up to ``origin`` are learned from, and the last four of them must be known.
+    ``baseline``, the value of a year earlier, is the guess that the forecast has to beat.
+    """
     return forecast.forecast_year(strict_revenue(spark, data_dir), origin)
 
 
 def classify_line_labels(
     spark: SparkSession, data_dir: str, *, first_new: str = FIRST_NEW_RELEASE
 ) -> DataFrame:
-    """The standard tag that each printed label of new releases means, also for custom lines."""
+    """The standard tag that each printed label of new releases means, also for custom lines.
+
+    The model learns from the standard lines of releases before ``first_new``. Where ``is_standard``
+    holds, comparing ``predicted_tag`` with ``tag`` measures its accuracy.
+    """
     lines, tag_defs = read_tables(spark, data_dir, "statement_lines", "tag_defs")
     return labels.classify_new_lines(lines, tag_defs, first_new)
 
 
 def cluster_companies(spark: SparkSession, data_dir: str, *, groups: int = 8) -> DataFrame:
-    """Peer groups of companies by size, margin, asset intensity and debt."""
+    """Peer groups of companies by size, margin, asset intensity and debt.
+
+    Each company is placed by its last complete year in ``fundamentals_panel``.
+    """
     features = clusters.company_features(fundamentals_panel(spark, data_dir))
     return clusters.cluster_companies(features, groups)
 
@@ -41,11 +56,19 @@ def cluster_companies(spark: SparkSession, data_dir: str, *, groups: int = 8) ->
 def predict_restatement(
     spark: SparkSession, data_dir: str, *, cutoff: date = date(2017, 1, 1)
 ) -> DataFrame:
-    """The risk that the net income of each quarterly report since ``cutoff`` gets restated."""
+    """The risk that the net income of each quarterly report since ``cutoff`` gets restated.
+
+    ``risk`` draws only on the report itself and on filings from before the cutoff. ``restated``
+    shows what has happened since, to judge the scores by.
+    """
     return restatement_risk.score_reports(*facts_and_filings(spark, data_dir), cutoff)
 
 
 def learn_concept_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An ordered list of synonymous tags, custom ones included, for every accounting concept."""
+    """An ordered list of synonymous tags, custom ones included, for every accounting concept.
+
+    A concept's tags, in order of ``priority``, can be passed as ``tags`` wherever the hand-made
+    revenue list is the default.
+    """
     tables = read_tables(spark, data_dir, "facts", "filings", "statement_lines", "tag_defs")
     return concepts.learn_concepts(*tables)

@@ -22,7 +22,10 @@ def closing_prices(
     span: DateRange = STUDY_PERIOD,
     symbols: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The daily closes of the index and of every share, or of some symbols, over a date range."""
+    """The daily closes of the index and of every share, or of some symbols, over a date range.
+
+    A day that was fetched several times comes once. Missing days are not filled in.
+    """
     return prices.closing_prices(read_table(spark, data_dir, "daily_prices"), span, symbols)
 
 
@@ -53,7 +56,10 @@ def index_revenue_vs_price(
     span: DateRange = STUDY_PERIOD,
     symbol: str = INDEX_SYMBOL,
 ) -> DataFrame:
-    """The index's revenue beside its closing level at each quarter end, both rebased to 100."""
+    """The index's revenue beside its closing level at each quarter end, both rebased to 100.
+
+    Revenue is the strict total, and the level is the last positive close within the quarter.
+    """
     totals = index_revenue_strict(spark, data_dir, span=span)
     return prices.revenue_beside_price(totals, read_table(spark, data_dir, "daily_prices"), symbol)
 
@@ -61,7 +67,11 @@ def index_revenue_vs_price(
 def net_income_vs_price(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
-    """How closely each share's price follows its company's quarterly net income."""
+    """How closely each share's price follows its company's quarterly net income.
+
+    It is the correlation of reported net income with each quarter's last close: null with fewer
+    than eight quarters, or if either never changes.
+    """
     facts, filings = facts_and_filings(spark, data_dir)
     tickers, daily = read_tables(spark, data_dir, "tickers", "daily_prices")
     quarterly = periodic_facts(facts, ever_listed(filings, tickers), [QUARTER])
@@ -72,6 +82,10 @@ def net_income_vs_price(
 def filing_price_reaction(
     spark: SparkSession, data_dir: str, *, symbol: str = INDEX_SYMBOL
 ) -> DataFrame:
-    """The share price move around each periodic report, beside the move of the index."""
+    """The share price move around each periodic report, beside the move of the index.
+
+    The move runs from the last close in the week before the day of acceptance to the first close in
+    the week after it. The index is measured on the same two days.
+    """
     tables = read_tables(spark, data_dir, "filings", "tickers", "daily_prices")
     return prices.filing_reactions(*tables, symbol)

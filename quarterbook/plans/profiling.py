@@ -11,7 +11,10 @@ from quarterbook.sources.tables import read_table, read_tables, store_table, tab
 
 
 def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of facts, filings, distinct tag definitions and GAAP tag rows."""
+    """The numbers of facts, filings, distinct tag definitions and GAAP tag rows.
+
+    Definitions are distinct if any column differs. The other three counts include repeated rows.
+    """
     facts, filings, tag_defs = read_tables(spark, data_dir, "facts", "filings", "tag_defs")
     return profiling.count_rows(
         fact_rows=facts,
@@ -39,25 +42,39 @@ def count_gaap_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filings_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of filings for each reporting period."""
+    """The number of filings for each reporting period.
+
+    Periods are taken as stored, so impossible and missing ones show up too.
+    """
     filings = read_table(spark, data_dir, "filings")
     return filings.groupBy("period").agg(F.count("*").alias("filing_count"))
 
 
 def facts_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of facts for each reporting period."""
+    """The number of facts for each reporting period.
+
+    A fact counts for the period of its filing, whatever date it describes.
+    """
     return profiling.facts_per_period(*facts_and_filings(spark, data_dir))
 
 
 def approx_release_cardinality(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
-    """Store a small summary per release, and estimate distinct filings, tags and keys from them."""
+    """Store a small summary per release, and estimate distinct filings, tags and keys from them.
+
+    The row with a null release covers all facts. It comes from merging the summaries, not from
+    another pass over the facts. Estimates have a standard error below one percent.
+    """
     path = table_path(out_dir or scratch_folder(spark, "summaries"), "release_summaries")
     summaries = profiling.release_summaries(read_table(spark, data_dir, "facts"))
     return profiling.estimate_cardinalities(store_table(summaries, path, overwrite=overwrite))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual range of each tag's values, as limits for plausibility checks."""
+    """The usual range of each tag's values, as limits for plausibility checks.
+
+    Per tag, unit and duration it gives the 1st, 50th and 99th percentile. Each is a reported value
+    whose rank is off by a thousandth of the group at most.
+    """
     return profiling.value_quantiles(read_table(spark, data_dir, "facts"))

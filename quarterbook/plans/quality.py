@@ -11,18 +11,30 @@ from quarterbook.sources.tables import read_table, read_tables
 def validate_facts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
-    """Split the facts into a clean table and a quarantine, and report the reasons per release."""
+    """Split the facts into a clean table and a quarantine, and report the reasons per release.
+
+    A fact is held back if it has no filing, an impossible date, a date after its filing, an
+    undefined tag or no value, or if it repeats a clean row. The first reason that fits counts.
+    """
     tables = read_tables(spark, data_dir, "facts", "filings", "tag_defs")
     out_dir = out_dir or scratch_folder(spark, "validated")
     return validation.validate_facts(*tables, out_dir, overwrite=overwrite)
 
 
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filings whose header, facts and printed lines do not fit together."""
+    """The filings whose header, facts and printed lines do not fit together.
+
+    Joins would silently lose these rows: facts or lines without a header, facts that no line
+    prints, and lines without a fact. Filings that lack all facts or all lines are listed too.
+    """
     tables = read_tables(spark, data_dir, "filings", "facts", "statement_lines")
     return quality.orphan_audit(*tables)
 
 
 def balance_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balance sheets whose two sides differ."""
+    """The balance sheets whose two sides differ.
+
+    Assets are compared with the reported total of liabilities and equity or, where that is absent,
+    with the sum of the two.
+    """
     return quality.unbalanced_sheets(read_table(spark, data_dir, "facts"))

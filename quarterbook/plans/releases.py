@@ -36,7 +36,10 @@ def select_releases(
 def release_coverage(
     spark: SparkSession, data_dir: str, *, releases: ReleaseRange = STUDY_RELEASES
 ) -> DataFrame:
-    """Which of the expected releases each delivery folder has, and how late they came."""
+    """Which of the expected releases each delivery folder has, and how late they came.
+
+    Only file names are looked at. ``delay_days`` counts from the last day of the release's quarter.
+    """
     return archives.release_coverage(read_table(spark, data_dir, "release_zips"), releases)
 
 
@@ -51,7 +54,11 @@ def archive_lines(
 def infer_raw_schema(
     spark: SparkSession, data_dir: str, *, releases: ReleaseRange = STUDY_RELEASES
 ) -> DataFrame:
-    """The column types that the raw text supports, and where columns drift or hold stray text."""
+    """The column types that the raw text supports, and where columns drift or hold stray text.
+
+    Every field of every file is classed as integer, decimal, timestamp or text. ``files`` shows
+    which columns only some releases have.
+    """
     blocks = _blocks(spark, data_dir, releases)
     return text_tables.infer_column_types(blocks)
 
@@ -59,7 +66,11 @@ def infer_raw_schema(
 def scan_release_facts(
     spark: SparkSession, data_dir: str, *, releases: ReleaseRange = STUDY_RELEASES
 ) -> DataFrame:
-    """The typed facts straight out of the archives, without unpacking them to disk."""
+    """The typed facts straight out of the archives, without unpacking them to disk.
+
+    Fields are bound by each file's own header. Damaged archives and lines that do not fit give no
+    rows; ``load_archives`` accounts for those lines.
+    """
     blocks = _blocks(spark, data_dir, releases, ["num"])
     return text_tables.loaded_lines(text_tables.parse_blocks(blocks, "num")).drop("extra_fields")
 

@@ -31,44 +31,71 @@ def company_revenue(
 def company_revenue_strict(
     spark: SparkSession, data_dir: str, *, tags: Sequence[str] = REVENUE_TAGS
 ) -> DataFrame:
-    """Quarterly revenue with at most one row per company and quarter."""
+    """Quarterly revenue with at most one row per company and quarter.
+
+    The best tag wins, then the latest period, the latest date and the greatest value. A missing
+    quarter is derived as its year's figure less the three quarters before it.
+    """
     return with_quarter_end(strict_revenue(spark, data_dir, tags))
 
 
 def missing_quarters(
     spark: SparkSession, data_dir: str, *, tags: Sequence[str] = REVENUE_TAGS
 ) -> DataFrame:
-    """The gaps in each company's reported revenue, and why each could or could not be filled."""
+    """The gaps in each company's reported revenue, and why each could or could not be filled.
+
+    A gap lies between a company's first and last reported quarter. Filling it takes an annual
+    figure and exactly three rows in the three quarters before, where derived rows count too.
+    """
     tallies = series.tally_facts(periodic_facts(*facts_and_filings(spark, data_dir)), tags)
     return series.gap_report(series.quarter_slots(tallies, tags))
 
 
 def revenue_tag_switches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How companies' revenue moves from one tag to another, year by year."""
+    """How companies' revenue moves from one tag to another, year by year.
+
+    A switch is a reported quarter whose tag differs from that of the company's previous one.
+    """
     quarterly = periodic_facts(*facts_and_filings(spark, data_dir), [QUARTER])
     return series.tag_switches(series.quarter_slots(series.tally_facts(quarterly)))
 
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's trailing-year revenue, and its growth on the quarter and on the year."""
+    """Each company's trailing-year revenue, and its growth on the quarter and on the year.
+
+    It builds on the strict series and never steps over a gap. Growth is null unless the earlier
+    value is positive.
+    """
     return trends.growth(strict_revenue(spark, data_dir))
 
 
 def revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarterly revenues that look like errors of scale or sign."""
+    """The quarterly revenues that look like errors of scale or sign.
+
+    A value is flagged if it is negative, or a hundred times above or below ``typical``, the median
+    of the company's positive values in the year before and after. That takes three of them.
+    """
     return trends.outliers(strict_revenue(spark, data_dir))
 
 
 def revenue_trend(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
-    """A long-run growth rate fitted to each company's revenue."""
+    """A long-run growth rate fitted to each company's revenue.
+
+    The fit is a straight line through the logarithms of at least eight positive quarters. A
+    ``yearly_factor`` of 1 means no growth; ``base_revenue`` is the line at the start of the span.
+    """
     return trends.trend(strict_revenue(spark, data_dir), span)
 
 
 def sector_revenue_rollup(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
-    """All companies' revenue by industry group and year, with subtotals."""
+    """All companies' revenue by industry group and year, with subtotals.
+
+    A company's sector is the hundreds of the industry code that it gave last. ``level`` tells a
+    subtotal from the group of companies that never gave one.
+    """
     industries = sectors(read_table(spark, data_dir, "filings"))
     return trends.sector_rollup(strict_revenue(spark, data_dir), industries, span)

@@ -22,7 +22,11 @@ def income_statement(
     ddate: int = 20190331,
     qtrs: int = 1,
 ) -> DataFrame:
-    """One filing's statement for one date and duration, in line order."""
+    """One filing's statement for one date and duration, in line order.
+
+    Lines meet facts by tag alone, so a figure that is given in two units or for a co-registrant
+    shows more than once. Lines without a figure are left out.
+    """
     lines, facts = read_tables(spark, data_dir, "statement_lines", "facts")
     return statements.one_statement(lines, facts, adsh, stmt, ddate, qtrs)
 
@@ -36,7 +40,11 @@ def statement_by_company_period(
     ciks: Sequence[int] | None = None,
     period: int | None = None,
 ) -> DataFrame:
-    """The income statement rows of each company and period, without knowing filing numbers."""
+    """The income statement rows of each company and period, without knowing filing numbers.
+
+    Of several filings for one period, the one with the smallest accession number is taken. Its
+    comparatives are included.
+    """
     filings, lines, facts = read_tables(spark, data_dir, "filings", "statement_lines", "facts")
     if period is not None:
         filings = filings.where(F.col("period") == period)
@@ -44,13 +52,20 @@ def statement_by_company_period(
 
 
 def all_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every statement of every filing for its own period, with the prior year beside each line."""
+    """Every statement of every filing for its own period, with the prior year beside each line.
+
+    A line comes once per duration and unit that it has a figure for. A heading, or any other line
+    without one, comes once with nulls.
+    """
     tables = read_tables(spark, data_dir, "filings", "statement_lines", "facts")
     return statements.all_statements(*tables)
 
 
 def member_revenue_lines(spark: SparkSession, data_dir: str, *, text: str = "revenue") -> DataFrame:
-    """How the members of the index print revenue in their statements."""
+    """How the members of the index print revenue in their statements.
+
+    It lists the lines, of any statement, whose tag contains ``text`` in any letter case.
+    """
     tables = read_tables(spark, data_dir, "index_members", "filings", "statement_lines")
     return statements.member_lines(*tables, text)
 

@@ -26,7 +26,11 @@ def _facts_against_filings(
 def stream_latest_facts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the quarterly and annual fact tables current, withdrawing values that get restated."""
+    """Keep the quarterly and annual fact tables current, withdrawing values that get restated.
+
+    The result equals ``quarterly_facts`` and ``annual_facts`` over all facts received, in whatever
+    order they came.
+    """
     root = out_dir or scratch_folder(spark, "streamed-facts")
     facts.start_latest_facts(*_facts_against_filings(spark, data_dir), root).awaitTermination()
     return Snapshot.load(spark, root).read(fact_tables.LATEST)
@@ -35,7 +39,11 @@ def stream_latest_facts(
 def stream_index_revenue(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the index's revenue current, revising past quarters when they are restated."""
+    """Keep the index's revenue current, revising past quarters when they are restated.
+
+    The result equals ``index_revenue`` over all facts received. A batch rebuilds the series of only
+    those companies that it has revenue facts for.
+    """
     root = out_dir or scratch_folder(spark, "streamed-index")
     stream, read_filings = _facts_against_filings(spark, data_dir)
     read_spells = partial(member_spells, spark, data_dir)
@@ -47,7 +55,11 @@ def stream_index_revenue(
 def stream_restatement_alerts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Raise one alert as soon as two reports of a company disagree about a figure."""
+    """Raise one alert as soon as two reports of a company disagree about a figure.
+
+    Quarterly and annual figures are watched, in amendments too. An alert is never withdrawn or
+    repeated.
+    """
     root = out_dir or scratch_folder(spark, "alerts")
     alerts.start_figure_spreads(*_facts_against_filings(spark, data_dir), root).awaitTermination()
     alerts.start_alerts(spark, root).awaitTermination()
@@ -57,7 +69,11 @@ def stream_restatement_alerts(
 def stream_filing_counts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Monitor incoming filings by week and form."""
+    """Monitor incoming filings by week and form.
+
+    Weeks start on Monday and go by the time of acceptance. ``max_lag_days`` is the longest time
+    that one of the filings took after its period.
+    """
     root = out_dir or scratch_folder(spark, "filing-counts")
     monitors.start_filing_counts(stream_table(spark, data_dir, "filings"), root).awaitTermination()
     return Snapshot.load(spark, root).read(monitors.FILING_COUNTS)
@@ -66,7 +82,10 @@ def stream_filing_counts(
 def stream_quarterly_price_bars(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Fold the daily price feed into quarterly bars that line up with quarterly figures."""
+    """Fold the daily price feed into quarterly bars that line up with quarterly figures.
+
+    A day counts once, however often or late it arrives. Days without a finite close are skipped.
+    """
     root = out_dir or scratch_folder(spark, "price-bars")
     prices = stream_table(spark, data_dir, "daily_prices")
     monitors.start_price_bars(prices, root).awaitTermination()
@@ -76,7 +95,11 @@ def stream_quarterly_price_bars(
 def stream_income_statements(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Assemble income statements while filings, printed lines and facts arrive separately."""
+    """Assemble income statements while filings, printed lines and facts arrive separately.
+
+    A row appears once its periodic report, its line and its fact for that report's own quarter are
+    all there, whichever comes last.
+    """
     root = out_dir or scratch_folder(spark, "statements")
     streams = map(partial(stream_table, spark, data_dir), ("filings", "statement_lines", "facts"))
     statements.start_income_statements(*streams, root).awaitTermination()

@@ -20,26 +20,43 @@ def search_taxonomy(
     family: str = taxonomy.GAAP,
     year: int = 2018,
 ) -> DataFrame:
-    """Search one year's standard taxonomy for tags, by default those that may measure revenue."""
+    """Search one year's standard taxonomy for tags, by default those that may measure revenue.
+
+    The search is for plain, case-sensitive text. Headings, which carry no value, are left out.
+    """
     return taxonomy.search_tags(read_table(spark, data_dir, "tag_defs"), text, family, year)
 
 
 def taxonomy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard tags that appear or vanish from one taxonomy version to the next."""
+    """The standard tags that appear or vanish from one taxonomy version to the next.
+
+    Each version is compared with the nearest earlier year of its own family.
+    """
     return taxonomy.taxonomy_changes(read_table(spark, data_dir, "tag_defs"))
 
 
 def revenue_tag_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tags that the revenue list may lack: top lines of statements that use none of its tags."""
+    """Tags that the revenue list may lack: top lines of statements that use none of its tags.
+
+    A report's top line is the first of its income statement that has an amount and is not in
+    parentheses.
+    """
     tables = read_tables(spark, data_dir, "filings", "statement_lines", "facts")
     return taxonomy.top_line_candidates(*tables)
 
 
 def frequent_statement_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags that hold at least one percent of the lines of a kind of statement."""
+    """The tags that hold at least one percent of the lines of a kind of statement.
+
+    All counts are exact and include repeated lines.
+    """
     return taxonomy.frequent_tags(read_table(spark, data_dir, "statement_lines"))
 
 
 def tag_synonym_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chains of renamed tags, from companies that report the same figures under a new tag."""
+    """Chains of renamed tags, from companies that report the same figures under a new tag.
+
+    Two tags are linked if a company stopped using one before it took up the other, and gave at
+    least two identical figures under both. A chain is named after its smallest tag.
+    """
     return renames.synonym_groups(renames.replacement_links(*facts_and_filings(spark, data_dir)))
