@@ -11,7 +11,7 @@ from types import UnionType
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.conventions import STUDY_PERIOD, STUDY_RELEASES, DateRange, ReleaseRange
-from quarterbook.jobs import end_to_end, fact_tables, ingest, market_data
+from quarterbook.jobs import bucketing, end_to_end, fact_tables, ingest, market_data
 from quarterbook.plans import streams
 from quarterbook.plans.catalog import all_queries
 from quarterbook.plans.inputs import facts_and_filings
@@ -97,6 +97,7 @@ _JOBS = {
     "convert": ingest.convert_text_tables,
     "members": market_data.store_member_list,
     "prices": market_data.store_prices,
+    "bucket": bucketing.bucket_by_filing,
     "resolve": resolve,
     "watch": watch,
     "update": update,

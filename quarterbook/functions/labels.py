@@ -16,3 +16,13 @@ def phrases(words: Column, length: int) -> Column:
     """Every run of ``length`` words, each as an array."""
     starts = F.coalesce(int_range(F.lit(1), F.size(words) - length + 1), F.array())
     return F.transform(starts, lambda start: F.slice(words, start, length))
+
+
+def unqualified(words: Column) -> Column:
+    """The words without up to two at either end, in every way that keeps at least half of them."""
+    trims = F.lit([[front, back] for front in range(3) for back in range(3)])
+    cores = F.transform(
+        F.filter(trims, lambda trim: (trim[0] + trim[1]) * 2 <= F.size(words)),
+        lambda trim: F.slice(words, trim[0] + 1, F.size(words) - trim[0] - trim[1]),
+    )
+    return F.when(F.size(words) > 0, cores)

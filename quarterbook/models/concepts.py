@@ -1,15 +1,19 @@
 """Learn, for every accounting concept, the ordered list of tags that express it.
 
 Two tags are synonyms if a company replaced one by the other, or if one is commonly printed under
-the other's labels and filings seldom give the two different amounts. Either way they must be
-defined as the same kind of item, which keeps "Fuel" as revenue apart from "Fuel" as expense. A
-concept is a chain of such links.
+the other's labels. A concept is a chain of such links. A custom tag that is left over joins a
+concept as a *variant* if it is printed or titled like it with a qualifier added, such as "Offshore
+fuel costs". Variants link nothing further, so a wrong one cannot merge two concepts.
+
+Two checks guard the evidence of labels. The tags must be defined as the same kind of item, which
+keeps "Fuel" as revenue apart from "Fuel" as expense. And filings must seldom give the two different
+amounts, which keeps a part apart from its whole.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.labels import label_words
+from quarterbook.functions.labels import label_words, unqualified
 from quarterbook.operators.facts import with_filing
 from quarterbook.operators.graph import label_components
 from quarterbook.operators.ordering import with_rows_before
@@ -24,12 +28,16 @@ _AMOUNT_TOLERANCE = 0.2
 # Candidates are different items if more than this share of the tag's filings tell them apart.
 _MAX_TOLD_APART = 0.5
 
+_SAME_KIND = "kind IS NULL OR other_kind IS NULL OR kind = other_kind"
+
 
 def _describe_tags(uses: DataFrame, tag_defs: DataFrame) -> DataFrame:
-    """Each tag in use, with how widely it is used and the ``kind`` that it is mostly defined as."""
+    """Each tag in use, with how widely it is used and its usual ``kind`` and ``title``."""
     traits = (F.mode(name, deterministic=True).alias(name) for name in ("datatype", "iord", "crdr"))
     defined = tag_defs.groupBy("tag").agg(
-        F.struct(*traits).alias("kind"), F.bool_and(F.col("custom") != 0).alias("is_custom")
+        F.struct(*traits).alias("kind"),
+        F.mode("tlabel", deterministic=True).alias("title"),
+        F.bool_and(F.col("custom") != 0).alias("is_custom"),
     )
     usage = uses.groupBy("tag").agg(
         F.count_distinct("cik").alias("company_count"), F.count("*").alias("filing_count")
@@ -37,26 +45,35 @@ def _describe_tags(uses: DataFrame, tag_defs: DataFrame) -> DataFrame:
     return usage.join(defined, "tag", "left").fillna({"is_custom": True})
 
 
-def _of_one_kind(links: DataFrame, tags: DataFrame) -> DataFrame:
+def _renamed(facts: DataFrame, filings: DataFrame, tags: DataFrame) -> DataFrame:
+    """The pairs of tags of one kind that some company replaced one by the other."""
+    links = replacement_links(facts, filings).select("old_tag", "new_tag").distinct()
     kinds = tags.select("tag", "kind")
-    both = links.join(kinds, "tag").join(kinds.toDF("other", "other_kind"), "other")
-    alike = both.where("kind IS NULL OR other_kind IS NULL OR kind = other_kind")
-    return alike.select("tag", "other")
+    return (
+        links.toDF("tag", "other")
+        .join(kinds, "tag")
+        .join(kinds.toDF("other", "other_kind"), "other")
+        .where(_SAME_KIND)
+        .select("tag", "other")
+    )
 
 
-def _label_candidates(lines: DataFrame, filings: DataFrame, tags: DataFrame) -> DataFrame:
-    """Pair each tag with the ``other`` that most companies print under the same labels."""
-    label = ["stmt", "words", "kind"]
-    printed = materialize(
+def _printed_labels(lines: DataFrame, filings: DataFrame, tags: DataFrame) -> DataFrame:
+    """How many ``companies`` print each tag under which ``words``, per kind of statement."""
+    return (
         with_filing(lines.dropna(subset=["stmt", "plabel"]), filings, "cik")
         .select("stmt", "plabel", "tag", "cik")
         .distinct()
         .groupBy("stmt", label_words(F.col("plabel")).alias("words"), "tag")
         .agg(F.count_distinct("cik").alias("companies"))
         .where(F.size("words") > 0)
-        .join(tags.select("tag", "kind"), "tag"),
-        "printed-labels",
+        .join(tags.select("tag", "kind"), "tag")
     )
+
+
+def _label_candidates(printed: DataFrame) -> DataFrame:
+    """Pair each tag with the ``other`` that most companies print under the same labels."""
+    label = ["stmt", "words", "kind"]
     leaders = printed.groupBy(*label).agg(F.max(F.struct("companies", "tag"))["tag"].alias("other"))
     return (
         attach(printed, leaders, label)
@@ -72,14 +89,37 @@ def _label_candidates(lines: DataFrame, filings: DataFrame, tags: DataFrame) ->
     )
 
 
-def _interchangeable(candidates: DataFrame, uses: DataFrame) -> DataFrame:
-    """The candidates that filings use in place of each other, or with about the same amounts."""
-    others = uses.select("adsh", "tag", "amount").toDF("adsh", "other", "other_amount")
+def _variant_candidates(printed: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Pair each lone custom tag with the ``other`` group whose longest label it qualifies."""
+    titles = grouped.select("tag", label_words(F.col("title")), "company_count")
+    labels = printed.select("tag", "words", "companies").union(titles).join(grouped, "tag")
+    standard = (
+        labels.where("NOT is_custom")
+        .groupBy("words", F.col("kind").alias("other_kind"))
+        .agg(F.max(F.struct("companies", "group")).alias("leader"))
+    )
+    lone = grouped.groupBy("group").count().where(F.col("count") == 1)
+    cores = attach(labels.where("is_custom"), lone, ["group"]).select(
+        "tag", "kind", F.explode(unqualified(F.col("words"))).alias("words")
+    )
+    return (
+        attach(cores, standard, ["words"])
+        .where(_SAME_KIND)
+        .groupBy("tag")
+        .agg(F.max(F.struct(F.size("words"), "leader"))["leader"]["group"].alias("other"))
+    )
+
+
+def _interchangeable(candidates: DataFrame, uses: DataFrame, others: DataFrame) -> DataFrame:
+    """The candidates that filings use in place of each other, or with about the same amounts.
+
+    ``others`` has each filing's amount for what the candidates name as ``other``.
+    """
     gap = F.abs(F.col("amount") - F.col("other_amount"))
     told_apart = gap > F.greatest("amount", "other_amount") * _AMOUNT_TOLERANCE
     return (
         attach(uses, candidates, ["tag"])
-        .join(others, ["adsh", "other"], "left")
+        .join(others.toDF("adsh", "other", "other_amount"), ["adsh", "other"], "left")
         .groupBy("tag", "other")
         .agg((F.count_if(told_apart) / F.count("*")).alias("told_apart"))
         .where(F.col("told_apart") <= _MAX_TOLD_APART)
@@ -87,29 +127,38 @@ def _interchangeable(candidates: DataFrame, uses: DataFrame) -> DataFrame:
     )
 
 
+def _with_variants(grouped: DataFrame, printed: DataFrame, uses: DataFrame) -> DataFrame:
+    """Move the variants into their concept's group, and mark them."""
+    by_group = attach(uses, grouped.select("tag", "group"), ["tag"]).groupBy("adsh", "group")
+    variants = _interchangeable(_variant_candidates(printed, grouped), uses, by_group.max("amount"))
+    return grouped.join(variants, "tag", "left").withColumns(
+        {"group": F.coalesce("other", "group"), "is_variant": F.isnotnull("other")}
+    )
+
+
+def _ranked(grouped: DataFrame) -> DataFrame:
+    """Number each group's tags, best first, and name the group after the best."""
+    order = ["is_variant", "is_custom", F.desc("company_count"), "tag"]
+    ranked = with_rows_before(grouped, "group", order, F.lit(1))
+    names = ranked.where("rows_before = 0").select("group", F.col("tag").alias("concept"))
+    priority = (F.col("rows_before") + 1).cast("int").alias("priority")
+    return attach(ranked, names, ["group"]).select(
+        "concept", priority, "tag", "is_custom", "is_variant", "company_count", "filing_count"
+    )
+
+
 def learn_concepts(
     facts: DataFrame, filings: DataFrame, lines: DataFrame, tag_defs: DataFrame
 ) -> DataFrame:
     """One row per tag in use: its ``concept``, named after its best tag, and its ``priority``.
 
-    Standard tags come before custom ones, and tags of many companies before those of few.
+    Standard tags come before custom ones, variants last, and otherwise tags of many companies
+    before those of few.
     """
     amounts = facts.groupBy("adsh", "tag").agg(F.max(F.abs("value").cast("double")).alias("amount"))
     uses = materialize(with_filing(amounts, filings, "cik"), "uses")
     tags = materialize(_describe_tags(uses, tag_defs), "tags")
-    renamed = replacement_links(facts, filings).select("old_tag", "new_tag").distinct()
-    links = _of_one_kind(renamed.toDF("tag", "other"), tags).union(
-        _interchangeable(_label_candidates(lines, filings, tags), uses)
-    )
-    standing = F.struct("is_custom", -F.col("company_count"), "tag")
-    grouped = label_components(tags, "tag", links, "group")
-    names = grouped.groupBy("group").agg(F.min(standing)["tag"].alias("concept"))
-    ranked = with_rows_before(grouped, "group", [standing], F.lit(1))
-    return attach(ranked, names, ["group"]).select(
-        "concept",
-        (F.col("rows_before") + 1).cast("int").alias("priority"),
-        "tag",
-        "is_custom",
-        "company_count",
-        "filing_count",
-    )
+    printed = materialize(_printed_labels(lines, filings, tags), "printed-labels")
+    alike = _interchangeable(_label_candidates(printed), uses, uses.select("adsh", "tag", "amount"))
+    grouped = label_components(tags, "tag", _renamed(facts, filings, tags).union(alike), "group")
+    return _ranked(_with_variants(materialize(grouped, "groups"), printed, uses))

@@ -9,7 +9,6 @@ a third of them report exactly the same tags.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quarterbook.functions.arrays import using
 from quarterbook.sources.storage import materialize
 
 ORDERINGS = 24
@@ -32,48 +31,47 @@ def _sketches(tags: DataFrame, size: int) -> DataFrame:
     return smallest.join(tags.groupBy("cik").agg(F.count("*").alias("tag_count")), "cik")
 
 
-def _best_neighbour(in_order: WindowSpec, reach: int, differing_in: str) -> Column:
-    """The most similar row within ``reach``, among those that differ in the given column."""
+def _with_best_neighbour(
+    rows: DataFrame, in_order: WindowSpec, reach: int, differing_in: str
+) -> DataFrame:
+    """Set ``peer`` to the most similar row within ``reach`` that differs in the given column."""
+    company = F.struct("cik", "stretch", "sketch", "tag_count")
+    offsets = (offset for offset in range(-reach, reach + 1) if offset)
+    nearby = {f"near_{n}": F.lead(company, step).over(in_order) for n, step in enumerate(offsets)}
 
     def scored(other: Column) -> Column:
-        sizes = F.size("sketch") + F.size(other.sketch)
+        # This ratio rises and falls with the Jaccard similarity.
         shared = F.size(F.array_intersect("sketch", other.sketch))
-        estimate = using(shared, lambda count: count / (sizes - count))
-        return F.struct(estimate, other.cik.alias("cik"), other.tag_count.alias("tag_count"))
+        score = shared / (F.size("sketch") + F.size(other.sketch))
+        offer = F.struct(score, other.cik.alias("cik"), other.tag_count.alias("tag_count"))
+        return F.when(other[differing_in] != F.col(differing_in), offer)
 
-    nearby = F.collect_list(F.struct("cik", "stretch", "sketch", "tag_count")).over(
-        in_order.rowsBetween(-reach, reach)
-    )
-    others = F.filter(nearby, lambda other: other[differing_in] != F.col(differing_in))
-    return F.array_max(F.transform(others, scored))
+    best = F.greatest(*(scored(F.col(name)) for name in nearby))
+    return rows.withColumns(nearby).withColumn("peer", best).drop(*nearby)
 
 
 def _choose_peers(sketches: DataFrame, orderings: int, reach: int) -> DataFrame:
     """Each company's best ``peer`` over all orderings; null if it has no neighbour at all."""
     rehashed = F.transform("sketch", lambda tag: F.xxhash64("ordering", tag))
     order = ["sort_key", "tag_count", "cik"]
-    stretch = Window.partitionBy("stretch", "ordering")
-    in_stretch = stretch.orderBy(*order)
-    place = F.row_number().over(in_stretch)
-    only_at_edges = {name: F.when(F.col("at_edge"), F.col(name)) for name in ("sketch", "sort_key")}
-    compared = (
+    in_stretch = Window.partitionBy("ordering", "stretch").orderBy(*order)
+    before, after = (F.lead("cik", step).over(in_stretch) for step in (-reach, reach))
+    placed = (
         sketches.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
         .withColumn("sort_key", F.slice(F.sort_array(rehashed), 1, _SORT_HASHES))
         .repartitionByRange("ordering", *order)
         .withColumn("stretch", F.spark_partition_id())
-        .withColumns(
-            {
-                "peer": _best_neighbour(in_stretch, reach, "cik"),
-                "at_edge": (place <= reach) | (place > F.count("*").over(stretch) - reach),
-            }
-        )
-        .withColumns(only_at_edges)
+        .withColumn("at_edge", before.isNull() | after.isNull())
+    )
+    only_at_edges = {name: F.when(F.col("at_edge"), F.col(name)) for name in ("sketch", "sort_key")}
+    compared = materialize(
+        _with_best_neighbour(placed, in_stretch, reach, "cik").withColumns(only_at_edges),
+        "neighbours",
     )
-    compared = materialize(compared, "neighbours")
     # Rows at the edges also meet those across the cut, so it does not matter where Spark cuts.
-    across = _best_neighbour(Window.partitionBy("ordering").orderBy(*order), reach, "stretch")
-    offers = compared.union(compared.where("at_edge").withColumn("peer", across))
-    return offers.groupBy("cik", "tag_count").agg(F.max("peer").alias("peer"))
+    whole_ordering = Window.partitionBy("ordering").orderBy(*order)
+    across = _with_best_neighbour(compared.where("at_edge"), whole_ordering, reach, "stretch")
+    return compared.union(across).groupBy("cik", "tag_count").agg(F.max("peer").alias("peer"))
 
 
 def nearest_peers(

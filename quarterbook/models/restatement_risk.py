@@ -17,7 +17,7 @@ from quarterbook.functions.numbers import clamp
 from quarterbook.operators.facts import filing_values, of_forms
 from quarterbook.operators.history import quarterly_earnings
 from quarterbook.operators.skew import attach
-from quarterbook.sources.storage import cached, materialize
+from quarterbook.sources.storage import materialize
 
 # A company's record is blended with the overall rate as if it had this many more reports.
 _PRIOR_REPORTS = 8
@@ -49,20 +49,15 @@ def _fit(training: DataFrame, base_rate: float) -> tuple[float, list[float]]:
     label = F.col("restated").cast("int")
     # A report's own outcome is left out of its company's record.
     signals = _signals(F.col("reports") - 1, F.col("restatements") - label, base_rate)
-    # Counting leaves a grid of fixed size, and a fixed order makes the fit repeatable.
-    grid = (
-        training.groupBy(F.array(*signals).alias("signals"), label.alias("label"))
-        .count()
-        .repartition(1)
-        .sortWithinPartitions("signals", "label")
-        .withColumn("features", array_to_vector(F.col("signals")))
-    )
+    # Counting leaves a small grid, so no step of the fit goes over the reports again.
+    counted = training.groupBy(F.array(*signals).alias("signals"), label.alias("label")).count()
+    grid = materialize(counted, "signals").withColumn("features", array_to_vector(F.col("signals")))
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="count", regParam=0.001, tol=1e-3
     )
-    with cached(grid):
-        model = regression.fit(grid)
-    return model.intercept, model.coefficients.toArray().tolist()
+    model = regression.fit(grid)
+    # Rounding hides the last digits, which depend on the order in which rows were summed.
+    return round(model.intercept, 6), model.coefficients.toArray().round(6).tolist()
 
 
 def score_reports(facts: DataFrame, filings: DataFrame, cutoff: date) -> DataFrame:

@@ -68,7 +68,8 @@ def learn_concept_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ordered list of synonymous tags, custom ones included, for every accounting concept.
 
     A concept's tags, in order of ``priority``, can be passed as ``tags`` wherever the hand-made
-    revenue list is the default.
+    revenue list is the default. Tags marked ``is_variant`` rest on a similar label alone, and may
+    be narrower than their concept.
     """
     tables = read_tables(spark, data_dir, "facts", "filings", "statement_lines", "tag_defs")
     return concepts.learn_concepts(*tables)

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 _AT_START = {
     "spark.ui.enabled": "false",
+    # Every batch of a stream runs the same few hundred generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

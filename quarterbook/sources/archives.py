@@ -56,12 +56,11 @@ def select_releases(archives: DataFrame, releases: ReleaseRange = STUDY_RELEASES
 def release_coverage(archives: DataFrame, releases: ReleaseRange = STUDY_RELEASES) -> DataFrame:
     """For each folder and expected release, whether it came, and how long after its quarter."""
     expected = _release().between(releases.first, releases.last)
-    arrival = F.when(expected, F.struct(_release(), F.col("arrived_at").cast("date")))
-    arrived_on = F.try_element_at("arrivals", "release")
+    arrival = F.struct(_release().alias("release"), F.col("arrived_at").cast("date").alias("day"))
+    arrived_on = F.array_min(F.filter("arrivals", lambda one: one.release == F.col("release")).day)
     return (
         archives.groupBy(F.regexp_extract("path", r"(?s)^(.*)/", 1).alias("folder"))
-        .agg(F.collect_list(arrival).alias("arrivals"))
-        .withColumn("arrivals", F.map_from_entries("arrivals"))
+        .agg(F.collect_set(F.when(expected, arrival)).alias("arrivals"))
         .withColumn("release", F.explode(F.lit(releases.labels)))
         .select(
             "folder",

@@ -115,7 +115,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         context = spark.sparkContext
         if not context.getCheckpointDir():
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="quarterbook-"))
         root = context.getCheckpointDir()

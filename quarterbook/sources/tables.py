@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 from quarterbook.sources import storage
 from quarterbook.sources.schemas import SCHEMAS
 
+IN_CATALOG = "catalog:"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of tables."""
@@ -15,8 +17,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared columns, which spares Spark a look at the files."""
+    """An input table with its declared columns, from a folder or from ``catalog:<database>``."""
     schema = SCHEMAS[name]
+    if data_dir.startswith(IN_CATALOG):
+        return spark.table(f"{data_dir.removeprefix(IN_CATALOG)}.{name}").select(*schema.names)
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 

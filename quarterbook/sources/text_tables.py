@@ -89,12 +89,12 @@ def parse_blocks(blocks: DataFrame, table_name: str) -> DataFrame:
     reason = F.when(F.size("fields") != F.size(header), "field count differs from the header")
     values = []
     for index, column in enumerate(columns):
-        text = F.get("fields", F.col("known")[index])
-        value = parse_field(text, column.dataType)
-        values.append(value.alias(column.name))
+        text = value = F.expr(f"nullif(get(fields, known[{index}]), '')")
         if column.dataType != StringType():
+            value = parse_field(text, column.dataType)
             message = f"{column.name} is not of type {column.dataType.simpleString()}"
-            reason = reason.when((text != "") & value.isNull(), message)
+            reason = reason.when(text.isNotNull() & value.isNull(), message)
+        values.append(value.alias(column.name))
     # As the output of a generator, the split is not repeated by each filter that uses a field.
     lines = data_lines(bound).withColumn("fields", F.explode(F.array(F.split("raw_line", "\t"))))
     return lines.select(

@@ -1,5 +1,7 @@
 """The models, on held-out data and against brute force."""
 
+import random
+import re
 from collections import defaultdict
 from datetime import date
 
@@ -31,8 +33,9 @@ def jaccard(one: set, other: set) -> float:
 
 
 def company_tags(spark, sets):
-    rows = [(cik, str(tag)) for cik, tags in sets.items() for tag in tags]
-    return spark.createDataFrame(rows, "cik long, tag string")
+    rows = [(cik, list(map(str, tags))) for cik, tags in sets.items()]
+    listed = spark.createDataFrame(rows, "cik long, tags array<string>")
+    return listed.select("cik", F.explode("tags").alias("tag"))
 
 
 @pytest.mark.parametrize("data", ["large_dir", "tangled_dir"])
@@ -48,6 +51,21 @@ def test_peers_are_nearly_the_nearest(spark, request, data):
     assert close >= 0.95 * len(sets)
 
 
+def test_peers_stay_close_among_thousands_of_which_a_third_are_alike(spark, large_dir):
+    rng, real = random.Random(1), [tags for _, tags in sorted(tag_sets(large_dir).items())]
+    sets = dict.fromkeys(range(2_000), real[0])
+    for cik in range(2_000, 6_000):
+        one, other = rng.sample(real, 2)
+        sets[cik] = one & other | {tag for tag in sorted(one ^ other) if rng.random() < 0.5}
+    found = peers.nearest_peers(company_tags(spark, sets)).orderBy("cik").collect()
+    assert len(found) == len(sets) and all(row.similarity == 1 for row in found[:2_000])
+    close = 0
+    for cik, _, similarity in found[-100:]:
+        best = max(jaccard(sets[cik], sets[other]) for other in sets if other != cik)
+        close += similarity >= 0.85 * best
+    assert close >= 95
+
+
 def test_peers_do_not_depend_on_partitioning(spark, small_dir):
     tags = company_tags(spark, tag_sets(small_dir))
     together = peers.nearest_peers(tags, orderings=2, reach=2).collect()
@@ -183,16 +201,30 @@ def test_a_model_answers_for_exactly_the_right_rows(
     assert result.where(valid).count() == rows
 
 
-def test_learned_concepts_recover_the_hand_made_lists(spark, large_dir):
-    mapping = models.learn_concept_mapping(spark, large_dir).orderBy("priority").collect()
-    lists = defaultdict(list)
+@pytest.fixture(scope="module")
+def mapping(spark, large_dir):
+    return models.learn_concept_mapping(spark, large_dir).orderBy("priority").collect()
+
+
+def test_learned_concepts_recover_the_hand_made_lists(mapping, large_dir):
+    lists, synonyms = defaultdict(list), defaultdict(list)
     for row in mapping:
         lists[row.concept].append(row.tag)
+        synonyms[row.concept] += [] if row.is_variant else [row.tag]
         assert row.priority == len(lists[row.concept]) and lists[row.concept][0] == row.concept
     assert sorted(row.tag for row in mapping) == sorted(set().union(*tag_sets(large_dir).values()))
     unlisted = {"OperatingRevenueAllSources", "TurnoverAllUnits", "revenues"}
     assert set(lists["Revenues"]) == {*REVENUE_TAGS, *unlisted}
     assert lists["NetIncomeLoss"] == list(NET_INCOME_TAGS)
     assert lists["Assets"] == ["Assets"]
-    [fuel] = [tags for tags in lists.values() if "FuelRevenue" in tags]
+    [fuel] = [tags for tags in synonyms.values() if "FuelRevenue" in tags]
     assert "FuelRevenueNet" in fuel and all(tag.startswith("FuelRevenue") for tag in fuel)
+
+
+def test_custom_tags_join_the_concept_that_they_qualify(mapping):
+    """The model never reads a tag's name, so names such as OffshoreFuelRevenue can score it."""
+    concepts = {row.tag: row.concept for row in mapping}
+    variants = [row for row in mapping if row.is_variant]
+    right = sum(row.concept == concepts.get(re.sub("^.[a-z]+", "", row.tag)) for row in variants)
+    assert right > 0.98 * len(variants)
+    assert right > 0.8 * sum(row.is_custom for row in mapping)

@@ -1,16 +1,24 @@
-"""Every query that has a statement in SQL returns that statement's columns, types and rows."""
+"""Every query that has a statement in SQL returns that statement's columns, types and rows.
+
+All queries also return the columns that the documentation lists, by a plan that can scale.
+"""
 
 import importlib
 import importlib.util
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from quarterbook.plans.catalog import Query, all_queries
 from tests.comparing import assert_matches_sql
 
 QUERIES = all_queries()
+CATALOG = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)` \| .* \| (.*) \|$", CATALOG, re.MULTILINE))
 
 
 def statement_of(query: Query) -> str | None:
@@ -23,12 +31,21 @@ def statement_of(query: Query) -> str | None:
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 
 
+def checked_result(spark, query: Query, data_dir: str) -> DataFrame:
+    result = query(spark, data_dir)
+    assert ", ".join(result.columns) == DOCUMENTED_COLUMNS[query.__name__]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    return result
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """Start all selected comparisons side by side; each alone would leave most cores idle."""
 
     def compare(query: Query, data_dir: str) -> int:
-        return assert_matches_sql(query(spark, data_dir), data_dir, statement_of(query))
+        result = checked_result(spark, query, data_dir)
+        return assert_matches_sql(result, data_dir, statement_of(query))
 
     cases = [
         item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames
@@ -53,4 +70,8 @@ def test_query_matches_its_statement(comparisons, name, data):
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED)))
 def test_query_without_a_statement_accepts_empty_tables(spark, empty_dir, name):
     overall_row = [(None, 0, 0, 0, 0)] if name == "approx_release_cardinality" else []
-    assert QUERIES[name](spark, empty_dir).collect() == overall_row
+    assert checked_result(spark, QUERIES[name], empty_dir).collect() == overall_row
+
+
+def test_the_documentation_lists_exactly_the_queries():
+    assert set(DOCUMENTED_COLUMNS) == set(QUERIES)

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.conventions import NET_INCOME_TAG
+from quarterbook.jobs.bucketing import bucket_by_filing
 from quarterbook.operators import companies, facts, history, ordering, skew
-from quarterbook.plans import companies_sql, history_sql
+from quarterbook.plans import companies_sql, history_sql, revenue_sql
 from quarterbook.plans.catalog import all_queries
 from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources import storage
+from quarterbook.sources.schemas import SCHEMAS
 from tests.building import filing, frame, settings
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -109,6 +111,16 @@ def test_the_facts_are_scanned_once_for_the_tags_and_columns_needed(spark, small
     assert not re.search("CartesianProduct|NestedLoop|Python|MapInArrow", plan)
 
 
+def test_bucketed_tables_are_joined_by_filing_without_a_shuffle(spark, tangled_dir, capsys):
+    assert bucket_by_filing(spark, tangled_dir, "bucketed", 4).count() == len(SCHEMAS)
+    query = all_queries()["company_revenue_strict"]
+    with settings(spark, AT_SCALE):
+        assert "hashpartitioning(adsh" in plan_of(query(spark, tangled_dir), capsys)
+        revenue = query(spark, "catalog:bucketed")
+        assert "hashpartitioning(adsh" not in plan_of(revenue, capsys)
+        assert_matches_sql(revenue, tangled_dir, revenue_sql.COMPANY_REVENUE_STRICT)
+
+
 def test_scratch_tables_go_to_the_shared_checkpoint_folder():
     session = mock.Mock(conf={storage.CHECKPOINT_SETTING: "hdfs:///shared/"})
     assert storage.scratch_folder(session, "links").startswith("hdfs:///shared/quarterbook/links-")
