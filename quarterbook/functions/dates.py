@@ -7,7 +7,7 @@ which turns steps along the calendar into integer arithmetic.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarterbook.functions.numbers import int_div
+from quarterbook.functions.numbers import clamp, int_div
 
 _MONTH_DAY_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 _ISO_DATE = r"^(?!0000)([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
@@ -55,6 +55,11 @@ def packed_quarter(packed: Column) -> Column:
     return quarter_number(unpack_date(packed))
 
 
+def year_part(packed: Column) -> Column:
+    """The year under which to store a packed date. Far-off ones, mostly mistyped, share two."""
+    return clamp(int_div(packed, 10000), 2000, 2050)
+
+
 def last_day_of_quarter(number: Column) -> Column:
     """The last day of the quarter with this number."""
     return end_of_month(F.expr("DATE '0000-03-01'"), number * 3)

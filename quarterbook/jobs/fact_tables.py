@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.conventions import BASES
-from quarterbook.functions.numbers import clamp, int_div
+from quarterbook.functions.dates import year_part
 from quarterbook.operators.facts import FACT_KEY, keep_latest, latest_facts, periodic_facts
 from quarterbook.sources import storage
 from quarterbook.sources.schemas import LATEST_FACTS
@@ -21,9 +21,6 @@ LATEST = "latest_facts"
 
 _KEY = (*FACT_KEY, "basis")
 
-# Facts dated outside these years, most of them mistyped, share the first or the last part.
-_FIRST_YEAR, _LAST_YEAR = 2000, 2050
-
 
 def fact_table_path(folder: str, basis: str) -> str:
     """Where the quarterly or the annual table lies in a folder."""
@@ -58,8 +55,7 @@ def read_fact_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _part() -> Column:
-    year = clamp(int_div(F.col("ddate"), 10000), _FIRST_YEAR, _LAST_YEAR)
-    return F.concat_ws("-", year.cast("string"), "basis")
+    return F.concat_ws("-", year_part(F.col("ddate")).cast("string"), "basis")
 
 
 def merge_facts(

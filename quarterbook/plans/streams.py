@@ -61,8 +61,8 @@ def stream_restatement_alerts(
     repeated.
     """
     root = out_dir or scratch_folder(spark, "alerts")
-    alerts.start_figure_spreads(*_facts_against_filings(spark, data_dir), root).awaitTermination()
-    alerts.start_alerts(spark, root).awaitTermination()
+    stream, read_filings = _facts_against_filings(spark, data_dir)
+    alerts.start_restatement_alerts(stream, read_filings, root).awaitTermination()
     return alerts.read_alerts(spark, root)
 
 

@@ -23,6 +23,10 @@ TUNING = {
     # A table has a folder per release. Listing so few by a job costs more than it saves.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
+    # Streaming state never expires, so it must not be limited by the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterbook.sources import storage
+from quarterbook.sources.tables import empty_table
 
 _PART = "part"
 
@@ -64,7 +65,10 @@ class Snapshot:
             for part, folder in self.folders[table].items()
             if parts is None or part in parts
         ]
-        return self.spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(*paths)
+        schema = StructType.fromJson(self.schemas[table])
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def unused_folders(self) -> list[str]:
         """The folders that only earlier states or stopped runs wrote, for the owner to clear."""

@@ -30,16 +30,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows. Read from no files, it costs no task and Spark knows its size."""
-    return spark.read.schema(schema).parquet()
+    """A table without rows. The limit tells Spark so, which then runs no task for it."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that a stream appends to, which has no rows until the first batch is written."""
-    empty = empty_table(spark, schema)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     if not storage.exists(spark, path):
-        return empty
-    return spark.read.schema(schema).parquet(path).select(*empty.columns)
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def refuse_existing(spark: SparkSession, *paths: str) -> None:

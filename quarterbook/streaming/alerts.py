@@ -1,11 +1,7 @@
 """Raise one alert per figure that two reports of a company state differently.
 
-Two queries follow each other. The first holds no state, so it can read the filings anew for each
-batch and adaptive execution splits its hot keys; it reduces the batch to one *spread* per figure.
-The second folds the stored spreads into Spark's state and appends the alerts.
-
 Two facts differ in both filing and value exactly if there are two filings and two values in all.
-So a spread is just two minima and two maxima, however often its figure is stated.
+So all that must be remembered of a batch is each figure's *spread*: two minima and two maxima.
 """
 
 from collections.abc import Callable
@@ -15,16 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarterbook.conventions import AMENDABLE_FORMS
+from quarterbook.functions.dates import year_part
 from quarterbook.operators.facts import company_figures, of_forms, with_filing
 from quarterbook.sources.tables import read_if_written, table_path
-from quarterbook.streaming.runner import append_batch, save_state, start, stream_batches
+from quarterbook.streaming.runner import append_batch, remember_batch, start
 
 SPREADS, ALERTS = "figure_spreads", "restatement_alerts"
 
 _FIGURE = ["cik", "tag", "ddate", "qtrs", "uom"]
 _ALERT_SCHEMA = "cik bigint, tag string, ddate int, qtrs int, uom string"
-_SPREAD_SCHEMA = f"""{_ALERT_SCHEMA}, min_adsh string, max_adsh string,
-    min_value decimal(28,4), max_value decimal(28,4)"""
 
 
 def figure_spreads(facts: DataFrame, filings: DataFrame) -> DataFrame:
@@ -42,37 +37,46 @@ def figure_spreads(facts: DataFrame, filings: DataFrame) -> DataFrame:
     )
 
 
-def disputed_figures(spreads: DataFrame) -> DataFrame:
-    """The figures for which two filings give different values, from any number of spreads."""
-    disputed = F.expr("min(min_adsh) < max(max_adsh) AND min(min_value) < max(max_value)")
-    judged = spreads.groupBy(*_FIGURE).agg(disputed.alias("disputed"))
-    return judged.where("disputed").drop("disputed")
+def new_disputes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The figures that are disputed with the ``arrived`` spreads, and were not without them."""
+    before = (
+        earlier.join(arrived, _FIGURE, "left_semi")
+        .groupBy(*_FIGURE)
+        .agg(
+            F.min("min_adsh").alias("old_min_adsh"),
+            F.max("max_adsh").alias("old_max_adsh"),
+            F.min("min_value").alias("old_min_value"),
+            F.max("max_value").alias("old_max_value"),
+        )
+    )
+    return (
+        arrived.join(before, _FIGURE, "left")
+        .where("least(min_adsh, old_min_adsh) < greatest(max_adsh, old_max_adsh)")
+        .where("least(min_value, old_min_value) < greatest(max_value, old_max_value)")
+        .where("(old_min_adsh < old_max_adsh AND old_min_value < old_max_value) IS NOT TRUE")
+        .select(*_FIGURE)
+    )
 
 
-def start_figure_spreads(
+def start_restatement_alerts(
     facts: DataFrame, read_filings: Callable[[], DataFrame], out_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append the spreads of each batch of facts, whose filings must be stored by then."""
+    """Append one alert per disputed figure, in the batch that first shows the dispute.
+
+    Of the earlier spreads, a batch reads only the years that its own facts describe.
+    """
 
-    def reduce(batch: DataFrame, batch_id: int) -> None:
-        append_batch(figure_spreads(batch, read_filings()), table_path(out_dir, SPREADS), batch_id)
+    def raise_new(batch: DataFrame, batch_id: int) -> None:
+        spreads = figure_spreads(batch, read_filings())
+        by_year = spreads.withColumn("year", year_part(F.col("ddate")))
+        arrived, earlier = remember_batch(by_year, table_path(out_dir, SPREADS), batch_id, "year")
+        years = [row.year for row in arrived.select("year").distinct().collect()]
+        new = new_disputes(arrived, earlier.where(F.col("year").isin(years)))
+        append_batch(new, table_path(out_dir, ALERTS), batch_id)
 
-    return start(facts.writeStream.foreachBatch(reduce), table_path(out_dir, SPREADS), every)
+    return start(facts.writeStream.foreachBatch(raise_new), out_dir, every)
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The alerts raised so far."""
     return read_if_written(spark, table_path(out_dir, ALERTS), _ALERT_SCHEMA)
-
-
-def start_alerts(spark: SparkSession, out_dir: str, every: str | None = None) -> StreamingQuery:
-    """Append one alert per disputed figure, in the batch that first shows the dispute."""
-
-    def raise_new(disputed: DataFrame, batch_id: int) -> None:
-        new = disputed.join(read_alerts(disputed.sparkSession, out_dir), _FIGURE, "left_anti")
-        if not append_batch(new, table_path(out_dir, ALERTS), batch_id):
-            save_state(disputed)
-
-    spreads = stream_batches(spark, table_path(out_dir, SPREADS), _SPREAD_SCHEMA)
-    writer = disputed_figures(spreads).writeStream.outputMode("update")
-    return start(writer.foreachBatch(raise_new), out_dir, every)

@@ -1,11 +1,14 @@
 """What the streaming jobs share: file sources, triggers and the place of the checkpoint.
 
-No job sets a watermark. Reports arrive years late and still count, so nothing is ever dropped.
+No job sets a watermark. Reports arrive years late and still count, so nothing is ever dropped,
+and no state ever expires. What grows with the facts is therefore kept in Parquet tables and not in
+Spark's state store, where it would have to fit on the executors and a hot key could not be split.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from quarterbook.sources import storage
@@ -35,11 +38,6 @@ def stream_table(
     return rows.select(*SCHEMAS[name].names)
 
 
-def stream_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows that another query adds to a table with ``append_batch``."""
-    return _file_source(spark, None).schema(schema).parquet(f"{path}/batch=*")
-
-
 def stream_archives(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -80,19 +78,25 @@ def keep_current(
 
     def compute_and_commit(batch: DataFrame, batch_id: int) -> None:
         with storage.cached(batch):
-            save_state(batch)
+            # Spark saves its state only if the batch is computed in full, even on a replay.
+            batch.write.format("noop").mode("append").save()
             commit(batch, batch_id)
 
     handle = compute_and_commit if stateful else commit
     return start(stream.writeStream.outputMode("update").foreachBatch(handle), root, every)
 
 
-def save_state(batch: DataFrame) -> None:
-    """Compute a stateful batch in full. Spark saves its state only then, even on a replay."""
-    batch.write.format("noop").mode("append").save()
+def append_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
+    """Add a batch's rows to a Parquet table as one folder, unless they are there already."""
+    writer = rows.write.partitionBy(*partition_by)
+    storage.publish(rows.sparkSession, f"{path}/batch={batch_id}", writer.parquet)
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> bool:
-    """Add a batch's rows to a Parquet table as one folder; false if they were there already."""
-    writer = rows.write.partitionBy(*partition_by)
-    return storage.publish(rows.sparkSession, f"{path}/batch={batch_id}", writer.parquet)
+def remember_batch(
+    rows: DataFrame, path: str, batch_id: int, *partition_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Append a batch, and return its stored rows and all earlier ones, with their ``batch``."""
+    append_batch(rows, path, batch_id, *partition_by)
+    stored = rows.sparkSession.read.schema(f"{rows.schema.toDDL()}, batch bigint").parquet(path)
+    earlier = stored.where(F.col("batch") < batch_id) if batch_id else stored.limit(0)
+    return stored.where(F.col("batch") == batch_id), earlier

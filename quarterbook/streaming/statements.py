@@ -1,4 +1,11 @@
-"""Assemble income statements from three streams that may run any distance apart."""
+"""Assemble income statements from three streams that may run any distance apart.
+
+Any row may yet find a partner, so all are remembered. Beside them lies a much smaller directory of
+the filings that each batch had rows of. A batch looks there first, and reads only those earlier
+batches that share a filing with it.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,54 +14,72 @@ from pyspark.sql.streaming import StreamingQuery
 from quarterbook.operators.facts import at_date, of_forms
 from quarterbook.operators.statements import of_statement
 from quarterbook.sources.tables import read_if_written, table_path
-from quarterbook.streaming.runner import start
+from quarterbook.streaming.runner import append_batch, remember_batch, start
 
-STATEMENTS = "income_statements"
+STATEMENTS, PIECES, DIRECTORY = "income_statements", "statement_pieces", "filings_by_batch"
 
 _SCHEMA = "adsh string, cik bigint, period int, line int, plabel string, value decimal(28,4)"
 
-SALTS = 4
-
-
-def _salted_join(many: DataFrame, few: DataFrame, keys: list[str], salts: int) -> DataFrame:
-    """Join with each key's ``many`` rows spread over ``salts`` tasks, which all get its ``few``.
-
-    Stateful joins get no help from adaptive execution. Equal rows part by the task that read them.
-    """
-    salt = F.pmod(F.hash(*many.columns, F.spark_partition_id()), F.lit(salts))
-    copied = few.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    return many.withColumn("salt", salt).join(copied, [*keys, "salt"]).drop("salt")
-
-
-def current_income_lines(
-    filings: DataFrame, lines: DataFrame, facts: DataFrame, salts: int = SALTS
-) -> DataFrame:
-    """The income statement lines of periodic reports, with their values for the period's quarter.
-
-    The facts, by far the most, join last, so that the state holds them only once.
-    """
-    reports = of_forms(filings).select("adsh", "cik", "period")
-    printed = of_statement(lines).select("adsh", "tag", "line", "plabel")
-    values = at_date(facts, qtrs=1).select("adsh", "tag", F.col("ddate").alias("period"), "value")
-    wanted = _salted_join(printed, reports, ["adsh"], salts)
-    valued = _salted_join(values, wanted, ["adsh", "tag", "period"], salts)
-    return valued.select("adsh", "cik", "period", "line", "plabel", "value")
+# What a row of a statement takes from each of its three sources.
+_COLUMNS = {
+    "filing": ("adsh", "cik", "period"),
+    "line": ("adsh", "tag", "line", "plabel"),
+    "fact": ("adsh", "tag", "period", "value"),
+}
+
+
+def statement_pieces(filings: DataFrame, lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """The rows that can be part of an income statement, in one table with their ``source``."""
+    wanted = {
+        "filing": of_forms(filings),
+        "line": of_statement(lines),
+        "fact": at_date(facts, qtrs=1).withColumnRenamed("ddate", "period"),
+    }
+    pieces = (
+        rows.select(*_COLUMNS[source], F.lit(source).alias("source"))
+        for source, rows in wanted.items()
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces)
+
+
+def completed_rows(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The statement rows whose three pieces are there, at least one of them among ``arrived``."""
+
+    def pieces(source: str) -> DataFrame:
+        new, old = (
+            rows.where(F.col("source") == source).select(
+                *_COLUMNS[source], F.lit(rows is arrived).alias(f"new_{source}")
+            )
+            for rows in (arrived, earlier)
+        )
+        return new.union(old)
+
+    return (
+        pieces("line")
+        .join(pieces("filing"), "adsh")
+        .join(pieces("fact"), ["period", "adsh", "tag"])
+        .where("new_filing OR new_line OR new_fact")
+        .select("adsh", "cik", "period", "line", "plabel", "value")
+    )
 
 
 def start_income_statements(
-    filings: DataFrame,
-    lines: DataFrame,
-    facts: DataFrame,
-    out_dir: str,
-    every: str | None = None,
-    salts: int = SALTS,
+    filings: DataFrame, lines: DataFrame, facts: DataFrame, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each row as soon as its filing, its line and its fact have all arrived.
-
-    More ``salts`` split a hot key further, for more state. They must not change on a restart.
-    """
-    writer = current_income_lines(filings, lines, facts, salts).writeStream.format("parquet")
-    return start(writer.option("path", table_path(out_dir, STATEMENTS)), out_dir, every)
+    """Append each row as soon as its filing, its line and its fact have all arrived."""
+
+    def assemble(batch: DataFrame, batch_id: int) -> None:
+        arrived, earlier = remember_batch(batch, table_path(out_dir, PIECES), batch_id, "source")
+        named, named_before = remember_batch(
+            arrived.select("adsh").distinct(), table_path(out_dir, DIRECTORY), batch_id
+        )
+        again = named_before.join(named, "adsh", "left_semi")
+        batches = [row.batch for row in again.select("batch").distinct().collect()]
+        waiting = earlier.where(F.col("batch").isin(batches)).join(again, "adsh", "left_semi")
+        append_batch(completed_rows(arrived, waiting), table_path(out_dir, STATEMENTS), batch_id)
+
+    writer = statement_pieces(filings, lines, facts).writeStream
+    return start(writer.foreachBatch(assemble), out_dir, every)
 
 
 def read_income_statements(spark: SparkSession, out_dir: str) -> DataFrame:

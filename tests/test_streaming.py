@@ -3,6 +3,8 @@
 import os
 from contextlib import nullcontext
 from functools import partial
+from pathlib import Path
+from types import ModuleType
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,10 +14,10 @@ from quarterbook.plans import streams, streams_sql
 from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources.snapshots import Snapshot
 from quarterbook.sources.tables import read_table, table_path
-from quarterbook.streaming import alerts, facts, releases
+from quarterbook.streaming import alerts, facts, releases, statements
 from quarterbook.streaming.runner import stream_table
 from tests import deliveries
-from tests.building import add_file, fact, filing, write_files
+from tests.building import add_file, fact, filing, printed_line, write_files
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.stopping import stop_after, stop_before_commit
 from tests.tangled import tangled_tables
@@ -23,11 +25,12 @@ from tests.tangled import tangled_tables
 AROUND_COMMIT = [
     nullcontext, partial(stop_before_commit, 2), partial(stop_after, Snapshot, "commit")
 ]
-AROUND_APPEND = [
-    nullcontext,
-    partial(stop_after, alerts, "read_alerts"),
-    partial(stop_after, alerts, "append_batch"),
-]
+
+
+def around_append(job: ModuleType) -> list:
+    steps = ("remember_batch", "append_batch")
+    return [nullcontext, *(partial(stop_after, job, step) for step in steps)]
+
 
 # The tables that each job reads as streams, and how each of three deliveries is interrupted.
 JOBS = {
@@ -35,8 +38,10 @@ JOBS = {
     "stream_index_revenue": (["facts"], AROUND_COMMIT),
     "stream_filing_counts": (["filings"], AROUND_COMMIT),
     "stream_quarterly_price_bars": (["daily_prices"], AROUND_COMMIT),
-    "stream_restatement_alerts": (["facts"], AROUND_APPEND),
-    "stream_income_statements": (["filings", "statement_lines", "facts"], [nullcontext] * 2),
+    "stream_restatement_alerts": (["facts"], around_append(alerts)),
+    "stream_income_statements": (
+        ["filings", "statement_lines", "facts"], around_append(statements)
+    ),
 }
 
 
@@ -67,6 +72,22 @@ def test_an_alert_is_appended_once_in_the_batch_that_first_shows_it(spark, tmp_p
     assert_rows(spark.read.parquet(table_path(out, alerts.ALERTS)).select("batch"), [(1,)])
 
 
+def test_a_statement_row_waits_for_its_last_piece_and_reads_no_unrelated_batch(spark, tmp_path):
+    out, names = str(tmp_path / "out"), ("filings", "statement_lines", "facts")
+
+    def deliver(**tables: list[dict]) -> list:
+        for name in names:
+            add_file(tmp_path, name, tables.get(name, []))
+        return streams.stream_income_statements(spark, str(tmp_path), out_dir=out).collect()
+
+    assert deliver(facts=[fact("A", 20190331, 7)]) == []
+    assert deliver(facts=[fact("other", 20190331, 8)]) == []
+    for path in Path(table_path(out, statements.PIECES)).glob("batch=1/*/*.parquet"):
+        path.write_text("Made-up damage, which would fail any batch that read this file.")
+    rows = deliver(filings=[filing("A")], statement_lines=[printed_line("A", 1)])
+    assert rows == [("A", 1, 20190331, 1, "Total revenues", 7)]
+
+
 def test_a_running_stream_sees_filings_that_were_stored_after_its_start(spark, tmp_path):
     data, root = str(tmp_path), str(tmp_path / "out")
 
