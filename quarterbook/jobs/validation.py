@@ -22,9 +22,9 @@ def validate_facts(
     clean_path, quarantine_path = table_path(out_dir, CLEAN), table_path(out_dir, QUARANTINE)
     if not overwrite:
         refuse_existing(facts.sparkSession, clean_path, quarantine_path)
-    with cached(quality.judge_facts(facts, filings, tag_defs)) as judged:
-        clean = store_table(quality.clean_facts(judged), clean_path, overwrite=overwrite)
-        held = store_table(quality.quarantined_facts(judged), quarantine_path, overwrite=overwrite)
+    with cached(quality.check_facts(facts, filings, tag_defs)) as checked:
+        clean = store_table(quality.clean_facts(checked), clean_path, overwrite=overwrite)
+        held = store_table(quality.quarantined_facts(checked), quarantine_path, overwrite=overwrite)
     return (
         clean.withColumn("verdict", F.lit(quality.OK))
         .unionByName(held)

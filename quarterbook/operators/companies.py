@@ -19,6 +19,7 @@ from quarterbook.operators.ordering import (
     with_time_slices,
 )
 from quarterbook.operators.skew import attach, repeat_rows
+from quarterbook.sources.storage import materialize
 
 
 def named_like(filings: DataFrame, text: str) -> DataFrame:
@@ -27,9 +28,12 @@ def named_like(filings: DataFrame, text: str) -> DataFrame:
 
 
 def filings_of_company(filings: DataFrame, text: str) -> DataFrame:
-    """All filings, under any name, of the smallest company id ever named like ``text``."""
+    """All filings, under any name, of the smallest company id ever named like ``text``.
+
+    They are stored, so that Spark knows how few they are and need not shuffle facts to meet them.
+    """
     company = named_like(filings, text).agg(F.min("cik").alias("cik"))
-    return filings.join(F.broadcast(company), "cik", "left_semi")
+    return materialize(filings.join(F.broadcast(company), "cik", "left_semi"), "company-filings")
 
 
 def name_history(filings: DataFrame, slice_rows: int = ROWS_PER_SLICE) -> DataFrame:

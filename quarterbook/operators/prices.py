@@ -110,7 +110,7 @@ def filing_reactions(
         .join(tickers, "cik")
         .withColumn("offset", F.explode(offsets))
         .withColumn("trade_date", F.date_add("day", "offset"))
-        .join(_usable(prices), ["symbol", "trade_date"], "left")
+        .join(daily_closes(_usable(prices)), ["symbol", "trade_date"], "left")
         .groupBy("cik", "day", "symbol")
         .agg(
             F.max(before).alias("before_date"),

@@ -14,7 +14,7 @@ OK, REPEAT = "ok", "repeat"
 _BALANCE_TAGS = ("Assets", "LiabilitiesAndStockholdersEquity", "Liabilities", "StockholdersEquity")
 
 
-def judge_facts(facts: DataFrame, filings: DataFrame, tag_defs: DataFrame) -> DataFrame:
+def check_facts(facts: DataFrame, filings: DataFrame, tag_defs: DataFrame) -> DataFrame:
     """Each distinct fact once, with its number of ``copies`` and the first ``verdict`` that fits.
 
     Copies are counted, not ranked, so any number of them is combined before the shuffle.
@@ -38,15 +38,15 @@ def judge_facts(facts: DataFrame, filings: DataFrame, tag_defs: DataFrame) -> Da
     return checked.select(*facts.columns, "copies", verdict.alias("verdict"))
 
 
-def clean_facts(judged: DataFrame) -> DataFrame:
+def clean_facts(checked: DataFrame) -> DataFrame:
     """One copy of every fact that passes."""
-    return judged.where(F.col("verdict") == OK).drop("copies", "verdict")
+    return checked.where(F.col("verdict") == OK).drop("copies", "verdict")
 
 
-def quarantined_facts(judged: DataFrame) -> DataFrame:
+def quarantined_facts(checked: DataFrame) -> DataFrame:
     """Every other row with its ``verdict``; further copies of a fact that passes are repeats."""
     passes = F.col("verdict") == OK
-    held_back = judged.withColumns(
+    held_back = checked.withColumns(
         {
             "copies": F.col("copies") - passes.cast("int"),
             "verdict": F.when(passes, REPEAT).otherwise(F.col("verdict")),

@@ -40,7 +40,7 @@ def outliers(strict: DataFrame, factor: int = 100, min_neighbours: int = 3) -> D
     neighbours = F.concat(positive.over(quarters_away(-4, -1)), positive.over(quarters_away(1, 4)))
     size = F.size("neighbours")
     lower, upper = (F.get("neighbours", int_div(place, 2)) for place in (size - 1, size))
-    # Twice the median stays a decimal, so values right on a limit are judged exactly.
+    # Twice the median stays a decimal, so values right on a limit are compared exactly.
     twice_typical = lower + upper
     reason = (
         F.when(value < 0, "negative")

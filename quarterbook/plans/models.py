@@ -59,7 +59,7 @@ def predict_restatement(
     """The risk that the net income of each quarterly report since ``cutoff`` gets restated.
 
     ``risk`` draws only on the report itself and on filings from before the cutoff. ``restated``
-    shows what has happened since, to judge the scores by.
+    shows what has happened since, to test the scores against.
     """
     return restatement_risk.score_reports(*facts_and_filings(spark, data_dir), cutoff)
 

@@ -120,7 +120,7 @@ FROM pairs GROUP BY ALL
 """
 
 REVENUE_OUTLIERS = f"""
-WITH revenue AS ({COMPANY_REVENUE_STRICT}), judged AS (
+WITH revenue AS ({COMPANY_REVENUE_STRICT}), compared AS (
     SELECT cik, a.quarter_end, a.value, a.is_derived,
            median(CAST(b.value AS DECIMAL(33, 5))) AS middle
     FROM revenue a JOIN revenue b USING (cik)
@@ -130,7 +130,7 @@ WITH revenue AS ({COMPANY_REVENUE_STRICT}), judged AS (
 SELECT cik, quarter_end, value, is_derived, CAST(middle AS DOUBLE) AS typical,
        CASE WHEN value < 0 THEN 'negative' WHEN value >= 100 * middle THEN 'high'
             WHEN 100 * value <= middle THEN 'low' END AS reason
-FROM judged WHERE reason IS NOT NULL
+FROM compared WHERE reason IS NOT NULL
 """
 
 REVENUE_TREND = f"""

@@ -22,9 +22,9 @@ from quarterbook.sources.tables import empty_table
 _PART = "part"
 
 
-def parts_of(rows: DataFrame, part: Column) -> list[str]:
+def parts_of(rows: DataFrame, part: Column) -> list[str | int]:
     """The parts that the rows fall in. The expression ``part`` must have few distinct values."""
-    return [row[0] for row in rows.select(part.cast("string")).distinct().collect()]
+    return [row[0] for row in rows.select(part).distinct().collect()]
 
 
 @dataclass(frozen=True)
@@ -56,15 +56,13 @@ class Snapshot:
         """Whether the table has been written."""
         return table in self.schemas
 
-    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+    def read(self, table: str, parts: Collection[str | int] | None = None) -> DataFrame:
         """The rows of a table, or only of some of its parts."""
         if not self.has(table):
             raise FileNotFoundError(f"no table {table} has been committed in {self.root}")
-        paths = [
-            f"{self.root}/{folder}"
-            for part, folder in self.folders[table].items()
-            if parts is None or part in parts
-        ]
+        folders = self.folders[table]
+        wanted = folders if parts is None else map(str, parts)
+        paths = [f"{self.root}/{folders[part]}" for part in wanted if part in folders]
         schema = StructType.fromJson(self.schemas[table])
         if not paths:
             return empty_table(self.spark, schema)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarterbook.conventions import AMENDABLE_FORMS
 from quarterbook.functions.dates import year_part
 from quarterbook.operators.facts import company_figures, of_forms, with_filing
+from quarterbook.sources.snapshots import parts_of
 from quarterbook.sources.tables import read_if_written, table_path
 from quarterbook.streaming.runner import append_batch, remember_batch, start
 
@@ -22,9 +23,8 @@ _FIGURE = ["cik", "tag", "ddate", "qtrs", "uom"]
 _ALERT_SCHEMA = "cik bigint, tag string, ddate int, qtrs int, uom string"
 
 
-def figure_spreads(facts: DataFrame, filings: DataFrame) -> DataFrame:
-    """Per quarterly or annual figure, the smallest and greatest of its filings and its values."""
-    figures = company_figures(facts).where("qtrs IN (1, 4)")
+def figure_spreads(figures: DataFrame, filings: DataFrame) -> DataFrame:
+    """Per company and figure, the smallest and greatest of its filings and of its values."""
     return (
         with_filing(figures, of_forms(filings, AMENDABLE_FORMS), "cik")
         .groupBy(*_FIGURE)
@@ -61,7 +61,7 @@ def new_disputes(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
 def start_restatement_alerts(
     facts: DataFrame, read_filings: Callable[[], DataFrame], out_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append one alert per disputed figure, in the batch that first shows the dispute.
+    """Append one alert per disputed quarterly or annual figure, in the batch that first shows it.
 
     Of the earlier spreads, a batch reads only the years that its own facts describe.
     """
@@ -70,11 +70,13 @@ def start_restatement_alerts(
         spreads = figure_spreads(batch, read_filings())
         by_year = spreads.withColumn("year", year_part(F.col("ddate")))
         arrived, earlier = remember_batch(by_year, table_path(out_dir, SPREADS), batch_id, "year")
-        years = [row.year for row in arrived.select("year").distinct().collect()]
-        new = new_disputes(arrived, earlier.where(F.col("year").isin(years)))
+        year = F.col("year")
+        new = new_disputes(arrived, earlier.where(year.isin(parts_of(arrived, year))))
         append_batch(new, table_path(out_dir, ALERTS), batch_id)
 
-    return start(facts.writeStream.foreachBatch(raise_new), out_dir, every)
+    figures = company_figures(facts).where("qtrs IN (1, 4)")
+    watched = figures.select("adsh", "tag", "ddate", "qtrs", "uom", "value")
+    return start(watched.writeStream.foreachBatch(raise_new), out_dir, every)
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -9,11 +9,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quarterbook.conventions import STUDY_PERIOD, DateRange
+from quarterbook.conventions import REVENUE_TAGS, STUDY_PERIOD, DateRange
 from quarterbook.jobs import fact_tables, index_refresh
+from quarterbook.operators.facts import with_tags
 from quarterbook.sources.snapshots import Snapshot
 from quarterbook.streaming.runner import keep_current
 
+_COLUMNS = ("adsh", "tag", "ddate", "qtrs", "value")
+
 
 def start_latest_facts(
     facts: DataFrame, read_filings: Callable[[], DataFrame], root: str, every: str | None = None
@@ -26,7 +29,8 @@ def start_latest_facts(
     def merge(state: Snapshot, batch: DataFrame) -> Snapshot:
         return fact_tables.merge_facts(state, batch, read_filings())
 
-    return keep_current(facts, root, merge, every)
+    wanted = facts.where("qtrs IN (1, 4)").select(*_COLUMNS, "footnote")
+    return keep_current(wanted, root, merge, every)
 
 
 def start_index_revenue(
@@ -42,4 +46,5 @@ def start_index_revenue(
     def refresh(state: Snapshot, batch: DataFrame) -> Snapshot:
         return index_refresh.apply_facts(state, batch, read_filings(), read_spells(), span)
 
-    return keep_current(facts, root, refresh, every)
+    wanted = with_tags(facts, REVENUE_TAGS).where("qtrs IN (1, 4)").select(*_COLUMNS)
+    return keep_current(wanted, root, refresh, every)

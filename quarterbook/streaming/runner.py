@@ -3,6 +3,8 @@
 No job sets a watermark. Reports arrive years late and still count, so nothing is ever dropped,
 and no state ever expires. What grows with the facts is therefore kept in Parquet tables and not in
 Spark's state store, where it would have to fit on the executors and a hot key could not be split.
+
+A filter inside ``foreachBatch`` does not reach the file scan, so each job narrows its stream first.
 """
 
 from collections.abc import Callable

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarterbook.operators.facts import at_date, of_forms
 from quarterbook.operators.statements import of_statement
+from quarterbook.sources.snapshots import parts_of
 from quarterbook.sources.tables import read_if_written, table_path
 from quarterbook.streaming.runner import append_batch, remember_batch, start
 
@@ -74,7 +75,7 @@ def start_income_statements(
             arrived.select("adsh").distinct(), table_path(out_dir, DIRECTORY), batch_id
         )
         again = named_before.join(named, "adsh", "left_semi")
-        batches = [row.batch for row in again.select("batch").distinct().collect()]
+        batches = parts_of(again, F.col("batch"))
         waiting = earlier.where(F.col("batch").isin(batches)).join(again, "adsh", "left_semi")
         append_batch(completed_rows(arrived, waiting), table_path(out_dir, STATEMENTS), batch_id)
 
