@@ -25,3 +25,12 @@ def array_sum(numbers: Column, result: DataType | str) -> Column:
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once; Spark shares nothing inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def once(value: Column) -> Column:
+    """The value as the output of a generator, which the optimizer does not look into.
+
+    Later filters then use it instead of computing it again, and its generated code gets a method
+    of its own. The JVM does not compile a method that has grown too long.
+    """
+    return F.explode(F.array(value))

@@ -20,6 +20,7 @@ REJECTED_LINES = "rejected_lines"
 UNREADABLE_ARCHIVES = "unreadable_archives"
 
 _MANIFEST = "manifest"
+_TASK_BYTES = 256 << 20
 _REJECTED_SCHEMA = "path string, table_name string, release string, reason string, raw_line string"
 
 # The column of each table whose sum lets a load be checked against its source.
@@ -171,7 +172,7 @@ def convert_text_tables(
         spread = min(spark.sparkContext.defaultParallelism, size >> 20)
         # A task gets neighbouring releases, so it writes few, large files without a shuffle.
         assigned = splits.where(F.col("table_name") == name).repartitionByRange(
-            max(1, spread, math.ceil(size / split_bytes)), "release", "path", "start"
+            max(1, spread, math.ceil(size / _TASK_BYTES)), "release", "path", "start"
         )
         return text_tables.read_splits(assigned, text_dir)
 

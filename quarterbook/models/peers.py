@@ -46,7 +46,7 @@ def _with_best_neighbour(
         offer = F.struct(score, other.cik.alias("cik"), other.tag_count.alias("tag_count"))
         return F.when(other[differing_in] != F.col(differing_in), offer)
 
-    best = F.greatest(*(scored(F.col(name)) for name in nearby))
+    best = F.array_max(F.transform(F.array(*nearby), scored))
     return rows.withColumns(nearby).withColumn("peer", best).drop(*nearby)
 
 

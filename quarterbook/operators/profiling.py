@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import AMOUNT
+from quarterbook.operators.skew import sort_prefix
 from quarterbook.sources.storage import materialize
 
 # The columns whose distinct combinations are estimated.
@@ -73,7 +74,7 @@ def _quantile_brackets(known: DataFrame) -> DataFrame:
     """Per group and ``place`` among the quantiles, the amounts that its estimate stands for."""
     value = F.col("value")
     estimates = (
-        known.groupBy(*_QUANTILE_GROUP)
+        known.groupBy(sort_prefix(*_QUANTILE_GROUP), *_QUANTILE_GROUP)
         .agg(F.count("*").alias("value_count"), _sketch(value).alias("estimates"))
         .select("*", F.posexplode("estimates").alias("place", "estimate"))
         .drop("estimates")

@@ -26,8 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COPIED, MISSING, UNREADABLE = "copied", "missing", "unreadable"
 BLOCK_BYTES = 1 << 20
-# How much of one file's text a task is given to parse.
-SPLIT_BYTES = 128 << 20
+# A large file is shared out among tasks in pieces of this size.
+SPLIT_BYTES = 16 << 20
 
 BLOCKS = pa.schema(
     {

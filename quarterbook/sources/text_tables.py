@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType, StructField
 
+from quarterbook.functions.arrays import once
 from quarterbook.functions.fields import field_class, parse_field
 from quarterbook.sources import file_tasks, storage
 from quarterbook.sources.file_tasks import SPLIT_BYTES
@@ -86,25 +87,18 @@ def parse_blocks(blocks: DataFrame, table_name: str) -> DataFrame:
             "unknown": F.transform(F.array_except(header, F.lit(names)), position),
         }
     )
+    lines = data_lines(bound).withColumn("fields", once(F.split("raw_line", "\t")))
+    texts = {name: F.expr(f"nullif(get(fields, known[{at}]), '')") for at, name in enumerate(names)}
     reason = F.when(F.size("fields") != F.size(header), "field count differs from the header")
-    values = []
-    for index, column in enumerate(columns):
-        text = value = F.expr(f"nullif(get(fields, known[{index}]), '')")
+    for column in columns:
         if column.dataType != StringType():
-            value = parse_field(text, column.dataType)
+            text = texts.pop(column.name)
+            lines = lines.withColumn(column.name, once(parse_field(text, column.dataType)))
             message = f"{column.name} is not of type {column.dataType.simpleString()}"
-            reason = reason.when(text.isNotNull() & value.isNull(), message)
-        values.append(value.alias(column.name))
-    # As the output of a generator, the split is not repeated by each filter that uses a field.
-    lines = data_lines(bound).withColumn("fields", F.explode(F.array(F.split("raw_line", "\t"))))
-    return lines.select(
-        "path",
-        "table_name",
-        "release",
-        *values,
-        _unknown_fields().alias("extra_fields"),
-        reason.alias("reason"),
-        "raw_line",
+            reason = reason.when(F.isnull(column.name) & text.isNotNull(), message)
+    parsed = lines.withColumns({**texts, "extra_fields": _unknown_fields(), "reason": reason})
+    return parsed.select(
+        "path", "table_name", "release", *names, "extra_fields", "reason", "raw_line"
     )
 
 

@@ -6,6 +6,7 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarterbook.conventions import NET_INCOME_TAG
 from quarterbook.jobs.bucketing import bucket_by_filing
@@ -13,8 +14,8 @@ from quarterbook.operators import companies, facts, history, ordering, skew
 from quarterbook.plans import companies_sql, history_sql, revenue_sql
 from quarterbook.plans.catalog import all_queries
 from quarterbook.plans.inputs import facts_and_filings
-from quarterbook.sources import storage
-from quarterbook.sources.schemas import SCHEMAS
+from quarterbook.sources import file_tasks, storage, text_tables
+from quarterbook.sources.schemas import RELEASE_TABLES, SCHEMAS
 from tests.building import filing, frame, settings
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -111,6 +112,17 @@ def test_the_facts_are_scanned_once_for_the_tags_and_columns_needed(spark, small
     assert not re.search("CartesianProduct|NestedLoop|Python|MapInArrow", plan)
 
 
+@pytest.mark.parametrize("table_name", RELEASE_TABLES)
+def test_parsing_generates_no_method_too_long_for_the_jvm_to_compile(spark, capsys, table_name):
+    blocks = spark.createDataFrame([], from_arrow_schema(file_tasks.BLOCKS))
+    parsed = text_tables.parse_blocks(blocks, table_name)
+    loaded = text_tables.loaded_lines(parsed)
+    for rows in (loaded, loaded.drop("extra_fields"), text_tables.rejected_lines(parsed)):
+        rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000, sizes
+
+
 def test_bucketed_tables_are_joined_by_filing_without_a_shuffle(spark, tangled_dir, capsys):
     assert bucket_by_filing(spark, tangled_dir, "bucketed", 4).count() == len(SCHEMAS)
     query = all_queries()["company_revenue_strict"]
