@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.conventions import STUDY_PERIOD, STUDY_RELEASES, DateRange, ReleaseRange
 from quarterbook.jobs.fact_tables import build_fact_tables, read_fact_tables
-from quarterbook.jobs.ingest import convert_text_tables, unpack_releases
+from quarterbook.jobs.ingest import (
+    UNREADABLE_ARCHIVES,
+    convert_text_tables,
+    read_unreadable_archives,
+    unpack_releases,
+)
 from quarterbook.operators.index import index_revenue
 from quarterbook.operators.membership import apply_overrides, parse_spells
 from quarterbook.sources.members import read_member_csv
 from quarterbook.sources.storage import publish, read_text, write_text
-from quarterbook.sources.tables import read_tables, write_table
+from quarterbook.sources.tables import read_tables, store_table, table_path, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +34,13 @@ def _claim(spark: SparkSession, out_dir: str, releases: ReleaseRange, span: Date
         raise ValueError(f"{out_dir} holds a run for {started}; choose another folder")
 
 
+def _load_tables(spark: SparkSession, text_dir: str, data_dir: str) -> None:
+    """Write the four tables, and beside them the rejected lines and the damaged archives."""
+    convert_text_tables(spark, text_dir, data_dir)
+    damaged = read_unreadable_archives(spark, text_dir)
+    store_table(damaged, table_path(data_dir, UNREADABLE_ARCHIVES))
+
+
 def releases_to_index_revenue(
     spark: SparkSession,
     archive_dir: str,
@@ -56,7 +68,7 @@ def releases_to_index_revenue(
         spells = apply_overrides(spells, overrides)
     _claim(spark, out_dir, releases, span)
     text = stage(TEXT, lambda to: unpack_releases(spark, archive_dir, to, releases))
-    tables = stage(TABLES, lambda to: convert_text_tables(spark, text, to))
+    tables = stage(TABLES, lambda to: _load_tables(spark, text, to))
     facts, filings = read_tables(spark, tables, "facts", "filings")
     latest = stage(LATEST, lambda to: build_fact_tables(facts, filings, to))
     totals = index_revenue(read_fact_tables(spark, latest), spells, span)

@@ -48,17 +48,13 @@ def unpack_releases(
     members are recorded and do not stop it. Returns the manifest, four rows per archive.
     """
     selected = archives.select_releases(archives.read_archives(spark, archive_dir), releases)
-    records = _records(spark, text_dir).with_table(
-        _MANIFEST, archives.unpack_members(selected, text_dir)
-    )
-    manifest = records.read(_MANIFEST)
-    records.with_table(UNREADABLE_ARCHIVES, unreadable_archives(manifest)).commit()
-    return manifest
+    copying = archives.unpack_members(selected, text_dir)
+    return _records(spark, text_dir).with_table(_MANIFEST, copying).commit().read(_MANIFEST)
 
 
 def read_unreadable_archives(spark: SparkSession, text_dir: str) -> DataFrame:
     """The archives that the last unpacking into ``text_dir`` set aside as damaged."""
-    return _records(spark, text_dir).read(UNREADABLE_ARCHIVES)
+    return unreadable_archives(_records(spark, text_dir).read(_MANIFEST))
 
 
 def write_release_tables(
@@ -133,7 +129,7 @@ def load_report(spark: SparkSession, data_dir: str, files: DataFrame) -> DataFra
 def _batch_writer(spark: SparkSession, data_dir: str, overwrite: bool) -> TableWriter:
     """A writer for the tables in ``data_dir``, after checking that all of them may be written."""
     if not overwrite:
-        tables = (*RELEASE_TABLES.values(), REJECTED_LINES)
+        tables = (*RELEASE_TABLES.values(), REJECTED_LINES, UNREADABLE_ARCHIVES)
         refuse_existing(spark, *(table_path(data_dir, table) for table in tables))
     return lambda rows, path, by: write_table(rows, path, overwrite=overwrite, partition_by=by)
 
@@ -147,6 +143,7 @@ def convert_archives(selected: DataFrame, data_dir: str, *, overwrite: bool = Fa
         files = storage.materialize(members.distinct(), "members")
         spread = dict.fromkeys(RELEASE_TABLES, archives.spread_blocks(blocks))
         write_release_tables(spread, data_dir, write)
+        write(unreadable_archives(blocks), table_path(data_dir, UNREADABLE_ARCHIVES), [])
     return load_report(spark, data_dir, files)
 
 

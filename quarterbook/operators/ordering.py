@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quarterbook.operators.skew import sort_prefix
+from quarterbook.operators.skew import attach, sort_prefix
 from quarterbook.sources.storage import materialize
 
 ROWS_PER_SLICE = 100_000
@@ -56,12 +56,12 @@ def with_rows_before(
 def with_time_slices(filings: DataFrame, slice_rows: int = ROWS_PER_SLICE) -> DataFrame:
     """Add a ``slice`` along each company's order of acceptance, for ``value_runs``.
 
-    A cut can pass only through the first or last company of a slice. All others get null.
+    It is null for a company whose filings would all fit in one slice.
     """
-    cik, neighbours = F.col("cik"), Window.partitionBy("slice")
-    at_edge = cik.isin(F.min(cik).over(neighbours), F.max(cik).over(neighbours))
-    sliced = _cut(filings, ["cik", "accepted", "adsh"], slice_rows)
-    return materialize(sliced.withColumn("slice", F.when(at_edge, F.col("slice"))), "slices")
+    busy = filings.groupBy("cik").count().where(F.col("count") > slice_rows)
+    large, small = (attach(filings, busy, ["cik"], how) for how in ("left_semi", "left_anti"))
+    sliced = _cut(large, ["cik", "accepted", "adsh"], slice_rows)
+    return materialize(sliced.unionByName(small, allowMissingColumns=True), "slices")
 
 
 def _runs_within_slices(keyed: DataFrame) -> DataFrame:

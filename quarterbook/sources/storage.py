@@ -1,9 +1,9 @@
 """Folders on the cluster's file system: checks, all-or-nothing writes and scratch tables.
 
-Nothing here deletes anything. Like Spark's own streaming checkpoints, ``publish`` needs a file
-system whose rename is atomic.
+Like Spark's own streaming checkpoints, ``publish`` needs a file system whose rename is atomic.
 """
 
+import atexit
 import re
 import tempfile
 import uuid
@@ -29,13 +29,13 @@ _FILES = pa.schema({"path": pa.string(), "modified": pa.timestamp("us", "UTC"),
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path`` with its scheme, as Spark's file listings spell it."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+    return _locate(spark, path)[1].toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -109,17 +109,24 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> b
     return True
 
 
+def _checkpoint_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return root
+    if not context.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    own_folder = tempfile.TemporaryDirectory(prefix="quarterbook-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
+    return context.getCheckpointDir()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the folder that the cluster shares for checkpoints."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not root:
-        context = spark.sparkContext
-        if not context.getCheckpointDir():
-            if not context.master.startswith("local"):
-                raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="quarterbook-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/quarterbook/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the folder that the cluster shares for checkpoints.
+
+    A session on one machine that names no such folder gets a temporary one until Python exits.
+    """
+    return f"{_checkpoint_root(spark).rstrip('/')}/quarterbook/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

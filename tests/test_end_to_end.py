@@ -89,9 +89,12 @@ def saved_revenue(spark, *command: str | Path) -> list[tuple]:
 
 
 def test_one_command_runs_the_chain(spark, delivery):
+    write_files(delivery, {"in/2018q3.zip": release("B", 20180630, 99)[:50]})
     paths = [delivery / name for name in ("in", "members.csv", "out")]
     options = "--override-file", delivery / "fixes.csv", "--releases", "2018q1:2018q4"
     assert saved_revenue(spark, "run", *paths, *options) == [(date(2018, 3, 31), 10)]
+    damaged = spark.read.parquet(f"{delivery}/out/tables/unreadable_archives.parquet")
+    assert_rows(damaged, [("2018q3.zip", "2018q3")])
     with pytest.raises(ValueError, match="holds a run for releases 2018q1 to 2018q4"):
         saved_revenue(spark, "run", *paths)
 

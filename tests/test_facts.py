@@ -3,15 +3,18 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from quarterbook.conventions import AMENDABLE_FORMS, DateRange
-from quarterbook.jobs import validation
+from quarterbook.jobs import fact_tables, validation
 from quarterbook.operators import facts, history
 from quarterbook.plans import facts as fact_queries
+from quarterbook.plans import facts_sql
+from quarterbook.plans.catalog import all_queries
 from quarterbook.plans.quality import validate_facts
 from quarterbook.sources.tables import read_table, table_path
 from tests.building import fact, filing, frame, write_tables
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 def stating(spark, statements):
@@ -73,6 +76,26 @@ def test_a_stored_table_is_replaced_only_on_request(spark, tmp_path):
     assert_rows(replaced.select("value"), [(2,)])
 
 
+def test_a_table_that_was_never_built_is_not_taken_for_an_empty_one(spark, tangled_dir, tmp_path):
+    folder = str(tmp_path)
+    fact_queries.quarterly_facts(spark, tangled_dir, out_dir=folder)
+    with pytest.raises(AnalysisException, match="basis=year"):
+        fact_tables.read_fact_tables(spark, folder)
+    fact_queries.annual_facts(spark, tangled_dir, out_dir=folder)
+    both = fact_tables.read_fact_tables(spark, folder)
+    assert_matches_sql(both, tangled_dir, facts_sql.latest_facts())
+
+
+@pytest.mark.parametrize(
+    "name", ["tagged_facts", "net_income_series", "fact_series", "statement_by_company_period"]
+)
+def test_asking_for_some_companies_gives_their_rows_of_the_whole(spark, tangled_dir, name):
+    query = all_queries()[name]
+    expected = query(spark, tangled_dir).where("cik IN (1, 3)").collect()
+    assert expected
+    assert_rows(query(spark, tangled_dir, ciks=[1, 3]), expected)
+
+
 def test_validation_stores_every_row_in_exactly_one_table(spark, tangled_dir, tmp_path):
     validate_facts(spark, tangled_dir, out_dir=str(tmp_path))
     clean, held = (

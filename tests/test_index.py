@@ -50,6 +50,16 @@ def test_membership_decides_the_total(spark, members, plain, strict):
     assert index.strict_totals(values, THAT_DAY).first().revenue == strict
 
 
+@pytest.mark.parametrize(("open_ended", "ciks"), [(False, [1]), (True, [1, 2])])
+def test_members_can_be_listed_for_any_day(spark, open_ended, ciks):
+    one_day = "2/14/2018"
+    members = [member(1, one_day, one_day), member(2, end=None), member(3, "2/15/2018", None)]
+    found = membership.spells_on(
+        spells_of(spark, members), date(2018, 2, 14), open_ended=open_ended
+    )
+    assert sorted(row.cik for row in found.collect()) == ciks
+
+
 def test_one_unknown_value_makes_the_total_unknown(spark):
     rows, spells = periodic_facts(*revenues(spark, 10, None)), spells_of(
         spark, [member(1), member(2)]

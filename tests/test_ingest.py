@@ -11,7 +11,7 @@ from quarterbook.jobs import ingest
 from quarterbook.plans import releases
 from quarterbook.sources import file_tasks
 from quarterbook.sources.archives import read_archives, select_releases
-from quarterbook.sources.tables import read_table
+from quarterbook.sources.tables import read_table, table_path
 from quarterbook.sources.text_tables import read_uniform_folder
 from tests import deliveries
 from tests.building import write_files, zipped
@@ -141,9 +141,13 @@ def test_raw_lines_are_read_straight_from_archives(spark, data_dir):
     assert_rows(releases.archive_lines(spark, data_dir), expected)
 
 
-def test_archives_are_routed_to_their_tables(spark, data_dir):
-    expected = deliveries.load_report(deliveries.stored_archives(data_dir))
-    assert_rows(releases.load_archives(spark, data_dir), expected)
+def test_archives_are_routed_to_their_tables(spark, data_dir, tmp_path):
+    archives = deliveries.stored_archives(data_dir)
+    report = releases.load_archives(spark, data_dir, out_dir=str(tmp_path))
+    assert_rows(report, deliveries.load_report(archives))
+    damaged = {(row[0],) for row in deliveries.members(archives) if "unreadable" in row}
+    set_aside = spark.read.parquet(table_path(str(tmp_path), ingest.UNREADABLE_ARCHIVES))
+    assert_rows(set_aside.select("path"), damaged)
 
 
 def narrowest_type(text: str) -> str:

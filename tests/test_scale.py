@@ -14,6 +14,7 @@ from quarterbook.operators import companies, facts, history, ordering, skew
 from quarterbook.plans import companies_sql, history_sql, revenue_sql
 from quarterbook.plans.catalog import all_queries
 from quarterbook.plans.inputs import facts_and_filings
+from quarterbook.session import TUNING, build_session
 from quarterbook.sources import file_tasks, storage, text_tables
 from quarterbook.sources.schemas import RELEASE_TABLES, SCHEMAS
 from tests.building import filing, frame, settings
@@ -133,6 +134,13 @@ def test_bucketed_tables_are_joined_by_filing_without_a_shuffle(spark, tangled_d
         assert_matches_sql(revenue, tangled_dir, revenue_sql.COMPANY_REVENUE_STRICT)
 
 
+def test_the_tuning_yields_to_settings_that_the_user_has_made(spark):
+    key = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+    assert spark.conf.get(key) == TUNING[key]
+    with settings(spark, {key: "1m"}):
+        assert build_session().conf.get(key) == "1m"
+
+
 def test_scratch_tables_go_to_the_shared_checkpoint_folder():
     session = mock.Mock(conf={storage.CHECKPOINT_SETTING: "hdfs:///shared/"})
     assert storage.scratch_folder(session, "links").startswith("hdfs:///shared/quarterbook/links-")
