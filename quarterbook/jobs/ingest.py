@@ -18,11 +18,14 @@ from quarterbook.sources.tables import read_if_written, refuse_existing, table_p
 
 REJECTED_LINES = "rejected_lines"
 UNREADABLE_ARCHIVES = "unreadable_archives"
+LOADED_TABLES = (*RELEASE_TABLES.values(), REJECTED_LINES, UNREADABLE_ARCHIVES)
 
 _MANIFEST = "manifest"
-_TASK_BYTES = 256 << 20
 _REJECTED_SCHEMA = "path string, table_name string, release string, reason string, raw_line string"
 
+# How much text a task converts, once there is enough to keep all cores busy.
+_TASK_BYTES = 256 << 20
+
 # The column of each table whose sum lets a load be checked against its source.
 _CONTROL_COLUMNS = {"num": "value", "pre": "line", "sub": "cik", "tag": "abstract"}
 
@@ -129,8 +132,7 @@ def load_report(spark: SparkSession, data_dir: str, files: DataFrame) -> DataFra
 def _batch_writer(spark: SparkSession, data_dir: str, overwrite: bool) -> TableWriter:
     """A writer for the tables in ``data_dir``, after checking that all of them may be written."""
     if not overwrite:
-        tables = (*RELEASE_TABLES.values(), REJECTED_LINES, UNREADABLE_ARCHIVES)
-        refuse_existing(spark, *(table_path(data_dir, table) for table in tables))
+        refuse_existing(spark, *(table_path(data_dir, table) for table in LOADED_TABLES))
     return lambda rows, path, by: write_table(rows, path, overwrite=overwrite, partition_by=by)
 
 

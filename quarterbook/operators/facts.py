@@ -140,7 +140,7 @@ def _last_accepted(stated: DataFrame, **measures: Column) -> DataFrame:
     key = ["cik", *FIGURE_KEY]
     last = F.max(F.struct("accepted", "adsh", "value")).alias("last")
     return (
-        stated.groupBy(sort_prefix(*key), *key)
+        stated.groupBy(sort_prefix("cik", "tag"), *key)
         .agg(last, *(measure.alias(name) for name, measure in measures.items()))
         .select(*key, "last.value", "last.adsh", "last.accepted", *measures)
     )

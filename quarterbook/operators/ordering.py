@@ -137,7 +137,7 @@ def value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value
     """
     runs = _runs_within_slices(
         rows.select(
-            sort_prefix(*keys).alias("prefix"),
+            sort_prefix(*keys[:2]).alias("prefix"),
             F.struct(*keys).alias("key"),
             "slice",
             F.struct(*order).alias("start"),

@@ -12,7 +12,8 @@ def sort_prefix(*keys: str) -> Column:
     """A hash to put in front of a long key that Spark will sort on.
 
     A sort is fast while the first bytes of its first column tell rows apart, which the ids of a
-    busy company and the accession numbers of one filer do not.
+    busy company and the accession numbers of one filer do not. A hash of just the key's first
+    columns also keeps related rows together, where they compress well.
     """
     return F.hash(*keys)
 

@@ -1,9 +1,9 @@
 """Each streaming job, run until it has caught up with the files of its input tables.
 
-Called again with the same ``out_dir``, a job takes in only the files that were added since.
+Called again with the same ``out_dir``, a job takes in only the files that were added since. Each
+job needs an ``out_dir`` of its own. ``files_per_batch`` cuts a long backlog into several batches.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +17,12 @@ from quarterbook.streaming import alerts, facts, monitors, statements
 from quarterbook.streaming.runner import stream_table
 
 
-def _facts_against_filings(
-    spark: SparkSession, data_dir: str
-) -> tuple[DataFrame, Callable[[], DataFrame]]:
-    return stream_table(spark, data_dir, "facts"), partial(read_table, spark, data_dir, "filings")
-
-
 def stream_latest_facts(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the quarterly and annual fact tables current, withdrawing values that get restated.
 
@@ -32,12 +30,18 @@ def stream_latest_facts(
     order they came.
     """
     root = out_dir or scratch_folder(spark, "streamed-facts")
-    facts.start_latest_facts(*_facts_against_filings(spark, data_dir), root).awaitTermination()
+    stream = stream_table(spark, data_dir, "facts", files_per_batch)
+    read_filings = partial(read_table, spark, data_dir, "filings")
+    facts.start_latest_facts(stream, read_filings, root).awaitTermination()
     return Snapshot.load(spark, root).read(fact_tables.LATEST)
 
 
 def stream_index_revenue(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the index's revenue current, revising past quarters when they are restated.
 
@@ -45,7 +49,8 @@ def stream_index_revenue(
     those companies that it has revenue facts for.
     """
     root = out_dir or scratch_folder(spark, "streamed-index")
-    stream, read_filings = _facts_against_filings(spark, data_dir)
+    stream = stream_table(spark, data_dir, "facts", files_per_batch)
+    read_filings = partial(read_table, spark, data_dir, "filings")
     read_spells = partial(member_spells, spark, data_dir)
     facts.start_index_revenue(stream, read_filings, read_spells, root).awaitTermination()
     state = index_refresh.follow_members(Snapshot.load(spark, root), read_spells())
@@ -53,7 +58,11 @@ def stream_index_revenue(
 
 
 def stream_restatement_alerts(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Raise one alert as soon as two reports of a company disagree about a figure.
 
@@ -61,13 +70,18 @@ def stream_restatement_alerts(
     repeated.
     """
     root = out_dir or scratch_folder(spark, "alerts")
-    stream, read_filings = _facts_against_filings(spark, data_dir)
+    stream = stream_table(spark, data_dir, "facts", files_per_batch)
+    read_filings = partial(read_table, spark, data_dir, "filings")
     alerts.start_restatement_alerts(stream, read_filings, root).awaitTermination()
     return alerts.read_alerts(spark, root)
 
 
 def stream_filing_counts(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Monitor incoming filings by week and form.
 
@@ -75,25 +89,34 @@ def stream_filing_counts(
     that one of the filings took after its period.
     """
     root = out_dir or scratch_folder(spark, "filing-counts")
-    monitors.start_filing_counts(stream_table(spark, data_dir, "filings"), root).awaitTermination()
+    filings = stream_table(spark, data_dir, "filings", files_per_batch)
+    monitors.start_filing_counts(filings, root).awaitTermination()
     return Snapshot.load(spark, root).read(monitors.FILING_COUNTS)
 
 
 def stream_quarterly_price_bars(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Fold the daily price feed into quarterly bars that line up with quarterly figures.
 
     A day counts once, however often or late it arrives. Days without a finite close are skipped.
     """
     root = out_dir or scratch_folder(spark, "price-bars")
-    prices = stream_table(spark, data_dir, "daily_prices")
+    prices = stream_table(spark, data_dir, "daily_prices", files_per_batch)
     monitors.start_price_bars(prices, root).awaitTermination()
     return Snapshot.load(spark, root).read(monitors.PRICE_BARS)
 
 
 def stream_income_statements(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Assemble income statements while filings, printed lines and facts arrive separately.
 
@@ -101,6 +124,7 @@ def stream_income_statements(
     all there, whichever comes last.
     """
     root = out_dir or scratch_folder(spark, "statements")
-    streams = map(partial(stream_table, spark, data_dir), ("filings", "statement_lines", "facts"))
+    names = "filings", "statement_lines", "facts"
+    streams = (stream_table(spark, data_dir, name, files_per_batch) for name in names)
     statements.start_income_statements(*streams, root).awaitTermination()
     return statements.read_income_statements(spark, root)

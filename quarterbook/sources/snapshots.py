@@ -45,7 +45,7 @@ class Snapshot:
     def load(cls, spark: SparkSession, root: str, number: int | None = None) -> Self:
         """The state after commit ``number``, by default the latest; empty before the first."""
         if number is None:
-            names = storage.list_names(spark, f"{root}/commits")
+            names = storage.list_names(spark, commits_folder(root))
             number = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
         if number == 0:
             return cls(spark, root)
@@ -116,5 +116,10 @@ class Snapshot:
         return replace(self, number=self.number + 1)
 
 
+def commits_folder(root: str) -> str:
+    """The folder that exists from the first commit on."""
+    return f"{root}/commits"
+
+
 def _commit_path(root: str, number: int) -> str:
-    return f"{root}/commits/{number:06d}.json"
+    return f"{commits_folder(root)}/{number:06d}.json"

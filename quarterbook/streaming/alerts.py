@@ -65,18 +65,19 @@ def start_restatement_alerts(
 
     Of the earlier spreads, a batch reads only the years that its own facts describe.
     """
+    spread_path, alert_path = table_path(out_dir, SPREADS), table_path(out_dir, ALERTS)
 
     def raise_new(batch: DataFrame, batch_id: int) -> None:
         spreads = figure_spreads(batch, read_filings())
         by_year = spreads.withColumn("year", year_part(F.col("ddate")))
-        arrived, earlier = remember_batch(by_year, table_path(out_dir, SPREADS), batch_id, "year")
+        arrived, earlier = remember_batch(by_year, spread_path, batch_id, "year")
         year = F.col("year")
         new = new_disputes(arrived, earlier.where(year.isin(parts_of(arrived, year))))
-        append_batch(new, table_path(out_dir, ALERTS), batch_id)
+        append_batch(new, alert_path, batch_id)
 
     figures = company_figures(facts).where("qtrs IN (1, 4)")
     watched = figures.select("adsh", "tag", "ddate", "qtrs", "uom", "value")
-    return start(watched.writeStream.foreachBatch(raise_new), out_dir, every)
+    return start(watched, raise_new, out_dir, [spread_path, alert_path], every)
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:

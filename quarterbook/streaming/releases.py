@@ -63,7 +63,8 @@ def start_release_ingest(
         load_batch(select_releases(arrived, ALL_RELEASES), batch_id, data_dir)
 
     arrivals = stream_archives(spark, archive_dir, files_per_batch)
-    return start(arrivals.writeStream.foreachBatch(load), data_dir, every)
+    outputs = [table_path(data_dir, table) for table in (*ingest.LOADED_TABLES, ARCHIVE_LOG)]
+    return start(arrivals, load, data_dir, outputs, every)
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,16 @@ Spark's state store, where it would have to fit on the executors and a hot key c
 A filter inside ``foreachBatch`` does not reach the file scan, so each job narrows its stream first.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from quarterbook.sources import storage
 from quarterbook.sources.archives import BINARY_FILES, as_archives
 from quarterbook.sources.schemas import SCHEMAS
-from quarterbook.sources.snapshots import Snapshot
+from quarterbook.sources.snapshots import Snapshot, commits_folder
 from quarterbook.sources.tables import table_path
 
 # By default a file source ignores files that are a week older than the newest it has seen.
@@ -50,14 +50,27 @@ def stream_archives(
     return as_archives(files, folder)
 
 
-def start(writer: DataStreamWriter, out_dir: str, every: str | None) -> StreamingQuery:
-    """Start or resume a query whose checkpoint lies with its output.
+def start(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    out_dir: str,
+    outputs: Iterable[str],
+    every: str | None,
+) -> StreamingQuery:
+    """Start or resume the one query that keeps its checkpoint in ``out_dir``.
 
     With ``every``, such as "5 minutes", it runs until it is stopped; without, until it has
-    processed what is there.
+    processed what is there. A new query refuses existing ``outputs``: it would count its batches
+    from 0, and mistake the stored ones for its own.
     """
+    spark, checkpoint = stream.sparkSession, f"{out_dir}/_checkpoint"
+    if not storage.exists(spark, checkpoint):
+        for path in outputs:
+            if storage.exists(spark, path):
+                raise FileExistsError(f"{path} exists without a checkpoint to go with it")
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", f"{out_dir}/_checkpoint").start()
+    return triggered.option("checkpointLocation", checkpoint).start()
 
 
 def keep_current(
@@ -72,10 +85,7 @@ def keep_current(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         state = Snapshot.load(batch.sparkSession, root)
-        done = state.progress.get("batch", -1)
-        if batch_id not in (done, done + 1) or (state.number and done < 0):
-            raise ValueError(f"the tables at {root} do not belong to this stream's checkpoint")
-        if batch_id > done:
+        if batch_id > state.progress.get("batch", -1):
             apply(state, batch).with_progress(batch=batch_id).commit()
 
     def compute_and_commit(batch: DataFrame, batch_id: int) -> None:
@@ -85,7 +95,7 @@ def keep_current(
             commit(batch, batch_id)
 
     handle = compute_and_commit if stateful else commit
-    return start(stream.writeStream.outputMode("update").foreachBatch(handle), root, every)
+    return start(stream, handle, root, [commits_folder(root)], every)
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:

@@ -45,15 +45,11 @@ def statement_pieces(filings: DataFrame, lines: DataFrame, facts: DataFrame) ->
 
 def completed_rows(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """The statement rows whose three pieces are there, at least one of them among ``arrived``."""
+    new, old = arrived.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))
 
     def pieces(source: str) -> DataFrame:
-        new, old = (
-            rows.where(F.col("source") == source).select(
-                *_COLUMNS[source], F.lit(rows is arrived).alias(f"new_{source}")
-            )
-            for rows in (arrived, earlier)
-        )
-        return new.union(old)
+        of_source = new.union(old).where(F.col("source") == source)
+        return of_source.select(*_COLUMNS[source], F.col("is_new").alias(f"new_{source}"))
 
     return (
         pieces("line")
@@ -68,19 +64,19 @@ def start_income_statements(
     filings: DataFrame, lines: DataFrame, facts: DataFrame, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each row as soon as its filing, its line and its fact have all arrived."""
+    paths = {table: table_path(out_dir, table) for table in (PIECES, DIRECTORY, STATEMENTS)}
 
     def assemble(batch: DataFrame, batch_id: int) -> None:
-        arrived, earlier = remember_batch(batch, table_path(out_dir, PIECES), batch_id, "source")
+        arrived, earlier = remember_batch(batch, paths[PIECES], batch_id, "source")
         named, named_before = remember_batch(
-            arrived.select("adsh").distinct(), table_path(out_dir, DIRECTORY), batch_id
+            arrived.select("adsh").distinct(), paths[DIRECTORY], batch_id
         )
         again = named_before.join(named, "adsh", "left_semi")
         batches = parts_of(again, F.col("batch"))
         waiting = earlier.where(F.col("batch").isin(batches)).join(again, "adsh", "left_semi")
-        append_batch(completed_rows(arrived, waiting), table_path(out_dir, STATEMENTS), batch_id)
+        append_batch(completed_rows(arrived, waiting), paths[STATEMENTS], batch_id)
 
-    writer = statement_pieces(filings, lines, facts).writeStream
-    return start(writer.foreachBatch(assemble), out_dir, every)
+    return start(statement_pieces(filings, lines, facts), assemble, out_dir, paths.values(), every)
 
 
 def read_income_statements(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams give the batch result after every delivery, whatever the order, stops and restarts."""
 
 import os
+import shutil
 from contextlib import nullcontext
 from functools import partial
 from pathlib import Path
@@ -107,10 +108,23 @@ def test_a_running_stream_sees_filings_that_were_stored_after_its_start(spark, t
     assert_rows(Snapshot.load(spark, root).read(fact_tables.LATEST).select("value"), [(20190331,)])
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_rather_than_skip_new_rows(spark, tmp_path):
+    add_file(tmp_path, "filings", [filing("A"), filing("B")])
+    for value, adsh in enumerate("AB"):
+        add_file(tmp_path, "facts", [fact(adsh, 20180331, value)])
+    out = tmp_path / "out"
+    catch_up = partial(streams.stream_restatement_alerts, spark, str(tmp_path), out_dir=str(out))
+    catch_up(files_per_batch=1)
+    assert_rows(spark.read.parquet(table_path(str(out), alerts.ALERTS)).select("batch"), [(1,)])
+    copy = shutil.copytree(out, tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(FileExistsError, match="without a checkpoint"):
+        catch_up(out_dir=str(copy))
+
+
 def test_streams_and_merges_by_release_refuse_each_others_tables(spark, tangled_dir, tmp_path):
     merge = partial(fact_tables.merge_releases, *facts_and_filings(spark, tangled_dir))
     merge(f"{tmp_path}/merged", ["2018q3"])
-    with pytest.raises(StreamingQueryException, match="do not belong"):
+    with pytest.raises(FileExistsError, match="without a checkpoint"):
         streams.stream_latest_facts(spark, tangled_dir, out_dir=f"{tmp_path}/merged")
     streams.stream_latest_facts(spark, tangled_dir, out_dir=f"{tmp_path}/streamed")
     with pytest.raises(ValueError, match="kept by a stream"):
