@@ -128,8 +128,11 @@ def _solutions(equations: Column, step: Column) -> Column:
 
 
 def _solve_step(state: Column, step: Column) -> Column:
+    """Use up the equations with one unknown. If there are none, ``equations`` becomes null."""
+
     def advance(found: Column) -> Column:
-        remaining = F.when(F.size(found) > 0, _substitute(state.equations, found))
+        others = F.filter(state.equations, lambda equation: F.size(equation.unknown) > 1)
+        remaining = F.when(F.size(found) > 0, _substitute(others, found))
         return F.struct(remaining.alias("equations"), F.concat(state.solved, found).alias("solved"))
 
     advanced = using(_solutions(state.equations, step), advance)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarterbook.operators.skew import attach, sort_prefix
 from quarterbook.sources.storage import materialize
 
-ROWS_PER_SLICE = 100_000
+ROWS_PER_SLICE = 10_000
 
 _PIECE = ["prefix", "key", "slice"]
 
