@@ -12,15 +12,21 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _stars(links: pa.Table) -> list[pa.RecordBatch]:
-    nodes = pa.chunked_array(links.column(0).chunks + links.column(1).chunks).unique().sort()
-    left, right = (pc.index_in(column, nodes).to_numpy() for column in links.columns)
-    root = np.arange(len(nodes))
+def smallest_reached(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` numbered nodes, the smallest that the links connect it to."""
+    root = np.arange(count)
     while (root[left] != root[right]).any():
         ends = root[left], root[right]
         np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
         while (root[root] != root).any():
             root = root[root]
+    return root
+
+
+def _stars(links: pa.Table) -> list[pa.RecordBatch]:
+    nodes = pa.chunked_array(links.column(0).chunks + links.column(1).chunks).unique().sort()
+    left, right = (pc.index_in(column, nodes).to_numpy() for column in links.columns)
+    root = smallest_reached(len(nodes), left, right)
     children = np.flatnonzero(root != np.arange(len(nodes)))
     stars = [nodes.take(children), nodes.take(root[children])]
     return pa.table(stars, names=links.column_names).to_batches()
