@@ -14,8 +14,8 @@ from quarterbook.functions.numbers import clamp
 from quarterbook.operators.calendar import with_quarter_end
 from quarterbook.operators.trends import quarters_away
 
-# Older quarters say little about today's growth.
-_MEMORY_QUARTERS = 40
+# The logarithm of a forecast stays within this, so that the forecast is finite and above 0.
+_GREATEST_LOG = 600
 # The level is the median of this many last quarters: the fewest that outvote one bad value.
 _LEVEL_QUARTERS = 3
 # A short history's growth is pulled toward zero as by this many quarters without any.
@@ -25,11 +25,12 @@ _GROWTH_PRIOR = 2
 def forecast_year(strict: DataFrame, origin: date) -> DataFrame:
     """Forecast the four quarters after ``origin`` for companies with revenue in the four up to it.
 
-    Later quarters are only shown, as ``actual``. ``baseline`` is the value of a year before.
+    All earlier quarters count. Later ones are only shown, as ``actual``. ``baseline`` is the value
+    of a year before.
     """
     ahead, value, log = F.col("ahead"), F.col("value"), F.col("log")
     company, season = Window.partitionBy("cik"), Window.partitionBy("cik", F.pmod(ahead, F.lit(4)))
-    in_history = ahead.between(1 - _MEMORY_QUARTERS, 0) & (value > 0)
+    in_history = (ahead <= 0) & (value > 0)
     last_year = ahead.between(-3, 0) & (value > 0)
     changes = F.count("change").over(company)
     growth = clamp(F.median("change").over(company), -1, 1) * changes / (changes + _GROWTH_PRIOR)
@@ -59,6 +60,6 @@ def forecast_year(strict: DataFrame, origin: date) -> DataFrame:
             (F.col("quarter") + 4).alias("quarter"),
             value.alias("baseline"),
             "actual",
-            F.exp(projected).alias("forecast"),
+            F.exp(clamp(projected, -_GREATEST_LOG, _GREATEST_LOG)).alias("forecast"),
         )
     )

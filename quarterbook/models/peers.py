@@ -1,96 +1,100 @@
 """For each company, another that reports nearly the same tags.
 
-Companies are sorted many times, each time by the smallest values of another hash of their tags,
-and compared with their few neighbours in that order. Similar tag sets tend to sort close together
-(Bawa et al., "LSH Forest", 2005). Unlike hash buckets, sorting costs the same per company even if
-a third of them report exactly the same tags.
+Companies are sorted many times, each time by other min-hashes of all their tags, and compared with
+their few neighbours in that order. Similar tag sets tend to sort close together (Bawa et al., "LSH
+Forest", 2005). Unlike hash buckets, sorting costs the same per company even if a third of them
+report exactly the same tags. The hashes only propose pairs; these are scored on the full sets.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quarterbook.operators.skew import attach
 from quarterbook.sources.storage import materialize
 
 ORDERINGS = 24
 REACH = 4
 
-# Candidates are compared on this many smallest tag hashes, which is all that most companies have.
-SKETCH_SIZE = 256
-_SORT_HASHES = 8
+# A larger tag set travels in several parts.
+TAGS_PER_PART = 1024
+_SORT_HASHES = 10
 
 
-def _sketches(tags: DataFrame, size: int) -> DataFrame:
-    """Per company, its ``tag_count`` and a ``sketch`` of bounded size."""
-    hashed = tags.withColumn("hash", F.xxhash64("tag"))
-    smallest = (
-        hashed.withColumn("place", F.row_number().over(Window.partitionBy("cik").orderBy("hash")))
-        .where(F.col("place") <= size)
-        .groupBy("cik")
-        .agg(F.collect_list("hash").alias("sketch"))
-    )
-    return smallest.join(tags.groupBy("cik").agg(F.count("*").alias("tag_count")), "cik")
-
-
-def _with_best_neighbour(
-    rows: DataFrame, in_order: WindowSpec, reach: int, differing_in: str
-) -> DataFrame:
-    """Set ``peer`` to the most similar row within ``reach`` that differs in the given column."""
-    company = F.struct("cik", "stretch", "sketch", "tag_count")
-    offsets = (offset for offset in range(-reach, reach + 1) if offset)
-    nearby = {f"near_{n}": F.lead(company, step).over(in_order) for n, step in enumerate(offsets)}
+def _following(in_order: WindowSpec, reach: int) -> Column:
+    return F.array_compact(F.array(*(F.lead("cik", n + 1).over(in_order) for n in range(reach))))
 
-    def scored(other: Column) -> Column:
-        # This ratio rises and falls with the Jaccard similarity.
-        shared = F.size(F.array_intersect("sketch", other.sketch))
-        score = shared / (F.size("sketch") + F.size(other.sketch))
-        offer = F.struct(score, other.cik.alias("cik"), other.tag_count.alias("tag_count"))
-        return F.when(other[differing_in] != F.col(differing_in), offer)
 
-    best = F.array_max(F.transform(F.array(*nearby), scored))
-    return rows.withColumns(nearby).withColumn("peer", best).drop(*nearby)
-
-
-def _choose_peers(sketches: DataFrame, orderings: int, reach: int) -> DataFrame:
-    """Each company's best ``peer`` over all orderings; null if it has no neighbour at all."""
-    rehashed = F.transform("sketch", lambda tag: F.xxhash64("ordering", tag))
+def _neighbours(tags: DataFrame, orderings: int, reach: int) -> DataFrame:
+    """Pairs of companies, ``cik`` and ``other``, that some ordering puts within ``reach``."""
+    least = (F.min(F.xxhash64("ordering", F.lit(n), "tag")) for n in range(_SORT_HASHES))
     order = ["sort_key", "tag_count", "cik"]
     in_stretch = Window.partitionBy("ordering", "stretch").orderBy(*order)
     before, after = (F.lead("cik", step).over(in_stretch) for step in (-reach, reach))
-    placed = (
-        sketches.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
-        .withColumn("sort_key", F.slice(F.sort_array(rehashed), 1, _SORT_HASHES))
+    placed = materialize(
+        tags.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
+        .groupBy("cik", "ordering")
+        .agg(F.array(*least).alias("sort_key"), F.count("*").alias("tag_count"))
         .repartitionByRange("ordering", *order)
         .withColumn("stretch", F.spark_partition_id())
-        .withColumn("at_edge", before.isNull() | after.isNull())
-    )
-    only_at_edges = {name: F.when(F.col("at_edge"), F.col(name)) for name in ("sketch", "sort_key")}
-    compared = materialize(
-        _with_best_neighbour(placed, in_stretch, reach, "cik").withColumns(only_at_edges),
+        .withColumns(
+            {"at_edge": before.isNull() | after.isNull(), "near": _following(in_stretch, reach)}
+        ),
         "neighbours",
     )
     # Rows at the edges also meet those across the cut, so it does not matter where Spark cuts.
     whole_ordering = Window.partitionBy("ordering").orderBy(*order)
-    across = _with_best_neighbour(compared.where("at_edge"), whole_ordering, reach, "stretch")
-    return compared.union(across).groupBy("cik", "tag_count").agg(F.max("peer").alias("peer"))
+    ahead = [F.lead(F.struct("cik", "stretch"), n + 1).over(whole_ordering) for n in range(reach)]
+    beyond_cut = F.filter("ahead", lambda other: other.stretch != F.col("stretch")).cik
+    across = placed.where("at_edge").withColumn("ahead", F.array(*ahead)).select("cik", beyond_cut)
+    listed = placed.select("cik", "near").union(across)
+    return listed.select("cik", F.explode("near").alias("other"))
+
+
+def _similarities(pairs: DataFrame, tags: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each distinct pair, as ``large`` and ``small``, with the Jaccard similarity of all its tags.
+
+    The numbers of parts are powers of two, so a part of the larger set meets one of the smaller.
+    """
+    parts = (
+        attach(tags, sizes, ["cik"])
+        .groupBy("cik", F.pmod("tag", "parts").alias("part"))
+        .agg(F.collect_list("tag").alias("tags"))
+    )
+    sized = sizes.select("cik", F.struct("tag_count", "parts", "cik"))
+    large, small = F.col("large"), F.col("small")
+    shared = F.sum(F.size(F.array_intersect("tags", "small_tags")))
+    return (
+        pairs.join(sized.toDF("cik", "one"), "cik")
+        .join(sized.toDF("other", "two"), "other")
+        .select(F.greatest("one", "two").alias("large"), F.least("one", "two").alias("small"))
+        .distinct()
+        .withColumn("cik", large.cik)
+        .join(parts, "cik")
+        .withColumns({"cik": small.cik, "part": F.pmod("part", small.parts)})
+        .join(parts.toDF("cik", "part", "small_tags"), ["cik", "part"], "left")
+        .withColumn("small_tags", F.coalesce("small_tags", F.array()))
+        .groupBy("large", "small")
+        .agg((shared / (large.tag_count + small.tag_count - shared)).alias("similarity"))
+    )
 
 
 def nearest_peers(
     company_tags: DataFrame,
     orderings: int = ORDERINGS,
     reach: int = REACH,
-    sketch_size: int = SKETCH_SIZE,
+    tags_per_part: int = TAGS_PER_PART,
 ) -> DataFrame:
     """From ``(cik, tag)`` rows, a close peer of each company and their exact Jaccard similarity."""
-    tags = materialize(company_tags.select("cik", "tag").distinct(), "company-tags")
-    pairs = _choose_peers(_sketches(tags, sketch_size), orderings, reach).select(
-        "cik", F.col("peer.cik").alias("peer_cik"), F.expr("tag_count + peer.tag_count AS both")
-    )
-    peer_tags = tags.toDF("peer_cik", "tag").withColumn("shared", F.lit(True))
-    shared = F.count("shared")
-    return (
-        tags.join(pairs, "cik")
-        .join(peer_tags, ["peer_cik", "tag"], "left")
-        .groupBy("cik", "peer_cik", "both")
-        .agg((shared / (F.col("both") - shared)).alias("similarity"))
-        .drop("both")
+    hashed = company_tags.select("cik", F.xxhash64("tag").alias("tag"))
+    tags = materialize(hashed.distinct(), "company-tags")
+    parts = F.pow(2, F.ceil(F.log2(F.ceil(F.count("*") / tags_per_part)))).cast("long")
+    counts = F.count("*").alias("tag_count"), parts.alias("parts")
+    sizes = materialize(tags.groupBy("cik").agg(*counts), "tag-counts")
+    both_ways = F.stack(F.lit(2), "large.cik", "small.cik", "small.cik", "large.cik")
+    best = (
+        _similarities(_neighbours(tags, orderings, reach), tags, sizes)
+        .select(both_ways.alias("cik", "peer_cik"), "similarity")
+        .groupBy("cik")
+        .agg(F.max(F.struct("similarity", "peer_cik")).alias("best"))
     )
+    return sizes.join(best, "cik", "left").select("cik", "best.peer_cik", "best.similarity")

@@ -66,6 +66,13 @@ def test_peers_stay_close_among_thousands_of_which_a_third_are_alike(spark, larg
     assert close >= 95
 
 
+def test_peers_are_chosen_by_all_tags_of_large_sets(spark):
+    spans = (range(1000), range(500), range(440, 1440))
+    sets = {cik: {cik // 3 * 10_000 + tag for tag in spans[cik % 3]} for cik in range(120)}
+    for cik, peer, similarity in peers.nearest_peers(company_tags(spark, sets)).collect():
+        assert (peer, similarity) == [(cik + 1, 0.5), (cik - 1, 0.5), (cik - 2, 7 / 18)][cik % 3]
+
+
 def test_peers_do_not_depend_on_partitioning(spark, small_dir):
     tags = company_tags(spark, tag_sets(small_dir))
     together = peers.nearest_peers(tags, orderings=2, reach=2).collect()
@@ -73,9 +80,9 @@ def test_peers_do_not_depend_on_partitioning(spark, small_dir):
         assert_rows(peers.nearest_peers(tags, orderings=2, reach=2), together)
 
 
-def test_similarity_is_exact_beyond_the_sketch_and_null_without_a_peer(spark):
+def test_similarity_is_exact_across_parts_and_null_without_a_peer(spark):
     pair = company_tags(spark, {1: range(100), 2: range(50, 200)})
-    assert_rows(peers.nearest_peers(pair, sketch_size=8), [(1, 2, 0.25), (2, 1, 0.25)])
+    assert_rows(peers.nearest_peers(pair, tags_per_part=8), [(1, 2, 0.25), (2, 1, 0.25)])
     assert_rows(peers.nearest_peers(pair.where("cik = 1")), [(1, None, None)])
 
 
@@ -97,6 +104,14 @@ def test_forecasts_ignore_later_quarters(spark, small_dir):
     assert_rows(with_future, without.collect())
 
 
+def test_forecasts_draw_on_all_earlier_quarters(spark):
+    origin = date(2018, 6, 30)
+    history = [(1, quarter_of(origin) - age, 1e6 * 0.97 ** max(age, 40)) for age in range(120)]
+    revenue = spark.createDataFrame(history, "cik long, quarter int, value double")
+    rows = forecast.forecast_year(revenue, origin).collect()
+    assert len(rows) == 4 and all(row.forecast > 1.02 * row.baseline for row in rows)
+
+
 def test_labels_of_new_releases_are_mostly_recognised(spark, large_dir):
     rows = models.classify_line_labels(spark, large_dir).collect()
     assert all(row.predicted_tag for row in rows)
