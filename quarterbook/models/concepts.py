@@ -47,15 +47,8 @@ def _describe_tags(uses: DataFrame, tag_defs: DataFrame) -> DataFrame:
 
 def _renamed(facts: DataFrame, filings: DataFrame, tags: DataFrame) -> DataFrame:
     """The pairs of tags of one kind that some company replaced one by the other."""
-    links = replacement_links(facts, filings).select("old_tag", "new_tag").distinct()
-    kinds = tags.select("tag", "kind")
-    return (
-        links.toDF("tag", "other")
-        .join(kinds, "tag")
-        .join(kinds.toDF("other", "other_kind"), "other")
-        .where(_SAME_KIND)
-        .select("tag", "other")
-    )
+    links = replacement_links(facts, filings, kinds=tags)
+    return links.select("old_tag", "new_tag").distinct().toDF("tag", "other")
 
 
 def _printed_labels(lines: DataFrame, filings: DataFrame, tags: DataFrame) -> DataFrame:

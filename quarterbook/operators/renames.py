@@ -3,10 +3,11 @@
 A company *replaces* one tag by another if it stops using the first before it starts using the
 second, and at least two figures (date, duration, unit and value) occur under both.
 
-Such a pair is a cycle tag, figure, tag, figure, and can be found from either corner. Figures with
-few tags are searched for their old and new tags. A *crowded* figure, such as a 1 that thousands of
-tags share, would give too many of those, so there the tags are grouped by two figures instead and
-each is linked to just two of its group. That connects exactly the same tags.
+Such a pair is a cycle tag, figure, tag, figure. Each cycle is found once, from its corner with the
+most neighbours, by stepping only onto corners with fewer (Chiba and Nishizeki, "Arboricity and
+Subgraph Listing Algorithms", 1985). So the work is about linear both for a few tags with many
+figures and for many tags with a few. Tags that meet in the same two figures are not paired, but
+each linked to the oldest and the newest that it may be linked to, which connects the same tags.
 """
 
 from pyspark.sql import DataFrame
@@ -17,18 +18,15 @@ from quarterbook.operators.graph import smallest_connected
 from quarterbook.operators.skew import attach
 from quarterbook.sources.storage import materialize
 
-CROWDED_ABOVE = 16
+# Stand in for the kind of a tag that has none, and for all kinds together.
+_UNKNOWN, _ANY = "unknown", "any"
 
 
 def _with_a_counterpart(uses: DataFrame, group: list[str]) -> DataFrame:
     """The uses that end before another of their group begins, or begin after another has ended."""
     extremes = (
         uses.groupBy(*group)
-        .agg(
-            F.min("last").alias("first_end"),
-            F.max("first").alias("last_begin"),
-            F.count("*").alias("tags"),
-        )
+        .agg(F.min("last").alias("first_end"), F.max("first").alias("last_begin"))
         .where("first_end < last_begin")
     )
     return (
@@ -38,7 +36,7 @@ def _with_a_counterpart(uses: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def _carried_figures(facts: DataFrame, filings: DataFrame) -> DataFrame:
+def _candidate_uses(facts: DataFrame, filings: DataFrame) -> DataFrame:
     """Distinct (company, tag, figure) rows that could take part in a replacement."""
     stated = with_filing(company_figures(facts).where("value <> 0"), filings, "cik", "accepted")
     spans = stated.groupBy("cik", "tag").agg(
@@ -53,50 +51,92 @@ def _carried_figures(facts: DataFrame, filings: DataFrame) -> DataFrame:
     return _with_a_counterpart(materialize(uses, "tag-uses"), ["cik", "figure"])
 
 
-def _links_by_sparse_figures(sparse: DataFrame) -> DataFrame:
-    old = sparse.select("cik", "figure", F.col("tag").alias("old_tag"), "last")
-    new = sparse.select("cik", "figure", F.col("tag").alias("new_tag"), "first")
+def _with_degrees(carried: DataFrame) -> DataFrame:
+    """Add the number of ``figures`` that a row's tag has, and of ``tags`` that its figure has."""
+    rows = carried
+    for corner, name in (("tag", "figures"), ("figure", "tags")):
+        degrees = carried.groupBy("cik", corner).agg(F.count("*").alias(name))
+        rows = attach(rows, degrees, ["cik", corner])
+    return rows
+
+
+def paths_from_tags(carried: DataFrame) -> DataFrame:
+    """Steps from a tag, ``top``, over a figure to a tag that replaces it or that it replaces."""
+    top = F.struct("figures", "tag", "first", "last", "kind").alias("top")
+    return (
+        carried.where("figures >= tags")
+        .select("cik", "figure", top)
+        .join(carried, ["cik", "figure"])
+        .where("(figures, tag) < (top.figures, top.tag)")
+        .where("last < top.first OR top.last < first")
+        .where(f"kind = top.kind OR '{_UNKNOWN}' IN (kind, top.kind)")
+    )
+
+
+def paths_from_figures(carried: DataFrame) -> DataFrame:
+    """Steps from a figure, ``top``, over a tag to another of its figures."""
     return (
-        old.join(new, ["cik", "figure"])
-        .where("last < first")
-        .groupBy("cik", "old_tag", "new_tag")
-        .count()
-        .where(F.col("count") >= 2)
-        .drop("count")
+        carried.where("figures < tags")
+        .select("cik", "tag", F.struct("tags", "figure").alias("top"))
+        .join(carried, ["cik", "tag"])
+        .where(F.struct("tags", "figure") < F.col("top"))
     )
 
 
-def _links_by_crowded_figures(carried: DataFrame) -> DataFrame:
-    crowded = carried.where("crowded").select("cik", "tag", F.col("figure").alias("anchor"))
-    anchor, figure = F.col("anchor"), F.col("figure")
-    sharing = carried.join(crowded, ["cik", "tag"]).where(~F.col("crowded") | (anchor < figure))
-    group = ["cik", "anchor", "figure"]
+def _links_from_tags(paths: DataFrame) -> DataFrame:
+    is_older = F.col("last") < F.col("top.first")
+    old, new = (
+        F.when(is_older, F.col(one)).otherwise(F.col(other))
+        for one, other in (("tag", "top.tag"), ("top.tag", "tag"))
+    )
+    counted = paths.groupBy("cik", old.alias("old_tag"), new.alias("new_tag")).count()
+    return counted.where(F.col("count") >= 2).drop("count")
+
+
+def _links_from_figures(paths: DataFrame) -> DataFrame:
+    """Link each tag to the hubs of its own kind and of no kind; one of no kind to those of all."""
+    kind, pool = F.col("kind"), ["cik", "top", "figure", "pool"]
     hubs = (
-        sharing.groupBy(*group)
+        paths.withColumn("pool", F.explode(F.array(kind, F.lit(_ANY))))
+        .groupBy(*pool)
         .agg(
             F.min(F.struct("last", "tag")).alias("oldest"),
             F.max(F.struct("first", "tag")).alias("newest"),
         )
-        .where("oldest.last < newest.first")
     )
+    fitting = F.when(kind == _UNKNOWN, F.lit([_ANY])).otherwise(F.array(kind, F.lit(_UNKNOWN)))
     links = F.stack(
         F.lit(2),
         *("oldest.tag", "tag", F.expr("oldest.last < first")),
         *("tag", "newest.tag", F.expr("last < newest.first")),
     ).alias("old_tag", "new_tag", "replaced")
-    return attach(sharing, hubs, group).select("cik", links).where("replaced").drop("replaced")
+    with_hubs = attach(paths.withColumn("pool", F.explode(fitting)), hubs, pool)
+    return with_hubs.select("cik", links).where("replaced").drop("replaced")
+
+
+def carried_figures(
+    facts: DataFrame, filings: DataFrame, kinds: DataFrame | None = None
+) -> DataFrame:
+    """The stored rows that cycles are searched in, with their degrees and their tag's kind."""
+    carried = _with_degrees(materialize(_candidate_uses(facts, filings), "carried-figures"))
+    kind = F.lit(_UNKNOWN)
+    if kinds is not None:
+        carried = attach(carried, kinds.select("tag", "kind"), ["tag"], "left")
+        kind = F.when(F.col("kind").isNull(), kind).otherwise(F.to_json(F.struct("kind")))
+    return materialize(carried.withColumn("kind", kind), "ranked-figures")
 
 
 def replacement_links(
-    facts: DataFrame, filings: DataFrame, crowded_above: int = CROWDED_ABOVE
+    facts: DataFrame, filings: DataFrame, kinds: DataFrame | None = None
 ) -> DataFrame:
-    """Distinct replacements ``(cik, old_tag, new_tag)``, enough to connect all that are linked."""
-    carried = materialize(
-        _carried_figures(facts, filings).withColumn("crowded", F.col("tags") > crowded_above),
-        "carried-figures",
-    )
-    sparse = _links_by_sparse_figures(carried.where("NOT crowded"))
-    return sparse.unionByName(_links_by_crowded_figures(carried)).distinct()
+    """Distinct replacements ``(cik, old_tag, new_tag)``, enough to connect all that are linked.
+
+    With ``kinds``, one row of ``tag`` and ``kind`` per tag, no tag replaces one of another kind. A
+    tag whose kind is null or not listed fits all.
+    """
+    carried = carried_figures(facts, filings, kinds)
+    links = _links_from_tags(paths_from_tags(carried))
+    return links.unionByName(_links_from_figures(paths_from_figures(carried))).distinct()
 
 
 def synonym_groups(links: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from unittest import mock
 
 import pytest
 
+from quarterbook.models.concepts import learn_concepts
 from quarterbook.operators import graph, renames
 from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.plans.taxonomy_sql import TAG_SYNONYM_GROUPS
-from tests.building import fact, filing, write_tables
+from tests.building import fact, filing, frame, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 
 
@@ -34,8 +35,8 @@ def test_text_nodes_are_ordered_by_code_points(spark):
     assert_rows(graph.smallest_connected(links), [("a", "Z"), ("\U0001f4c8", "Ａ")])
 
 
-@pytest.mark.parametrize("crowded_above", [0, 4, 1_000])
-def test_crowded_figures_connect_the_same_tags_as_comparing_all(spark, tmp_path, crowded_above):
+@pytest.mark.parametrize("figures", [3, 4])
+def test_crowded_figures_connect_the_same_tags_as_comparing_all(spark, tmp_path, figures):
     rng = random.Random(3)
     years, companies = range(2011, 2016), range(6)
     filings = [
@@ -48,8 +49,52 @@ def test_crowded_figures_connect_the_same_tags_as_comparing_all(spark, tmp_path,
         for cik in companies
         for number in range(14)
         for used in [rng.sample(years, rng.choice([1, 2]))]
-        for value in rng.choices(range(12), [3, 9, 4, *[1] * 9], k=3)
+        for value in rng.choices(range(12), [3, 9, 4, *[1] * 9], k=figures)
     ]
     data_dir = write_tables(tmp_path, filings=filings, facts=facts)
-    links = renames.replacement_links(*facts_and_filings(spark, data_dir), crowded_above)
+    links = renames.replacement_links(*facts_and_filings(spark, data_dir))
     assert 10 < assert_matches_sql(renames.synonym_groups(links), data_dir, TAG_SYNONYM_GROUPS) < 70
+
+
+def restating(spark, shapes):
+    """Per company, tags that all state the same figures: even ones at first, odd ones later."""
+    filings = [
+        filing(f"{cik}-{era}", cik=cik, accepted=datetime(2012 + era, 1, 1))
+        for cik in range(len(shapes))
+        for era in (0, 1)
+    ]
+    facts = [
+        fact(f"{cik}-{number % 2}", 20101231, value + 1, tag=f"Tag{cik}x{number:04}")
+        for cik, (tags, figures) in enumerate(shapes)
+        for number in range(tags)
+        for value in range(figures)
+    ]
+    return frame(spark, "facts", facts), frame(spark, "filings", filings)
+
+
+def test_a_rename_within_one_kind_is_kept_among_any_number_of_other_tags(spark):
+    shapes = [(16, 2), (17, 2), (200, 2), (17, 40)]
+    definitions = [
+        {"tag": f"Tag{cik}x{number:04}", "custom": 0, "datatype": f"kind{number // 2}"}
+        for cik, (tags, _) in enumerate(shapes)
+        for number in range(tags)
+    ]
+    others = frame(spark, "statement_lines", []), frame(spark, "tag_defs", definitions)
+    mapping = learn_concepts(*restating(spark, shapes), *others)
+    tags = [definition["tag"] for definition in definitions]
+    expected = [(tag, f"{tag[:-4]}{int(tag[-4:]) // 2 * 2:04}") for tag in tags]
+    assert_rows(mapping.select("tag", "concept"), expected)
+
+
+def test_a_tag_of_no_kind_links_tags_of_any_kind(spark):
+    known = [(f"Tag0x{number:04}", number) for number in range(8) if number != 3]
+    kinds = spark.createDataFrame(known, ["tag", "kind"])
+    links = renames.replacement_links(*restating(spark, [(8, 2)]), kinds)
+    assert_rows(links, [(0, f"Tag0x{old:04}", "Tag0x0003") for old in (0, 2, 4, 6)])
+
+
+def test_the_search_for_renames_stays_about_linear_in_either_direction(spark):
+    carried = renames.carried_figures(*restating(spark, [(17, 5_000), (5_000, 2)]))
+    from_tags, from_figures = renames.paths_from_tags(carried), renames.paths_from_figures(carried)
+    assert_rows(from_tags.groupBy("cik").count(), [(0, 9 * 8 * 5_000)])
+    assert_rows(from_figures.groupBy("cik").count(), [(1, 5_000)])
