@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.conventions import AMENDABLE_FORMS, BASES, PERIODIC_FORMS, QUARTER, YEAR
 from quarterbook.functions.numbers import TOTAL, ratio
-from quarterbook.operators.skew import sort_prefix
+from quarterbook.operators.skew import attach, sort_prefix
 from quarterbook.sources.schemas import LATEST_FACTS
 
 # What restatements compete on in the quarterly and annual tables. It ignores units and
@@ -54,6 +54,21 @@ def with_filing(rows: DataFrame, filings: DataFrame, *columns: str) -> DataFrame
     return rows.join(filings.select("adsh", *columns), "adsh")
 
 
+def without_filing(rows: DataFrame, filings: DataFrame) -> DataFrame:
+    """The rows that ``with_filing`` drops."""
+    return rows.join(filings, "adsh", "left_anti")
+
+
+def with_filing_spread(
+    rows: DataFrame, filings: DataFrame, *columns: str | Column, how: str = "inner"
+) -> DataFrame:
+    """``with_filing`` for rows that are next grouped by filing.
+
+    After a plain join, Spark would keep a very large filing in one task to save the next shuffle.
+    """
+    return attach(rows, filings.where("adsh IS NOT NULL").select("adsh", *columns), ["adsh"], how)
+
+
 def current_period_facts(facts: DataFrame, filings: DataFrame) -> DataFrame:
     """The facts about their filing's own period, with its ``cik``, ``form`` and ``period``."""
     return with_filing(facts, filings, "cik", "form", "period").where("ddate = period")
@@ -132,7 +147,7 @@ def annual_facts(facts: DataFrame, filings: DataFrame) -> DataFrame:
 
 def filing_values(facts: DataFrame, filings: DataFrame, *columns: str) -> DataFrame:
     """One row per filing and dated figure, with its greatest value and the filing's ``columns``."""
-    stated = with_filing(facts.where("ddate IS NOT NULL"), filings, *columns)
+    stated = with_filing_spread(facts.where("ddate IS NOT NULL"), filings, *columns)
     return stated.groupBy("adsh", *columns, *FIGURE_KEY).agg(F.max("value").alias("value"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.dates import unpack_date
 from quarterbook.functions.numbers import TOTAL
-from quarterbook.operators.facts import at_date, company_figures, with_tags
+from quarterbook.operators.facts import at_date, company_figures, with_filing_spread, with_tags
 from quarterbook.operators.skew import attach, repeat_rows
 
 OK, REPEAT = "ok", "repeat"
@@ -19,7 +19,6 @@ def check_facts(facts: DataFrame, filings: DataFrame, tag_defs: DataFrame) -> Da
 
     Copies are counted, not ranked, so any number of them is combined before the shuffle.
     """
-    headers = filings.select("adsh", "filed", F.lit(True).alias("has_filing"))
     definitions = tag_defs.select("tag", "version").distinct().withColumn("defined", F.lit(True))
     verdict = (
         F.when(F.col("has_filing").isNull(), "no_filing")
@@ -30,7 +29,7 @@ def check_facts(facts: DataFrame, filings: DataFrame, tag_defs: DataFrame) -> Da
         .otherwise(OK)
     )
     distinct = (
-        facts.join(headers, "adsh", "left")
+        with_filing_spread(facts, filings, "filed", F.lit(True).alias("has_filing"), how="left")
         .groupBy(*facts.columns, "filed", "has_filing")
         .agg(F.count("*").alias("copies"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.conventions import INCOME_STATEMENT
 from quarterbook.functions.numbers import int_div
-from quarterbook.operators.facts import at_date, with_filing
+from quarterbook.operators.facts import at_date, with_filing, with_filing_spread
 from quarterbook.operators.membership import once_per_listing
 from quarterbook.operators.skew import attach
 
@@ -51,7 +51,7 @@ def all_statements(filings: DataFrame, lines: DataFrame, facts: DataFrame) -> Da
     is_current = F.col("ddate") == F.col("period")
     is_prior = int_div(F.col("ddate"), 100) == int_div(F.col("period"), 100) - 100
     figures = (
-        with_filing(facts.where("coreg IS NULL"), filings, "period")
+        with_filing_spread(facts.where("coreg IS NULL"), filings, "period")
         .where(is_current | is_prior)
         .groupBy("adsh", "tag", "version", "qtrs", "uom")
         .agg(
@@ -61,7 +61,7 @@ def all_statements(filings: DataFrame, lines: DataFrame, facts: DataFrame) -> Da
         )
         .where("at_period")
     )
-    printed = lines.join(filings, "adsh", "left_semi").select(*LINE_KEY).distinct()
+    printed = with_filing_spread(lines, filings, how="left_semi").select(*LINE_KEY).distinct()
     valued = attach(printed, figures, ["adsh", "tag", "version"], "left")
     return valued.select(*LINE_KEY, "qtrs", "uom", "value", "prior_value")
 

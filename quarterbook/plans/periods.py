@@ -11,7 +11,7 @@ from quarterbook.functions.dates import (
     unpack_date,
 )
 from quarterbook.operators.companies import fiscal_quarter_ends
-from quarterbook.operators.facts import of_forms, with_filing
+from quarterbook.operators.facts import of_forms, with_filing_spread
 from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources.tables import read_table
 
@@ -77,7 +77,7 @@ def comparative_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     months_back = month_number(_period()) - month_number(unpack_date(F.col("ddate")))
     stated = F.collect_set(months_back)
     return (
-        with_filing(*facts_and_filings(spark, data_dir), "period")
+        with_filing_spread(*facts_and_filings(spark, data_dir), "period")
         .groupBy("adsh")
         .agg(
             F.size(stated).alias("month_count"),

@@ -10,14 +10,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarterbook.conventions import NET_INCOME_TAG
 from quarterbook.jobs.bucketing import bucket_by_filing
-from quarterbook.operators import companies, facts, history, ordering, skew
+from quarterbook.operators import companies, facts, history, ordering, quality, skew
 from quarterbook.plans import companies_sql, history_sql, revenue_sql
 from quarterbook.plans.catalog import all_queries
 from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.session import TUNING, build_session
 from quarterbook.sources import file_tasks, storage, text_tables
 from quarterbook.sources.schemas import RELEASE_TABLES, SCHEMAS
-from tests.building import filing, frame, settings
+from quarterbook.sources.tables import read_tables
+from tests.building import fact, filing, frame, printed_line, settings, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 
 # As on a large cluster: nothing is small enough to broadcast, and a hot partition stands out.
@@ -58,6 +59,57 @@ def test_attaching_a_summary_splits_a_hot_key(spark, hot_rows, capsys):
         assert "skew=true" in plan_of(counted, capsys)
 
 
+@pytest.fixture(scope="module")
+def hot_filing_dir(spark, tmp_path_factory):
+    """A third of the facts and of the printed lines belong to one filing."""
+    owners = [f"A{0 if number % 3 == 0 else number % 2_000}" for number in range(30_000)]
+    tables = {
+        "filings": [filing(f"A{number}", cik=number) for number in range(2_000)],
+        "facts": [
+            fact(adsh, 20190331 - n % 2 * n, n, tag=f"Tag{n}") for n, adsh in enumerate(owners)
+        ],
+        "statement_lines": [printed_line(adsh, n, tag=f"Tag{n}") for n, adsh in enumerate(owners)],
+        "tag_defs": [],
+    }
+    single = write_tables(tmp_path_factory.mktemp("single files"), **tables)
+    folder = tmp_path_factory.mktemp("hot filing")
+    for name, rows in zip(tables, read_tables(spark, single, *tables)):
+        rows.repartition(8).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def checked_facts(spark, data_dir):
+    return quality.check_facts(*read_tables(spark, data_dir, "facts", "filings", "tag_defs"))
+
+
+def versions(spark, data_dir):
+    return history.version_history(*facts_and_filings(spark, data_dir))
+
+
+def values_per_filing(spark, data_dir):
+    """The step that the restatement model stores before it learns."""
+    return facts.filing_values(*facts_and_filings(spark, data_dir), "cik", "form", "period")
+
+
+@pytest.mark.parametrize(
+    ("query", "joins"),
+    [
+        (all_queries()["latest_facts_amended"], 1),
+        (versions, 1),
+        (all_queries()["all_statements"], 2),
+        (all_queries()["comparative_coverage"], 1),
+        (checked_facts, 1),
+        (values_per_filing, 1),
+    ],
+)
+def test_a_hot_filing_is_split_in_any_session(spark, hot_filing_dir, capsys, query, joins):
+    with settings(spark, AT_SCALE):
+        rows = query(spark, hot_filing_dir)
+        assert rows.toArrow().num_rows
+        split = re.findall(r"skew=true.*\nLeft keys.*adsh", plan_of(rows, capsys))
+    assert len(split) >= joins
+
+
 def test_many_copies_of_one_row_are_made_by_several_tasks(spark):
     counted = spark.createDataFrame(
         [("many", 1_001), ("one", 1), ("none", 0)], "name string, n long"
@@ -71,8 +123,8 @@ def test_many_copies_of_one_row_are_made_by_several_tasks(spark):
 @pytest.mark.parametrize("slice_rows", [1, 4, 30])
 def test_slices_of_any_size_change_no_history(spark, tangled_dir, slice_rows):
     raw, filings = facts_and_filings(spark, tangled_dir)
-    versions = history.version_history(raw, filings, slice_rows)
-    assert_matches_sql(versions, tangled_dir, history_sql.FACT_VERSION_HISTORY)
+    sliced = history.version_history(raw, filings, slice_rows)
+    assert_matches_sql(sliced, tangled_dir, history_sql.FACT_VERSION_HISTORY)
     names = companies.name_history(filings, slice_rows)
     assert_matches_sql(names, tangled_dir, companies_sql.COMPANY_NAME_HISTORY)
     uncut = history.amended_reports(filings).collect()
