@@ -10,14 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.conventions import REVENUE_TAGS, STUDY_PERIOD, DateRange
-from quarterbook.functions.arrays import priority
+from quarterbook.conventions import REVENUE_TAGS, STUDY_PERIOD, YEAR, DateRange
 from quarterbook.functions.dates import packed_quarter
 from quarterbook.functions.numbers import or_zero, ratio, sum_or_zero
 from quarterbook.operators import series
 from quarterbook.operators.calendar import total_per_quarter, with_quarter_end
-from quarterbook.operators.facts import company_figures, with_tags
-from quarterbook.operators.membership import listing_counts, member_quarters
+from quarterbook.operators.facts import with_tags
+from quarterbook.operators.membership import (
+    listing_counts,
+    member_quarters,
+    once_per_listing,
+    spell_quarters,
+)
 
 
 def listed_series(
@@ -64,6 +68,13 @@ def index_revenue(
     return plain_totals(plain_contributions(entries, spells, span), span)
 
 
+def plain_rows(latest: DataFrame, spells: DataFrame, span: DateRange) -> DataFrame:
+    """The revenue rows that ``index_revenue`` sums: once per listing and per covering spell."""
+    covered = spell_quarters(spells, span).select("cik", "quarter")
+    rows = series.plain_series(once_per_listing(latest, spells)).join(covered, ["cik", "quarter"])
+    return rows.select("cik", "quarter", "tag", "value", "is_derived")
+
+
 def member_values(strict: DataFrame, spells: DataFrame, span: DateRange) -> DataFrame:
     """One row per member and quarter, with its ``value`` in a strict series or null."""
     members = member_quarters(spells, span, open_ended=True).drop("spells")
@@ -98,19 +109,23 @@ def profit_and_loss_totals(values: DataFrame, span: DateRange) -> DataFrame:
 
 
 def totals_by_unit(
-    quarterly: DataFrame, spells: DataFrame, span: DateRange, tags: Sequence[str] = REVENUE_TAGS
+    periodic: DataFrame, spells: DataFrame, span: DateRange, tags: Sequence[str] = REVENUE_TAGS
 ) -> DataFrame:
-    """Per quarter and unit, the members that report in it and the sum of their values.
+    """The strict totals, split by the unit of the fact that each member's value comes from.
 
-    A member adds one value to each of its units: that of the best tag, last stated.
+    For a derived quarter that is the annual fact. Of equal facts, the greatest unit counts.
     """
-    best = F.max(F.struct(-priority(F.col("tag"), tags), "period", "ddate", "value"))["value"]
+    rows = with_tags(periodic, tags).where(F.col("period").isNotNull())
+    source = {"quarter": packed_quarter(F.col("ddate")), "is_derived": F.col("basis") == YEAR}
+    units = (
+        rows.withColumns(source)
+        .groupBy("cik", "tag", *source)
+        .agg(F.max(F.struct("period", "ddate", "value", "uom"))["uom"].alias("uom"))
+    )
+    values = member_values(series.strict_series(series.tally_facts(rows, tags), tags), spells, span)
     return with_quarter_end(
-        with_tags(company_figures(quarterly), tags)
-        .where(F.col("period").isNotNull())
-        .groupBy("cik", packed_quarter(F.col("ddate")).alias("quarter"), "uom")
-        .agg(best.alias("value"))
-        .join(member_quarters(spells, span, open_ended=True), ["cik", "quarter"])
+        values.where(F.col("value").isNotNull())
+        .join(units, ["cik", "tag", *source])
         .groupBy("quarter", "uom")
         .agg(F.count("*").alias("reporting_count"), F.sum("value").alias("revenue"))
     )

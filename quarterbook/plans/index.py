@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.conventions import NET_INCOME_TAGS, QUARTER, REVENUE_TAGS, STUDY_PERIOD, DateRange
+from quarterbook.conventions import NET_INCOME_TAGS, REVENUE_TAGS, STUDY_PERIOD, DateRange
 from quarterbook.operators import index, series
 from quarterbook.operators.calendar import with_quarter_end, within
 from quarterbook.operators.facts import periodic_facts
@@ -71,13 +71,14 @@ def index_revenue_overcount(
 def index_revenue_by_currency(
     spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
 ) -> DataFrame:
-    """The members' reported revenue by currency, since the totals add currencies unconverted.
+    """The strict index total split by currency, since it adds currencies unconverted.
 
-    A member that reports in two currencies counts under both. Derived quarters are left out.
+    Each member's value counts under the currency of the fact that it comes from, a derived quarter
+    under that of its annual fact. A quarter's rows add up to ``index_revenue_strict``.
     """
     facts, filings, members = read_tables(spark, data_dir, "facts", "filings", "index_members")
-    quarterly = periodic_facts(facts, ever_listed(filings, members), [QUARTER])
-    return index.totals_by_unit(quarterly, member_spells(spark, data_dir), span)
+    periodic = periodic_facts(facts, ever_listed(filings, members))
+    return index.totals_by_unit(periodic, member_spells(spark, data_dir), span)
 
 
 def index_net_income(
@@ -114,10 +115,23 @@ def index_revenue_bridge(
 
 
 def member_revenues(
-    spark: SparkSession, data_dir: str, *, span: DateRange = STUDY_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    span: DateRange = STUDY_PERIOD,
+    plain: bool = False,
+    facts_dir: str | None = None,
 ) -> DataFrame:
-    """Every member of every quarter end with its strict revenue there, null if it has none."""
-    return with_quarter_end(_member_values(spark, data_dir, span))
+    """Every member of every quarter end with its strict revenue there, null if it has none.
+
+    With ``plain``, the rows that add up to ``index_revenue`` instead, from the stored facts in
+    ``facts_dir`` if that is given.
+    """
+    if not plain:
+        return with_quarter_end(_member_values(spark, data_dir, span))
+    members = read_table(spark, data_dir, "index_members")
+    latest = stored_facts(spark, data_dir, facts_dir, tags=REVENUE_TAGS, members=members)
+    return with_quarter_end(index.plain_rows(latest, member_spells(spark, data_dir), span))
 
 
 def market_revenue(

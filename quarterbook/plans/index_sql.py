@@ -47,17 +47,17 @@ FROM ({CALENDAR}) LEFT JOIN ({MEMBER_REVENUES}) USING (quarter_end) GROUP BY qua
 """
 
 INDEX_REVENUE_BY_CURRENCY = f"""
-SELECT quarter_end, uom, count(*) AS reporting_count, sum(value) AS revenue
-FROM (
-    SELECT cik, {FACT_QUARTER} AS quarter_end, uom, value FROM facts JOIN filings USING (adsh)
-    WHERE form IN ('10-K', '10-Q') AND tag IN {REVENUE} AND qtrs = 1 AND coreg IS NULL
-      AND value IS NOT NULL AND period IS NOT NULL
+WITH sources AS (
+    SELECT cik, {FACT_QUARTER} AS quarter_end, tag, basis = 'year' AS is_derived, uom
+    FROM ({latest_facts(extra_keys=", uom")})
     QUALIFY row_number() OVER (
-        PARTITION BY cik, quarter_end, uom
-        ORDER BY list_position({REVENUE}, tag), period DESC, ddate DESC, value DESC
+        PARTITION BY cik, quarter_end, tag, basis
+        ORDER BY period DESC, ddate DESC, value DESC NULLS LAST, uom DESC NULLS LAST
     ) = 1
-) SEMI JOIN ({MEMBER_REVENUES}) USING (cik, quarter_end)
-GROUP BY ALL
+)
+SELECT quarter_end, uom, count(*) AS reporting_count, sum(value) AS revenue
+FROM ({MEMBER_REVENUES}) JOIN sources USING (cik, quarter_end, tag, is_derived)
+WHERE value IS NOT NULL GROUP BY ALL
 """
 
 INDEX_NET_INCOME = f"""

@@ -4,8 +4,10 @@ from datetime import date
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from quarterbook.conventions import DateRange
+from quarterbook.functions.numbers import sum_or_zero
 from quarterbook.jobs.fact_tables import build_fact_tables
 from quarterbook.operators import index, membership, series
 from quarterbook.operators.facts import periodic_facts
@@ -124,3 +126,41 @@ def test_an_unclear_correction_is_an_error(spark, tmp_path, lines):
     path.write_text(f"CIK,End Date\n{lines}\n")
     with pytest.raises(SparkRuntimeException, match="no single readable correction"):
         read_override_csv(spark, str(path)).collect()
+
+
+def test_currencies_follow_restatements_nulls_and_derived_quarters(spark, tmp_path):
+    filings = [
+        filing(f"{age}{cik}", period, cik=cik)
+        for cik in (1, 2, 3)
+        for age, period in (("old", 20180331), ("new", 20190331))
+    ]
+    facts = [
+        fact("old1", 20180331, 100, uom="EUR"),
+        fact("new1", 20180331, 120),
+        fact("old2", 20180331, 5, uom="CAD"),
+        fact("new2", 20180331, None, uom="CAD"),
+        *(fact("new3", day, 1, uom="JPY") for day in (20170630, 20170930, 20171231, 20180630)),
+        fact("new3", 20180331, 10, uom="JPY", qtrs=4),
+    ]
+    members = [member(cik) for cik in (1, 2, 3)]
+    data_dir = write_tables(tmp_path, filings=filings, facts=facts, index_members=members)
+    split = index_queries.index_revenue_by_currency(spark, data_dir, span=THAT_DAY)
+    assert_rows(split, [(DAY, "USD", 1, 120), (DAY, "JPY", 1, 7)])
+
+
+def test_currencies_add_up_to_the_strict_total(spark, large_dir):
+    split = index_queries.index_revenue_by_currency(spark, large_dir)
+    totals = index_queries.index_revenue_strict(spark, large_dir)
+    assert_rows(
+        split.groupBy("quarter_end").sum("revenue", "reporting_count"),
+        totals.select("quarter_end", "revenue", "reporting_count").collect(),
+    )
+
+
+def test_the_plain_member_rows_add_up_to_the_plain_total(spark, tangled_dir):
+    rows = index_queries.member_revenues(spark, tangled_dir, plain=True)
+    totals = index_queries.index_revenue(spark, tangled_dir).where("revenue_rows > 0")
+    assert_rows(
+        rows.groupBy("quarter_end").agg(sum_or_zero(F.col("value")), F.count("*")),
+        totals.select("quarter_end", "known_revenue", "revenue_rows").collect(),
+    )
