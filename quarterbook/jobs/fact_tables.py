@@ -1,7 +1,8 @@
 """The stored quarterly and annual fact tables: built whole, or kept current by merging.
 
 The two are stored side by side and told apart by ``basis``, so one pass over the raw facts serves
-both. Built whole, they are ``latest_facts.parquet/basis=quarter`` and ``.../basis=year``.
+both. Built whole, they are ``latest_facts.parquet/basis=quarter`` and ``.../basis=year``, with each
+file ordered by tag and company, so that a lookup skips most of it.
 """
 
 from collections.abc import Sequence
@@ -31,7 +32,7 @@ def build_fact_table(
     facts: DataFrame, filings: DataFrame, out_dir: str, basis: str, *, overwrite: bool = False
 ) -> DataFrame:
     """Store one of the tables and return its rows. It must not exist, unless ``overwrite``."""
-    rows = latest_facts(facts, filings, [basis]).drop("basis")
+    rows = latest_facts(facts, filings, [basis]).drop("basis").sortWithinPartitions("tag", "cik")
     return store_table(rows, fact_table_path(out_dir, basis), overwrite=overwrite)
 
 
@@ -40,17 +41,18 @@ def build_fact_tables(
 ) -> None:
     """Store both tables at once. Neither must exist, unless ``overwrite``."""
     spark, both = facts.sparkSession, table_path(out_dir, LATEST)
-    write_table(latest_facts(facts, filings), both, overwrite=overwrite, partition_by=["basis"])
+    rows = latest_facts(facts, filings).sortWithinPartitions("basis", "tag", "cik")
+    write_table(rows, both, overwrite=overwrite, partition_by=["basis"])
     # A table without rows gets its folder too, which tells it from one that was never built.
     for path in (fact_table_path(out_dir, basis) for basis in BASES):
         if not storage.exists(spark, path):
             write_table(empty_table(spark, LATEST_FACTS), path)
 
 
-def read_fact_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Both stored tables, with their ``basis``. Fails if one of them has not been built."""
+def read_fact_tables(spark: SparkSession, folder: str, bases: Sequence[str] = BASES) -> DataFrame:
+    """The stored tables, with their ``basis``. Fails if one of them has not been built."""
     reader = spark.read.schema(LATEST_FACTS).option("basePath", table_path(folder, LATEST))
-    stored = reader.parquet(*(fact_table_path(folder, basis) for basis in BASES))
+    stored = reader.parquet(*(fact_table_path(folder, basis) for basis in bases))
     return stored.select("basis", *LATEST_FACTS.names)
 
 

@@ -27,13 +27,13 @@ def named_like(filings: DataFrame, text: str) -> DataFrame:
     return filings.where(F.col("name").contains(text))
 
 
-def filings_of_company(filings: DataFrame, text: str) -> DataFrame:
-    """All filings, under any name, of the smallest company id ever named like ``text``.
+def of_company(rows: DataFrame, filings: DataFrame, text: str) -> DataFrame:
+    """All rows, under any name, of the smallest company id ever named like ``text``.
 
     They are stored, so that Spark knows how few they are and need not shuffle facts to meet them.
     """
     company = named_like(filings, text).agg(F.min("cik").alias("cik"))
-    return materialize(filings.join(F.broadcast(company), "cik", "left_semi"), "company-filings")
+    return materialize(rows.join(F.broadcast(company), "cik", "left_semi"), "company-rows")
 
 
 def name_history(filings: DataFrame, slice_rows: int = ROWS_PER_SLICE) -> DataFrame:

@@ -1,11 +1,13 @@
 """Companies: finding them, their net income, their names, calendars and co-filers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.conventions import NET_INCOME_TAG, NET_INCOME_TAGS, STUDY_PERIOD
+from quarterbook.conventions import NET_INCOME_TAG, NET_INCOME_TAGS, QUARTER, STUDY_PERIOD
+from quarterbook.jobs.fact_tables import read_fact_tables
 from quarterbook.operators import companies
 from quarterbook.operators.facts import of_companies, quarterly_facts, with_tags
 from quarterbook.operators.membership import ever_listed
@@ -25,23 +27,45 @@ def company_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "filings").select("cik").distinct()
 
 
-def company_facts(spark: SparkSession, data_dir: str, *, name: str = EXAMPLE_NAME) -> DataFrame:
-    """All latest quarterly facts of the company with the smallest id among those named so."""
+def _quarterly(
+    spark: SparkSession,
+    data_dir: str,
+    facts_dir: str | None,
+    tags: Sequence[str] | None,
+    of_wanted: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The latest quarterly facts of the wanted companies: as stored, or else from the raw facts."""
+
+    def tagged(rows: DataFrame) -> DataFrame:
+        return rows if tags is None else with_tags(rows, tags)
+
+    if facts_dir is not None:
+        stored = read_fact_tables(spark, facts_dir, [QUARTER]).drop("basis")
+        return of_wanted(tagged(stored)).select(*stored.columns)
     facts, filings = facts_and_filings(spark, data_dir)
-    return quarterly_facts(facts, companies.filings_of_company(filings, name))
+    return quarterly_facts(tagged(facts), of_wanted(filings))
+
+
+def _named(spark: SparkSession, data_dir: str, name: str) -> Callable[[DataFrame], DataFrame]:
+    return partial(companies.of_company, filings=read_table(spark, data_dir, "filings"), text=name)
+
+
+def company_facts(
+    spark: SparkSession, data_dir: str, *, name: str = EXAMPLE_NAME, facts_dir: str | None = None
+) -> DataFrame:
+    """All latest quarterly facts of the company with the smallest id among those named so."""
+    return _quarterly(spark, data_dir, facts_dir, None, _named(spark, data_dir, name))
 
 
 def company_net_income(
-    spark: SparkSession, data_dir: str, *, name: str = EXAMPLE_NAME
+    spark: SparkSession, data_dir: str, *, name: str = EXAMPLE_NAME, facts_dir: str | None = None
 ) -> DataFrame:
     """Find a company by name and list its latest restated quarterly net income, under both tags.
 
     If several companies match, the one with the smallest id is meant; if none does, there are no
     rows. Neither tag outranks the other, so a date can come twice. Dates stay packed integers.
     """
-    facts, filings = facts_and_filings(spark, data_dir)
-    own = companies.filings_of_company(filings, name)
-    income = quarterly_facts(with_tags(facts, NET_INCOME_TAGS), own)
+    income = _quarterly(spark, data_dir, facts_dir, NET_INCOME_TAGS, _named(spark, data_dir, name))
     return income.select("ddate", "period", "value")
 
 
@@ -51,10 +75,10 @@ def tagged_facts(
     *,
     tags: Sequence[str] = NET_INCOME_TAGS,
     ciks: Sequence[int] | None = None,
+    facts_dir: str | None = None,
 ) -> DataFrame:
     """The latest quarterly facts of some tags, for the given companies or for all."""
-    facts, filings = facts_and_filings(spark, data_dir)
-    return quarterly_facts(with_tags(facts, tags), of_companies(filings, ciks))
+    return _quarterly(spark, data_dir, facts_dir, tags, partial(of_companies, ciks=ciks))
 
 
 def net_income_series(
@@ -63,15 +87,19 @@ def net_income_series(
     *,
     start: date = STUDY_PERIOD.start,
     ciks: Sequence[int] | None = None,
+    facts_dir: str | None = None,
 ) -> DataFrame:
     """Each index member's quarterly net income as a numbered time series, once per listing.
 
     ``seq`` runs through a company's rows by quarter, then value. Tied and null values stay, and
     gaps are not filled.
     """
-    facts, filings, members = read_tables(spark, data_dir, "facts", "filings", "index_members")
-    listed = ever_listed(of_companies(filings, ciks), members)
-    income = quarterly_facts(with_tags(facts, [NET_INCOME_TAG]), listed)
+    members = read_table(spark, data_dir, "index_members")
+
+    def listed(rows: DataFrame) -> DataFrame:
+        return ever_listed(of_companies(rows, ciks), members)
+
+    income = _quarterly(spark, data_dir, facts_dir, [NET_INCOME_TAG], listed)
     return companies.time_series(income, start, members)
 
 

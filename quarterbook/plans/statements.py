@@ -70,9 +70,12 @@ def member_revenue_lines(spark: SparkSession, data_dir: str, *, text: str = "rev
     return statements.member_lines(*tables, text)
 
 
-def printed_lines(spark: SparkSession, data_dir: str, *, stmt: str = INCOME_STATEMENT) -> DataFrame:
-    """The printed lines of one kind of statement, in all filings."""
-    return statements.of_statement(read_table(spark, data_dir, "statement_lines"), stmt)
+def printed_lines(
+    spark: SparkSession, data_dir: str, *, stmt: str = INCOME_STATEMENT, adsh: str | None = None
+) -> DataFrame:
+    """The printed lines of one kind of statement, in the filing ``adsh`` or in all."""
+    lines = statements.of_statement(read_table(spark, data_dir, "statement_lines"), stmt)
+    return lines if adsh is None else lines.where(F.col("adsh") == adsh)
 
 
 def line_values(spark: SparkSession, data_dir: str) -> DataFrame:
