@@ -4,28 +4,31 @@ Three tables change together: the revenue ``tallies`` of all companies, which st
 earlier raw facts, the gap-filled ``series`` of the listed ones, and the quarterly ``totals``. When
 the member list changes, the series are rebuilt from the tallies, so a company that joins the index
 brings its history along without any raw fact being read again.
+
+An update writes only what changes. It appends the new tallies and a new ``version`` of the series
+of their companies, and moves the totals by the difference. Once there are many appended parts, they
+are folded into one.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.conventions import STUDY_PERIOD, DateRange
+from quarterbook.functions.dates import quarter_number
 from quarterbook.jobs.fact_tables import pending_releases
 from quarterbook.operators import index, series
-from quarterbook.operators.facts import periodic_facts
+from quarterbook.operators.facts import keep_latest, periodic_facts
 from quarterbook.operators.membership import list_digest
-from quarterbook.sources.snapshots import Snapshot, parts_of
-from quarterbook.sources.storage import cached
+from quarterbook.sources.snapshots import Snapshot
 
 TALLIES, SERIES, TOTALS = "tallies", "series", "totals"
 
-_COMPANY_PARTS = 16
-
+# Tables are folded when they have this many parts.
+MOST_PARTS = 32
 
-def _company_part() -> Column:
-    return F.pmod(F.xxhash64("cik"), F.lit(_COMPANY_PARTS))
+_COUNTS = ("total", "rows", "null_rows")
 
 
 def _terms(spells: DataFrame, span: DateRange) -> dict[str, str]:
@@ -33,49 +36,59 @@ def _terms(spells: DataFrame, span: DateRange) -> dict[str, str]:
     return {"members": list_digest(spells), "span": f"{span.start}:{span.end}"}
 
 
-def _replace_companies(state: Snapshot, arriving: DataFrame, spells: DataFrame) -> Snapshot:
-    """Replace the tallies and the series of the companies that have ``arriving`` tallies."""
-    parts, companies = parts_of(arriving, _company_part()), arriving.select("cik").distinct()
+def _with_series(state: Snapshot, tallies: DataFrame, spells: DataFrame, whole: bool) -> Snapshot:
+    """Store the series of these tallies as a new version: of all companies, or of just theirs."""
+    version = F.lit(state.number + 1)
+    rows = index.listed_series(series.merge_tallies(tallies), spells).withColumn("version", version)
+    return (state.with_table if whole else state.with_parts)(SERIES, rows, version)
 
-    def stored(table: str, how: str) -> DataFrame:
-        return state.read(table, parts).join(companies, "cik", how)
 
-    def replaced(table: str, rows: DataFrame) -> Snapshot:
-        others = stored(table, "left_anti")
-        return state.with_parts(table, rows.unionByName(others), _company_part())
+def _rebuilt(state: Snapshot, spells: DataFrame, span: DateRange) -> Snapshot:
+    """Make all series and the totals anew from the stored tallies."""
+    state = _with_series(state, state.read(TALLIES), spells, whole=True)
+    totals = index.plain_totals(index.plain_contributions(state.read(SERIES), spells, span), span)
+    return state.with_table(TOTALS, totals).with_progress(**_terms(spells, span))
 
-    state = replaced(TALLIES, series.merge_tallies(stored(TALLIES, "left_semi"), arriving))
-    return replaced(SERIES, index.listed_series(stored(TALLIES, "left_semi"), spells))
 
+def _updated(state: Snapshot, spells: DataFrame, span: DateRange) -> Snapshot:
+    """Replace the series of the companies in the newest tallies, and move the totals with them."""
+    newest = [state.number + 1]
+    changed = state.read(TALLIES, newest).select("cik").distinct()
 
-def _with_totals(state: Snapshot, spells: DataFrame, span: DateRange) -> Snapshot:
-    """Total the series, after rebuilding them if they were made for another member list."""
-    terms = _terms(spells, span)
-    if state.progress.get("members") != terms["members"]:
-        rebuilt = index.listed_series(state.read(TALLIES), spells)
-        state = state.with_table(SERIES, rebuilt, _company_part())
-    totals = index.plain_totals(index.plain_contributions(state.read(SERIES), spells, span), span)
-    return state.with_table(TOTALS, totals).with_progress(**terms)
+    def of_changed(table: str) -> DataFrame:
+        return state.read(table).join(changed, "cik", "left_semi")
+
+    def counted(entries: DataFrame) -> DataFrame:
+        return index.plain_contributions(entries, spells, span).select("quarter", *_COUNTS)
+
+    old = counted(keep_latest(of_changed(SERIES), ["cik"], "version"))
+    withdrawn = old.withColumns({name: -F.col(name) for name in _COUNTS})
+    updated = _with_series(state, of_changed(TALLIES), spells, whole=False)
+    standing = state.read(TOTALS).select(
+        quarter_number(F.col("quarter_end")), "known_revenue", "revenue_rows", "null_rows"
+    )
+    moved = withdrawn.union(counted(updated.read(SERIES, newest))).union(standing)
+    return updated.with_table(TOTALS, index.plain_totals(moved, span))
 
 
 def apply_facts(
     state: Snapshot, facts: DataFrame, filings: DataFrame, spells: DataFrame, span: DateRange
 ) -> Snapshot:
     """Rebuild the series of just the companies that have new revenue facts, then the totals."""
-    arriving = series.tally_facts(periodic_facts(facts, filings))
-    if state.has(TALLIES):
-        with cached(arriving):
-            state = _replace_companies(state, arriving, spells)
-    else:
-        state = state.with_table(TALLIES, arriving, _company_part())
-    return _with_totals(state, spells, span)
+    arriving, part = series.tally_facts(periodic_facts(facts, filings)), F.lit(state.number + 1)
+    if len(state.folders.get(TALLIES, ())) >= MOST_PARTS:
+        folded = series.merge_tallies(state.read(TALLIES).unionByName(arriving))
+        return _rebuilt(state.with_table(TALLIES, folded, part), spells, span)
+    unchanged_terms = _terms(spells, span).items() <= state.progress.items()
+    state = state.with_parts(TALLIES, arriving, part)
+    return (_updated if unchanged_terms else _rebuilt)(state, spells, span)
 
 
 def follow_members(state: Snapshot, spells: DataFrame, span: DateRange = STUDY_PERIOD) -> Snapshot:
     """Commit new totals if the member list or the span is not what the stored ones were for."""
     if _terms(spells, span).items() <= state.progress.items():
         return state
-    return _with_totals(state, spells, span).commit()
+    return _rebuilt(state, spells, span).commit()
 
 
 def refresh_index(

@@ -114,11 +114,10 @@ def _under_latest_period(tallies: DataFrame) -> DataFrame:
     return tallies.withColumn("latest", latest).where("period = latest").drop("latest")
 
 
-def merge_tallies(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The tallies of two sets of facts taken together, less those that a later period replaces."""
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """The tallies of several sets of facts as one, less those that a later period replaces."""
     return _under_latest_period(
-        stored.unionByName(arriving)
-        .repartition("cik")
+        tallies.repartition("cik")
         .groupBy(*_TALLY_KEY)
         .agg(*_summed_counts(), F.max("top_value").alias("top_value"))
     )

@@ -1,5 +1,7 @@
 """Stored tables that take in new releases: order, repetition, stops and the files touched."""
 
+from unittest import mock
+
 import pytest
 
 from quarterbook.conventions import QUARTER
@@ -50,7 +52,7 @@ def rewritten_parts(before: Snapshot, after: Snapshot, table: str) -> list[str]:
     return [
         part
         for part, folder in after.folders[table].items()
-        if folder != before.folders[table].get(part)
+        if folder != before.folders.get(table, {}).get(part)
     ]
 
 
@@ -94,6 +96,28 @@ def test_a_refresh_withdraws_a_derived_quarter_and_leaves_other_companies(spark,
     assert_rows(revised.select("old_revenue", "new_revenue"), [(8 * 7, 7 * 7 + 100)])
 
 
+def test_a_refresh_writes_in_proportion_to_the_companies_that_change(spark, tmp_path):
+    companies = range(20_000)
+    filings = frame(spark, "filings", [filing(str(cik), cik=cik) for cik in companies])
+    spells = parse_spells(frame(spark, "index_members", [member(cik) for cik in companies]))
+
+    def refresh(release: str, changed: range) -> tuple[list[int], int]:
+        rows = [fact(str(cik), 20180331, 1, release=release) for cik in changed]
+        arguments = frame(spark, "facts", rows), filings, spells, str(tmp_path), [release]
+        before, after = Snapshot.load(spark, str(tmp_path)), index_refresh.refresh_index(*arguments)
+        written = [
+            after.read(table, rewritten_parts(before, after, table)).count()
+            for table in (index_refresh.TALLIES, index_refresh.SERIES)
+        ]
+        return written, sum(row.revenue for row in after.read(index_refresh.TOTALS).collect())
+
+    assert refresh("2018q2", companies) == ([20_000, 20_000], 20_000)
+    assert refresh("2018q3", range(200)) == ([200, 200], 20_200)
+    assert refresh("2018q4", range(100, 300)) == ([200, 200], 20_400)
+    with mock.patch.object(index_refresh, "MOST_PARTS", 3):
+        assert refresh("2019q1", range(200)) == ([20_000, 20_000], 20_600)
+
+
 def test_a_changed_member_list_is_applied_without_old_raw_facts(spark, tmp_path):
     filings = frame(spark, "filings", [filing(str(cik), cik=cik) for cik in (1, 2)])
 
