@@ -1,7 +1,7 @@
 """From delivered archives to text files, and from text files to typed Parquet tables."""
 
-import math
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import MapType, StringType, StructType
 from quarterbook.conventions import STUDY_RELEASES, ReleaseRange
 from quarterbook.functions.numbers import TOTAL, sum_or_zero
 from quarterbook.sources import archives, storage, text_tables
-from quarterbook.sources.file_tasks import COPIED, SPLIT_BYTES, UNREADABLE
+from quarterbook.sources.file_tasks import COPIED, UNREADABLE
 from quarterbook.sources.schemas import RELEASE_TABLES
 from quarterbook.sources.snapshots import Snapshot
 from quarterbook.sources.tables import read_if_written, refuse_existing, table_path, write_table
@@ -23,9 +23,6 @@ LOADED_TABLES = (*RELEASE_TABLES.values(), REJECTED_LINES, UNREADABLE_ARCHIVES)
 _MANIFEST = "manifest"
 _REJECTED_SCHEMA = "path string, table_name string, release string, reason string, raw_line string"
 
-# How much text a task converts, once there is enough to keep all cores busy.
-_TASK_BYTES = 256 << 20
-
 # The column of each table whose sum lets a load be checked against its source.
 _CONTROL_COLUMNS = {"num": "value", "pre": "line", "sub": "cik", "tag": "abstract"}
 
@@ -50,7 +47,7 @@ def unpack_releases(
     under a fixed name, so the job can be run again at any time. Damaged archives and missing
     members are recorded and do not stop it. Returns the manifest, four rows per archive.
     """
-    selected = archives.select_releases(archives.read_archives(spark, archive_dir), releases)
+    selected = archives.read_archives(spark, archive_dir, releases)
     copying = archives.unpack_members(selected, text_dir)
     return _records(spark, text_dir).with_table(_MANIFEST, copying).commit().read(_MANIFEST)
 
@@ -60,14 +57,19 @@ def read_unreadable_archives(spark: SparkSession, text_dir: str) -> DataFrame:
     return unreadable_archives(_records(spark, text_dir).read(_MANIFEST))
 
 
+def parse_members(blocks: DataFrame) -> dict[str, DataFrame]:
+    """The parsed lines of each table, from the blocks of archives."""
+    spread = archives.spread_blocks(blocks)
+    return {name: text_tables.parse_blocks(spread, name) for name in RELEASE_TABLES}
+
+
 def write_release_tables(
-    blocks: Mapping[str, DataFrame], out_dir: str, write: TableWriter, *, facts_last: bool = False
+    parsed: Mapping[str, DataFrame], out_dir: str, write: TableWriter, *, facts_last: bool = False
 ) -> None:
-    """Write each table's blocks as typed rows partitioned by release, and the rejected lines.
+    """Write each table's parsed lines as typed rows partitioned by release, and the rejected ones.
 
     With ``facts_last``, a job that reads the tables meanwhile sees no fact before its filing.
     """
-    parsed = {name: text_tables.parse_blocks(blocks[name], name) for name in RELEASE_TABLES}
     rejected = reduce(DataFrame.union, map(text_tables.rejected_lines, parsed.values()))
 
     def load(name: str) -> None:
@@ -143,19 +145,13 @@ def convert_archives(selected: DataFrame, data_dir: str, *, overwrite: bool = Fa
     with storage.cached(archives.member_blocks(selected)) as blocks:
         members = blocks.where(F.col("status") == COPIED).select("path", "table_name", "release")
         files = storage.materialize(members.distinct(), "members")
-        spread = dict.fromkeys(RELEASE_TABLES, archives.spread_blocks(blocks))
-        write_release_tables(spread, data_dir, write)
+        write_release_tables(parse_members(blocks), data_dir, write)
         write(unreadable_archives(blocks), table_path(data_dir, UNREADABLE_ARCHIVES), [])
     return load_report(spark, data_dir, files)
 
 
 def convert_text_tables(
-    spark: SparkSession,
-    text_dir: str,
-    data_dir: str,
-    *,
-    overwrite: bool = False,
-    split_bytes: int = SPLIT_BYTES,
+    spark: SparkSession, text_dir: str, data_dir: str, *, overwrite: bool = False
 ) -> DataFrame:
     """Turn the four folders of unpacked files into the tables that all queries read.
 
@@ -163,17 +159,12 @@ def convert_text_tables(
     ``overwrite`` is set. Returns the ``load_report``.
     """
     write = _batch_writer(spark, data_dir, overwrite)
-    splits = text_tables.list_splits(spark, text_dir, split_bytes)
-    sizes = dict(splits.groupBy("table_name").agg(F.sum(F.col("end") - F.col("start"))).collect())
-
-    def blocks(name: str) -> DataFrame:
-        size = sizes.get(name, 0)
-        spread = min(spark.sparkContext.defaultParallelism, size >> 20)
-        # A task gets neighbouring releases, so it writes few, large files without a shuffle.
-        assigned = splits.where(F.col("table_name") == name).repartitionByRange(
-            max(1, spread, math.ceil(size / _TASK_BYTES)), "release", "path", "start"
-        )
-        return text_tables.read_splits(assigned, text_dir)
+    files = storage.materialize(text_tables.read_headings(spark, text_dir), "headings")
+    with ExitStack() as held:
+
+        def parsed_once(name: str) -> DataFrame:
+            parsed = storage.cached(text_tables.parse_files(files, text_dir, name))
+            return text_tables.without_headings(held.enter_context(parsed))
 
-    write_release_tables({name: blocks(name) for name in RELEASE_TABLES}, data_dir, write)
-    return load_report(spark, data_dir, splits.where(F.col("start") == 0))
+        write_release_tables({name: parsed_once(name) for name in RELEASE_TABLES}, data_dir, write)
+    return load_report(spark, data_dir, files)

@@ -14,7 +14,7 @@ from quarterbook.sources.snapshots import Snapshot
 from quarterbook.sources.storage import scratch_folder
 from quarterbook.sources.tables import read_table
 from quarterbook.streaming import alerts, facts, monitors, statements
-from quarterbook.streaming.runner import stream_table
+from quarterbook.streaming.runner import stream_facts, stream_table
 
 
 def stream_latest_facts(
@@ -27,10 +27,10 @@ def stream_latest_facts(
     """Keep the quarterly and annual fact tables current, withdrawing values that get restated.
 
     The result equals ``quarterly_facts`` and ``annual_facts`` over all facts received, in whatever
-    order they came.
+    order they and their filings came.
     """
     root = out_dir or scratch_folder(spark, "streamed-facts")
-    stream = stream_table(spark, data_dir, "facts", files_per_batch)
+    stream = stream_facts(spark, data_dir, files_per_batch)
     read_filings = partial(read_table, spark, data_dir, "filings")
     facts.start_latest_facts(stream, read_filings, root).awaitTermination()
     return Snapshot.load(spark, root).read(fact_tables.LATEST)
@@ -49,7 +49,7 @@ def stream_index_revenue(
     those companies that it has revenue facts for.
     """
     root = out_dir or scratch_folder(spark, "streamed-index")
-    stream = stream_table(spark, data_dir, "facts", files_per_batch)
+    stream = stream_facts(spark, data_dir, files_per_batch)
     read_filings = partial(read_table, spark, data_dir, "filings")
     read_spells = partial(member_spells, spark, data_dir)
     facts.start_index_revenue(stream, read_filings, read_spells, root).awaitTermination()
@@ -70,7 +70,7 @@ def stream_restatement_alerts(
     repeated.
     """
     root = out_dir or scratch_folder(spark, "alerts")
-    stream = stream_table(spark, data_dir, "facts", files_per_batch)
+    stream = stream_facts(spark, data_dir, files_per_batch)
     read_filings = partial(read_table, spark, data_dir, "filings")
     alerts.start_restatement_alerts(stream, read_filings, root).awaitTermination()
     return alerts.read_alerts(spark, root)

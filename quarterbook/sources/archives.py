@@ -16,6 +16,7 @@ from quarterbook.sources import file_tasks, storage
 from quarterbook.sources.schemas import RELEASE_TABLES
 
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+ARCHIVE_PATTERN = "[0-9][0-9][0-9][0-9]q[1-4].zip"
 
 _ARCHIVE_NAME = r"(?:^|/)([0-9]{4}q[1-4])\.zip\z"
 
@@ -32,15 +33,29 @@ def as_archives(files: DataFrame, folder: str) -> DataFrame:
 
 def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The files of zero bytes, as a failed download leaves them. Spark's readers pass them over."""
-    empty = storage.list_files(spark, folder).where(F.col("size") == 0)
+    empty = storage.empty_files(spark, folder)
     arrived_at = F.col("modified").cast("timestamp_ntz").alias("arrived_at")
     return empty.select("path", arrived_at, F.lit(b"").alias("content"))
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below ``folder`` as archive rows. A task holds each in memory, up to 2 GiB."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return as_archives(files, folder).union(empty_archives(spark, folder))
+def read_archives(
+    spark: SparkSession, folder: str, releases: ReleaseRange = STUDY_RELEASES
+) -> DataFrame:
+    """The archives of a range of releases below ``folder``. No other file is opened.
+
+    A task holds each in memory, up to 2 GiB.
+    """
+    files = spark.read.load(
+        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=ARCHIVE_PATTERN
+    ).where(F.col("_metadata.file_name").between(f"{releases.first}.zip", f"{releases.last}.zip"))
+    found = as_archives(files, folder).union(empty_archives(spark, folder))
+    return select_releases(found, releases)
+
+
+def mended_archives(paths: DataFrame, folder: str) -> DataFrame:
+    """The ``path`` and ``content`` of those of the files below ``folder`` that are intact."""
+    task = partial(file_tasks.mended_archives, folder=storage.qualify(paths.sparkSession, folder))
+    return paths.select("path").mapInArrow(task, "path string, content binary")
 
 
 def _release() -> Column:

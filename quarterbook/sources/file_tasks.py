@@ -1,13 +1,14 @@
 """The byte-level work that Spark has no function for, run inside tasks by ``mapInArrow``.
 
-Text moves in *blocks* of whole lines, each with its file's header, so Python never touches single
-lines and no task holds more than one block of a file.
+Text leaves an archive in *blocks* of whole lines, each with its member's header, so Python never
+touches single lines and no task holds more than one block of a member.
 """
 
 import hashlib
 import io
 import lzma
 import posixpath
+import re
 import struct
 import sys
 import uuid
@@ -26,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COPIED, MISSING, UNREADABLE = "copied", "missing", "unreadable"
 BLOCK_BYTES = 1 << 20
-# A large file is shared out among tasks in pieces of this size.
+# A large member is shared out among tasks in pieces of this size.
 SPLIT_BYTES = 16 << 20
 
 BLOCKS = pa.schema(
@@ -51,6 +52,7 @@ MANIFEST = pa.schema(
         "sha256": pa.string(),
     }
 )
+EMPTY_FILES = pa.schema({"path": pa.string(), "modified": pa.timestamp("us", "UTC")})
 
 # What zipfile raises for damaged, encrypted or oddly compressed content.
 _DAMAGE = (
@@ -158,18 +160,15 @@ def _decode(raw: bytes) -> str:
     return raw.replace(b"\r\n", b"\n").decode("utf-8", "replace")
 
 
-def _blocks(source: BinaryIO, described: Record, start: int, end: int) -> Iterator[Record]:
-    """The data lines that begin from byte ``start`` to just before ``end``; one block at least."""
+def _blocks(source: BinaryIO, described: Record) -> Iterator[Record]:
+    """The data lines of a member; one block at least."""
     heading = ""
     while not heading and (line := source.readline()):
         heading = _decode(line).removeprefix("\N{BYTE ORDER MARK}").removesuffix("\n")
     header = heading.split("\t") if heading else []
-    if start > source.tell():
-        source.seek(start - 1)
-        source.readline()
     while True:
         offset = source.tell()
-        raw = source.read(max(0, min(BLOCK_BYTES, end - offset)))
+        raw = source.read(BLOCK_BYTES)
         at_end = len(raw) < BLOCK_BYTES
         if raw and not raw.endswith(b"\n"):
             raw += source.readline()
@@ -183,19 +182,38 @@ def archive_blocks(batches: Batches, tables: Sequence[str]) -> Batches:
 
     def blocks() -> Iterator[Record]:
         for described, member in _members(batches, tables):
-            yield from [described] if member is None else _blocks(member, described, 0, sys.maxsize)
+            yield from [described] if member is None else _blocks(member, described)
 
     return _block_batches(blocks())
 
 
-def file_blocks(batches: Batches, folder: str) -> Batches:
-    """The blocks in byte ranges of text files, whose paths are relative to ``folder``."""
+def mended_archives(batches: Batches, folder: str) -> Batches:
+    """The ``path`` and ``content`` of those of the named archives that are now intact."""
     files, root = open_folder(folder)
+    for record in _records(batches):
+        if files.get_file_info(f"{root}/{record['path']}").is_file:
+            with files.open_input_file(f"{root}/{record['path']}") as source:
+                content = source.read()
+            if _intact_archive(content) is not None:
+                yield pa.record_batch({"path": [record["path"]], "content": [content]})
 
-    def blocks() -> Iterator[Record]:
-        for record in _records(batches):
-            start, end = record.pop("start"), record.pop("end")
-            with io.BufferedReader(files.open_input_file(f"{root}/{record['path']}")) as source:
-                yield from _blocks(source, {**record, "status": COPIED}, start, end)
 
-    return _block_batches(blocks())
+def folder_entries(folder: str) -> Batches:
+    """The names in a folder that are not hidden."""
+    files, root = open_folder(folder)
+    names = [entry.base_name for entry in files.get_file_info(fs.FileSelector(root))]
+    yield pa.record_batch({"path": pa.array([n for n in names if n[0] not in "._"], pa.string())})
+
+
+def empty_files(batches: Batches, folder: str) -> Batches:
+    """The files of zero bytes at or below the given paths, which are relative to ``folder``."""
+    files, root = open_folder(folder)
+    for record in _records(batches):
+        top = files.get_file_info(f"{root}/{record['path']}")
+        below = fs.FileSelector(top.path, allow_not_found=True, recursive=True)
+        found = [
+            {"path": entry.path[len(root) + 1 :], "modified": entry.mtime}
+            for entry in ([top] if top.is_file else files.get_file_info(below))
+            if entry.is_file and not entry.size and not re.search("/[._]", entry.path[len(root) :])
+        ]
+        yield pa.RecordBatch.from_pylist(found, EMPTY_FILES)

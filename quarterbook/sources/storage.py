@@ -4,28 +4,25 @@ Like Spark's own streaming checkpoints, ``publish`` needs a file system whose re
 """
 
 import atexit
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
-import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyarrow import fs
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from quarterbook.sources.file_tasks import open_folder
+from quarterbook.sources import file_tasks
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Holds writes that are under way. Spark's readers skip folders that start with an underscore.
 STAGING_FOLDER = "_staging"
 
-_FILES = pa.schema({"path": pa.string(), "modified": pa.timestamp("us", "UTC"), "size": pa.int64()})
-
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -58,19 +55,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``path``, ``modified`` time and ``size`` of the files below a folder.
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``path`` and ``modified`` time of the files of zero bytes below a folder.
 
-    As for Spark's readers, names that start with . or _ hide a file. Unlike them, it counts files
-    of zero bytes.
+    Spark's readers pass them over, so tasks look for them, each in some of the folder's entries. As
+    for those readers, names that start with . or _ hide a file.
     """
-    files, root = open_folder(qualify(spark, folder))
-    found = [
-        {"path": entry.path[len(root) + 1 :], "modified": entry.mtime, "size": entry.size}
-        for entry in files.get_file_info(fs.FileSelector(root, recursive=True))
-        if entry.is_file and not re.search("/[._]", entry.path[len(root) :])
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(found, _FILES))
+    root = qualify(spark, folder)
+    entries = spark.range(1, numPartitions=1).mapInArrow(
+        lambda _: file_tasks.folder_entries(root), "path string"
+    )
+    return entries.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
+        partial(file_tasks.empty_files, folder=root), from_arrow_schema(file_tasks.EMPTY_FILES)
+    )
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,21 +1,20 @@
 """The tab-separated files of a release: headed, unquoted, and not always with the same columns.
 
 Spark's CSV reader binds the columns of all files by position. Releases reorder, add and omit
-columns, so here every block of lines carries its own header and fields are bound by name.
+columns, so here lines are read as text, meet their own file's header, and are bound by name.
 """
 
-from functools import partial
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType, StructField
 
 from quarterbook.functions.arrays import once
 from quarterbook.functions.fields import field_class, parse_field
-from quarterbook.sources import file_tasks, storage
-from quarterbook.sources.file_tasks import SPLIT_BYTES
+from quarterbook.sources import storage
 from quarterbook.sources.schemas import RELEASE_TABLES, SCHEMAS
+from quarterbook.sources.tables import empty_table
 
 _TEXT_FILE = rf"(?s)^({'|'.join(RELEASE_TABLES)})/(?:.*/)?([0-9]{{4}}q[1-4])\1\.txt\z"
 
@@ -27,27 +26,43 @@ def read_uniform_folder(spark: SparkSession, folder: str, *, infer_types: bool =
     )
 
 
-def list_splits(spark: SparkSession, text_dir: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The unpacked files below ``text_dir``, cut into byte ranges so a large one is shared out."""
-    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(split_bytes))
-    return (
-        storage.list_files(spark, text_dir)
-        .where(F.col("path").rlike(_TEXT_FILE))
-        .withColumn("start", F.explode(starts))
-        .select(
-            "path",
-            F.regexp_extract("path", _TEXT_FILE, 2).alias("release"),
-            F.regexp_extract("path", _TEXT_FILE, 1).alias("table_name"),
-            "start",
-            F.least(F.col("start") + split_bytes, "size").alias("end"),
-        )
+def _with_origin(files: DataFrame) -> DataFrame:
+    """The rows whose ``path`` is that of an unpacked file, with its table and release."""
+    table_name, release = (F.regexp_extract("path", _TEXT_FILE, group) for group in (1, 2))
+    named = files.withColumns({"table_name": table_name, "release": release})
+    return named.where(F.col("path").rlike(_TEXT_FILE))
+
+
+def _read_lines(spark: SparkSession, text_dir: str, table_name: str) -> DataFrame:
+    """Every line below one table's folder, with its ``file`` and its ``place`` in that."""
+    folder = f"{text_dir}/{table_name}"
+    if not storage.exists(spark, folder):
+        return empty_table(spark, "file string, place struct<at: long, n: long>, raw_line string")
+    text = F.make_valid_utf8("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    place = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    return spark.read.text(
+        folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*q[1-4]{table_name}.txt"
+    ).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(place[0].alias("at"), place[1].alias("n")).alias("place"),
+        line.alias("raw_line"),
     )
 
 
-def read_splits(splits: DataFrame, text_dir: str) -> DataFrame:
-    """The blocks of the given byte ranges, each read by the task that holds its row."""
-    task = partial(file_tasks.file_blocks, folder=storage.qualify(splits.sparkSession, text_dir))
-    return splits.mapInArrow(task, from_arrow_schema(file_tasks.BLOCKS))
+def read_headings(spark: SparkSession, text_dir: str) -> DataFrame:
+    """One row per unpacked file, with its ``heading``: the first line that is not empty, if any."""
+    lines = reduce(DataFrame.union, (_read_lines(spark, text_dir, t) for t in RELEASE_TABLES))
+    first = F.min(F.when(F.col("raw_line") != "", F.struct("place", "raw_line")))
+    prefix = storage.qualify(spark, text_dir).rstrip("/") + "/"
+    decoded = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    headed = (
+        lines.groupBy("file")
+        .agg(first["raw_line"].alias("heading"))
+        .withColumn("path", F.substr(decoded, F.lit(len(prefix) + 1)))
+    )
+    empty = storage.empty_files(spark, text_dir).select("path")
+    return _with_origin(headed.unionByName(empty, allowMissingColumns=True))
 
 
 def data_lines(blocks: DataFrame) -> DataFrame:
@@ -70,24 +85,50 @@ def _unknown_fields() -> Column:
     return F.when(F.size("unknown") > 0, F.map_from_entries(entries))
 
 
+def _with_positions(headed: DataFrame, table_name: str) -> DataFrame:
+    """One table's rows, with where their ``header`` has the ``known`` and ``unknown`` columns."""
+    names, header = F.lit([column.name for column in declared_columns(table_name)]), F.col("header")
+
+    def position(name: Column) -> Column:
+        return (F.array_position(header, name) - 1).cast("int")
+
+    return headed.where(F.col("table_name") == table_name).withColumns(
+        {
+            "known": F.transform(names, position),
+            "unknown": F.transform(F.array_except(header, names), position),
+        }
+    )
+
+
 def parse_blocks(blocks: DataFrame, table_name: str) -> DataFrame:
     """Type the lines of one table. ``reason`` says why a line is rejected, and is null otherwise.
 
     Empty fields and absent columns are null. Unknown columns stay text, in ``extra_fields``.
     """
-    columns, header = declared_columns(table_name), F.col("header")
-    names = [column.name for column in columns]
+    return _parse(data_lines(_with_positions(blocks, table_name)), table_name)
 
-    def position(name: Column | str) -> Column:
-        return (F.array_position(header, name) - 1).cast("int")
 
-    bound = blocks.where(F.col("table_name") == table_name).withColumns(
-        {
-            "known": F.transform(F.lit(names), position),
-            "unknown": F.transform(F.array_except(header, F.lit(names)), position),
-        }
+def parse_files(headings: DataFrame, text_dir: str, table_name: str) -> DataFrame:
+    """Like ``parse_blocks``, for unpacked files. Pass the result through ``without_headings``."""
+    headed = _with_positions(headings.withColumn("header", F.split("heading", "\t")), table_name)
+    lines = _read_lines(headings.sparkSession, text_dir, table_name).where("raw_line <> ''")
+    marked = lines.join(headed, "file").withColumn("as_heading", F.expr("raw_line = heading"))
+    return _parse(marked, table_name, "as_heading")
+
+
+def without_headings(parsed: DataFrame) -> DataFrame:
+    """Drop each file's heading. A later line that repeats it is data."""
+    alike = parsed.where("as_heading").withColumn(
+        "copy", F.row_number().over(Window.partitionBy("path").orderBy("path"))
     )
-    lines = data_lines(bound).withColumn("fields", once(F.split("raw_line", "\t")))
+    data = parsed.where("NOT as_heading").union(alike.where("copy > 1").drop("copy"))
+    return data.drop("as_heading")
+
+
+def _parse(lines: DataFrame, table_name: str, *carried: str) -> DataFrame:
+    columns, header = declared_columns(table_name), F.col("header")
+    names = [column.name for column in columns]
+    lines = lines.withColumn("fields", once(F.split("raw_line", "\t")))
     texts = {name: F.expr(f"nullif(get(fields, known[{at}]), '')") for at, name in enumerate(names)}
     reason = F.when(F.size("fields") != F.size(header), "field count differs from the header")
     for column in columns:
@@ -97,8 +138,9 @@ def parse_blocks(blocks: DataFrame, table_name: str) -> DataFrame:
             message = f"{column.name} is not of type {column.dataType.simpleString()}"
             reason = reason.when(F.isnull(column.name) & text.isNotNull(), message)
     parsed = lines.withColumns({**texts, "extra_fields": _unknown_fields(), "reason": reason})
+    if_rejected = F.when(F.col("reason").isNotNull(), F.col("raw_line")).alias("raw_line")
     return parsed.select(
-        "path", "table_name", "release", *names, "extra_fields", "reason", "raw_line"
+        "path", "table_name", "release", *names, "extra_fields", "reason", if_rejected, *carried
     )
 
 

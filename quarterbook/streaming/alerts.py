@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarterbook.conventions import AMENDABLE_FORMS
 from quarterbook.functions.dates import year_part
-from quarterbook.operators.facts import company_figures, of_forms, with_filing
+from quarterbook.operators.facts import company_figures, of_forms, with_filing, without_filing
 from quarterbook.sources.snapshots import parts_of
 from quarterbook.sources.tables import read_if_written, table_path
-from quarterbook.streaming.runner import append_batch, remember_batch, start
+from quarterbook.streaming.runner import append_batch, batch_path, remember_batch, start
 
-SPREADS, ALERTS = "figure_spreads", "restatement_alerts"
+SPREADS, ALERTS, WAITING = "figure_spreads", "restatement_alerts", "waiting_facts"
 
 _FIGURE = ["cik", "tag", "ddate", "qtrs", "uom"]
 _ALERT_SCHEMA = "cik bigint, tag string, ddate int, qtrs int, uom string"
@@ -63,12 +63,20 @@ def start_restatement_alerts(
 ) -> StreamingQuery:
     """Append one alert per disputed quarterly or annual figure, in the batch that first shows it.
 
-    Of the earlier spreads, a batch reads only the years that its own facts describe.
+    Of the earlier spreads, a batch reads only the years that its own facts describe. Facts without
+    a filing are handed on from batch to batch until it is there.
     """
     spread_path, alert_path = table_path(out_dir, SPREADS), table_path(out_dir, ALERTS)
+    waiting_path = table_path(out_dir, WAITING)
 
     def raise_new(batch: DataFrame, batch_id: int) -> None:
-        spreads = figure_spreads(batch, read_filings())
+        handed_on = batch_path(waiting_path, batch_id - 1)
+        tried = batch.union(read_if_written(batch.sparkSession, handed_on, batch.schema))
+        filings = read_filings()
+        append_batch(without_filing(tried, filings), waiting_path, batch_id)
+        # A batch that is run again goes by what it has set aside, even if more filings have come.
+        waiting = batch.sparkSession.read.parquet(batch_path(waiting_path, batch_id))
+        spreads = figure_spreads(tried, filings.join(waiting, "adsh", "left_anti"))
         by_year = spreads.withColumn("year", year_part(F.col("ddate")))
         arrived, earlier = remember_batch(by_year, spread_path, batch_id, "year")
         year = F.col("year")
@@ -77,7 +85,7 @@ def start_restatement_alerts(
 
     figures = company_figures(facts).where("qtrs IN (1, 4)")
     watched = figures.select("adsh", "tag", "ddate", "qtrs", "uom", "value")
-    return start(watched, raise_new, out_dir, [spread_path, alert_path], every)
+    return start(watched, raise_new, out_dir, [spread_path, alert_path, waiting_path], every)
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs on a stream of facts. A fact's filing must be stored by the time the fact arrives.
+"""Jobs on a stream of facts. A fact that comes before its filing waits, and each batch retries it.
 
 A DataFrame keeps the list of files that it was made from. So the jobs that can run without end
 take functions that read the filings and the member list, and call them for every batch.
@@ -11,13 +11,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarterbook.conventions import REVENUE_TAGS, STUDY_PERIOD, DateRange
 from quarterbook.jobs import fact_tables, index_refresh
-from quarterbook.operators.facts import with_tags
+from quarterbook.operators.facts import with_tags, without_filing
 from quarterbook.sources.snapshots import Snapshot
 from quarterbook.streaming.runner import keep_current
 
+WAITING = "waiting_facts"
+
 _COLUMNS = ("adsh", "tag", "ddate", "qtrs", "value")
 
 
+def _with_waiting(
+    state: Snapshot, batch: DataFrame, filings: DataFrame
+) -> tuple[Snapshot, DataFrame, DataFrame]:
+    """The state with the facts that still lack a filing, all facts to try, and their filings."""
+    facts = batch.unionByName(state.read(WAITING)) if state.has(WAITING) else batch
+    return state.with_table(WAITING, without_filing(facts, filings)), facts, filings
+
+
 def start_latest_facts(
     facts: DataFrame, read_filings: Callable[[], DataFrame], root: str, every: str | None = None
 ) -> StreamingQuery:
@@ -27,7 +37,7 @@ def start_latest_facts(
     """
 
     def merge(state: Snapshot, batch: DataFrame) -> Snapshot:
-        return fact_tables.merge_facts(state, batch, read_filings())
+        return fact_tables.merge_facts(*_with_waiting(state, batch, read_filings()))
 
     wanted = facts.where("qtrs IN (1, 4)").select(*_COLUMNS, "footnote")
     return keep_current(wanted, root, merge, every)
@@ -44,7 +54,8 @@ def start_index_revenue(
     """Keep the tables of ``index_refresh`` current, revising past quarters as they are restated."""
 
     def refresh(state: Snapshot, batch: DataFrame) -> Snapshot:
-        return index_refresh.apply_facts(state, batch, read_filings(), read_spells(), span)
+        held = _with_waiting(state, batch, read_filings())
+        return index_refresh.apply_facts(*held, read_spells(), span)
 
     wanted = with_tags(facts, REVENUE_TAGS).where("qtrs IN (1, 4)").select(*_COLUMNS)
     return keep_current(wanted, root, refresh, every)

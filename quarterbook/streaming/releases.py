@@ -1,4 +1,9 @@
-"""Load each release archive exactly once as it arrives."""
+"""Load each release archive exactly once as it arrives.
+
+A file source reports each path once. So archives that came damaged are looked at again whenever the
+job starts or has a batch. Those that have been replaced are loaded in batches of their own, which
+are numbered from -1 downwards.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +14,15 @@ from quarterbook.jobs import ingest
 from quarterbook.sources.archives import (
     empty_archives,
     member_blocks,
+    mended_archives,
     select_releases,
-    spread_blocks,
 )
 from quarterbook.sources.file_tasks import MISSING, UNREADABLE
-from quarterbook.sources.schemas import RELEASE_TABLES
-from quarterbook.sources.storage import cached
+from quarterbook.sources.storage import cached, exists, list_names
 from quarterbook.sources.tables import read_if_written, table_path
-from quarterbook.streaming.runner import append_batch, start, stream_archives
+from quarterbook.streaming.runner import append_batch, batch_path, start, stream_archives
 
-ARCHIVE_LOG = "archive_log"
+ARCHIVE_LOG, REPLACEMENTS = "archive_log", "replacement_archives"
 
 
 def load_batch(selected: DataFrame, batch_id: int, data_dir: str) -> None:
@@ -35,7 +39,7 @@ def load_batch(selected: DataFrame, batch_id: int, data_dir: str) -> None:
     with cached(member_blocks(selected)) as blocks:
         append(ingest.unreadable_archives(blocks), ingest.UNREADABLE_ARCHIVES)
         ingest.write_release_tables(
-            dict.fromkeys(RELEASE_TABLES, spread_blocks(blocks)),
+            ingest.parse_members(blocks),
             data_dir,
             lambda rows, path, by: append_batch(rows, path, batch_id, *by),
             facts_last=True,
@@ -44,7 +48,28 @@ def load_batch(selected: DataFrame, batch_id: int, data_dir: str) -> None:
 
 
 def _read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_if_written(spark, table_path(data_dir, ARCHIVE_LOG), "path string, status string")
+    """Each archive's last status. Only an unreadable one can get another."""
+    log = read_if_written(spark, table_path(data_dir, ARCHIVE_LOG), "path string, status string")
+    last = F.min_by("status", F.col("status") == UNREADABLE)
+    return log.groupBy("path").agg(last.alias("status"))
+
+
+def load_replacements(spark: SparkSession, archive_dir: str, data_dir: str) -> None:
+    """Load the archives that were unreadable and are now intact.
+
+    They are stored first, so that a stopped load is finished with the same ones.
+    """
+    log_path, kept_path = table_path(data_dir, ARCHIVE_LOG), table_path(data_dir, REPLACEMENTS)
+    while exists(spark, log_path):
+        batch_id = -1 - sum("=-" in name for name in list_names(spark, log_path))
+        if not exists(spark, batch_path(kept_path, batch_id)):
+            damaged = _read_log(spark, data_dir).where(F.col("status") == UNREADABLE)
+            mended = mended_archives(damaged, archive_dir)
+            if mended.isEmpty():
+                return
+            append_batch(mended, kept_path, batch_id)
+        kept = spark.read.parquet(batch_path(kept_path, batch_id))
+        load_batch(select_releases(kept, ALL_RELEASES), batch_id, data_dir)
 
 
 def start_release_ingest(
@@ -58,10 +83,13 @@ def start_release_ingest(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         # A file of zero bytes starts a batch but is not in it.
-        empty = empty_archives(spark, archive_dir)
-        arrived = batch.union(empty.join(_read_log(spark, data_dir), "path", "left_anti"))
-        load_batch(select_releases(arrived, ALL_RELEASES), batch_id, data_dir)
+        arrived = batch.union(empty_archives(spark, archive_dir))
+        new = arrived.join(_read_log(spark, data_dir), "path", "left_anti")
+        load_batch(select_releases(new, ALL_RELEASES), batch_id, data_dir)
+        if every:
+            load_replacements(spark, archive_dir, data_dir)
 
+    load_replacements(spark, archive_dir, data_dir)
     arrivals = stream_archives(spark, archive_dir, files_per_batch)
     outputs = [table_path(data_dir, table) for table in (*ingest.LOADED_TABLES, ARCHIVE_LOG)]
     return start(arrivals, load, data_dir, outputs, every)

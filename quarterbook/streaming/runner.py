@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from quarterbook.sources import storage
-from quarterbook.sources.archives import BINARY_FILES, as_archives
+from quarterbook.sources.archives import ARCHIVE_PATTERN, BINARY_FILES, as_archives
 from quarterbook.sources.schemas import SCHEMAS
 from quarterbook.sources.snapshots import Snapshot, commits_folder
 from quarterbook.sources.tables import table_path
@@ -40,12 +40,21 @@ def stream_table(
     return rows.select(*SCHEMAS[name].names)
 
 
+def stream_facts(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The facts as a stream in which new filings start a batch too, for the facts that wait."""
+    no_rows = stream_table(spark, data_dir, "filings").select("adsh").where(F.lit(False))
+    facts = stream_table(spark, data_dir, "facts", files_per_batch)
+    return facts.unionByName(no_rows, allowMissingColumns=True)
+
+
 def stream_archives(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The ZIP files that arrive below ``folder``. Each must be moved there whole."""
     files = _file_source(spark, files_per_batch).load(
-        folder, "binaryFile", BINARY_FILES, recursiveFileLookup=True, pathGlobFilter="*.zip"
+        folder, "binaryFile", BINARY_FILES, recursiveFileLookup=True, pathGlobFilter=ARCHIVE_PATTERN
     )
     return as_archives(files, folder)
 
@@ -98,10 +107,15 @@ def keep_current(
     return start(stream, handle, root, [commits_folder(root)], every)
 
 
+def batch_path(path: str, batch_id: int) -> str:
+    """The folder of one batch in an appended table."""
+    return f"{path}/batch={batch_id}"
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
     """Add a batch's rows to a Parquet table as one folder, unless they are there already."""
     writer = rows.write.partitionBy(*partition_by)
-    storage.publish(rows.sparkSession, f"{path}/batch={batch_id}", writer.parquet)
+    storage.publish(rows.sparkSession, batch_path(path, batch_id), writer.parquet)
 
 
 def remember_batch(

@@ -10,13 +10,16 @@ from quarterbook.conventions import ReleaseRange
 from quarterbook.jobs import ingest
 from quarterbook.plans import releases
 from quarterbook.sources import file_tasks
-from quarterbook.sources.archives import read_archives, select_releases
+from quarterbook.sources.archives import read_archives
+from quarterbook.sources.storage import materialize
 from quarterbook.sources.tables import read_table, table_path
-from quarterbook.sources.text_tables import read_uniform_folder
+from quarterbook.sources.text_tables import parse_files, read_headings, read_uniform_folder
 from tests import deliveries
-from tests.building import write_files, zipped
+from tests.building import settings, write_files, zipped
 from tests.comparing import assert_rows
 
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 
 @pytest.fixture(params=["small_dir", "tangled_dir"])
 def data_dir(request):
@@ -60,6 +63,23 @@ def test_unpacking_copies_every_member_byte_for_byte_and_can_be_repeated(spark,
     assert_rows(ingest.read_unreadable_archives(spark, str(out)), damaged)
 
 
+def test_files_that_are_no_wanted_archive_are_never_opened(spark, tmp_path):
+    good = {"2012q1.zip": zipped({"num.txt": b"value\n1\n"})}
+    too_large = dict.fromkeys(["2012q1.zip.bak", "1999q1.zip"], bytes(5000))
+    archive_dir = write_files(tmp_path / "in", good | too_large)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 1000}):
+        manifest = ingest.unpack_releases(spark, archive_dir, f"{tmp_path}/text")
+    assert_rows(manifest, deliveries.manifest(good))
+
+
+def test_text_files_of_any_name_are_read_by_spark_itself(spark, tmp_path):
+    path = "num/é 100%+/2015q1num.txt"
+    text_dir = write_files(tmp_path, {path: "\N{BYTE ORDER MARK}\n\r\nvalue\n7".encode()})
+    parsed = parse_files(materialize(read_headings(spark, text_dir), "headings"), text_dir, "num")
+    assert_rows(parsed.where("NOT as_heading").select("path", "value"), [(path, 7)])
+    assert "MapInArrow" not in parsed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_copy_that_breaks_off_leaves_no_file_in_place(tmp_path):
     class BreaksOff:
         chunks = [b"half"]
@@ -76,7 +96,8 @@ def test_a_copy_that_breaks_off_leaves_no_file_in_place(tmp_path):
 @pytest.mark.parametrize("split_bytes", [97, 1 << 20])
 def test_conversion_accounts_for_every_line(spark, text_dir, tmp_path, split_bytes):
     archives, out = deliveries.odd_archives(), str(tmp_path)
-    report = ingest.convert_text_tables(spark, text_dir, out, split_bytes=split_bytes)
+    with settings(spark, {SPLIT_BYTES: split_bytes}):
+        report = ingest.convert_text_tables(spark, text_dir, out)
     assert_rows(report, deliveries.load_report(archives))
     for name, table in (("num", "facts"), ("sub", "filings")):
         stored = read_table(spark, out, table)
@@ -115,14 +136,10 @@ def test_a_member_of_many_blocks_loses_no_line(spark, tmp_path):
     archive_dir = write_files(tmp_path / "in", {"2015q1.zip": zipped({"num.txt": text.encode()})})
     expected = [("num", "2015q1", 1, count, 0, sum(range(count)))]
     ingest.unpack_releases(spark, archive_dir, f"{tmp_path}/text")
-    split_bytes = file_tasks.BLOCK_BYTES * 3 // 2
-    assert_rows(
-        ingest.convert_text_tables(
-            spark, f"{tmp_path}/text", f"{tmp_path}/a", split_bytes=split_bytes
-        ),
-        expected,
-    )
-    selected = select_releases(read_archives(spark, archive_dir))
+    with settings(spark, {SPLIT_BYTES: file_tasks.BLOCK_BYTES * 3 // 2}):
+        report = ingest.convert_text_tables(spark, f"{tmp_path}/text", f"{tmp_path}/a")
+    assert_rows(report, expected)
+    selected = read_archives(spark, archive_dir)
     assert_rows(ingest.convert_archives(selected, f"{tmp_path}/b"), expected)
 
 

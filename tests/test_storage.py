@@ -33,8 +33,8 @@ def test_a_relative_path_is_staged_beside_its_target(spark):
     assert str(stop.value).startswith(storage.qualify(spark, storage.STAGING_FOLDER))
 
 
-def test_a_listing_has_empty_files_but_no_hidden_ones(spark, tmp_path):
-    files = {"a b/50%.zip": b"123", "empty.zip": b"", "_staging/x.zip": b"1", "a b/.x.zip": b"1"}
+def test_empty_files_are_found_but_no_hidden_ones(spark, tmp_path):
+    empty = ["a b/c/50%.zip", "empty.zip"]
+    files = dict.fromkeys([*empty, "_staging/x.zip", "a b/.x.zip"], b"") | {"a b/full.zip": b"1"}
     folder = write_files(tmp_path / "_outer", files)
-    listed = storage.list_files(spark, f"{folder}/").select("path", "size")
-    assert_rows(listed, [("a b/50%.zip", 3), ("empty.zip", 0)])
+    assert_rows(storage.empty_files(spark, f"{folder}/").select("path"), zip(empty))

@@ -18,9 +18,9 @@ from quarterbook.sources.tables import read_table, table_path
 from quarterbook.streaming import alerts, facts, releases, statements
 from quarterbook.streaming.runner import stream_table
 from tests import deliveries
-from tests.building import add_file, fact, filing, printed_line, write_files
+from tests.building import add_file, fact, filing, member, printed_line, write_files, zipped
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.stopping import stop_after, stop_before_commit
+from tests.stopping import Stopped, stop_after, stop_before_commit
 from tests.tangled import tangled_tables
 
 AROUND_COMMIT = [
@@ -64,6 +64,20 @@ def test_a_stream_equals_the_batch_result_after_every_delivery(spark, tmp_path,
         assert rows or delivery < 2
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_latest_facts", "stream_index_revenue", "stream_restatement_alerts"]
+)
+def test_a_fact_waits_for_a_filing_that_comes_later(spark, tmp_path, name):
+    catch_up = partial(getattr(streams, name), spark, str(tmp_path), out_dir=f"{tmp_path}/out")
+    add_file(tmp_path, "index_members", [member(1)])
+    add_file(tmp_path, "member_overrides", [])
+    add_file(tmp_path, "facts", [fact("early", 20180331, 1), fact("late", 20180331, 20)])
+    for adsh in ("early", "late"):
+        add_file(tmp_path, "filings", [filing(adsh)])
+        rows = assert_matches_sql(catch_up(), str(tmp_path), getattr(streams_sql, name.upper()))
+    assert rows
+
+
 def test_an_alert_is_appended_once_in_the_batch_that_first_shows_it(spark, tmp_path):
     add_file(tmp_path, "filings", [filing(adsh) for adsh in "ABC"])
     out = str(tmp_path / "out")
@@ -155,3 +169,19 @@ def test_archives_are_loaded_exactly_once_even_if_old_or_interrupted(spark, tmp_
         read_table(spark, data_dir, "facts").select("release").distinct(),
         [("2011q2",), ("2012q1",)],
     )
+
+
+def test_a_damaged_archive_is_loaded_once_when_it_is_replaced(spark, tmp_path):
+    whole, data_dir = zipped({"num.txt": b"value\n1\n2\n"}), str(tmp_path / "data")
+
+    def deliver(archives: dict[str, bytes]) -> None:
+        archive_dir = write_files(tmp_path / "in", archives)
+        releases.start_release_ingest(spark, archive_dir, data_dir).awaitTermination()
+
+    deliver({"2012q1.zip": whole[:-9], "2012q2.zip": b""})
+    with stop_after(ingest, "write_release_tables"), pytest.raises(Stopped):
+        deliver({"2012q1.zip": whole})
+    deliver({"2012q2.zip": whole})
+    deliver({})
+    expected = deliveries.ingest_report({"2012q1.zip": whole, "2012q2.zip": whole})
+    assert_rows(releases.ingest_report(spark, data_dir), expected)
