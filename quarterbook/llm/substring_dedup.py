@@ -144,9 +144,13 @@ def _repeated(anchors: DataFrame) -> DataFrame:
 
 def _mark_later(rows: DataFrame) -> DataFrame:
     """Add ``later``: whether a document with a smaller id has the same ``anchor`` and ``hash``."""
-    earliest = rows.groupBy("anchor", "hash").agg(F.min("doc_id").alias("earliest"))
-    marked = attach(rows, earliest, ["anchor", "hash"])
-    return marked.withColumn("later", F.col("earliest") < F.col("doc_id")).drop("earliest", "hash")
+    holders = rows.groupBy("anchor", "hash").agg(
+        F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
+    )
+    shared = holders.where("earliest < latest").drop("latest")
+    marked = attach(rows, shared, ["anchor", "hash"], "left")
+    later = (F.col("earliest") < F.col("doc_id")).eqNullSafe(True)
+    return marked.withColumn("later", later).drop("earliest", "hash")
 
 
 def _later_windows(stretches: DataFrame) -> DataFrame:
@@ -174,8 +178,6 @@ def _copied_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
             return level.select("key", "first", "last").limit(0)
         candidates = texts.join(survivors, "key")
         if longer < window:
-            candidates = stored(candidates, "candidate-texts")
-            texts = candidates.drop("anchors")
             extend = partial(_extend, length=length, longer=longer, window=window)
             level = candidates.mapInArrow(extend, _ANCHORS)
     complete = partial(_complete, length=lengths[-2], window=window)
