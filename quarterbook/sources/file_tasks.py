@@ -198,7 +198,7 @@ def mended_archives(batches: Batches, folder: str) -> Batches:
                 yield pa.record_batch({"path": [record["path"]], "content": [content]})
 
 
-def folder_entries(folder: str) -> Batches:
+def folder_entries(_: Batches, folder: str) -> Batches:
     """The names in a folder that are not hidden."""
     files, root = open_folder(folder)
     names = [entry.base_name for entry in files.get_file_info(fs.FileSelector(root))]

@@ -63,7 +63,7 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = qualify(spark, folder)
     entries = spark.range(1, numPartitions=1).mapInArrow(
-        lambda _: file_tasks.folder_entries(root), "path string"
+        partial(file_tasks.folder_entries, folder=root), "path string"
     )
     return entries.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
         partial(file_tasks.empty_files, folder=root), from_arrow_schema(file_tasks.EMPTY_FILES)
