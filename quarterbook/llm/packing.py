@@ -160,8 +160,9 @@ def pack_documents(
     ``doc_tokens``; ``sequence_id``, which is unique but not consecutive; ``offset`` in that
     sequence; and ``ids``, as little-endian unsigned 32-bit numbers. Other columns are ignored.
 
-    A null text is empty, and so is just ``end_id``. Repeated rows and rows without an id are packed
-    like any other, and texts of any length whole. Equal scores go to the smaller id. An empty table
+    A null text is empty, and so is just ``end_id``. The name of a special token in a text becomes
+    that token, as is the tokenizer's default. Repeated rows and rows without an id are packed like
+    any other, and texts of any length whole. Equal scores go to the smaller id. An empty table
     gives an empty one.
     """
     if window < 1:

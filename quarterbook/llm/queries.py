@@ -38,7 +38,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word passages that an earlier one has."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    text = F.coalesce("text", F.lit(""))
+    single_spaced = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return remove_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )

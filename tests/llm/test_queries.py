@@ -1,11 +1,45 @@
-"""The corpus queries against their statements in SQL, on the sample tables."""
+"""The corpus queries against their statements in SQL, on the sample tables and on odd rows."""
+
+import math
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.llm import queries, queries_sql
 from tests.comparing import as_tuples, assert_same_rows
+from tests.llm.corpus import prose
+
+
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory):
+    """Made-up rows with nulls, blanks, unusual white space and letters whose case is special."""
+    passage = prose(1, 55)
+    texts = [None, "", " \t\r\n", passage, f"\v{passage}\f\x1f \u00a0  end \n", passage]
+    texts += ["MİT license, \N{KELVIN SIGN} CC_BY", "x\0Apache\x7fLicense"]
+    urls = [None, "", "org/", "a://ORG/", "a://org", "a://x.com/de/?q#f", "a://É.com#/fr/"]
+    vectors = [[0.5, 1], None, [1, None], [math.nan, 1], [math.inf, 1], [0.5, 1], [-0.001, 0]]
+    tables = {
+        "documents": {"doc_id": range(len(texts)), "text": texts},
+        "benchmark": {"item_id": [9, 10, 11, 12], "text": [passage, prose(1, 3), None, "k"]},
+        "pages": {"page_id": range(len(urls)), "url": urls},
+        "labels": {"doc_id": [0, 1], "quality": [None, 1], "toxic": [0, None]},
+        "embeddings": {
+            "vec_id": range(0, 50 * len(vectors), 50),
+            "embedding": pa.array(vectors, pa.list_(pa.float32())),
+        },
+    }
+    folder = tmp_path_factory.mktemp("odd")
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(params=["small_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 def assert_stated(result, data_dir, statement):
@@ -30,11 +64,11 @@ def assert_stated(result, data_dir, statement):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_query_matches_its_statement(spark, small_dir, query, statement):
-    assert_stated(query(spark, small_dir), small_dir, statement)
+def test_query_matches_its_statement(spark, data_dir, query, statement):
+    assert_stated(query(spark, data_dir), data_dir, statement)
 
 
-def test_url_rules_match_their_statement(spark, small_dir):
+def test_url_rules_match_their_statement(spark, data_dir):
     by_rule = F.when(F.col("rule").isNotNull(), F.col("verdict"))
-    verdicts = queries.url_verdicts(spark, small_dir).withColumn("verdict", by_rule)
-    assert_stated(verdicts, small_dir, queries_sql.URL_RULINGS)
+    verdicts = queries.url_verdicts(spark, data_dir).withColumn("verdict", by_rule)
+    assert_stated(verdicts, data_dir, queries_sql.URL_RULINGS)
