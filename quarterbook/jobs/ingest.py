@@ -159,11 +159,12 @@ def convert_text_tables(
     ``overwrite`` is set. Returns the ``load_report``.
     """
     write = _batch_writer(spark, data_dir, overwrite)
-    files = storage.materialize(text_tables.read_headings(spark, text_dir), "headings")
+    lines = text_tables.read_lines(spark, text_dir)
+    files = storage.materialize(text_tables.read_headings(lines, text_dir), "headings")
     with ExitStack() as held:
 
         def parsed_once(name: str) -> DataFrame:
-            parsed = storage.cached(text_tables.parse_files(files, text_dir, name))
+            parsed = storage.cached(text_tables.parse_lines(lines[name], files, name))
             return text_tables.without_headings(held.enter_context(parsed))
 
         write_release_tables({name: parsed_once(name) for name in RELEASE_TABLES}, data_dir, write)

@@ -4,6 +4,7 @@ Spark's CSV reader binds the columns of all files by position. Releases reorder,
 columns, so here lines are read as text, meet their own file's header, and are bound by name.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +19,9 @@ from quarterbook.sources.tables import empty_table
 
 _TEXT_FILE = rf"(?s)^({'|'.join(RELEASE_TABLES)})/(?:.*/)?([0-9]{{4}}q[1-4])\1\.txt\z"
 
+# A task reads many smaller files at once, and would write a file for each release among them.
+_SMALL_FILE_BYTES = 8 << 20
+
 
 def read_uniform_folder(spark: SparkSession, folder: str, *, infer_types: bool = True) -> DataFrame:
     """Files that share one header as one table, typed by inference. Differing headers fail."""
@@ -33,31 +37,33 @@ def _with_origin(files: DataFrame) -> DataFrame:
     return named.where(F.col("path").rlike(_TEXT_FILE))
 
 
-def _read_lines(spark: SparkSession, text_dir: str, table_name: str) -> DataFrame:
-    """Every line below one table's folder, with its ``file`` and its ``place`` in that."""
-    folder = f"{text_dir}/{table_name}"
+def _lines_below(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     if not storage.exists(spark, folder):
-        return empty_table(spark, "file string, place struct<at: long, n: long>, raw_line string")
+        return empty_table(spark, "file string, name string, size long, at long, raw_line string")
     text = F.make_valid_utf8("value")
     line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    place = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-    return spark.read.text(
-        folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*q[1-4]{table_name}.txt"
-    ).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct(place[0].alias("at"), place[1].alias("n")).alias("place"),
-        line.alias("raw_line"),
-    )
+    files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
+    origin = (f"_metadata.file_{field}" for field in ("path", "name", "size", "block_start"))
+    return files.select(*origin, line).toDF("file", "name", "size", "at", "raw_line")
+
 
+def read_lines(spark: SparkSession, text_dir: str) -> dict[str, DataFrame]:
+    """Per table, every unpacked ``raw_line`` with its ``file`` and where its split starts in it."""
+    return {
+        table: _lines_below(spark, f"{text_dir}/{table}", f"*q[1-4]{table}.txt")
+        for table in RELEASE_TABLES
+    }
 
-def read_headings(spark: SparkSession, text_dir: str) -> DataFrame:
+
+def read_headings(lines: Mapping[str, DataFrame], text_dir: str) -> DataFrame:
     """One row per unpacked file, with its ``heading``: the first line that is not empty, if any."""
-    lines = reduce(DataFrame.union, (_read_lines(spark, text_dir, t) for t in RELEASE_TABLES))
-    first = F.min(F.when(F.col("raw_line") != "", F.struct("place", "raw_line")))
+    every = reduce(DataFrame.union, lines.values()).withColumn("n", F.monotonically_increasing_id())
+    spark = every.sparkSession
+    first = F.min(F.when(F.col("raw_line") != "", F.struct("at", "n", "raw_line")))
     prefix = storage.qualify(spark, text_dir).rstrip("/") + "/"
     decoded = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     headed = (
-        lines.groupBy("file")
+        every.groupBy("file")
         .agg(first["raw_line"].alias("heading"))
         .withColumn("path", F.substr(decoded, F.lit(len(prefix) + 1)))
     )
@@ -108,11 +114,16 @@ def parse_blocks(blocks: DataFrame, table_name: str) -> DataFrame:
     return _parse(data_lines(_with_positions(blocks, table_name)), table_name)
 
 
-def parse_files(headings: DataFrame, text_dir: str, table_name: str) -> DataFrame:
-    """Like ``parse_blocks``, for unpacked files. Pass the result through ``without_headings``."""
+def parse_lines(lines: DataFrame, headings: DataFrame, table_name: str) -> DataFrame:
+    """Like ``parse_blocks``, for unpacked files. Pass the result through ``without_headings``.
+
+    Only the lines of small files are shuffled, to bring those of one release together.
+    """
     headed = _with_positions(headings.withColumn("header", F.split("heading", "\t")), table_name)
-    lines = _read_lines(headings.sparkSession, text_dir, table_name).where("raw_line <> ''")
-    marked = lines.join(headed, "file").withColumn("as_heading", F.expr("raw_line = heading"))
+    small = F.col("size") < _SMALL_FILE_BYTES
+    gathered = lines.where(~small).union(lines.where(small).hint("rebalance", "name"))
+    data = gathered.where(F.col("raw_line") != "").join(headed, "file")
+    marked = data.withColumn("as_heading", F.col("raw_line") == F.col("heading"))
     return _parse(marked, table_name, "as_heading")
 
 

@@ -9,11 +9,11 @@ import pytest
 from quarterbook.conventions import ReleaseRange
 from quarterbook.jobs import ingest
 from quarterbook.plans import releases
-from quarterbook.sources import file_tasks
+from quarterbook.sources import file_tasks, text_tables
 from quarterbook.sources.archives import read_archives
 from quarterbook.sources.storage import materialize
 from quarterbook.sources.tables import read_table, table_path
-from quarterbook.sources.text_tables import parse_files, read_headings, read_uniform_folder
+from quarterbook.sources.text_tables import read_uniform_folder
 from tests import deliveries
 from tests.building import settings, write_files, zipped
 from tests.comparing import assert_rows
@@ -75,7 +75,9 @@ def test_files_that_are_no_wanted_archive_are_never_opened(spark, tmp_path):
 def test_text_files_of_any_name_are_read_by_spark_itself(spark, tmp_path):
     path = "num/é 100%+/2015q1num.txt"
     text_dir = write_files(tmp_path, {path: "\N{BYTE ORDER MARK}\n\r\nvalue\n7".encode()})
-    parsed = parse_files(materialize(read_headings(spark, text_dir), "headings"), text_dir, "num")
+    lines = text_tables.read_lines(spark, text_dir)
+    headings = materialize(text_tables.read_headings(lines, text_dir), "headings")
+    parsed = text_tables.parse_lines(lines["num"], headings, "num")
     assert_rows(parsed.where("NOT as_heading").select("path", "value"), [(path, 7)])
     assert "MapInArrow" not in parsed._jdf.queryExecution().executedPlan().toString()
 
