@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 
 from quarterbook.conventions import BASES
 from quarterbook.functions.dates import year_part
-from quarterbook.operators.facts import FACT_KEY, keep_latest, latest_facts, periodic_facts
+from quarterbook.operators.facts import FACT_KEY, keep_latest, periodic_facts
 from quarterbook.sources import storage
 from quarterbook.sources.schemas import LATEST_FACTS
 from quarterbook.sources.snapshots import Snapshot, parts_of
-from quarterbook.sources.tables import empty_table, store_table, table_path, write_table
+from quarterbook.sources.tables import (
+    empty_table,
+    refuse_existing,
+    store_table,
+    table_path,
+    write_table,
+)
 
 LATEST = "latest_facts"
 
@@ -28,12 +34,26 @@ def fact_table_path(folder: str, basis: str) -> str:
     return f"{table_path(folder, LATEST)}/basis={basis}"
 
 
+def _resolved(facts: DataFrame, filings: DataFrame, bases: Sequence[str]) -> DataFrame:
+    """``latest_facts`` in the order of storing.
+
+    Its two passes share one join, unless the filings are so few that the join needs no shuffle.
+    """
+    stated = periodic_facts(facts, filings, bases).select("basis", *LATEST_FACTS.names)
+    if not storage.fits_broadcast(filings):
+        stated = storage.materialize(stated, "stated-facts")
+    folders = ["basis"] if len(bases) > 1 else []
+    return keep_latest(stated, _KEY).sortWithinPartitions(*folders, "tag", "cik")
+
+
 def build_fact_table(
     facts: DataFrame, filings: DataFrame, out_dir: str, basis: str, *, overwrite: bool = False
 ) -> DataFrame:
     """Store one of the tables and return its rows. It must not exist, unless ``overwrite``."""
-    rows = latest_facts(facts, filings, [basis]).drop("basis").sortWithinPartitions("tag", "cik")
-    return store_table(rows, fact_table_path(out_dir, basis), overwrite=overwrite)
+    path = fact_table_path(out_dir, basis)
+    if not overwrite:
+        refuse_existing(facts.sparkSession, path)
+    return store_table(_resolved(facts, filings, [basis]).drop("basis"), path, overwrite=overwrite)
 
 
 def build_fact_tables(
@@ -41,8 +61,9 @@ def build_fact_tables(
 ) -> None:
     """Store both tables at once. Neither must exist, unless ``overwrite``."""
     spark, both = facts.sparkSession, table_path(out_dir, LATEST)
-    rows = latest_facts(facts, filings).sortWithinPartitions("basis", "tag", "cik")
-    write_table(rows, both, overwrite=overwrite, partition_by=["basis"])
+    if not overwrite:
+        refuse_existing(spark, both)
+    write_table(_resolved(facts, filings, BASES), both, overwrite=overwrite, partition_by=["basis"])
     # A table without rows gets its folder too, which tells it from one that was never built.
     for path in (fact_table_path(out_dir, basis) for basis in BASES):
         if not storage.exists(spark, path):

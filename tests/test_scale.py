@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quarterbook.conventions import NET_INCOME_TAG
+from quarterbook.conventions import NET_INCOME_TAG, QUARTER
 from quarterbook.jobs.bucketing import bucket_by_filing
+from quarterbook.jobs.fact_tables import build_fact_table
 from quarterbook.operators import companies, facts, history, ordering, quality, skew
 from quarterbook.plans import companies_sql, history_sql, revenue_sql
 from quarterbook.plans.catalog import all_queries
@@ -165,6 +166,20 @@ def test_the_facts_are_scanned_once_for_the_tags_and_columns_needed(spark, small
     assert not re.search("CartesianProduct|NestedLoop|Python|MapInArrow", plan)
 
 
+def test_a_fact_table_is_built_in_one_pass_over_the_raw_facts(spark, tangled_dir, tmp_path):
+    raw, filings = facts_and_filings(spark, tangled_dir)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    with settings(spark, AT_SCALE):
+        build_fact_table(raw.mapInArrow(counted, raw.schema), filings, str(tmp_path), QUARTER)
+    assert read.value == raw.count()
+
+
 @pytest.mark.parametrize("table_name", RELEASE_TABLES)
 def test_parsing_generates_no_method_too_long_for_the_jvm_to_compile(spark, capsys, table_name):
     blocks = spark.createDataFrame([], from_arrow_schema(file_tasks.BLOCKS))
