@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.llm.frames import text_bytes
-from quarterbook.llm.words import offsets_of, row_portions, runs_of, text_portions
+from quarterbook.llm.words import offsets_of, row_portions, text_portions
 
 UNDETERMINED = "und"
 # Profiles are collected and sent to every task, which is safe up to this many.
