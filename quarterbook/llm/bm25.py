@@ -20,6 +20,8 @@ _TERMS = 1 << TERM_BITS
 _DOCS, _WORDS, _BYTES = range(_TERMS, _TERMS + 3)
 
 _K1, _B = 1.2, 0.75
+# A list with this share of a shard's documents is kept as a full row, which is quicker to add up.
+_DENSE_SHARE = 1 / 16
 
 
 class TermCounts(NamedTuple):
@@ -92,9 +94,19 @@ class InvertedIndex:
         self._lists = np.empty(len(by_term), np.int64)
         self._lists[by_term] = np.repeat(np.arange(len(starts)), lengths)
         self._bounds = np.searchsorted(counts.doc, np.arange(len(texts) + 1))
+        common = np.flatnonzero(lengths > len(texts) * _DENSE_SHARE)
+        self._rows = np.full(len(starts), -1)
+        self._rows[common] = np.arange(len(common))
+        self._dense = np.zeros((len(common), len(texts)))
+        postings = ranges(starts[common], lengths[common])
+        rows = np.repeat(self._rows[common], lengths[common])
+        self._dense[rows, self._docs[postings]] = self._weights[postings]
 
     def scores(self, seed: int) -> np.ndarray:
         """Every text's score for a query of all the terms of text ``seed``."""
         lists = self._lists[self._bounds[seed] : self._bounds[seed + 1]]
-        postings = ranges(self._starts[lists], self._lengths[lists])
-        return np.bincount(self._docs[postings], self._weights[postings], self._size)
+        rows = self._rows[lists]
+        rare = lists[rows < 0]
+        postings = ranges(self._starts[rare], self._lengths[rare])
+        from_rare = np.bincount(self._docs[postings], self._weights[postings], self._size)
+        return from_rare + self._dense[rows[rows >= 0]].sum(axis=0)

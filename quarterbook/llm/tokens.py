@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from quarterbook.llm.words import offsets_of
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 500_000, 32
-_WORDS_PER_CALL = 200
+_WORDS_PER_RUN, _RUNS_PER_CALL = 200, 16
 
 # The first bytes of all characters that Unicode counts as white space.
 _WHITE_SPACE_STARTS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
@@ -66,23 +67,25 @@ class Encoder:
         self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
         self._token_bytes[list(sizes)] = list(sizes.values())
 
-    def _ids(self, text: bytes) -> np.ndarray:
-        encoded = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoded[0].ids, ID_TYPE)
+    def _ids(self, *texts: bytes) -> np.ndarray:
+        decoded = [text.decode() for text in texts]
+        encoded = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(text.ids for text in encoded), ID_TYPE)
 
     def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        """Tokenise words in few calls: one that follows its own space can follow any other."""
-        breaks = [
-            at
-            for at, word in enumerate(words)
-            if at % _WORDS_PER_CALL == 0 or word[:1] != b" " or word[1:2] in _WHITE_SPACE_STARTS
-        ]
-        calls = zip(breaks, [*breaks[1:], len(words)])
-        ids = np.concatenate([self._ids(b"".join(words[start:end])) for start, end in calls])
-        word_starts = offsets_of(list(map(len, words)))
+        """Tokenise words in runs: one that follows its own space can follow any other."""
+        data, word_starts = b"".join(words), offsets_of(list(map(len, words)))
+        first = word_starts[:-1]
+        visible = np.frombuffer((data + b" ").translate(_SURELY_VISIBLE), bool)
+        follows = (np.frombuffer(data, np.uint8)[first] == ord(" ")) & visible[first + 1]
+        follows &= np.diff(word_starts) > 1
+        follows[::_WORDS_PER_RUN] = False
+        runs = [data[start:end] for start, end in pairwise([*first[~follows].tolist(), len(data)])]
+        calls = range(0, len(runs), _RUNS_PER_CALL)
+        ids = np.concatenate([self._ids(*runs[at : at + _RUNS_PER_CALL]) for at in calls])
         at = np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts) * ID_TYPE.itemsize
         packed, at = ids.tobytes(), at.tolist()
-        return [packed[start:end] for start, end in zip(at, at[1:])]
+        return [packed[start:end] for start, end in pairwise(at)]
 
     def _look_up(self, words: Sequence[bytes]) -> pa.Array:
         found = list(map(self._known.get, words))
