@@ -14,7 +14,10 @@ import sys
 import uuid
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import chain
 from typing import Any, BinaryIO
 from urllib.parse import quote
 
@@ -120,6 +123,26 @@ def _members(batches: Batches, tables: Sequence[str]) -> Iterator[tuple[Record,
                     yield {**described, "status": COPIED}, member
 
 
+def _chunks(source: BinaryIO) -> Iterator[bytes]:
+    while chunk := source.read(BLOCK_BYTES):
+        yield chunk
+
+
+def _write(chunks: Iterable[bytes], files: fs.FileSystem, path: str) -> tuple[int, str]:
+    digest, size = hashlib.sha256(), 0
+    files.create_dir(posixpath.dirname(path))
+    with files.open_output_stream(path, compression=None) as sink:
+        for chunk in chunks:
+            digest.update(chunk)
+            size += sink.write(chunk)
+    return size, digest.hexdigest()
+
+
+def _move(files: fs.FileSystem, staged: str, target: str) -> None:
+    files.create_dir(posixpath.dirname(target))
+    files.move(staged, target)
+
+
 def copy_whole(
     source: BinaryIO, files: fs.FileSystem, staging: str, target: str
 ) -> tuple[int, str]:
@@ -127,33 +150,76 @@ def copy_whole(
 
     Returns the size and the SHA-256 digest.
     """
-    staged, digest, size = f"{staging}/{uuid.uuid4().hex}", hashlib.sha256(), 0
-    files.create_dir(staging)
-    files.create_dir(posixpath.dirname(target))
-    with files.open_output_stream(staged, compression=None) as sink:
-        while chunk := source.read(BLOCK_BYTES):
-            digest.update(chunk)
-            size += sink.write(chunk)
-    files.move(staged, target)
-    return size, digest.hexdigest()
+    staged = f"{staging}/{uuid.uuid4().hex}"
+    written = _write(_chunks(source), files, staged)
+    _move(files, staged, target)
+    return written
+
+
+@contextmanager
+def _reading_archive() -> Iterator[None]:
+    """Raise any damage as ``BadZipFile``, which tells it from a failure of the storage."""
+    try:
+        yield
+    except _DAMAGE as error:
+        raise zipfile.BadZipFile(error) from error
+
+
+def _inflated(archive: zipfile.ZipFile, name: str) -> Iterator[bytes]:
+    with _reading_archive(), archive.open(name) as member:
+        yield from _chunks(member)
+
+
+def _stage_members(
+    content: bytes, wanted: Sequence[str], files: fs.FileSystem, staging: str
+) -> dict[str, tuple[str, int, str]] | None:
+    """Inflate every member once, the wanted ones into ``staging``: their path, size and digest.
+
+    If any member fails its checksum, there is no result and no file stays.
+    """
+    paths, staged = [], {}
+    try:
+        with _reading_archive():
+            archive = zipfile.ZipFile(io.BytesIO(content))
+        for name in dict.fromkeys(archive.namelist()):
+            if name in wanted:
+                paths.append(f"{staging}/{uuid.uuid4().hex}")
+                staged[name] = paths[-1], *_write(_inflated(archive, name), files, paths[-1])
+            else:
+                deque(_inflated(archive, name), maxlen=0)
+    except zipfile.BadZipFile:
+        for path in paths:
+            files.delete_file(path)
+        return None
+    return staged
+
+
+def _unpack_archive(
+    archive: Record, tables: Sequence[str], files: fs.FileSystem, root: str, staging: str
+) -> Iterator[Record]:
+    folder, members = posixpath.dirname(archive["path"]), [f"{table}.txt" for table in tables]
+    if folder.startswith("/") or ".." in folder.split("/"):
+        raise ValueError(f"{archive['path']} would be unpacked outside {root}")
+    staged = _stage_members(archive.pop("content"), members, files, f"{root}/{staging}")
+    for table, member in zip(tables, members):
+        entry = {**archive, "table_name": table}
+        if staged is None or member not in staged:
+            yield {**entry, "status": UNREADABLE if staged is None else MISSING}
+            continue
+        name, (path, size, digest) = f"{archive['release']}{member}", staged[member]
+        _move(files, path, posixpath.join(root, table, folder, name))
+        yield {**entry, "status": COPIED, "file_name": name, "byte_count": size, "sha256": digest}
 
 
 def unpack(batches: Batches, tables: Sequence[str], out_dir: str, staging: str) -> Batches:
-    """Write the members of archives below ``out_dir`` and describe each in a manifest row."""
+    """Write the members of archives below ``out_dir`` and describe each in a manifest row.
+
+    An archive's members appear only once all of them have passed their checksums.
+    """
     files, root = open_folder(out_dir)
     for batch in batches:
-        manifest = []
-        for entry, member in _members([batch], tables):
-            if member is not None:
-                table, folder = entry["table_name"], posixpath.dirname(entry["path"])
-                if folder.startswith("/") or ".." in folder.split("/"):
-                    raise ValueError(f"{entry['path']} would be unpacked outside {out_dir}")
-                name = f"{entry['release']}{table}.txt"
-                target = posixpath.join(root, table, folder, name)
-                size, digest = copy_whole(member, files, f"{root}/{staging}", target)
-                entry.update(file_name=name, byte_count=size, sha256=digest)
-            manifest.append(entry)
-        yield pa.RecordBatch.from_pylist(manifest, MANIFEST)
+        unpacked = (_unpack_archive(one, tables, files, root, staging) for one in _records([batch]))
+        yield pa.RecordBatch.from_pylist(list(chain.from_iterable(unpacked)), MANIFEST)
 
 
 def _decode(raw: bytes) -> str:

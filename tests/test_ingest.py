@@ -1,9 +1,12 @@
 """Archives to text files and typed tables, against a line-by-line reading in plain Python."""
 
 import re
+import zipfile
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 
 from quarterbook.conventions import ReleaseRange
@@ -95,6 +98,40 @@ def test_a_copy_that_breaks_off_leaves_no_file_in_place(tmp_path):
     assert unpacked_files(tmp_path) == {}
 
 
+def unpack_one(content: bytes, folder: Path) -> list[str]:
+    batch = pa.record_batch({"path": ["2012q1.zip"], "release": ["2012q1"], "content": [content]})
+    (manifest,) = file_tasks.unpack([batch], ["num", "sub"], f"file:{folder}", "_staging")
+    return manifest["status"].to_pylist()
+
+
+def uncompressed_archive(folder: Path) -> bytes:
+    with zipfile.ZipFile(folder / "archive.zip", "w") as archive:
+        for name in ("num.txt", "sub.txt", "readme.htm"):
+            archive.writestr(name, f"text of {name}")
+    return (folder / "archive.zip").read_bytes()
+
+
+def test_unpacking_inflates_each_member_once(tmp_path):
+    content, open_member = uncompressed_archive(tmp_path), zipfile.ZipFile.open
+    with mock.patch.object(zipfile.ZipFile, "open", autospec=True, side_effect=open_member) as spy:
+        assert unpack_one(content, tmp_path / "text") == ["copied", "copied"]
+    assert [call.args[1] for call in spy.call_args_list] == ["num.txt", "sub.txt", "readme.htm"]
+
+
+@pytest.mark.parametrize("member", [b"sub.txt", b"readme.htm"])
+def test_one_failed_checksum_leaves_no_member_of_the_archive(tmp_path, member):
+    # The damage is made up for the test.
+    content = uncompressed_archive(tmp_path).replace(b"text of " + member, b"TEXT OF " + member)
+    assert unpack_one(content, tmp_path / "text") == ["unreadable", "unreadable"]
+    assert not any(path.is_file() for path in (tmp_path / "text").rglob("*"))
+
+
+def test_a_failure_to_write_is_not_blamed_on_the_archive(tmp_path):
+    (tmp_path / "text").write_text("a file where the folder should be")
+    with pytest.raises(OSError):
+        unpack_one(uncompressed_archive(tmp_path), tmp_path / "text")
+
+
 @pytest.mark.parametrize("split_bytes", [97, 1 << 20])
 def test_conversion_accounts_for_every_line(spark, text_dir, tmp_path, split_bytes):
     archives, out = deliveries.odd_archives(), str(tmp_path)
