@@ -3,16 +3,21 @@
 The two are stored side by side and told apart by ``basis``, so one pass over the raw facts serves
 both. Built whole, they are ``latest_facts.parquet/basis=quarter`` and ``.../basis=year``, with each
 file ordered by tag and company, so that a lookup skips most of it.
+
+Kept by merging, they are ``SETTLED`` rows in parts by year and the ``CHANGES`` that merges have
+appended since. ``read_merged`` gives the rows in force. Once there are many appended parts, they
+are folded into the years that they describe.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.conventions import BASES
 from quarterbook.functions.dates import year_part
-from quarterbook.operators.facts import FACT_KEY, keep_latest, periodic_facts
+from quarterbook.operators.facts import FACT_KEY, keep_latest, latest_per_key, periodic_facts
+from quarterbook.operators.skew import attach
 from quarterbook.sources import storage
 from quarterbook.sources.schemas import LATEST_FACTS
 from quarterbook.sources.snapshots import Snapshot, parts_of
@@ -25,6 +30,10 @@ from quarterbook.sources.tables import (
 )
 
 LATEST = "latest_facts"
+SETTLED, CHANGES = LATEST, "changed_facts"
+
+# No more parts of changes than this are kept beside the settled rows.
+MOST_CHANGES = 16
 
 _KEY = (*FACT_KEY, "basis")
 
@@ -81,20 +90,54 @@ def _part() -> Column:
     return F.concat_ws("-", year_part(F.col("ddate")).cast("string"), "basis")
 
 
+def _not_older(rows: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The rows whose fact none of the ``rivals`` states under a greater period."""
+    greatest = latest_per_key(rivals, _KEY).withColumnRenamed("period", "rival")
+    compared = attach(rows, greatest, _KEY, "left")
+    return compared.where("rival IS NULL OR period >= rival").drop("rival")
+
+
+def _stored(state: Snapshot, years: Collection[str] | None) -> tuple[DataFrame, DataFrame]:
+    """The settled rows and the changes, of all years or of some."""
+    settled = state.read(SETTLED, years)
+    changes = state.read(CHANGES) if state.has(CHANGES) else settled.limit(0)
+    return settled, changes if years is None else changes.where(_part().isin(list(years)))
+
+
+def read_merged(state: Snapshot, years: Collection[str] | None = None) -> DataFrame:
+    """The facts in force after all merges, or those of some ``years`` such as ``2018-quarter``."""
+    settled, changes = _stored(state, years)
+    return _not_older(settled.union(changes), changes)
+
+
 def merge_facts(
     state: Snapshot, facts: DataFrame, filings: DataFrame, bases: Sequence[str] = BASES
 ) -> Snapshot:
-    """Merge raw facts into the tables of ``state``, rewriting only the years that they describe.
+    """Merge raw facts into the tables of ``state``, writing only the rows that come into force.
 
     Rows under a greater period replace a fact's stored rows, rows under the same period join
     them, and older rows change nothing. So the order of merges does not matter.
     """
-    arriving = periodic_facts(facts, filings, bases).select("basis", *LATEST_FACTS.names)
-    if not state.has(LATEST):
-        return state.with_parts(LATEST, keep_latest(arriving, _KEY), _part())
+    periodic = periodic_facts(facts, filings, bases).select("basis", *LATEST_FACTS.names)
+    arriving = periodic.dropna(subset=[*_KEY, "period"])
+    if not state.folders.get(SETTLED):
+        return state.with_parts(SETTLED, keep_latest(arriving, _KEY), _part())
     with storage.cached(arriving):
-        stored = state.read(LATEST, parts_of(arriving, _part()))
-        return state.with_parts(LATEST, keep_latest(stored.union(arriving), _KEY), _part())
+        if len(state.folders.get(CHANGES, ())) >= MOST_CHANGES:
+            return _folded(state, arriving)
+        settled, changes = _stored(state, parts_of(arriving, _part()))
+        stated = arriving.select(*_KEY).distinct()
+        rivals = attach(settled.union(changes), stated, _KEY, "left_semi")
+        winning = _not_older(arriving, rivals.unionByName(arriving))
+        return state.with_parts(CHANGES, winning, F.lit(state.number + 1))
+
+
+def _folded(state: Snapshot, arriving: DataFrame) -> Snapshot:
+    """Rewrite the years that the changes or the arriving rows describe, which leaves no changes."""
+    changes = _stored(state, None)[1].union(arriving)
+    settled = state.read(SETTLED, parts_of(changes, _part()))
+    state = state.with_parts(SETTLED, keep_latest(settled.union(changes), _KEY), _part())
+    return state.with_table(CHANGES, changes.limit(0))
 
 
 def pending_releases(state: Snapshot, releases: Sequence[str]) -> tuple[list[str], Snapshot]:
@@ -113,7 +156,7 @@ def merge_releases(
     releases: Sequence[str],
     bases: Sequence[str] = BASES,
 ) -> Snapshot:
-    """Merge the facts of some releases into the table ``LATEST`` at ``root``, as one commit.
+    """Merge the facts of some releases into the tables at ``root``, as one commit.
 
     Releases that are already recorded there are skipped, and no other raw facts are read.
     """
@@ -121,7 +164,7 @@ def merge_releases(
     if state.progress.get("bases", bases) != bases:
         raise ValueError(f"{root} holds {state.progress['bases']}, which must be merged together")
     pending, recorded = pending_releases(state, releases)
-    if state.has(LATEST) and not pending:
+    if state.has(SETTLED) and not pending:
         return state
     arriving = facts.where(F.col("release").isin(pending))
     return merge_facts(recorded, arriving, filings, bases).with_progress(bases=bases).commit()
@@ -135,11 +178,12 @@ def list_releases(facts: DataFrame) -> list[str]:
 def with_outcomes(before: Snapshot, after: Snapshot) -> DataFrame:
     """The rows of ``after``, with the ``outcome`` of the merges since ``before`` for their fact.
 
-    Only the parts that were rewritten in between are compared.
+    Only the years that have changes or were rewritten in between are compared.
     """
-    folders = after.folders[LATEST].items()
-    rewritten = {part for part, _ in folders - before.folders[LATEST].items()}
-    old, new = before.read(LATEST, rewritten), after.read(LATEST, rewritten)
+    folders = after.folders[SETTLED].items()
+    touched = {part for part, _ in folders - before.folders[SETTLED].items()}
+    touched.update(parts_of(_stored(after, None)[1], _part()))
+    old, new = read_merged(before, touched), read_merged(after, touched)
     is_old = F.col("is_old")
     old_period = F.max(F.when(is_old, F.col("period")))
     outcome = (
@@ -154,7 +198,7 @@ def with_outcomes(before: Snapshot, after: Snapshot) -> DataFrame:
         .agg(F.max("period").alias("period"), outcome.alias("outcome"))
         .dropna(subset="outcome")
     )
-    untouched = after.read(LATEST, after.folders[LATEST].keys() - rewritten)
+    untouched = after.read(SETTLED, after.folders[SETTLED].keys() - touched)
     return (
         new.join(changed, [*_KEY, "period"], "left")
         .unionByName(untouched, allowMissingColumns=True)

@@ -31,7 +31,7 @@ def _with_waiting(
 def start_latest_facts(
     facts: DataFrame, read_filings: Callable[[], DataFrame], root: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the quarterly and annual facts current, as the table ``fact_tables.LATEST`` at ``root``.
+    """Keep the quarterly and annual facts current at ``root``, for ``fact_tables.read_merged``.
 
     A fact can keep any number of tied rows, so they live in the tables, not in streaming state.
     """

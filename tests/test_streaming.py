@@ -119,7 +119,7 @@ def test_a_running_stream_sees_filings_that_were_stored_after_its_start(spark, t
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(Snapshot.load(spark, root).read(fact_tables.LATEST).select("value"), [(20190331,)])
+    assert_rows(fact_tables.read_merged(Snapshot.load(spark, root)).select("value"), [(20190331,)])
 
 
 def test_a_stream_that_lost_its_checkpoint_fails_rather_than_skip_new_rows(spark, tmp_path):

@@ -15,13 +15,17 @@ from tests.comparing import assert_matches_sql, assert_rows
 from tests.stopping import Stopped, stop_before_commit
 
 
-def test_releases_merge_in_any_order_and_only_once(spark, tangled_dir, tmp_path):
+@pytest.mark.parametrize("most_changes", [1, fact_tables.MOST_CHANGES])
+def test_releases_merge_in_any_order_and_only_once(
+    spark, tangled_dir, tmp_path, monkeypatch, most_changes
+):
+    monkeypatch.setattr(fact_tables, "MOST_CHANGES", most_changes)
     tables = facts_and_filings(spark, tangled_dir)
     for releases in (["2019q2"], ["2018q3", "2019q2"], ["2019q1", "2019q4", "2018q4"], ["2018q3"]):
         state = fact_tables.merge_releases(*tables, str(tmp_path), releases)
     assert state.number == 3
     assert sorted(state.progress["releases"]) == fact_tables.list_releases(tables[0])
-    assert_matches_sql(state.read(fact_tables.LATEST), tangled_dir, facts_sql.latest_facts())
+    assert_matches_sql(fact_tables.read_merged(state), tangled_dir, facts_sql.latest_facts())
     with pytest.raises(ValueError, match="merged together"):
         fact_tables.merge_releases(*tables, str(tmp_path), ["2019q3"], [QUARTER])
 
@@ -56,7 +60,38 @@ def rewritten_parts(before: Snapshot, after: Snapshot, table: str) -> list[str]:
     ]
 
 
-def test_a_merge_rewrites_only_the_years_it_touches(spark, tmp_path):
+def test_a_merge_writes_only_the_rows_that_come_into_force(spark, tmp_path):
+    periods = {"older": 20171231, "first": 20180331, "newer": 20190331, "between": 20180630}
+    filings = frame(spark, "filings", [filing(*report) for report in periods.items()])
+
+    def merge(release: str, **tags: range) -> Snapshot:
+        rows = [
+            fact(adsh, 20170331, 1, tag=f"T{tag}", release=release)
+            for adsh, numbers in tags.items()
+            for tag in numbers
+        ]
+        facts = frame(spark, "facts", rows)
+        return fact_tables.merge_releases(facts, filings, str(tmp_path), [release], [QUARTER])
+
+    start = merge("2018q2", first=range(2000))
+    middle = merge("2019q1", older=range(50), first=range(1990, 2005), newer=range(20))
+    end = merge("2019q2", between=range(10, 23))
+    assert end.folders[fact_tables.SETTLED] == start.folders[fact_tables.SETTLED]
+    assert [state.read(fact_tables.CHANGES).count() for state in (middle, end)] == [35, 38]
+    assert_rows(
+        fact_tables.with_outcomes(start, end).groupBy("outcome", "period").count(),
+        [
+            ("replaced", periods["newer"], 20),
+            ("replaced", periods["between"], 3),
+            ("extended", periods["first"], 20),
+            ("inserted", periods["first"], 5),
+            ("kept", periods["first"], 1967),
+        ],
+    )
+
+
+def test_folding_rewrites_only_the_years_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fact_tables, "MOST_CHANGES", 0)
     filings = frame(spark, "filings", [filing("old", 20180331), filing("new", 20190331)])
     rows = [fact("old", ddate, 1, release="2018q2") for ddate in (20170331, 20180331)]
     facts = frame(spark, "facts", [*rows, fact("new", 20180331, 2, release="2019q2")])
@@ -64,8 +99,8 @@ def test_a_merge_rewrites_only_the_years_it_touches(spark, tmp_path):
         fact_tables.merge_releases(facts, filings, str(tmp_path), [release], [QUARTER])
         for release in ("2018q2", "2019q2")
     )
-    assert rewritten_parts(before, after, fact_tables.LATEST) == ["2018-quarter"]
-    replaced = before.folders[fact_tables.LATEST]["2018-quarter"]
+    assert rewritten_parts(before, after, fact_tables.SETTLED) == ["2018-quarter"]
+    replaced = before.folders[fact_tables.SETTLED]["2018-quarter"]
     assert (before.unused_folders(), after.unused_folders()) == ([], [f"{tmp_path}/{replaced}"])
     assert_rows(
         fact_tables.with_outcomes(before, after).select("ddate", "value", "outcome"),
