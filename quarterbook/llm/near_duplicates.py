@@ -5,10 +5,15 @@ Rajaraman and Ullman, "Mining of Massive Datasets". Documents with equal n-gram
 rest are shuffled on their band hashes, and those that meet another there are placed in *blocks* of
 bounded size, likely partners together. For every two blocks with a bucket in common, one task
 compares the full n-gram sets of the documents concerned. It returns a count and one link for each
-document, never pairs, so a large group of near copies costs many small tasks and few rows.
+document, never pairs.
+
+A *family* of likely partners that fills many blocks would cost the square of its size that way. So
+its *cores* are found first, in linear time: documents that need no comparison among themselves.
+Where links are counted, a core is so close to one central set that all its pairs are certain to be
+links. Where only classes are wanted, it is whatever neighbouring blocks already connect.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from fractions import Fraction
 from functools import partial, reduce
 
@@ -29,7 +34,7 @@ from quarterbook.llm.words import (
     split_words,
     window_hashes,
 )
-from quarterbook.operators.graph import smallest_connected
+from quarterbook.operators.graph import label_components, smallest_connected
 from quarterbook.operators.graph_tasks import smallest_reached
 from quarterbook.operators.skew import attach
 
@@ -37,6 +42,8 @@ _SIGNATURES = "key binary, fingerprint binary, size long, buckets array<long>"
 _VERIFIED = "key binary, parent binary, links long"
 _GRAMS_AT_ONCE = 4096
 
+_CoreFinder = Callable[[DataFrame, int, Fraction], DataFrame]
+
 
 def choose_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
     """The bands and rows per band that make a pair at the threshold a candidate with that recall.
@@ -135,6 +142,70 @@ def _verify(docs: pa.Table, n: int, threshold: Fraction) -> pa.Table:
     return pa.table({"key": docs["key"], "parent": parents, "links": links}).filter(links > 0)
 
 
+def _compared(meetings: DataFrame, n: int, threshold: Fraction) -> DataFrame:
+    """The result of ``_verify`` for texts that each name their ``block`` and an ``other``."""
+    return (
+        meetings.withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .groupBy("low", "high")
+        .applyInArrow(lambda meeting: _verify(meeting, n, threshold), _VERIFIED)
+    )
+
+
+def is_central(grams: np.ndarray, centre: np.ndarray, threshold: Fraction) -> bool:
+    """Whether a set is so close to ``centre`` that any two such sets reach the threshold.
+
+    Two sets share all of the centre but what either lacks, and their union exceeds the centre by
+    at most what either adds. Each may use up half of the room that the threshold leaves.
+    """
+    shared = len(np.intersect1d(grams, centre, assume_unique=True))
+    lacking, added = len(centre) - shared, len(grams) - shared
+    return 2 * (lacking + threshold * added) <= (1 - threshold) * len(centre)
+
+
+def _centre(block: pa.Table, n: int) -> pa.Table:
+    """The n-grams that most documents of a block have."""
+    grams = np.sort(np.concatenate(gram_sets(block["text"].to_pylist(), n)))
+    at, holders = runs_of(grams)
+    usual = grams[at[2 * holders > block.num_rows]]
+    return pa.table({"family": block["family"][:1], "centre": [usual.tobytes()]})
+
+
+def _central(
+    batches: Iterable[pa.RecordBatch], n: int, threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
+    for docs in row_portions(batches):
+        central = [
+            is_central(grams, np.frombuffer(centre.as_py(), np.uint64), threshold)
+            for grams, centre in zip(gram_sets(docs["text"].to_pylist(), n), docs["centre"])
+        ]
+        yield pa.record_batch({"key": docs["key"], "core": docs["family"]}).filter(central)
+
+
+def _tight_cores(crowds: DataFrame, n: int, threshold: Fraction) -> DataFrame:
+    """The ``key`` and ``core`` of the documents close to the centre of their family's first block.
+
+    The bound holds for any centre, so its choice affects the cost and not the links.
+    """
+    first_blocks = crowds.where("part = 0").groupBy("family")
+    centres = first_blocks.applyInArrow(lambda docs: _centre(docs, n), "family long, centre binary")
+    measured = attach(crowds, stored(centres, "centres"), ["family"])
+    return measured.mapInArrow(partial(_central, n=n, threshold=threshold), "key binary, core long")
+
+
+def _connected_cores(crowds: DataFrame, n: int, threshold: Fraction) -> DataFrame:
+    """The ``key`` and ``core`` of the documents that links between neighbouring blocks connect."""
+    part = F.col("part")
+    meetings = (
+        crowds.withColumn("next", F.explode(F.array(part - 1, part + 1)))
+        .where("next >= 0 AND next < blocks")
+        .withColumns({"block": F.xxhash64("family", part), "other": F.xxhash64("family", "next")})
+    )
+    links = stored(_compared(meetings, n, threshold).select("key", "parent"), "first-links")
+    linked = label_components(links.select("key").distinct(), "key", links, "root")
+    return linked.select("key", F.xxhash64("root").alias("core"))
+
+
 def _candidates(sets: DataFrame) -> DataFrame:
     """The sets that share a bucket with another, those buckets, and the least mark seen in them."""
     members = sets.select("key", F.explode("buckets").alias("bucket"))
@@ -148,24 +219,55 @@ def _candidates(sets: DataFrame) -> DataFrame:
     return found.join(sets.select("key", "size", "copies"), "key")
 
 
-def _meetings(candidates: DataFrame, block_docs: int, block_grams: int) -> DataFrame:
-    """Each candidate's ``block``, with every ``other`` block where it has a bucket's company."""
+def _dealt(
+    candidates: DataFrame, by: Sequence[str], block_docs: int, block_grams: int
+) -> DataFrame:
+    """Add how many ``blocks`` each group of candidates fills, and each one's ``part`` of those."""
     load = F.sum(F.greatest(F.col("size") / block_grams, F.lit(1 / block_docs)))
-    families = candidates.groupBy("family").agg(F.ceil(load).alias("blocks"))
-    block = F.xxhash64("family", F.pmod(F.hash("key"), F.col("blocks")))
-    placed = stored(attach(candidates, families, ["family"]).withColumn("block", block), "blocks")
-    members = placed.select("key", "copies", "block", F.explode("buckets").alias("bucket"))
-    present = members.groupBy("bucket", F.col("block").alias("other")).count()
+    groups = candidates.groupBy(*by).agg(F.ceil(load).alias("blocks"))
+    return attach(candidates, groups, by).withColumn("part", F.pmod(F.hash("key"), F.col("blocks")))
+
+
+def _meetings(placed: DataFrame) -> DataFrame:
+    """Each candidate with every ``other`` block, outside its core, that has one of its buckets."""
+    members = placed.select("key", "copies", "core", "block", F.explode("buckets").alias("bucket"))
+    present = members.groupBy("bucket", "core", "block").count()
+    present = present.withColumnsRenamed({"core": "other_core", "block": "other"})
+    facing = attach(members, present.select("bucket", "other_core").distinct(), ["bucket"])
     return (
-        attach(members, present, ["bucket"])
+        attach(facing.where("(core = other_core) IS NOT TRUE"), present, ["bucket", "other_core"])
         .where("block <> other OR count > 1")
         .select("key", "copies", "block", "other")
         .distinct()
     )
 
 
+def _links(
+    candidates: DataFrame,
+    texts: DataFrame,
+    find_cores: _CoreFinder,
+    n: int,
+    threshold: Fraction,
+    *block_limits: int,
+) -> DataFrame:
+    """Rows of ``key``, ``parent`` and ``links``: those within cores, and those of all meetings."""
+    crowded = _dealt(candidates.drop("buckets"), ["family"], *block_limits).where("blocks > 2")
+    crowds = stored(crowded, "crowds").join(texts, "key")
+    cores = stored(find_cores(crowds, n, threshold), "cores")
+    placed = _dealt(candidates.join(cores, "key", "left"), ["family", "core"], *block_limits)
+    block = F.xxhash64("family", F.isnull("core"), "core", "part")
+    placed = stored(placed.withColumn("block", block), "blocks")
+    in_cores = placed.where("core IS NOT NULL")
+    totals = in_cores.groupBy("core").agg(
+        F.min("key").alias("parent"), F.sum("copies").alias("members")
+    )
+    within = attach(in_cores, totals, ["core"]).selectExpr("key", "parent", "members - copies")
+    return _compared(attach(_meetings(placed), texts, ["key"]), n, threshold).union(within)
+
+
 def _classes(
     docs: DataFrame,
+    find_cores: _CoreFinder,
     n: int = 5,
     threshold: float = 0.8,
     *,
@@ -174,7 +276,7 @@ def _classes(
     block_docs: int = 1024,
     block_grams: int = 1 << 19,
 ) -> DataFrame:
-    """Per row: its ``key``, the least key of its class as ``root``, and ``n_links``."""
+    """Per row: its ``key``, its class's least key as ``root``, and with tight cores ``n_links``."""
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be positive, and the threshold above 0 and at most 1")
     bands, rows = choose_bands(threshold, recall, max_hashes)
@@ -190,13 +292,9 @@ def _classes(
     sets = stored(sets, "gram-sets")
     candidates = stored(_candidates(sets), "candidates")
     own_texts = texts.join(candidates, "key", "left_semi").dropDuplicates(["key"])
+    own_texts = stored(own_texts, "candidate-texts")
     exact = Fraction(threshold).limit_denominator(10**6)
-    verified = (
-        attach(_meetings(candidates, block_docs, block_grams), own_texts, ["key"])
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("low", "high")
-        .applyInArrow(lambda meeting: _verify(meeting, n, exact), _VERIFIED)
-    )
+    verified = _links(candidates, own_texts, find_cores, n, exact, block_docs, block_grams)
     verified = stored(verified, "links")
     roots = smallest_connected(verified.select("key", "parent")).toDF("key", "root")
     classes = (
@@ -220,7 +318,7 @@ def similarity_classes(docs: DataFrame, n: int = 5, threshold: float = 0.8, **tu
     to; ``n_links``, the number of other rows that it is similar to; and ``is_first``, whether it
     is its class's first document. Other columns are ignored.
 
-    Every link is verified. A pair exactly at the threshold is found with the probability
+    Every link is proved on the full sets. A pair at the threshold is found with the probability
     ``recall`` (0.999999 unless given), and more similar ones more surely; ``max_hashes`` limits the
     signature's length. ``block_docs`` and ``block_grams`` size the tasks and drop no candidate.
 
@@ -229,7 +327,7 @@ def similarity_classes(docs: DataFrame, n: int = 5, threshold: float = 0.8, **tu
     exact copies. A null text has no links. Null ids come last, and repeated rows link to each
     other. Texts of any length are read whole. An empty table gives an empty one.
     """
-    return _classes(docs, n, threshold, **tuning).select(
+    return _classes(docs, _tight_cores, n, threshold, **tuning).select(
         id_of(F.col("key")).alias("doc_id"),
         id_of(F.col("root")).alias("class_id"),
         "n_links",
@@ -241,6 +339,7 @@ def drop_near_duplicates(
     docs: DataFrame, n: int = 5, threshold: float = 0.8, **tuning
 ) -> DataFrame:
     """One row of ``docs`` for each class of ``similarity_classes``: that with the least id."""
-    firsts = _classes(docs, n, threshold, **tuning).where("key = root").select("key")
+    classes = _classes(docs, _connected_cores, n, threshold, **tuning)
+    firsts = classes.where("key = root").select("key")
     distinct = keyed(docs).dropDuplicates(["key"])
     return unpacked(distinct.join(stored(firsts, "first-documents"), "key", "left_semi"), {})

@@ -1,17 +1,21 @@
 """The similarity join against a comparison of all pairs."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from quarterbook.llm import near_duplicates
 from quarterbook.llm.native_text import words_of
 from quarterbook.llm.near_duplicates import (
     band_hashes,
     choose_bands,
     drop_near_duplicates,
+    is_central,
     similarity_classes,
 )
 from quarterbook.llm.queries import near_duplicate_classes
@@ -74,6 +78,43 @@ def test_a_large_group_in_small_blocks_and_odd_rows(spark):
     assert_rows(classes.drop("is_first"), brute_force(rows))
 
 
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
+def test_central_sets_reach_the_threshold_however_they_differ(threshold):
+    centre = np.arange(50)
+    central = [
+        (lacking, added)
+        for lacking in range(50)
+        for added in range(50)
+        if is_central(np.arange(lacking, 50 + added), centre, threshold)
+    ]
+    worst = min(Fraction(50 - a - c, 50 + b + d) for a, b in central for c, d in central)
+    assert threshold <= worst < threshold + Fraction(1, 50)
+
+
+def with_texts_compared(operator, docs):
+    """An operator's result in blocks of 16, and how many texts it sent to be compared."""
+    with mock.patch.object(near_duplicates, "_compared", wraps=near_duplicates._compared) as spy:
+        result = operator(docs, block_docs=16)
+    return result, sum(call.args[0].count() for call in spy.call_args_list)
+
+
+def test_close_copies_are_counted_at_linear_cost(spark):
+    base = prose(1, 200)
+    rows = [(doc_id, edited(doc_id, base, 1 if doc_id % 200 else 4)) for doc_id in range(800)]
+    classes, compared = with_texts_compared(similarity_classes, documents(spark, rows))
+    assert_rows(classes.drop("is_first"), brute_force(rows))
+    assert compared < 2 * len(rows)
+
+
+def test_loose_copies_are_dropped_at_linear_cost(spark):
+    bases = prose(1, 200), prose(2, 200)
+    rows = [(doc_id, edited(doc_id, bases[doc_id % 2], 1 + doc_id % 3)) for doc_id in range(900)]
+    rows += [(900 + edits, edited(edits, bases[0], edits)) for edits in range(4, 10)]
+    kept, compared = with_texts_compared(drop_near_duplicates, documents(spark, rows))
+    assert_rows(kept.select("doc_id"), {(first,) for _, first, _ in brute_force(rows)})
+    assert compared < 4 * len(rows)
+
+
 def test_the_sample_documents(spark, small_dir):
     rows = sorted(as_tuples(pq.read_table(f"{small_dir}/documents.parquet").select([0, 1])))
     assert_rows(near_duplicate_classes(spark, small_dir).drop("is_first"), brute_force(rows))
