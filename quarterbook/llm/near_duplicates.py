@@ -7,8 +7,12 @@ bounded size, likely partners together. For every two blocks with a bucket in co
 compares the full n-gram sets of the documents concerned. It returns a count and one link for each
 document, never pairs.
 
-A *family* of likely partners that fills many blocks would cost the square of its size that way. So
-its *cores* are found first, in linear time: documents that need no comparison among themselves.
+Unlike documents that share a long passage crowd into the same few buckets, and would cost the
+square of their number that way. A crowded bucket is therefore divided by its members' ``circles``,
+which keep all similar documents together.
+
+The same cost would arise for a *family* of likely partners that fills many blocks. So its *cores*
+are found first, in linear time: documents that need no comparison among themselves.
 Where links are counted, a core is so close to one central set that all its pairs are certain to be
 links. Where only classes are wanted, it is whatever neighbouring blocks already connect.
 """
@@ -23,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.llm.circles import find_circles
 from quarterbook.llm.frames import document_key, id_of, keyed, stored, text_bytes, unpacked
 from quarterbook.llm.words import (
     FOLDED,
@@ -206,15 +211,20 @@ def _connected_cores(crowds: DataFrame, n: int, threshold: Fraction) -> DataFram
     return linked.select("key", F.xxhash64("root").alias("core"))
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """The sets that share a bucket with another, those buckets, and the least mark seen in them."""
+def _candidates(sets: DataFrame, bucket_docs: int) -> DataFrame:
+    """The sets that share a bucket with another, those buckets, and the least mark seen in them.
+
+    ``crowded`` lists the buckets among them that have more than ``bucket_docs`` members.
+    """
     members = sets.select("key", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("members"), F.min(F.xxhash64("key")).alias("family")
     )
     shared = attach(members, buckets.where("members > 1"), ["bucket"])
     found = shared.groupBy("key").agg(
-        F.min("family").alias("family"), F.collect_list("bucket").alias("buckets")
+        F.min("family").alias("family"),
+        F.collect_list("bucket").alias("buckets"),
+        F.collect_list(F.when(F.col("members") > bucket_docs, F.col("bucket"))).alias("crowded"),
     )
     return found.join(sets.select("key", "size", "copies"), "key")
 
@@ -228,6 +238,20 @@ def _dealt(
     return attach(candidates, groups, by).withColumn("part", F.pmod(F.hash("key"), F.col("blocks")))
 
 
+def _divided(
+    candidates: DataFrame, texts: DataFrame, n: int, threshold: Fraction, *block_limits: int
+) -> DataFrame:
+    """The candidates, with each crowded bucket replaced by one for every circle in it."""
+    crowd = candidates.where(F.size("crowded") > 0).select("key", "family", "size")
+    dealt = _dealt(crowd, ["family"], *block_limits)
+    blocks = dealt.select("key", F.xxhash64("family", "part").alias("block")).join(texts, "key")
+    circles = find_circles(stored(blocks, "crowded-texts"), partial(gram_sets, n=n), threshold)
+    own = F.transform("crowded", lambda bucket: F.xxhash64(bucket, "circle"))
+    buckets = F.concat(F.array_except("buckets", "crowded"), own).alias("buckets")
+    divided = candidates.join(circles, "key", "left").select("key", "size", "copies", buckets)
+    return stored(divided, "divided-buckets")
+
+
 def _meetings(placed: DataFrame) -> DataFrame:
     """Each candidate with every ``other`` block, outside its core, that has one of its buckets."""
     members = placed.select("key", "copies", "core", "block", F.explode("buckets").alias("bucket"))
@@ -251,6 +275,7 @@ def _links(
     *block_limits: int,
 ) -> DataFrame:
     """Rows of ``key``, ``parent`` and ``links``: those within cores, and those of all meetings."""
+    candidates = candidates.drop("crowded")
     crowded = _dealt(candidates.drop("buckets"), ["family"], *block_limits).where("blocks > 2")
     crowds = stored(crowded, "crowds").join(texts, "key")
     cores = stored(find_cores(crowds, n, threshold), "cores")
@@ -273,6 +298,7 @@ def _classes(
     *,
     recall: float = 0.999999,
     max_hashes: int = 192,
+    bucket_docs: int = 128,
     block_docs: int = 1024,
     block_grams: int = 1 << 19,
 ) -> DataFrame:
@@ -290,10 +316,13 @@ def _classes(
         *(F.first(same).alias(same) for same in ("size", "buckets")),
     )
     sets = stored(sets, "gram-sets")
-    candidates = stored(_candidates(sets), "candidates")
+    candidates = stored(_candidates(sets, bucket_docs), "candidates")
     own_texts = texts.join(candidates, "key", "left_semi").dropDuplicates(["key"])
     own_texts = stored(own_texts, "candidate-texts")
     exact = Fraction(threshold).limit_denominator(10**6)
+    if not candidates.where(F.size("crowded") > 0).isEmpty():
+        divided = _divided(candidates, own_texts, n, exact, block_docs, block_grams)
+        candidates = stored(_candidates(divided, bucket_docs), "candidates")
     verified = _links(candidates, own_texts, find_cores, n, exact, block_docs, block_grams)
     verified = stored(verified, "links")
     roots = smallest_connected(verified.select("key", "parent")).toDF("key", "root")
@@ -320,7 +349,8 @@ def similarity_classes(docs: DataFrame, n: int = 5, threshold: float = 0.8, **tu
 
     Every link is proved on the full sets. A pair at the threshold is found with the probability
     ``recall`` (0.999999 unless given), and more similar ones more surely; ``max_hashes`` limits the
-    signature's length. ``block_docs`` and ``block_grams`` size the tasks and drop no candidate.
+    signature's length. ``block_docs`` and ``block_grams`` size the tasks, and buckets of more than
+    ``bucket_docs`` are divided first. These three affect the cost and not the result.
 
     A-Z are lower-cased, and ASCII symbols and white space separate words. A text of fewer than
     ``n`` words links to texts of the same words, and one without words, even an empty one, to its

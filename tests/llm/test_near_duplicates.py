@@ -62,7 +62,8 @@ def test_a_band_collides_as_often_as_theory_says():
     assert (one == other).any(axis=1).all()
 
 
-def test_a_large_group_in_small_blocks_and_odd_rows(spark):
+@pytest.mark.parametrize("tuning", [{}, {"bucket_docs": 1}], ids=["whole", "divided"])
+def test_a_large_group_in_small_blocks_and_odd_rows(spark, tuning):
     base, chain, long = prose(1, 120), prose(2, 400).split(), prose(3, 150_000)
     rows = [
         *((doc_id, edited(doc_id, base, doc_id % 5)) for doc_id in range(120)),
@@ -74,7 +75,7 @@ def test_a_large_group_in_small_blocks_and_odd_rows(spark):
         *((340, prose(6, 30)), (340, prose(6, 30)), (340, prose(7, 30))),
         *((None, prose(7, 30)), (None, prose(8, 30))),
     ]
-    classes = similarity_classes(documents(spark, rows[::-1]), block_docs=16)
+    classes = similarity_classes(documents(spark, rows[::-1]), block_docs=16, **tuning)
     assert_rows(classes.drop("is_first"), brute_force(rows))
 
 
@@ -91,10 +92,10 @@ def test_central_sets_reach_the_threshold_however_they_differ(threshold):
     assert threshold <= worst < threshold + Fraction(1, 50)
 
 
-def with_texts_compared(operator, docs):
+def with_texts_compared(operator, docs, **tuning):
     """An operator's result in blocks of 16, and how many texts it sent to be compared."""
     with mock.patch.object(near_duplicates, "_compared", wraps=near_duplicates._compared) as spy:
-        result = operator(docs, block_docs=16)
+        result = operator(docs, block_docs=16, **tuning)
     return result, sum(call.args[0].count() for call in spy.call_args_list)
 
 
@@ -115,6 +116,16 @@ def test_loose_copies_are_dropped_at_linear_cost(spark):
     assert compared < 4 * len(rows)
 
 
+def test_pages_of_one_template_are_compared_only_with_their_own_copies(spark):
+    template = prose(0, 140)
+    rows = [(doc_id, f"{template} {prose(doc_id, 60)}") for doc_id in range(1, 601)]
+    rows += [(1000 + doc_id, edited(doc_id, text, 1 + doc_id % 5)) for doc_id, text in rows[::10]]
+    docs = documents(spark, rows)
+    classes, compared = with_texts_compared(similarity_classes, docs, bucket_docs=8)
+    assert_rows(classes.drop("is_first"), brute_force(rows))
+    assert compared < len(rows) / 2
+
+
 def test_the_sample_documents(spark, small_dir):
     rows = sorted(as_tuples(pq.read_table(f"{small_dir}/documents.parquet").select([0, 1])))
     assert_rows(near_duplicate_classes(spark, small_dir).drop("is_first"), brute_force(rows))
