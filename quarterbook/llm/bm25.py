@@ -18,6 +18,10 @@ TERM_BITS = 20
 _TERMS = 1 << TERM_BITS
 # The totals that are counted after the terms.
 _DOCS, _WORDS, _BYTES = range(_TERMS, _TERMS + 3)
+# A task's totals travel in parts of equal length, which are added up side by side.
+_PART_SLOTS = 1024
+_PARTS = _BYTES // _PART_SLOTS + 1
+_TALLIES = "part long, totals binary"
 
 _K1, _B = 1.2, 0.75
 # A list with this share of a shard's documents is kept as a full row, which is quicker to add up.
@@ -60,24 +64,37 @@ class Statistics(NamedTuple):
         return rarity * counts.count * (_K1 + 1) / (counts.count + damping[counts.doc])
 
 
+def _in_parts(totals: np.ndarray) -> Iterator[pa.RecordBatch]:
+    by_part = totals.reshape(_PARTS, _PART_SLOTS)
+    parts = np.flatnonzero(by_part.any(axis=1))
+    packed = pa.array([by_part[part].tobytes() for part in parts], pa.binary())
+    yield pa.record_batch({"part": parts, "totals": packed})
+
+
+def _added(tallies: Iterable[pa.RecordBatch]) -> np.ndarray:
+    totals = np.zeros((_PARTS, _PART_SLOTS), np.int64)
+    for batch in tallies:
+        for part, packed in zip(batch["part"].to_pylist(), batch["totals"]):
+            totals[part] += np.frombuffer(packed.as_py(), np.int64)
+    return totals.ravel()
+
+
 def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(_BYTES + 1, np.int64)
+    totals = np.zeros(_PARTS * _PART_SLOTS, np.int64)
     for batch in batches:
         for texts in text_portions(batch["text"]):
             counts = count_terms(texts)
             np.add.at(totals, counts.term, 1)
             totals[[_DOCS, _WORDS, _BYTES]] += len(texts), counts.count.sum(), sum(map(len, texts))
-    slots = np.flatnonzero(totals)
-    yield pa.record_batch({"slot": slots, "total": totals[slots]})
+    return _in_parts(totals)
 
 
 def corpus_statistics(texts: DataFrame) -> Statistics:
     """Count over all rows of a binary column ``text``."""
-    tallies = texts.select("text").mapInArrow(_tally, "slot long, total long")
-    summed = tallies.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
-    totals = np.zeros(_BYTES + 1, np.int64)
-    totals[summed["slot"].to_numpy()] = summed["total"].to_numpy()
-    return Statistics(totals[:_TERMS].astype(np.float32), *totals[_TERMS:].tolist())
+    tallies = texts.select("text").mapInArrow(_tally, _TALLIES).repartition("part")
+    summed = tallies.mapInArrow(lambda batches: _in_parts(_added(batches)), _TALLIES)
+    totals = _added(summed.toArrow().to_batches())
+    return Statistics(totals[:_TERMS].astype(np.float32), *totals[_DOCS : _BYTES + 1].tolist())
 
 
 class InvertedIndex:
@@ -89,7 +106,8 @@ class InvertedIndex:
         by_term = entries & 0xFFFFFFFF
         starts, lengths = runs_of(entries >> 32)
         self._size = len(texts)
-        self._docs, self._weights = counts.doc[by_term], statistics.weights(counts)[by_term]
+        self._docs = counts.doc.astype(np.min_scalar_type(len(texts)))[by_term]
+        self._weights = statistics.weights(counts).astype(np.float32)[by_term]
         self._starts, self._lengths = starts, lengths
         self._lists = np.empty(len(by_term), np.int64)
         self._lists[by_term] = np.repeat(np.arange(len(starts)), lengths)
@@ -97,7 +115,7 @@ class InvertedIndex:
         common = np.flatnonzero(lengths > len(texts) * _DENSE_SHARE)
         self._rows = np.full(len(starts), -1)
         self._rows[common] = np.arange(len(common))
-        self._dense = np.zeros((len(common), len(texts)))
+        self._dense = np.zeros((len(common), len(texts)), np.float32)
         postings = ranges(starts[common], lengths[common])
         rows = np.repeat(self._rows[common], lengths[common])
         self._dense[rows, self._docs[postings]] = self._weights[postings]
@@ -108,5 +126,5 @@ class InvertedIndex:
         rows = self._rows[lists]
         rare = lists[rows < 0]
         postings = ranges(self._starts[rare], self._lengths[rare])
-        from_rare = np.bincount(self._docs[postings], self._weights[postings], self._size)
-        return from_rare + self._dense[rows[rows >= 0]].sum(axis=0)
+        from_rare = np.bincount(self._docs.take(postings), self._weights.take(postings), self._size)
+        return from_rare + self._dense.take(rows[rows >= 0], axis=0).sum(axis=0)

@@ -1,20 +1,29 @@
 """Token ids of many texts inside a task, with each distinct word tokenised once."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from quarterbook.llm.words import offsets_of
+from quarterbook.llm.words import hash_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 500_000, 32
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 1_000_000, 32
 _WORDS_PER_RUN, _RUNS_PER_CALL = 200, 16
 
+# A space and Latin or Cyrillic letters, which the tokenizer's pattern never splits further.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+
+# Byte-level vocabularies spell printable bytes as themselves and the others from U+0100 on.
+_UNPRINTABLE = [code for code in range(256) if code == ord(" ") or not chr(code).isprintable()]
+_AS_LATIN_1 = dict(enumerate(_UNPRINTABLE, 0x100))
+
 # The first bytes of all characters that Unicode counts as white space.
 _WHITE_SPACE_STARTS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 _SURELY_VISIBLE = bytes(code not in _WHITE_SPACE_STARTS for code in range(256))
@@ -26,6 +35,7 @@ def _splits_at_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
+        and "merges" in definition["model"]
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
@@ -48,6 +58,43 @@ def _cuts(data: bytes, text_starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _pieces(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _joined(pieces: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The inverse of ``_pieces``, for an array that is no slice of another."""
+    _, offsets, data = pieces.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(pieces) + 1)
+    return data[: offsets[-1]], offsets
+
+
+def _hashes(words: pa.Array) -> pa.Array:
+    data, offsets = _joined(words)
+    return pa.array(hash_bytes(data.to_pybytes() + bytes(7), offsets[:-1], np.diff(offsets)))
+
+
+def _by_ranks(tokenizer: Tokenizer, definition: dict) -> tiktoken.Encoding | None:
+    """The same merges for a library that is quicker at plain words, if it is sure to agree.
+
+    It joins whichever two neighbours spell the token with the least id. That comes to the same if
+    ids rise in the order of the merges and each token is what its own bytes are merged into.
+    """
+    model = definition["model"]
+    vocabulary, merged = model["vocab"], ["".join(pair) for pair in model["merges"]]
+    if (
+        any(added["content"].isalpha() for added in definition["added_tokens"])
+        or any(vocabulary[one] >= vocabulary[other] for one, other in pairwise(merged))
+        or model["ignore_merges"]
+        or any(len(tokenizer.model.tokenize(token)) > 1 for token in merged)
+    ):
+        return None
+    tokens = [*(token for token in vocabulary if len(token) == 1), *merged]
+    ranks = {token.translate(_AS_LATIN_1).encode("latin-1"): vocabulary[token] for token in tokens}
+    return tiktoken.Encoding("words", pat_str=" [^ ]+", mergeable_ranks=ranks, special_tokens={})
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for each whole text, without special tokens added.
 
@@ -59,8 +106,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        parsed = json.loads(self._tokenizer.to_str())
+        self._by_word = _splits_at_words(parsed)
+        self._ranks = _by_ranks(self._tokenizer, parsed) if self._by_word else None
+        self._known_hashes = pa.array([], pa.uint64())
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
         for number, added in self._tokenizer.get_added_tokens_decoder().items():
             sizes[number] = len(added.content.encode())
@@ -72,9 +122,8 @@ class Encoder:
         encoded = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return np.fromiter(chain.from_iterable(text.ids for text in encoded), ID_TYPE)
 
-    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+    def _ids_of_any(self, data: bytes, word_starts: np.ndarray) -> np.ndarray:
         """Tokenise words in runs: one that follows its own space can follow any other."""
-        data, word_starts = b"".join(words), offsets_of(list(map(len, words)))
         first = word_starts[:-1]
         visible = np.frombuffer((data + b" ").translate(_SURELY_VISIBLE), bool)
         follows = (np.frombuffer(data, np.uint8)[first] == ord(" ")) & visible[first + 1]
@@ -82,19 +131,48 @@ class Encoder:
         follows[::_WORDS_PER_RUN] = False
         runs = [data[start:end] for start, end in pairwise([*first[~follows].tolist(), len(data)])]
         calls = range(0, len(runs), _RUNS_PER_CALL)
-        ids = np.concatenate([self._ids(*runs[at : at + _RUNS_PER_CALL]) for at in calls])
-        at = np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts) * ID_TYPE.itemsize
-        packed, at = ids.tobytes(), at.tolist()
-        return [packed[start:end] for start, end in pairwise(at)]
-
-    def _look_up(self, words: Sequence[bytes]) -> pa.Array:
-        found = list(map(self._known.get, words))
-        if new := [at for at, ids in enumerate(found) if ids is None]:
-            for at, ids in zip(new, self._encode_words([words[at] for at in new])):
-                found[at] = ids
-                if len(self._known) < _REMEMBERED_WORDS and len(words[at]) <= _REMEMBERED_BYTES:
-                    self._known[words[at]] = ids
-        return pa.array(found, pa.large_binary())
+        return np.concatenate([self._ids(*runs[at : at + _RUNS_PER_CALL]) for at in calls])
+
+    def _ids_of_plain(self, data: bytes, word_starts: np.ndarray) -> np.ndarray:
+        if self._ranks is None:
+            return self._ids_of_any(data, word_starts)
+        return np.array(self._ranks.encode_ordinary(data.decode()), ID_TYPE)
+
+    def _learn(self, words: pa.Array, ids_of: Callable[..., np.ndarray]) -> pa.Array:
+        """The ids of each of these new words, which are remembered while there is room."""
+        data, word_starts = _joined(words)
+        ids = ids_of(data.to_pybytes(), word_starts)
+        at = np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts)
+        found = _pieces(ids, at * ID_TYPE.itemsize)
+        room = _REMEMBERED_WORDS - len(self._known_words)
+        if len(kept := np.flatnonzero(np.diff(word_starts) <= _REMEMBERED_BYTES)[:room]):
+            short = words.take(kept)
+            self._known_hashes = pa.concat_arrays([self._known_hashes, _hashes(short)])
+            self._known_words = pa.concat_arrays([self._known_words, short])
+            self._known_ids = pa.concat_arrays([self._known_ids, found.take(kept)])
+        return found
+
+    def _recall(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The places and ids of the known words, which are found by hash and then compared."""
+        asked = pc.index_in(self._known_hashes, _hashes(words))
+        entries, places = pc.indices_nonzero(asked.is_valid()), asked.drop_null()
+        same = pc.equal(self._known_words.take(entries), words.take(places))
+        return places.filter(same).to_numpy(), self._known_ids.take(entries.filter(same))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words, as bytes."""
+        known, ids = self._recall(words)
+        places, found = [known], [ids]
+        new = np.delete(np.arange(len(words)), known)
+        spelled = words.take(new).cast(pa.large_string())
+        plain = np.asarray(pc.match_substring_regex(spelled, _PLAIN_WORD))
+        for at, ids_of in ((new[plain], self._ids_of_plain), (new[~plain], self._ids_of_any)):
+            if len(at):
+                places.append(at)
+                found.append(self._learn(words.take(at), ids_of))
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate(places)] = np.arange(len(words))
+        return pa.concat_arrays(found).take(order)
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each text, which must be valid UTF-8."""
@@ -103,10 +181,7 @@ class Encoder:
             return [self._ids(text) for text in texts]
         text_starts = offsets_of(list(map(len, texts)))
         cuts = _cuts(data, text_starts)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        _, offsets, values = self._look_up(distinct).take(words.indices).buffers()
-        first_words = np.searchsorted(cuts, text_starts)
-        at = np.frombuffer(offsets, np.int64)[first_words] // ID_TYPE.itemsize
-        return np.split(np.frombuffer(values, ID_TYPE, at[-1]), at[1:-1])
+        words = _pieces(data, cuts).dictionary_encode()
+        ids, offsets = _joined(self._look_up(words.dictionary).take(words.indices))
+        at = offsets[np.searchsorted(cuts, text_starts)] // ID_TYPE.itemsize
+        return np.split(np.frombuffer(ids, ID_TYPE), at[1:-1])

@@ -1,5 +1,6 @@
 """Packing: an exact round trip of the ids, and the choice of neighbours."""
 
+import json
 import math
 import os
 from collections import Counter, defaultdict
@@ -11,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from quarterbook.llm import tokens
 from quarterbook.llm.bm25 import InvertedIndex, corpus_statistics
 from quarterbook.llm.frames import text_bytes
 from quarterbook.llm.packing import DEFAULT_TOKENIZER, pack_documents
@@ -43,6 +45,34 @@ def test_remembered_words_give_the_tokenizers_ids(name):
     agree()
 
 
+def assert_same_ids(definition, texts):
+    plain, encoder = Tokenizer.from_str(definition), Encoder(definition)
+    for text in texts:
+        (found,) = encoder.encode([text.encode()])
+        assert found.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_words_of_many_alphabets_beyond_what_is_remembered(monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 500)
+    letters = [chr(point) for point in range(0x500)]
+    texts = [" ".join(form.format(c) for c in letters) for form in ("{0}", "{0}a{0}", "it{0}s")]
+    assert_same_ids(definition_of(DEFAULT_TOKENIZER), texts * 2)
+
+
+@pytest.mark.parametrize(
+    ("pair", "place"),
+    [(("Ġof", "Ġthe"), 50_000), (("Ġt", "heq"), 50_000), (("Ġ", "z" * 3), 0)],
+    ids=["across_words", "never_reached", "out_of_order"],
+)
+def test_vocabularies_with_an_unusual_merge(pair, place):
+    definition = json.loads(Tokenizer.from_str(definition_of(DEFAULT_TOKENIZER)).to_str())
+    vocabulary = definition["model"]["vocab"]
+    for token in (*pair, "".join(pair)):
+        vocabulary.setdefault(token, len(vocabulary))
+    definition["model"]["merges"].insert(place, pair)
+    assert_same_ids(json.dumps(definition), ["one of the theq zzz words"])
+
+
 def sequences_of(pieces, rows, tokenizer, window):
     """Check that the pieces are the documents and lie end to end; return each sequence's pieces."""
     expected, found, sequences = Counter(), Counter(), defaultdict(list)
