@@ -24,7 +24,7 @@ _PARTS = _BYTES // _PART_SLOTS + 1
 _TALLIES = "part long, totals binary"
 
 _K1, _B = 1.2, 0.75
-# A list with this share of a shard's documents is kept as a full row, which is quicker to add up.
+# The list of a term in this share of all documents is a full row, which is quicker to add up.
 _DENSE_SHARE = 1 / 16
 
 
@@ -100,31 +100,38 @@ def corpus_statistics(texts: DataFrame) -> Statistics:
 class InvertedIndex:
     """The postings of some texts, weighted by the statistics of the corpus that they come from."""
 
-    def __init__(self, texts: Sequence[bytes], statistics: Statistics) -> None:
-        counts = count_terms(texts)
-        entries = np.sort((counts.term << 32) | np.arange(len(counts.term)))
-        by_term = entries & 0xFFFFFFFF
-        starts, lengths = runs_of(entries >> 32)
-        self._size = len(texts)
-        self._docs = counts.doc.astype(np.min_scalar_type(len(texts)))[by_term]
-        self._weights = statistics.weights(counts).astype(np.float32)[by_term]
-        self._starts, self._lengths = starts, lengths
-        self._lists = np.empty(len(by_term), np.int64)
-        self._lists[by_term] = np.repeat(np.arange(len(starts)), lengths)
-        self._bounds = np.searchsorted(counts.doc, np.arange(len(texts) + 1))
-        common = np.flatnonzero(lengths > len(texts) * _DENSE_SHARE)
-        self._rows = np.full(len(starts), -1)
+    def __init__(self, texts: Sequence[bytes] | TermCounts, statistics: Statistics) -> None:
+        self._counts = counts = texts if isinstance(texts, TermCounts) else count_terms(texts)
+        self._size = len(counts.lengths)
+        weights = statistics.weights(counts).astype(np.float32)
+        common = np.flatnonzero(statistics.frequencies > statistics.docs * _DENSE_SHARE)
+        self._rows = np.full(_TERMS, -1, np.int32)
         self._rows[common] = np.arange(len(common))
-        self._dense = np.zeros((len(common), len(texts)), np.float32)
-        postings = ranges(starts[common], lengths[common])
-        rows = np.repeat(self._rows[common], lengths[common])
-        self._dense[rows, self._docs[postings]] = self._weights[postings]
+        rows = self._rows[counts.term]
+        dense, rare = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
+        self._dense = np.zeros((len(common), self._size), np.float32)
+        self._dense[rows[dense], counts.doc[dense]] = weights[dense]
+        entries = np.sort((counts.term[rare] << 32) | rare)
+        terms, by_term = entries >> 32, entries & 0xFFFFFFFF
+        self._docs, self._weights = counts.doc[by_term], weights[by_term]
+        starts, lengths = runs_of(terms)
+        self._lists = np.zeros((_TERMS, 2), np.int32)
+        self._lists[terms[starts]] = np.column_stack((starts, lengths))
+
+    def search(self, queries: Sequence[np.ndarray]) -> np.ndarray:
+        """A row of every text's scores for each query, which is an array of distinct terms."""
+        terms = np.concatenate(queries)
+        query = np.repeat(np.arange(len(queries)), list(map(len, queries)))
+        rows = self._rows.take(terms)
+        asked = np.zeros((len(queries), len(self._dense)), np.float32)
+        asked[query[rows >= 0], rows[rows >= 0]] = 1
+        scores = asked @ self._dense
+        starts, lengths = self._lists.take(terms, axis=0).T
+        postings = ranges(starts, lengths)
+        cells = np.repeat(query * self._size, lengths) + self._docs.take(postings)
+        np.add.at(scores.reshape(-1), cells, self._weights.take(postings))
+        return scores
 
     def scores(self, seed: int) -> np.ndarray:
         """Every text's score for a query of all the terms of text ``seed``."""
-        lists = self._lists[self._bounds[seed] : self._bounds[seed + 1]]
-        rows = self._rows[lists]
-        rare = lists[rows < 0]
-        postings = ranges(self._starts[rare], self._lengths[rare])
-        from_rare = np.bincount(self._docs.take(postings), self._weights.take(postings), self._size)
-        return from_rare + self._dense.take(rows[rows >= 0], axis=0).sum(axis=0)
+        return self.search([self._counts.term[self._counts.doc == seed]])[0]

@@ -1,104 +1,120 @@
 """Packing documents into training sequences so that related ones share a sequence.
 
 After Zhao et al., "Analysing the Impact of Sequence Composition on Language Model Pre-Training"
-(2024). The BM25 index is sharded by document. A document goes to the shard of its weightiest term,
-where those that stress the same term meet it; a common term is spread over several shards. There a
-seed document opens a sequence, and the unused documents that score best for its terms fill it. The
-document that is cut at the end is the next seed. Text is shuffled once and tokenised once.
+(2024). A seed document opens a sequence, and the unused documents of the whole corpus that score
+best for its terms under BM25 fill it. The rest of the document that is cut at the end is a seed in
+turn; once unused documents run short, such rests also fill each other's sequences.
+
+Tasks retrieve for a block of seeds at a time. Since each choice depends on all before it, the
+submitting process then makes them in order, from numbers and lengths alone. A seed whose list has
+been used up by others takes nothing and searches again with the next block.
 """
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.bm25 import InvertedIndex, Statistics, corpus_statistics, count_terms
-from quarterbook.llm.frames import text_bytes
+from quarterbook.llm.bm25 import corpus_statistics
+from quarterbook.llm.frames import stored, text_bytes
+from quarterbook.llm.retrieval import Corpus, term_columns
 from quarterbook.llm.tokens import ID_TYPE, Encoder
-from quarterbook.llm.words import row_portions, runs_of, text_portions
+from quarterbook.llm.words import row_portions
+from quarterbook.sources.storage import scratch_folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
-    " ids binary"
-)
-# A document takes up at least this much of a shard, which also bounds a shard's rows.
-_LEAST_BYTES = 256
-_SEQUENCE_BITS = 32
-
-
-def _weightiest_terms(texts: pa.Array, statistics: Statistics) -> pa.Array:
-    """Each text's weightiest term, if possible one that another has too, and its frequency."""
-    chosen = [np.empty(0, np.int64)]
-    for portion in text_portions(texts):
-        counts = count_terms(portion)
-        weights = statistics.weights(counts) * (statistics.frequencies[counts.term] > 1)
-        starts, lengths = runs_of(counts.doc)
-        best = weights == np.repeat(np.maximum.reduceat(weights, starts), lengths)
-        terms = np.full(len(portion), -1)
-        np.maximum.at(terms, counts.doc[best], counts.term[best])
-        chosen.append(terms)
-    terms = np.concatenate(chosen)
-    frequencies = np.where(terms < 0, statistics.docs, statistics.frequencies[terms]).astype(float)
-    return pa.StructArray.from_arrays([terms, frequencies], ["term", "frequency"])
-
-
-def _shard(statistics: Statistics, shard_bytes: int) -> Column:
-    """A row's shard. No term sends more than about a quarter of a shard's rows to one shard."""
-    shards = max(1, math.ceil((statistics.size + _LEAST_BYTES * statistics.docs) / shard_bytes))
-    choose = F.arrow_udf(
-        lambda texts: _weightiest_terms(texts, statistics), "term long, frequency double"
-    )
-    chosen = choose("text")
-    spread = F.ceil(chosen.frequency * (4 * shards / max(statistics.docs, 1)))
-    salt = F.pmod(F.xxhash64("doc_id", "text"), F.greatest(spread, F.lit(1)))
-    return F.pmod(F.xxhash64(chosen.term, salt), F.lit(shards))
-
-
-def fill_sequences(
-    lengths: Sequence[int], index: InvertedIndex, window: int
-) -> Iterator[tuple[int, int, int, int, int]]:
-    """The document, start, length, sequence and offset of each piece, in the order of packing."""
-    used = np.zeros(len(lengths), bool)
-    scores, seed, position = None, 0, 0
-    for _ in lengths:
-        if position % window == 0:
-            doc = int(used.argmin())
-        else:
-            if scores is None:
-                scores = np.where(used, -1.0, index.scores(seed))
-            doc = int(scores.argmax())
-            scores[doc] = -1.0
-        used[doc], start = True, 0
-        while start < lengths[doc]:
-            sequence, offset = divmod(position, window)
-            if offset == 0:
-                scores, seed = None, doc
-            length = min(lengths[doc] - start, window - offset)
-            yield doc, start, length, sequence, offset
-            start, position = start + length, position + length
+_ENCODED = "doc_id long, doc_tokens long, ids binary, terms binary, counts binary"
+_PIECE = ("place", "start", "length", "sequence_id", "offset")
+# The most seeds in a block, their tokens, and the hits that they share. These only bound memory.
+_BLOCK_SEEDS = 1 << 13
+_BLOCK_TOKENS = 1 << 24
+_BLOCK_HITS = 1 << 21
+
+Piece = tuple[int, int, int, int, int]
+
 
+class _Packer:
+    """The state of the greedy fill: which documents are ``free``, and where others were ``cut``."""
 
-def _loads(rows: Iterable[tuple], most_bytes: int) -> Iterator[list[tuple]]:
-    """A shard's rows: at once, unless it has turned out too large for that."""
-    load, size = [], 0
-    for row in rows:
-        if size >= most_bytes:
-            yield load
-            load, size = [], 0
-        load.append(row)
-        size += _LEAST_BYTES + len(row[-1])
-    yield load
+    def __init__(self, lengths: np.ndarray, window: int) -> None:
+        self.lengths, self.window = lengths, window
+        self.free = np.ones(len(lengths), bool)
+        self.cut: dict[int, int] = {}
+        self.unfinished, self.position = len(lengths), 0
+
+    def _left(self, doc: int) -> int:
+        return int(self.lengths[doc]) - self.cut.get(doc, 0)
+
+    def _place(self, doc: int) -> Iterator[Piece]:
+        """Append a document, but for a rest that would open a sequence without filling it."""
+        left, start = self._left(doc), self.cut.pop(doc, 0)
+        self.free[doc] = False
+        while left:
+            sequence, offset = divmod(self.position, self.window)
+            length = min(left, self.window - offset)
+            yield doc, start, length, sequence, offset
+            start, left, self.position = start + length, left - length, self.position + length
+            if 0 < left < self.window:
+                self.cut[doc] = start
+                return
+        self.unfinished -= 1
+
+    def _members(self, seed: int, ranked: np.ndarray) -> list[int]:
+        """The seed and the best free documents that fill its sequence; none if too few do."""
+        members, size = [seed], self._left(seed)
+        for doc in map(int, ranked[self.free[ranked] & (ranked != seed)]):
+            if size >= self.window:
+                break
+            members.append(doc)
+            size += self._left(doc)
+        return members if size >= self.window or len(members) == self.unfinished else []
+
+    def seeds(self, count: int) -> np.ndarray:
+        """The next seeds: the documents that were cut, then the first unused ones."""
+        waiting = dict.fromkeys([*self.cut, *np.flatnonzero(self.free)[:count].tolist()])
+        seeds = np.array(list(waiting)[:count])
+        return seeds[: np.searchsorted(np.cumsum(self.lengths[seeds]), _BLOCK_TOKENS) + 1]
+
+    def fill(self, ranked: dict[int, np.ndarray]) -> tuple[list[Piece], int]:
+        """The pieces of the seeds' sequences, and the number of seeds that must search again."""
+        pieces, stalled = [], set()
+        for seed in ranked:
+            while seed in ranked and (self.free[seed] or seed in self.cut):
+                if not (members := self._members(seed, ranked[seed])):
+                    stalled.add(seed)
+                    break
+                for doc in members:
+                    pieces += self._place(doc)
+                seed = members[-1]
+        return pieces, len(stalled)
+
+
+def fill_sequences(lengths: np.ndarray, corpus: Corpus, window: int) -> Iterator[list[Piece]]:
+    """Block by block, the document, start, length, sequence and offset of each piece."""
+    packer, count = _Packer(lengths, window), _BLOCK_SEEDS
+    while packer.unfinished:
+        count = min(count, max(packer.unfinished // 8, math.isqrt(_BLOCK_HITS)))
+        # Every document has a token, so a lone seed with a list this long is sure to be filled.
+        depth = _BLOCK_HITS // count if count > 1 else window + 1
+        if packer.free.sum() <= max(depth, len(packer.cut)):
+            packer.free[list(packer.cut)] = True
+        seeds = packer.seeds(count)
+        ranked = corpus.neighbours(seeds, packer.free, min(depth, int(packer.free.sum())))
+        pieces, stalled = packer.fill(dict(zip(seeds.tolist(), ranked)))
+        yield pieces
+        # Where many seeds want the same documents, fewer seeds with longer lists get further.
+        if 2 * stalled > len(seeds):
+            count = max(count // 2, 1)
+        elif 8 * stalled < len(seeds):
+            count = min(count * 2, _BLOCK_SEEDS)
 
 
 def _encoder(tokenizer: Broadcast) -> Encoder:
@@ -109,36 +125,29 @@ def _encoder(tokenizer: Broadcast) -> Encoder:
     return tokenizer.value["encoder"]
 
 
-def _pack(
-    batches: Iterable[pa.RecordBatch],
-    tokenizer: Broadcast,
-    statistics: Statistics,
-    window: int,
-    end_id: int,
-    shard_bytes: int,
+def _encode(
+    batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    rows = (row for docs in row_portions(batches) for row in zip(*docs.to_pydict().values()))
-    end, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
-    for shard, members in groupby(rows, itemgetter(0)):
-        first_sequence = shard << _SEQUENCE_BITS
-        for load in _loads(members, 2 * shard_bytes):
-            _, doc_ids, texts = zip(*load)
-            ids = [own.tobytes() + end for own in _encoder(tokenizer).encode(texts)]
-            lengths = [len(own) // width for own in ids]
-            pieces = list(fill_sequences(lengths, InvertedIndex(texts, statistics), window))
-            doc, start, length, sequence, offset = map(np.array, zip(*pieces))
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array(doc_ids, pa.int64()).take(doc),
-                    "start": start,
-                    "length": length,
-                    "doc_tokens": np.array(lengths)[doc],
-                    "sequence_id": first_sequence + sequence,
-                    "offset": offset,
-                    "ids": [ids[of][at * width : (at + n) * width] for of, at, n, _, _ in pieces],
-                }
-            )
-            first_sequence += int(sequence[-1]) + 1
+    end = np.array([end_id], ID_TYPE).tobytes()
+    for docs in row_portions(batches):
+        texts = docs["text"].to_pylist()
+        ids = [own.tobytes() + end for own in _encoder(tokenizer).encode(texts)]
+        lengths = [len(own) // ID_TYPE.itemsize for own in ids]
+        yield pa.record_batch(
+            {"doc_id": docs["doc_id"], "doc_tokens": lengths, "ids": ids, **term_columns(texts)}
+        )
+
+
+def _layout(encoded: DataFrame, corpus: Corpus, window: int) -> DataFrame:
+    """Where each piece lies, in a scratch table that is written block by block."""
+    spark = encoded.sparkSession
+    path = scratch_folder(spark, "pieces")
+    sizes = encoded.orderBy("place").select(F.col("doc_tokens").cast("int")).toArrow()
+    for pieces in fill_sequences(sizes[0].to_numpy(), corpus, window) if len(sizes) else [[]]:
+        doc, *fields = np.array(pieces, np.int64).reshape(-1, len(_PIECE)).T
+        block = spark.createDataFrame(pa.table([corpus.places(doc), *fields], names=_PIECE))
+        block.coalesce(1).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def pack_documents(
@@ -153,11 +162,12 @@ def pack_documents(
 
     A document is the ids of its ``text``, followed by ``end_id``. ``tokenizer_file`` is a JSON file
     of the ``tokenizers`` library on the submitting machine, by default ``DEFAULT_TOKENIZER`` in the
-    folder that the variable ``TOKENIZER_DIR`` names. Only the last sequence of a shard, which holds
-    about ``shard_bytes`` of text, is not full.
+    folder that the variable ``TOKENIZER_DIR`` names. Only the last sequence is not full. A task
+    indexes about ``shard_bytes`` of postings at a time, and every seed searches all such shards, so
+    the work grows with the square of the number of documents.
 
     Returns per piece: ``doc_id``; ``start``, the ids of its document before it; ``length``;
-    ``doc_tokens``; ``sequence_id``, which is unique but not consecutive; ``offset`` in that
+    ``doc_tokens``; ``sequence_id``, which counts from 0 in the order of packing; ``offset`` in that
     sequence; and ``ids``, as little-endian unsigned 32-bit numbers. Other columns are ignored.
 
     A null text is empty, and so is just ``end_id``. The name of a special token in a text becomes
@@ -172,17 +182,14 @@ def pack_documents(
     valid = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     texts = valid.select("doc_id", text_bytes())
     statistics = corpus_statistics(texts)
-    pack = partial(
-        _pack,
-        tokenizer=tokenizer,
-        statistics=statistics,
-        window=window,
-        end_id=end_id,
-        shard_bytes=shard_bytes,
-    )
-    return (
-        texts.select(_shard(statistics, shard_bytes).alias("shard"), "doc_id", "text")
-        .repartition("shard")
-        .sortWithinPartitions("shard", "doc_id", "text")
-        .mapInArrow(pack, _PIECES)
+    encoded = stored(
+        texts.orderBy("doc_id", F.xxhash64("text"))
+        .mapInArrow(partial(_encode, tokenizer=tokenizer, end_id=end_id), _ENCODED)
+        .withColumn("place", F.monotonically_increasing_id()),
+        "encoded",
     )
+    layout = _layout(encoded, Corpus(encoded, statistics, shard_bytes), window)
+    pieces = layout.join(encoded.select("place", "doc_id", "doc_tokens", "ids"), "place")
+    skipped, size = (F.col(name) * ID_TYPE.itemsize for name in ("start", "length"))
+    ids = F.substring("ids", (skipped + 1).cast("int"), size.cast("int")).alias("ids")
+    return pieces.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", ids)

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from quarterbook.llm import tokens
+from quarterbook.llm import packing, tokens
 from quarterbook.llm.bm25 import InvertedIndex, corpus_statistics
 from quarterbook.llm.frames import text_bytes
 from quarterbook.llm.packing import DEFAULT_TOKENIZER, pack_documents
@@ -110,6 +110,42 @@ def test_documents_of_one_topic_share_sequences(spark, tokenizer):
     assert sum(len({piece.doc_id % 6 for piece in own}) > 1 for own in sequences) <= 6
 
 
+def all_scores(texts):
+    """Each text's BM25 scores for all texts, by brute force."""
+    terms = sorted({term for text in texts for term in text.split()})
+    counted = [Counter(text.split()) for text in texts]
+    counts = np.array([[own[term] for term in terms] for own in counted])
+    frequency, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    rarity = np.log(1 + (len(texts) - frequency + 0.5) / (frequency + 0.5))
+    weights = rarity * counts * 2.2 / (counts + 0.3 + 0.9 * lengths / lengths.mean())
+    return (counts > 0) @ weights.T
+
+
+def assert_best_of_the_corpus(spark, tokenizer, texts):
+    rows, scores = list(enumerate(texts)), all_scores(texts)
+    pieces = pack_documents(documents(spark, rows), window=128, shard_bytes=4000).collect()
+    unused, best = np.ones(len(texts), bool), []
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            own = scores[piece.doc_id]
+        else:
+            best.append(own[piece.doc_id] >= own[unused].max(initial=0) - 1e-4)
+        unused[piece.doc_id] = False
+    assert np.mean(best) == 1
+    sequences = sequences_of(pieces, rows, tokenizer, 128)
+    assert len(sequences) == math.ceil(sum(piece.length for piece in pieces) / 128)
+
+
+def test_seeds_take_the_best_unused_documents_of_all_shards(spark, tokenizer):
+    assert_best_of_the_corpus(spark, tokenizer, [prose(n, 3 + n % 70, 150) for n in range(400)])
+
+
+def test_seeds_whose_lists_are_used_up_search_again(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "_BLOCK_HITS", 400)
+    texts = ["w1 w2 w3"] * 45 + [prose(n, 3 + 2 * n, 150) for n in range(45)]
+    assert_best_of_the_corpus(spark, tokenizer, texts)
+
+
 def test_a_shard_scores_by_the_statistics_of_the_corpus(spark):
     texts = [prose(number, 3 + number, 25) for number in range(30)]
     statistics = corpus_statistics(documents(spark, enumerate(texts)).select(text_bytes()))
