@@ -5,26 +5,37 @@ benchmark's windows of words. A shift table says, for the block of words under a
 cursor can move without passing the end of a pattern. Where it cannot move, the block's hash selects
 a bucket of patterns, the hash of the words before narrows it, and what is left is compared letter
 by letter. Many cursors cross a portion of text side by side. Documents are never shuffled.
+
+Tasks cut the windows and build the tables, in parts of bounded size. These lie in the shared
+folder, from where the searching tasks load one at a time.
 """
 
+import math
+import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.llm.frames import stored, text_bytes, unpacked
 from quarterbook.llm.words import (
     FOLDED,
+    PORTION_BYTES,
     Words,
     combine,
     merge_spans,
     ranges,
+    row_portions,
     split_words,
     text_portions,
 )
+from quarterbook.sources.file_tasks import open_folder
+from quarterbook.sources.storage import list_names, qualify, scratch_folder
 
 _FOUND = "n_words long, spans array<struct<start: int, end: int>>, item_ids array<string>"
 _FOUND_TYPE = pa.struct(
@@ -35,6 +46,9 @@ _FOUND_TYPE = pa.struct(
     }
 )
 
+_ITEMS = "item_id string, text binary"
+_ITEMS_SCHEMA = pa.schema({"item_id": pa.string(), "text": pa.binary()})
+
 _BLOCK_WORDS = 2
 _WORDS_PER_CURSOR = 128
 
@@ -71,6 +85,13 @@ class PatternTable:
         self.patterns = [patterns[number] for number in order]
         self.items = [tuple(items_by_pattern[pattern]) for pattern in self.patterns]
 
+    @classmethod
+    def restored(cls, attributes: dict) -> "PatternTable":
+        """The table whose ``vars`` were stored. Executors may be unable to import the class."""
+        table = cls.__new__(cls)
+        vars(table).update(attributes)
+        return table
+
     def _slots(self, hashes: np.ndarray, block_starts: np.ndarray) -> np.ndarray:
         return _hash_of(hashes, block_starts, self.block) >> (64 - self.bits)
 
@@ -117,26 +138,82 @@ class PatternTable:
                 yield owner, start, pattern
 
 
+def _windows(text: bytes, window: int) -> Iterator[list[bytes]]:
+    words = text.translate(FOLDED).split()
+    length = min(window, len(words))
+    for start in range(len(words) - length + 1 if words else 0):
+        yield words[start : start + length]
+
+
 def pattern_tables(
     items: Iterable[Item], window: int, part_bytes: int
 ) -> Iterator[list[PatternTable]]:
     """The tables for the items' windows, in at least one part of at most about ``part_bytes``."""
     by_length, size = defaultdict(dict), 0
     for item_id, text in items:
-        words = text.translate(FOLDED).split()
-        length = min(window, len(words))
-        for start in range(len(words) - length + 1 if words else 0):
+        for words in _windows(text, window):
             if size >= part_bytes:
                 yield [PatternTable(*entry) for entry in by_length.items()]
                 by_length, size = defaultdict(dict), 0
-            pattern = b" ".join(words[start : start + length])
-            owners = by_length[length].setdefault(pattern, [])
+            pattern = b" ".join(words)
+            owners = by_length[len(words)].setdefault(pattern, [])
             if item_id is not None and owners[-1:] != [item_id]:
                 owners.append(item_id)
             size += len(pattern)
     yield [PatternTable(*entry) for entry in by_length.items()]
 
 
+def _items(batches: Iterable[pa.RecordBatch]) -> Iterator[Item]:
+    for rows in row_portions(batches):
+        yield from zip(rows["item_id"].to_pylist(), rows["text"].to_pylist())
+
+
+def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Each window of the items, as an item of its own."""
+    rows, size = [], 0
+    for item_id, text in _items(batches):
+        for pattern in map(b" ".join, _windows(text, window)):
+            rows.append({"item_id": item_id, "text": pattern})
+            size += len(pattern)
+            if size >= PORTION_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _ITEMS_SCHEMA)
+                rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _ITEMS_SCHEMA)
+
+
+def _build(
+    batches: Iterable[pa.RecordBatch], window: int, part_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for tables in pattern_tables(_items(batches), window, part_bytes):
+        yield pa.record_batch({"tables": [pickle.dumps(list(map(vars, tables)))]})
+
+
+def _write_parts(benchmark: DataFrame, window: int, part_bytes: int) -> list[str]:
+    """Store the tables for the benchmark's distinct windows, and return each part's file."""
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
+    windows = stored(items.mapInArrow(partial(_cut, window=window), _ITEMS).distinct(), "windows")
+    size = windows.agg(F.sum(F.length("text"))).first()[0] or 1
+    folder = qualify(spark, scratch_folder(spark, "pattern-tables"))
+    (
+        windows.repartitionByRange(math.ceil(size / part_bytes), "text", "item_id")
+        .sortWithinPartitions("text", "item_id")
+        # Ranges are only roughly equal, so a task divides its own only if it is far too large.
+        .mapInArrow(partial(_build, window=window, part_bytes=part_bytes * 3 // 2), "tables binary")
+        .write.option("maxRecordsPerFile", 1)
+        .parquet(folder)
+    )
+    return [f"{folder}/{name}" for name in list_names(spark, folder) if name.endswith(".parquet")]
+
+
+def _read_part(file: str) -> list[PatternTable]:
+    file_system, path = open_folder(file)
+    with file_system.open_input_file(path) as source:
+        rows = pq.ParquetFile(source).read(use_threads=False)
+    loaded = (pickle.loads(packed.as_buffer()) for packed in rows["tables"])
+    return [PatternTable.restored(attributes) for part in loaded for attributes in part]
+
+
 def _search(texts: pa.Array, earlier: pa.Array, tables: Sequence[PatternTable]) -> pa.Array:
     """Add what these tables find in each text to what earlier ones found."""
     results, done = earlier.to_pylist(), 0
@@ -161,9 +238,14 @@ def _search(texts: pa.Array, earlier: pa.Array, tables: Sequence[PatternTable])
     return pa.array(results, _FOUND_TYPE)
 
 
-def _searched_for(tables: Sequence[PatternTable]) -> Column:
-    search = F.arrow_udf(lambda texts, earlier: _search(texts, earlier, tables), _FOUND)
-    return search(text_bytes("row.text"), "found")
+def _searched_for(parts: Sequence[str]) -> Column:
+    def search(texts: pa.Array) -> pa.Array:
+        found = pa.array([{"n_words": 0, "spans": [], "item_ids": []}] * len(texts), _FOUND_TYPE)
+        for file in parts:
+            found = _search(texts, found, _read_part(file))
+        return found
+
+    return F.arrow_udf(search, _FOUND)(text_bytes("row.text"))
 
 
 def find_benchmark_passages(
@@ -173,8 +255,8 @@ def find_benchmark_passages(
 
     A-Z are lower-cased, and ASCII symbols and white space separate words. An item of fewer words
     is one window; one without words matches nothing. ``benchmark`` has ``item_id`` and ``text``.
-    Tasks hold the tables for ``part_bytes`` of its windows at a time; a larger benchmark takes one
-    more pass over the documents for each further part, with the same result.
+    Tasks hold the tables for about ``part_bytes`` of its windows at a time. The documents are read
+    once, and each batch of them is searched with one such part after the other.
 
     Every row, repeated or not, is returned with ``n_words``, ``n_hit``, ``hit_spans`` (half-open
     ranges of word numbers from 0), ``item_ids`` (distinct, as sorted strings) and ``contaminated``.
@@ -183,12 +265,8 @@ def find_benchmark_passages(
     """
     if window < 1:
         raise ValueError("window must be positive")
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes()).toLocalIterator()
-    nothing = F.struct(F.lit(0), F.array(), F.array()).cast(f"struct<{_FOUND}>")
-    rows = docs.select(F.struct("*").alias("row"), nothing.alias("found"))
-    for part, tables in enumerate(pattern_tables(items, window, part_bytes)):
-        rows = stored(rows, "searched") if part else rows
-        rows = rows.withColumn("found", _searched_for(tables))
+    found = _searched_for(_write_parts(benchmark, window, part_bytes))
+    rows = docs.select(F.struct("*").alias("row")).withColumn("found", found)
     spans = F.col("found.spans")
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     results = {

@@ -1,9 +1,11 @@
 """The search for benchmark passages against brute force."""
 
+import os
+
 import pyarrow as pa
 import pytest
 
-from quarterbook.llm.decontamination import find_benchmark_passages, pattern_tables
+from quarterbook.llm.decontamination import PatternTable, find_benchmark_passages, pattern_tables
 from quarterbook.llm.native_text import words_of
 from quarterbook.llm.words import FOLDED, split_words
 from tests.comparing import assert_rows, assert_same_rows
@@ -73,6 +75,24 @@ def test_one_part_or_several_give_the_brute_force_result(spark, part_bytes):
     assert_same_rows(found, brute_force())
 
 
+def test_tasks_build_all_parts_and_documents_are_read_once(spark, tmp_path, monkeypatch):
+    build, submitter = PatternTable.__init__, os.getpid()
+
+    def build_in_a_task(*arguments):
+        if os.getpid() == submitter:
+            raise AssertionError("a table was built outside the tasks")
+        build(*arguments)
+
+    monkeypatch.setattr(PatternTable, "__init__", build_in_a_task)
+    items = [(n, prose(n, 30)) for n in range(20)]
+    documents(spark, items).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    result = find_benchmark_passages(docs, benchmark_of(spark, items), part_bytes=4000)
+    assert sorted(result.inputFiles()) == sorted(docs.inputFiles())
+    found = {row.doc_id: (row.n_hit, row.item_ids) for row in result.collect()}
+    assert found == {n: (30, [str(n)]) for n in range(20)}
+
+
 def test_the_shift_table_skips_nearly_all_of_a_clean_text():
     ((patterns,),) = pattern_tables([("1", prose(1, 500).encode())], 10, 1 << 20)
     hashes = split_words([prose(2, 50_000).encode()], FOLDED).hashes()
