@@ -4,7 +4,7 @@ Two lines are within ``k`` edits exactly if they have a common *variant*: a stri
 at each of which either line has one more character or none (Bocek, Hunt and Stiller, "Fast
 Similarity Search in Large Dictionaries", 2007). As the gaps' positions are part of the key, all
 lines with one variant are that close to each other. Each need only be compared with the earliest
-of them, so no group is expanded into pairs.
+of them, or a short line with the earliest long one, so no group is expanded into pairs.
 
 A line has about as many variants as characters, and nearly none is shared. They are therefore
 joined from coarse to fine: at first a gap is only placed in a range, all of which is deleted. A
@@ -70,6 +70,7 @@ def _narrowed(rows: DataFrame, gaps: Sequence[_Gap]) -> DataFrame:
     as_structs = [F.struct(*map(lambda c, name: c.alias(name), gap, _Gap._fields)) for gap in moved]
     return rows.select(
         *_PLACE,
+        "long",
         _variant(F.col("variant"), F.col("open"), gaps).alias("variant"),
         rest.alias("open"),
         F.array(*as_structs).alias("gaps"),
@@ -119,7 +120,8 @@ def _trimmed(line: Column) -> Column:
 def _first_lines(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """The place of each line's first exact occurrence, with the keys of its coarsest variants.
 
-    A blank line counts as the first of its kind wherever it stands.
+    A blank line counts as the first of its kind wherever it stands. A key is null if the variant is
+    too short for any line of ``min_length`` characters to have it.
     """
     line, size = F.col("line"), F.col("size")
     lines = (
@@ -130,8 +132,9 @@ def _first_lines(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame
     carried = []
     if max_edits:
         coarsest = [_coarsest(size, list(map(F.lit, shape))) for shape in _shapes(max_edits)]
-        keys = F.array(*(_variant(length, line, gaps) for length, gaps in coarsest))
-        carried.append(F.when(size >= min_length, keys).alias("variants"))
+        least = min_length - max_edits
+        keys = (F.when(length >= least, _variant(length, line, gaps)) for length, gaps in coarsest)
+        carried.append(F.when(size >= least, F.array(*keys)).alias("variants"))
     if_blank = F.when(size == 0, F.struct(*_PLACE))
     fingerprint = [F.xxhash64(F.lit(seed), line, if_blank) for seed in (1, 2)]
     first = F.min(F.struct(*_PLACE, *carried)).alias("first")
@@ -141,6 +144,7 @@ def _first_lines(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame
 def _suspects(firsts: DataFrame, texts: DataFrame) -> DataFrame:
     """The text of each line that shares one of its coarsest variants, and the shapes of those."""
     coarsest = firsts.select(*_PLACE, F.posexplode("variants").alias("shape", "variant"))
+    coarsest = coarsest.where(F.col("variant").isNotNull())
     by_line = _shared(coarsest).groupBy(*_PLACE).agg(F.collect_list("shape").alias("shapes"))
     wanted = by_line.groupBy("key").agg(F.collect_list(F.struct("number", "shapes")).alias("lines"))
     fetched = texts.join(stored(wanted, "suspect-places"), "key").select(
@@ -172,21 +176,25 @@ def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     return both.where((heads[0] == heads[1]) & (tails[0] == tails[1]) & within_bound)
 
 
-def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
+def _near_copies(suspects: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """The places of the lines that are within ``max_edits`` of an earlier, different line."""
     shapes = F.array(*map(F.lit, _shapes(max_edits)))
     rows = suspects.select(*_PLACE, "line", F.explode("shapes").alias("shape"))
     shape = [F.get(shapes, F.col("shape"))[field] for field in range(2 * max_edits)]
     length, gaps = _coarsest(F.length("open"), shape)
+    long = F.length("open") >= min_length
     whole = rows.withColumnRenamed("line", "open").withColumns(
-        {"variant": length, "head": F.lit(0), "tail": F.lit(0)}
+        {"variant": length, "head": F.lit(0), "tail": F.lit(0), "long": long}
     )
     middling = stored(_shared(_finer(_narrowed(whole, gaps), max_edits, 0.5)), "line-variants")
     variants = _finer(middling, max_edits, 1.0)
     place = F.struct(*_PLACE)
-    earliest = variants.groupBy("variant").agg(F.min(place).alias("earliest"))
+    earliest = variants.groupBy("variant").agg(
+        F.min(place).alias("of_all"), F.min(F.when(F.col("long"), place)).alias("of_long")
+    )
     pairs = (
         attach(variants, earliest, ["variant"])
+        .withColumn("earliest", F.when(F.col("long"), F.col("of_all")).otherwise(F.col("of_long")))
         .where(F.col("earliest") < place)
         .groupBy(*_PLACE, "earliest")
         .agg(F.max(F.struct("head", "tail")).alias("ends"))
@@ -194,12 +202,12 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
     return _verified(pairs, suspects, max_edits).select(*_PLACE)
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 20) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 10) -> DataFrame:
     """Remove each line that is within ``max_edits`` character edits of an earlier line.
 
     Earlier means in a document with a smaller ``doc_id``, or higher up in the same one. Lines are
-    judged on the input and compared without the blanks around them. One of fewer than
-    ``min_length`` characters matches only its exact copies, since in so few a single character
+    judged on the input and compared without the blanks around them. Two that both have fewer than
+    ``min_length`` characters match only if they are equal, since in so few a single character
     carries meaning. Blank lines always stay, and no line is too long to be compared.
 
     Every row is returned with its other columns, its remaining ``text``, ``n_lines`` and
@@ -213,7 +221,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int =
     kept = stored(_first_lines(texts, max_edits, min_length), "first-lines")
     if max_edits:
         suspects = stored(_suspects(kept, texts), "suspect-lines")
-        kept = kept.join(_near_copies(suspects, max_edits), _PLACE, "left_anti")
+        kept = kept.join(_near_copies(suspects, max_edits, min_length), _PLACE, "left_anti")
     numbers = kept.groupBy("key").agg(F.sort_array(F.collect_list("number")).alias("kept"))
     rows = keyed(docs).join(stored(numbers, "kept-lines"), "key", "left")
     text, numbers = F.col("row.text"), F.coalesce("kept", F.array())

@@ -26,7 +26,7 @@ def brute_force(rows, max_edits, min_length):
         lines, kept = text.split("\n"), []
         for line in lines:
             own = line.strip(" \t\r")
-            allowed = (max_edits * (min(len(own), len(other)) >= min_length) for other in seen)
+            allowed = (max_edits * (max(len(own), len(other)) >= min_length) for other in seen)
             if not own or not any(map(within, [own] * len(seen), seen, allowed)):
                 kept.append(line)
             seen.append(own)
@@ -76,5 +76,18 @@ def test_odd_rows_long_lines_and_a_common_variant(spark):
     assert_rows(result.select("doc_id", "text", "key", "line"), expected)
 
 
+def test_the_longer_line_of_a_pair_needs_ten_characters(spark):
+    # The lines and their typing errors are made up for the test.
+    cases = [
+        (1, "The, quiet river.\nThe quiet river.", "The, quiet river."),
+        (2, "Twenty letters here.\nTwenty letters here", "Twenty letters here."),
+        (3, "Read more.\nRead more", "Read more."),
+        (4, "Next page\nNext page.", "Next page"),
+        (5, "Chapter 1\nChapter 2\nIt.\nSt.", "Chapter 1\nChapter 2\nIt.\nSt."),
+    ]
+    result = remove_repeated_lines(documents(spark, [case[:2] for case in cases]))
+    assert_rows(result.select("doc_id", "text"), [(doc_id, kept) for doc_id, _, kept in cases])
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
