@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -13,7 +14,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quarterbook.llm import packing, tokens
-from quarterbook.llm.bm25 import InvertedIndex, corpus_statistics
+from quarterbook.llm.bm25 import (
+    TERM_BITS,
+    InvertedIndex,
+    Statistics,
+    corpus_statistics,
+    count_terms,
+)
 from quarterbook.llm.frames import text_bytes
 from quarterbook.llm.packing import DEFAULT_TOKENIZER, pack_documents
 from quarterbook.llm.tables import read_table
@@ -165,3 +172,23 @@ def test_a_shard_scores_by_the_statistics_of_the_corpus(spark):
 def test_an_empty_table_and_one_without_words(spark):
     assert pack_documents(documents(spark, [])).isEmpty()
     assert pack_documents(documents(spark, [(1, None), (2, None)])).count() == 2
+
+
+def test_many_copies_of_rare_terms_are_searched_in_little_memory():
+    counts = count_terms([prose(1, 100).encode()] * 500)
+    frequencies = np.bincount(counts.term, minlength=1 << TERM_BITS).astype(np.float32)
+    statistics = Statistics(frequencies, docs=100_000, words=10_000_000, size=0)
+    index, own = InvertedIndex(counts, statistics), counts.doc == 0
+    tracemalloc.start()
+    try:
+        scores = index.search([counts.term[own]] * 256)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 << 20
+    assert np.allclose(scores, statistics.weights(counts)[own].sum(), rtol=1e-4)
+
+
+def test_short_lists_hold_the_best_documents_for_rare_terms(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "_BLOCK_HITS", 400)
+    assert_best_of_the_corpus(spark, tokenizer, [prose(n, 3 + n % 9, 150) for n in range(150)])
