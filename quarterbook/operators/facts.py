@@ -65,8 +65,12 @@ def with_filing_spread(
     """``with_filing`` for rows that are next grouped by filing.
 
     After a plain join, Spark would keep a very large filing in one task to save the next shuffle.
+    A session that is set to split it anyway pays for that shuffle only if there is such a filing.
     """
-    return attach(rows, filings.where("adsh IS NOT NULL").select("adsh", *columns), ["adsh"], how)
+    headers = filings.where("adsh IS NOT NULL").select("adsh", *columns)
+    if rows.sparkSession.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true":
+        return rows.join(headers, "adsh", how)
+    return attach(rows, headers, ["adsh"], how)
 
 
 def current_period_facts(facts: DataFrame, filings: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from quarterbook.functions.dates import unpack_date
 from quarterbook.functions.numbers import TOTAL
 from quarterbook.operators.facts import at_date, company_figures, with_filing_spread, with_tags
 from quarterbook.operators.skew import attach, repeat_rows
+from quarterbook.sources.storage import materialize
 
 OK, REPEAT = "ok", "repeat"
 
@@ -17,14 +18,17 @@ _BALANCE_TAGS = ("Assets", "LiabilitiesAndStockholdersEquity", "Liabilities", "S
 def check_facts(facts: DataFrame, filings: DataFrame, tag_defs: DataFrame) -> DataFrame:
     """Each distinct fact once, with its number of ``copies`` and the first ``verdict`` that fits.
 
-    Copies are counted, not ranked, so any number of them is combined before the shuffle.
+    Copies are counted, not ranked, so any number of them is combined before the shuffle. The
+    undefined tags are found first and stored: as long as they are few, no fact is shuffled by tag.
     """
-    definitions = tag_defs.select("tag", "version").distinct().withColumn("defined", F.lit(True))
+    tag = ["tag", "version"]
+    used, defined = (table.select(*tag).distinct() for table in (facts, tag_defs))
+    undefined = materialize(attach(used, defined, tag, "left_anti"), "undefined-tags")
     verdict = (
         F.when(F.col("has_filing").isNull(), "no_filing")
         .when(unpack_date(F.col("ddate")).isNull(), "bad_date")
         .when(F.col("ddate") > F.col("filed"), "future_date")
-        .when(F.col("defined").isNull(), "undefined_tag")
+        .when(F.col("undefined"), "undefined_tag")
         .when(F.col("value").isNull(), "no_value")
         .otherwise(OK)
     )
@@ -33,7 +37,7 @@ def check_facts(facts: DataFrame, filings: DataFrame, tag_defs: DataFrame) -> Da
         .groupBy(*facts.columns, "filed", "has_filing")
         .agg(F.count("*").alias("copies"))
     )
-    checked = attach(distinct, definitions, ["tag", "version"], "left")
+    checked = attach(distinct, undefined.withColumn("undefined", F.lit(True)), tag, "left")
     return checked.select(*facts.columns, "copies", verdict.alias("verdict"))
 
 

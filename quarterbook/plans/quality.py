@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.jobs import validation
 from quarterbook.operators import quality
+from quarterbook.sources.sizing import sized_tasks
 from quarterbook.sources.storage import scratch_folder
 from quarterbook.sources.tables import read_table, read_tables
 
@@ -18,7 +19,8 @@ def validate_facts(
     """
     tables = read_tables(spark, data_dir, "facts", "filings", "tag_defs")
     out_dir = out_dir or scratch_folder(spark, "validated")
-    return validation.validate_facts(*tables, out_dir, overwrite=overwrite)
+    with sized_tasks(*tables):
+        return validation.validate_facts(*tables, out_dir, overwrite=overwrite)
 
 
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
