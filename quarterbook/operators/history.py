@@ -24,10 +24,21 @@ from quarterbook.operators.facts import (
     with_filing,
 )
 from quarterbook.operators.ordering import ROWS_PER_SLICE, value_runs, with_time_slices
+from quarterbook.operators.skew import attach
 from quarterbook.sources.storage import materialize
 
 _AMENDED = "/A"
 
+# A company's figures travel together, in bundles of about this many facts.
+_FACTS_PER_BUNDLE = 20_000
+
+
+def _with_bundles(reports: DataFrame, facts: DataFrame) -> DataFrame:
+    """The reports of companies that have facts, with the number of ``bundles`` that these fill."""
+    sizes = with_filing(facts.groupBy("adsh").count(), reports, "cik")
+    bundles = sizes.groupBy("cik").agg(F.ceil(F.sum("count") / _FACTS_PER_BUNDLE).alias("bundles"))
+    return materialize(attach(reports, bundles, ["cik"]), "bundles")
+
 
 def version_history(
     facts: DataFrame, filings: DataFrame, slice_rows: int = ROWS_PER_SLICE
@@ -35,8 +46,10 @@ def version_history(
     """One row per value that a figure has had, with the time in which it was the current one."""
     key = ["cik", *FIGURE_KEY]
     reports = of_forms(filings, AMENDABLE_FORMS).select("adsh", "cik", "accepted")
-    stated = filing_values(facts, with_time_slices(reports, slice_rows), "cik", "accepted", "slice")
-    return value_runs(stated, key, ["accepted", "adsh"], "value").select(
+    reports = _with_bundles(with_time_slices(reports, slice_rows), facts)
+    stated = filing_values(facts, reports, "cik", "accepted", "slice", "bundles")
+    bundle = F.hash("cik", F.pmod(F.hash(*FIGURE_KEY), F.col("bundles")))
+    return value_runs(stated, key, ["accepted", "adsh"], "value", bundle).select(
         *key,
         F.col("run").alias("revision"),
         "value",

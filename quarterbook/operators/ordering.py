@@ -65,7 +65,7 @@ def with_time_slices(filings: DataFrame, slice_rows: int = ROWS_PER_SLICE) -> Da
 
 
 def _runs_within_slices(keyed: DataFrame) -> DataFrame:
-    whole = Window.partitionBy(*_PIECE)
+    whole = Window.partitionBy(*_PIECE, "bundle")
     in_order = whole.orderBy("start")
     position = F.col("position")
     next_position = F.coalesce(F.lead(position).over(in_order), F.col("size") + 1)
@@ -127,26 +127,37 @@ def _seams(runs: DataFrame) -> DataFrame:
     )
 
 
-def value_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+def value_runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    bundle: Column | None = None,
+) -> DataFrame:
     """One row per unbroken run of equal values in a group's order. Nulls equal each other.
 
     ``order`` must be unique within a group. ``rows`` need a ``slice`` that never falls along that
     order, or is null throughout a group that is small enough for one task. The result has the
     keys, ``run`` (counted from 1), ``value``, ``rows``, and the ``order`` columns of this and the
     following run's first row as the structs ``start`` and ``next_start``.
+
+    ``bundle`` must be the same throughout a group. Groups that share it are shuffled and written
+    together, which lets the values that they have in common compress.
     """
-    runs = _runs_within_slices(
-        rows.select(
-            sort_prefix(*keys[:2]).alias("prefix"),
-            F.struct(*keys).alias("key"),
-            "slice",
-            F.struct(*order).alias("start"),
-            F.col(value).alias("value"),
-        )
+    keyed = rows.select(
+        sort_prefix(*keys[:2]).alias("prefix"),
+        F.struct(*keys).alias("key"),
+        "slice",
+        (F.lit(0) if bundle is None else bundle).alias("bundle"),
+        F.struct(*order).alias("start"),
+        F.col(value).alias("value"),
     )
+    runs = _runs_within_slices(keyed if bundle is None else keyed.repartition("bundle", "slice"))
     rows_beyond = F.when(F.col("next_start").isNull(), F.col("rows_beyond")).otherwise(0)
+    sliced = runs.where(F.col("slice").isNotNull())
     return (
-        runs.join(_seams(runs.where(F.col("slice").isNotNull())), _PIECE, "left")
+        sliced.join(_seams(sliced), _PIECE, "left")
+        .unionByName(runs.where(F.col("slice").isNull()), allowMissingColumns=True)
         .fillna({"continues": False, "runs_before": 0, "rows_beyond": 0})
         .where("run > 1 OR NOT continues")
         .select(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.conventions import STUDY_PERIOD, DateRange
 from quarterbook.operators import history
 from quarterbook.plans.inputs import facts_and_filings
+from quarterbook.sources.sizing import sized_tasks
 from quarterbook.sources.storage import scratch_folder
 from quarterbook.sources.tables import store_table, table_path
 
@@ -18,8 +19,9 @@ def fact_version_history(
     a ``revision``. ``valid_to`` is null for the revision still in force.
     """
     path = table_path(out_dir or scratch_folder(spark, "history"), "fact_version_history")
-    versions = history.version_history(*facts_and_filings(spark, data_dir))
-    return store_table(versions, path, overwrite=overwrite)
+    tables = facts_and_filings(spark, data_dir)
+    with sized_tasks(*tables):
+        return store_table(history.version_history(*tables), path, overwrite=overwrite)
 
 
 def amendment_changes(spark: SparkSession, data_dir: str) -> DataFrame:

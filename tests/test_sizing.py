@@ -4,9 +4,10 @@ import re
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
-from quarterbook.operators import facts
-from quarterbook.plans import quality_sql
+from quarterbook.operators import facts, history
+from quarterbook.plans import history_sql, quality_sql
 from quarterbook.plans.catalog import all_queries
 from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources import sizing
@@ -25,6 +26,7 @@ TOO_COARSE = {
 
 QUERIES = [
     ("validate_facts", quality_sql.VALIDATE_FACTS),
+    ("fact_version_history", history_sql.FACT_VERSION_HISTORY),
 ]
 
 
@@ -93,3 +95,13 @@ def test_sized_tasks_split_a_hot_filing(spark, tmp_path, monkeypatch, capsys):
         assert values.toArrow().num_rows == len(rows)
         values.explain("formatted")
     assert re.search(r"skew=true.*\nLeft keys.*adsh", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(("bundle_facts", "together"), [(FACTS, True), (20, False)])
+def test_only_a_large_history_is_spread_out(spark, data_dir, monkeypatch, bundle_facts, together):
+    monkeypatch.setattr(history, "_FACTS_PER_BUNDLE", bundle_facts)
+    with settings(spark, TOO_COARSE):
+        versions = history.version_history(*facts_and_filings(spark, data_dir))
+        places = set(versions.select("cik", F.spark_partition_id()).collect())
+        assert (len(places) == len(dict(places))) == together
+        assert_matches_sql(versions, data_dir, history_sql.FACT_VERSION_HISTORY)
