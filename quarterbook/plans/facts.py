@@ -1,5 +1,7 @@
 """Facts with their restatements resolved, and the steps that lead there."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from quarterbook.operators import facts
 from quarterbook.operators.membership import once_per_listing
 from quarterbook.plans.inputs import facts_and_filings, stored_facts
 from quarterbook.sources.schemas import LATEST_FACTS
+from quarterbook.sources.sizing import in_sized_tasks, sized_tasks
 from quarterbook.sources.storage import scratch_folder
 from quarterbook.sources.tables import read_table
 
@@ -19,7 +22,8 @@ def _store_basis(
 ) -> DataFrame:
     out_dir = out_dir or scratch_folder(spark, "latest-facts")
     raw, filings = facts_and_filings(spark, data_dir)
-    return build_fact_table(raw, filings, out_dir, basis, overwrite=overwrite)
+    with sized_tasks(raw):
+        return build_fact_table(raw, filings, out_dir, basis, overwrite=overwrite)
 
 
 def quarterly_facts(
@@ -135,9 +139,11 @@ def latest_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarterly_fact_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the quarterly fact table, each traced to the filing that it comes from."""
-    return facts.keep_latest(stated_quarterly_facts(spark, data_dir))
+    latest = facts.keep_latest(stated_quarterly_facts(spark, data_dir))
+    return in_sized_tasks(lambda _: latest, read_table(spark, data_dir, "facts"))
 
 
 def latest_facts_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest quarterly and annual facts, resolved apart for each unit and co-registrant."""
-    return facts.latest_facts(*facts_and_filings(spark, data_dir), extra_keys=("uom", "coreg"))
+    resolve = partial(facts.latest_facts, extra_keys=("uom", "coreg"))
+    return in_sized_tasks(resolve, *facts_and_filings(spark, data_dir))

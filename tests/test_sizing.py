@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.operators import facts, history
-from quarterbook.plans import history_sql, quality_sql
+from quarterbook.plans import facts_sql, history_sql, quality_sql
 from quarterbook.plans.catalog import all_queries
 from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources import sizing
@@ -27,6 +27,9 @@ TOO_COARSE = {
 QUERIES = [
     ("validate_facts", quality_sql.VALIDATE_FACTS),
     ("fact_version_history", history_sql.FACT_VERSION_HISTORY),
+    ("latest_facts_by_unit", facts_sql.LATEST_FACTS_BY_UNIT),
+    ("quarterly_facts", facts_sql.QUARTERLY_FACTS),
+    ("quarterly_fact_sources", facts_sql.QUARTERLY_FACT_SOURCES),
 ]
 
 
