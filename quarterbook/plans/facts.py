@@ -78,7 +78,7 @@ def latest_facts_amended(spark: SparkSession, data_dir: str) -> DataFrame:
     A figure is a company's tag, date, duration, unit and co-registrant. The report accepted last
     decides, with its greatest value; ``filing_count`` is the number of reports that state it.
     """
-    return facts.counted_current_values(*facts_and_filings(spark, data_dir))
+    return in_sized_tasks(facts.counted_current_values, *facts_and_filings(spark, data_dir))
 
 
 def restated_facts(spark: SparkSession, data_dir: str) -> DataFrame:

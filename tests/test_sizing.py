@@ -30,6 +30,7 @@ QUERIES = [
     ("latest_facts_by_unit", facts_sql.LATEST_FACTS_BY_UNIT),
     ("quarterly_facts", facts_sql.QUARTERLY_FACTS),
     ("quarterly_fact_sources", facts_sql.QUARTERLY_FACT_SOURCES),
+    ("latest_facts_amended", facts_sql.LATEST_FACTS_AMENDED),
 ]
 
 
