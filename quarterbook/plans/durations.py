@@ -1,23 +1,33 @@
 """Quarters, year-to-date totals and years of every tag, set against each other."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import durations
 from quarterbook.operators.facts import current_values
 from quarterbook.plans.inputs import facts_and_filings
+from quarterbook.sources.sizing import in_sized_tasks
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_values(*facts_and_filings(spark, data_dir))
 
 
+def _from_current(
+    operator: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str
+) -> DataFrame:
+    tables = facts_and_filings(spark, data_dir)
+    return in_sized_tasks(lambda *given: operator(current_values(*given)), *tables)
+
+
 def annual_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test what gap filling assumes: that four reported quarters add up to the reported year.
 
     There is one row per annual figure, of any tag, whose four quarters are all reported, also where
     the ``difference`` is 0.
     """
-    return durations.reconcile_years(_current(spark, data_dir))
+    return _from_current(durations.reconcile_years, spark, data_dir)
 
 
 def quarters_from_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +36,7 @@ def quarters_from_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
     A reported quarter stands. Otherwise it is a total less the total one quarter shorter that ended
     a quarter earlier; ``source_qtrs`` is the length of the total used.
     """
-    return durations.quarters_from_ytd(_current(spark, data_dir))
+    return _from_current(durations.quarters_from_ytd, spark, data_dir)
 
 
 def solve_missing_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +54,4 @@ def fundamentals_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     Revenue and net income are the year's, under their best tag; assets, liabilities and equity are
     those of its last day. Only dollar figures count, and an unreported one is null.
     """
-    return durations.fundamentals_panel(_current(spark, data_dir))
+    return _from_current(durations.fundamentals_panel, spark, data_dir)
