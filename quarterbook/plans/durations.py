@@ -10,10 +10,6 @@ from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources.sizing import in_sized_tasks
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_values(*facts_and_filings(spark, data_dir))
-
-
 def _from_current(
     operator: Callable[[DataFrame], DataFrame], spark: SparkSession, data_dir: str
 ) -> DataFrame:
@@ -45,7 +41,7 @@ def solve_missing_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     Solved quarters help to solve others, earlier as well as later ones. ``solved_round`` is the
     number of such steps that a quarter took, so a high one rests on many other figures.
     """
-    return durations.solve_quarters(_current(spark, data_dir))
+    return _from_current(durations.solve_quarters, spark, data_dir)
 
 
 def fundamentals_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from quarterbook.plans.catalog import all_queries
 from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources import sizing
 from tests.building import add_file, fact, filing, printed_line, settings, write_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows
 
 FACTS, TASKS = 1_200, 12
 
@@ -111,3 +111,14 @@ def test_only_a_large_history_is_spread_out(spark, data_dir, monkeypatch, bundle
         places = set(versions.select("cik", F.spark_partition_id()).collect())
         assert (len(places) == len(dict(places))) == together
         assert_matches_sql(versions, data_dir, history_sql.FACT_VERSION_HISTORY)
+
+
+@pytest.mark.parametrize("name", ["solve_missing_quarters"])
+def test_more_tasks_give_the_rows_of_few(spark, data_dir, monkeypatch, name):
+    with settings(spark, TOO_COARSE):
+        rows, tasks = run_counting_tasks(spark, name, data_dir)
+        assert tasks >= TASKS
+        monkeypatch.setattr(sizing, "ROWS_PER_TASK", FACTS)
+        expected = all_queries()[name](spark, data_dir).collect()
+    assert expected
+    assert_rows(rows, expected)
