@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarterbook.conventions import INCOME_STATEMENT
 from quarterbook.operators import statements
 from quarterbook.operators.facts import of_companies
+from quarterbook.sources.sizing import in_sized_tasks
 from quarterbook.sources.tables import read_table, read_tables
 
 EXAMPLE_FILING = "0090000000-19-999990"
@@ -58,7 +59,7 @@ def all_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     without one, comes once with nulls.
     """
     tables = read_tables(spark, data_dir, "filings", "statement_lines", "facts")
-    return statements.all_statements(*tables)
+    return in_sized_tasks(statements.all_statements, *tables)
 
 
 def member_revenue_lines(spark: SparkSession, data_dir: str, *, text: str = "revenue") -> DataFrame:

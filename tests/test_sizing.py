@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.operators import facts, history
-from quarterbook.plans import durations_sql, facts_sql, history_sql, quality_sql
+from quarterbook.plans import durations_sql, facts_sql, history_sql, quality_sql, statements_sql
 from quarterbook.plans.catalog import all_queries
 from quarterbook.plans.inputs import facts_and_filings
 from quarterbook.sources import sizing
@@ -33,6 +33,7 @@ QUERIES = [
     ("latest_facts_amended", facts_sql.LATEST_FACTS_AMENDED),
     ("quarters_from_ytd", durations_sql.QUARTERS_FROM_YTD),
     ("annual_reconciliation", durations_sql.ANNUAL_RECONCILIATION),
+    ("all_statements", statements_sql.ALL_STATEMENTS),
 ]
 
 
