@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.jobs import fact_tables, index_refresh
 from quarterbook.plans.members import member_spells
+from quarterbook.sources.sizing import sized_tasks
 from quarterbook.sources.snapshots import Snapshot
 from quarterbook.sources.storage import scratch_folder
 from quarterbook.sources.tables import read_table
@@ -32,7 +33,8 @@ def stream_latest_facts(
     root = out_dir or scratch_folder(spark, "streamed-facts")
     stream = stream_facts(spark, data_dir, files_per_batch)
     read_filings = partial(read_table, spark, data_dir, "filings")
-    facts.start_latest_facts(stream, read_filings, root).awaitTermination()
+    with sized_tasks(read_table(spark, data_dir, "facts")):
+        facts.start_latest_facts(stream, read_filings, root).awaitTermination()
     return fact_tables.read_merged(Snapshot.load(spark, root))
 
 

@@ -114,7 +114,7 @@ def test_only_a_large_history_is_spread_out(spark, data_dir, monkeypatch, bundle
         assert_matches_sql(versions, data_dir, history_sql.FACT_VERSION_HISTORY)
 
 
-@pytest.mark.parametrize("name", ["solve_missing_quarters"])
+@pytest.mark.parametrize("name", ["solve_missing_quarters", "stream_latest_facts"])
 def test_more_tasks_give_the_rows_of_few(spark, data_dir, monkeypatch, name):
     with settings(spark, TOO_COARSE):
         rows, tasks = run_counting_tasks(spark, name, data_dir)
