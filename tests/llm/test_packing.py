@@ -25,6 +25,7 @@ from quarterbook.llm.frames import text_bytes
 from quarterbook.llm.packing import DEFAULT_TOKENIZER, pack_documents
 from quarterbook.llm.tables import read_table
 from quarterbook.llm.tokens import Encoder
+from quarterbook.sources import storage
 from tests.llm.corpus import documents, prose
 
 FRAGMENTS = [*" \n\t.,'sa1É€\u00a0\u2003\u3000\x1c\x85中😀", "  ", "'ll", "the", "<|endoftext|>"]
@@ -192,3 +193,12 @@ def test_many_copies_of_rare_terms_are_searched_in_little_memory():
 def test_short_lists_hold_the_best_documents_for_rare_terms(spark, tokenizer, monkeypatch):
     monkeypatch.setattr(packing, "_BLOCK_HITS", 400)
     assert_best_of_the_corpus(spark, tokenizer, [prose(n, 3 + n % 9, 150) for n in range(150)])
+
+
+def test_blocks_of_seeds_leave_no_tables_behind(spark, tokenizer, monkeypatch, tmp_path):
+    monkeypatch.setattr(packing, "_BLOCK_SEEDS", 4)
+    monkeypatch.setattr(storage, "_checkpoint_root", lambda _: str(tmp_path))
+    rows = [(n, prose(n, 20, 150)) for n in range(16)]
+    sequences_of(pack_documents(documents(spark, rows), window=128).collect(), rows, tokenizer, 128)
+    tables = [path.name.partition("-")[0] for path in (tmp_path / "quarterbook").iterdir()]
+    assert sorted(tables) == ["encoded", "pieces"]
