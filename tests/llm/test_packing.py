@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,6 +21,7 @@ from quarterbook.llm.bm25 import (
     Statistics,
     corpus_statistics,
     count_terms,
+    prepare,
 )
 from quarterbook.llm.frames import text_bytes
 from quarterbook.llm.packing import DEFAULT_TOKENIZER, pack_documents
@@ -202,3 +204,44 @@ def test_blocks_of_seeds_leave_no_tables_behind(spark, tokenizer, monkeypatch, t
     sequences_of(pack_documents(documents(spark, rows), window=128).collect(), rows, tokenizer, 128)
     tables = [path.name.partition("-")[0] for path in (tmp_path / "quarterbook").iterdir()]
     assert sorted(tables) == ["encoded", "pieces"]
+
+
+def among_many_others(counts):
+    """Statistics of a corpus so large that only a term of over 40 of these texts is common."""
+    frequencies = np.bincount(counts.term, minlength=1 << TERM_BITS).astype(np.float32)
+    return Statistics(frequencies, docs=640, words=10_000, size=0)
+
+
+def test_a_shard_builds_no_table_of_all_terms():
+    counts = count_terms([prose(n, 30, 150).encode() for n in range(20)])
+    statistics = among_many_others(counts)
+    queries = prepare([counts.term[counts.doc == n] for n in range(20)], statistics.common_terms())
+    tracemalloc.start()
+    try:
+        scores = InvertedIndex(counts, statistics).search(queries)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1 << TERM_BITS
+    assert scores.argmax(axis=0).tolist() == list(range(20))
+
+
+@pytest.mark.parametrize("count", [1, 16, 255, 256, 257])
+def test_any_number_of_queries_gets_the_sums_of_the_shared_terms(count):
+    counts = count_terms([prose(n, n % 60, 150).encode() for n in range(240)])
+    statistics = among_many_others(counts)
+    queries = [counts.term[counts.doc == n % 240] for n in range(count)]
+    weights = statistics.weights(counts)
+    expected = [np.bincount(counts.doc, weights * np.isin(counts.term, own)) for own in queries]
+    found = InvertedIndex(counts, statistics).search(queries)
+    np.testing.assert_allclose(found, expected, rtol=1e-5)
+
+
+def test_encoded_documents_are_stored_small_and_in_short_row_groups(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(storage, "_checkpoint_root", lambda _: str(tmp_path))
+    pack_documents(documents(spark, [(n, prose(n, 3000)) for n in range(1200)]))
+    files = [pq.read_metadata(path) for path in tmp_path.glob("quarterbook/encoded-*/*.parquet")]
+    groups = [file.row_group(at) for file in files for at in range(file.num_row_groups)]
+    sizes = [sum(own.column(at).total_compressed_size for at in range(6)) for own in groups]
+    assert len(groups) > len(files)
+    assert sum(sizes) < 0.45 * sum(own.total_byte_size for own in groups)
