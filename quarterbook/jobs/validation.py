@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.operators import quality
-from quarterbook.sources.storage import cached
-from quarterbook.sources.tables import refuse_existing, store_table, table_path
+from quarterbook.sources.storage import cached, materialize
+from quarterbook.sources.tables import refuse_existing, store_table, table_path, write_table
 
 CLEAN, QUARANTINE = "clean_facts", "quarantined_facts"
 
@@ -18,16 +18,21 @@ def validate_facts(
     *,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Write every fact to one of the two tables, and count them there by release and verdict."""
+    """Write every fact to one of the two tables, and count them by release and verdict.
+
+    The clean rows, which are nearly all, are counted while they are at hand and never read back.
+    """
     clean_path, quarantine_path = table_path(out_dir, CLEAN), table_path(out_dir, QUARANTINE)
     if not overwrite:
         refuse_existing(facts.sparkSession, clean_path, quarantine_path)
     with cached(quality.check_facts(facts, filings, tag_defs)) as checked:
-        clean = store_table(quality.clean_facts(checked), clean_path, overwrite=overwrite)
+        clean = quality.clean_facts(checked)
+        write_table(clean, clean_path, overwrite=overwrite)
         held = store_table(quality.quarantined_facts(checked), quarantine_path, overwrite=overwrite)
-    return (
-        clean.withColumn("verdict", F.lit(quality.OK))
-        .unionByName(held)
-        .groupBy("release", "verdict")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("adsh").alias("filing_count"))
-    )
+        report = (
+            clean.withColumn("verdict", F.lit(quality.OK))
+            .unionByName(held)
+            .groupBy("release", "verdict")
+            .agg(F.count("*").alias("row_count"), F.count_distinct("adsh").alias("filing_count"))
+        )
+        return materialize(report, "verdicts")

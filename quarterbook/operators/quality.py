@@ -22,8 +22,13 @@ def check_facts(facts: DataFrame, filings: DataFrame, tag_defs: DataFrame) -> Da
     undefined tags are found first and stored: as long as they are few, no fact is shuffled by tag.
     """
     tag = ["tag", "version"]
-    used, defined = (table.select(*tag).distinct() for table in (facts, tag_defs))
-    undefined = materialize(attach(used, defined, tag, "left_anti"), "undefined-tags")
+    tags = (
+        facts.select(*tag, F.lit(True).alias("undefined"))
+        .union(tag_defs.select(*tag, F.lit(False)))
+        .groupBy(*tag)
+        .agg(F.bool_and("undefined").alias("undefined"))
+    )
+    undefined = materialize(tags.where("undefined").select(*tag), "undefined-tags")
     verdict = (
         F.when(F.col("has_filing").isNull(), "no_filing")
         .when(unpack_date(F.col("ddate")).isNull(), "bad_date")

@@ -19,7 +19,7 @@ def validate_facts(
     """
     tables = read_tables(spark, data_dir, "facts", "filings", "tag_defs")
     out_dir = out_dir or scratch_folder(spark, "validated")
-    with sized_tasks(*tables):
+    with sized_tasks(tables[0]):
         return validation.validate_facts(*tables, out_dir, overwrite=overwrite)
 
 
