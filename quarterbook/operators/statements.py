all_statements: shuffle lines and facts once instead of twice

Symptom: all_statements shuffled 776 MB for 0.06 GB of input.
Evidence: lines and facts were shuffled by filing to meet their headers (380 MB), then again by filing and tag to meet each other (396 MB), only so that a very large filing could be split.
Fix: find the very large filings first and keep the splittable joins for them; shuffle all others once by filing and run the three joins in that task, with a third of the rows per task. Only the ids of the large filings are broadcast, 10,000 at most.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1276 -> 1256 s, shuffle 8.67 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.33 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 403 -> 214 MB; at 6 GB of input CPU 6164 -> 5383 s, shuffle 50.79 -> 26.03 GB, spill 0.00 -> 0.00 GB, read 10.62 -> 8.02 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 374 -> 214 MB; with hot keys, at 1 GB of input CPU 1182 -> 1026 s, shuffle 8.99 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.14 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 403 -> 214 MB.

@@ -7,9 +7,16 @@ from quarterbook.conventions import INCOME_STATEMENT
 from quarterbook.functions.numbers import int_div
 from quarterbook.operators.facts import at_date, with_filing, with_filing_spread
 from quarterbook.operators.membership import once_per_listing
-from quarterbook.operators.skew import attach
+from quarterbook.operators.skew import attach, sort_prefix
+from quarterbook.sources.storage import materialize
 
 LINE_KEY = ("adsh", "report", "line", "stmt", "tag", "version", "plabel")
+_FIGURE_COLUMNS = ("qtrs", "uom", "value", "prior_value")
+
+# A filing with more lines and facts than this is a noticeable part of what one task should hold.
+LARGE_FILING_ROWS = 10_000
+# Only the largest so many are split. Any other then holds a negligible share of all rows.
+MOST_LARGE_FILINGS = 10_000
 
 
 def of_statement(lines: DataFrame, stmt: str = INCOME_STATEMENT) -> DataFrame:
@@ -46,13 +53,12 @@ def statements_by_period(
     return valued.select("cik", "period", "adsh", "line", "plabel", "tag", "ddate", "value")
 
 
-def all_statements(filings: DataFrame, lines: DataFrame, facts: DataFrame) -> DataFrame:
-    """Every distinct line with its figures for the filing's own period and for the year before."""
+def _figures(dated: DataFrame) -> DataFrame:
+    """Per tag, duration and unit that a filing gives for its ``period``, both years' values."""
     is_current = F.col("ddate") == F.col("period")
     is_prior = int_div(F.col("ddate"), 100) == int_div(F.col("period"), 100) - 100
-    figures = (
-        with_filing_spread(facts.where("coreg IS NULL"), filings, "period")
-        .where(is_current | is_prior)
+    return (
+        dated.where(F.col("coreg").isNull() & (is_current | is_prior))
         .groupBy("adsh", "tag", "version", "qtrs", "uom")
         .agg(
             F.bool_or(is_current).alias("at_period"),
@@ -61,9 +67,46 @@ def all_statements(filings: DataFrame, lines: DataFrame, facts: DataFrame) -> Da
         )
         .where("at_period")
     )
+
+
+def _whole_filings(filings: DataFrame, lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """Lines with their figures, from one shuffle that brings each filing into one task."""
+    filings, lines, facts = (table.repartition("adsh") for table in (filings, lines, facts))
+    # A task has one header per filing. Looking them up saves sorting all its lines and facts.
+    headers = filings.hint("shuffle_hash")
+    figures = _figures(with_filing(facts, headers, "period")).alias("figure")
+    printed = lines.join(headers, "adsh", "left_semi").select(*LINE_KEY).distinct().alias("printed")
+    # Unlike ``attach``, this names ``adsh`` as it is, so the join needs no shuffle of its own.
+    matches = [
+        sort_prefix("printed.adsh") == sort_prefix("figure.adsh"),
+        F.expr("printed.adsh = figure.adsh"),
+        F.expr("printed.tag <=> figure.tag AND printed.version <=> figure.version"),
+    ]
+    return printed.join(figures, matches, "left").select("printed.*", *_FIGURE_COLUMNS)
+
+
+def _split_filings(filings: DataFrame, lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """The same for filings of any size, with further shuffles that let Spark split them."""
+    figures = _figures(with_filing_spread(facts, filings, "period"))
     printed = with_filing_spread(lines, filings, how="left_semi").select(*LINE_KEY).distinct()
     valued = attach(printed, figures, ["adsh", "tag", "version"], "left")
-    return valued.select(*LINE_KEY, "qtrs", "uom", "value", "prior_value")
+    return valued.select(*LINE_KEY, *_FIGURE_COLUMNS)
+
+
+def all_statements(filings: DataFrame, lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every distinct line with its figures for the filing's own period and for the year before.
+
+    The large filings are found first and stored, so that only their rows pay for being split.
+    """
+    sizes = lines.select("adsh").union(facts.select("adsh")).groupBy("adsh").count()
+    by_size = sizes.where(F.col("count") > LARGE_FILING_ROWS).orderBy(F.desc("count"))
+    # The limit bounds the broadcast side. It decides which way a filing takes, never its rows.
+    large = F.broadcast(materialize(by_size.limit(MOST_LARGE_FILINGS), "large-filings"))
+    whole, split = (
+        [table.join(large, "adsh", how) for table in (filings, lines, facts)]
+        for how in ("left_anti", "left_semi")
+    )
+    return _whole_filings(*whole).union(_split_filings(*split))
 
 
 def member_lines(members: DataFrame, filings: DataFrame, lines: DataFrame, text: str) -> DataFrame:

@@ -59,7 +59,7 @@ def all_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     without one, comes once with nulls.
     """
     tables = read_tables(spark, data_dir, "filings", "statement_lines", "facts")
-    return in_sized_tasks(statements.all_statements, *tables)
+    return in_sized_tasks(statements.all_statements, *tables, steps=3)
 
 
 def member_revenue_lines(spark: SparkSession, data_dir: str, *, text: str = "revenue") -> DataFrame:

@@ -20,12 +20,12 @@ _SHUFFLED_ROW_BYTES = 32
 _FILES_PER_TASK = 32
 
 
-def _settings(tables: tuple[DataFrame, ...]) -> dict[str, int | bool]:
+def _settings(tables: tuple[DataFrame, ...], steps: int) -> dict[str, int | bool]:
     """What bounds the tasks over these tables; nothing if the session's own settings do."""
     spark = tables[0].sparkSession
     current = spark._jsparkSession.sessionState().conf()
     rows, largest = max(((table.count(), table) for table in tables), key=lambda pair: pair[0])
-    tasks = math.ceil(rows / ROWS_PER_TASK)
+    tasks = math.ceil(rows * steps / ROWS_PER_TASK)
     if tasks <= min(spark.sparkContext.defaultParallelism, current.numShufflePartitions()):
         return {}
     size = largest._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -34,25 +34,32 @@ def _settings(tables: tuple[DataFrame, ...]) -> dict[str, int | bool]:
     partitions = max(tasks, current.numShufflePartitions())
     advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     merged = spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(spark.conf.get(advisory))
-    return {
+    settings = {
         "spark.sql.files.maxPartitionBytes": split,
         "spark.sql.files.openCostInBytes": opening,
         "spark.sql.shuffle.partitions": partitions,
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
-        advisory: min(merged, ROWS_PER_TASK * _SHUFFLED_ROW_BYTES),
+        advisory: min(merged, ROWS_PER_TASK * _SHUFFLED_ROW_BYTES // steps),
         "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
     }
+    if steps > 1:
+        settings["spark.sql.requireAllClusterKeysForCoPartition"] = False
+    return settings
 
 
 @contextmanager
-def sized_tasks(*tables: DataFrame) -> Iterator[bool]:
+def sized_tasks(*tables: DataFrame, steps: int = 1) -> Iterator[bool]:
     """Within the block, cut work on these stored tables into tasks of about ``ROWS_PER_TASK``.
 
     Their rows are counted, for which Parquet reads no column. A scan is never cut finer than its
     row groups. Yields whether the session's settings had to change; they are put back afterwards,
     so jobs that run side by side need a session each.
+
+    ``steps`` is for a plan that shuffles its rows once and then takes them through so many joins.
+    A join then accepts rows that are partitioned by only some of its keys, and since one task does
+    the work of all steps, it gets that many times fewer rows.
     """
-    conf, changed = tables[0].sparkSession.conf, _settings(tables)
+    conf, changed = tables[0].sparkSession.conf, _settings(tables, steps)
     before = {key: conf.get(key, None) for key in changed}
     try:
         for key, value in changed.items():
@@ -66,11 +73,13 @@ def sized_tasks(*tables: DataFrame) -> Iterator[bool]:
                 conf.set(key, value)
 
 
-def in_sized_tasks(operator: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+def in_sized_tasks(
+    operator: Callable[..., DataFrame], *tables: DataFrame, steps: int = 1
+) -> DataFrame:
     """Apply an operator under ``sized_tasks``.
 
     Settings count when a plan runs, so a result that needs them is computed into a scratch table.
     """
-    with sized_tasks(*tables) as resized:
+    with sized_tasks(*tables, steps=steps) as resized:
         rows = operator(*tables)
         return materialize(rows, "result") if resized else rows
