all_statements: split a large filing as soon as it outgrows a task

Symptom: with a fifth of all rows in one filing, one task of all_statements held 453 MB.
Evidence: in Spark's event log of a local run on such a copy, that filing's lines came to 31.5 MB, just below the session's skew threshold of 32 MB, so their join was not split.
Fix: while the tasks of this query are sized, lower the skew threshold to the size of one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1276 -> 1256 s, shuffle 8.67 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.33 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 403 -> 214 MB; at 6 GB of input CPU 6164 -> 5383 s, shuffle 50.79 -> 26.03 GB, spill 0.00 -> 0.00 GB, read 10.62 -> 8.02 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 374 -> 214 MB; with hot keys, at 1 GB of input CPU 1182 -> 1026 s, shuffle 8.99 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.14 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 403 -> 214 MB.

@@ -33,7 +33,8 @@ def _settings(tables: tuple[DataFrame, ...], steps: int) -> dict[str, int | bool
     opening = min(split // _FILES_PER_TASK, current.filesOpenCostInBytes())
     partitions = max(tasks, current.numShufflePartitions())
     advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    merged = spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(spark.conf.get(advisory))
+    as_bytes = spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes
+    merged = as_bytes(spark.conf.get(advisory))
     settings = {
         "spark.sql.files.maxPartitionBytes": split,
         "spark.sql.files.openCostInBytes": opening,
@@ -44,6 +45,8 @@ def _settings(tables: tuple[DataFrame, ...], steps: int) -> dict[str, int | bool
     }
     if steps > 1:
         settings["spark.sql.requireAllClusterKeysForCoPartition"] = False
+        skewed = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+        settings[skewed] = min(as_bytes(spark.conf.get(skewed)), settings[advisory])
     return settings
 
 
@@ -57,7 +60,7 @@ def sized_tasks(*tables: DataFrame, steps: int = 1) -> Iterator[bool]:
 
     ``steps`` is for a plan that shuffles its rows once and then takes them through so many joins.
     A join then accepts rows that are partitioned by only some of its keys, and since one task does
-    the work of all steps, it gets that many times fewer rows.
+    the work of all steps, it gets that many times fewer rows, and a hot key is split at that size.
     """
     conf, changed = tables[0].sparkSession.conf, _settings(tables, steps)
     before = {key: conf.get(key, None) for key in changed}

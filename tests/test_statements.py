@@ -6,7 +6,8 @@ from quarterbook.operators import statements
 from quarterbook.plans.statements import all_statements
 from quarterbook.plans.statements_sql import ALL_STATEMENTS
 from quarterbook.sources import sizing
-from tests.building import fact, filing, printed_line, settings, write_tables
+from quarterbook.sources.tables import read_tables
+from tests.building import add_file, fact, filing, printed_line, settings, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.metering import metered
 
@@ -27,6 +28,21 @@ def test_lines_and_facts_are_shuffled_once(spark, tmp_path, monkeypatch):
     assert work.rows_shuffled < 3 * len(keys)
 
 
+def test_a_filing_is_split_as_soon_as_it_outgrows_a_task(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 3_000)
+    add_file(tmp_path, "filings", [filing("A")])
+    add_file(tmp_path, "facts", [fact("A", 20190331, 1)])
+    for start in range(0, 16_000, 4_000):
+        lines = [printed_line("A", start + n) for n in range(4_000)]
+        add_file(tmp_path, "statement_lines", lines)
+    tables = read_tables(spark, str(tmp_path), "filings", "statement_lines", "facts")
+    with settings(spark, NO_BROADCAST), sizing.sized_tasks(*tables, steps=3):
+        rows = statements.all_statements(*tables)
+        assert rows.toArrow().num_rows == 16_000
+        rows.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(("large_rows", "most"), [(0, 9), (0, 1), (1_000, 9)])
 def test_nulls_and_repeats_in_filings_of_any_size(spark, tmp_path, monkeypatch, large_rows, most):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2)
